@@ -18,7 +18,7 @@ from delaylab.models.learners import (
     regression_tree,
 )
 from delaylab.models.preparation import MODEL_INPUTS
-from delaylab.operators.features import clean_features
+from delaylab.operators.features import clean_features, id_columns
 from delaylab.operators.gates import MIN_RAW_ROWS, require_rows
 from delaylab.operators.sampling import side_counts, sides, with_side
 from delaylab.parallel import concurrently
@@ -83,10 +83,9 @@ def analyze(
 
     Raises :class:`GateError` below ``min_rows`` reports, or if no row is left to train or to score.
     """
-    key = RECORD_ID if RECORD_ID in reports.columns else None
-    ids = [key] if key else []
+    ids = id_columns(reports)
     counted, raw = observe(reports, rows=F.count("*"))
-    sided = with_side(clean_features(counted, ids), key=key)
+    sided = with_side(clean_features(counted, ids), key=RECORD_ID if ids else None)
     features, split = materialize_measured(sided, "features", **side_counts())
     counts = RowCounts(raw_rows=raw.get["rows"], clean_rows=sum(split.values()), **split)
     log.info("Analysing %s", counts)

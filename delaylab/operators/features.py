@@ -18,6 +18,7 @@ from delaylab.schemas import (
     MINUTES,
     MONTH,
     NAS_MINUTES,
+    RECORD_ID,
 )
 from delaylab.workspace import observe
 
@@ -46,6 +47,11 @@ class CleaningCounts(NamedTuple):
     clean_rows: int
 
 
+def id_columns(reports: DataFrame) -> list[str]:
+    """``record_id`` if the reports have one; files with an inferred layout may not."""
+    return [RECORD_ID] if RECORD_ID in reports.columns else []
+
+
 def delay_features(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per report: the ``keep`` columns, then ``FEATURE_COLUMNS``.
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from delaylab.jobs.workflow import ingest
 from delaylab.operators.messages import PAYLOAD, key_census, recover_reports
 from delaylab.plans.inputs import archived_topic, output_folder
-from delaylab.schemas import RECORD_ID, REPORT_MESSAGE, column_name
+from delaylab.schemas import DOCUMENT_MESSAGE, RECORD_ID, REPORT_MESSAGE, column_name
 from delaylab.sources.stores import FolderStore
 from delaylab.streaming.ingest import deduplicated_append, message_features, validated_append
 from delaylab.streaming.runner import catch_up
@@ -29,7 +29,8 @@ def stream_dead_letters(
     collection = FolderStore(spark, f"{folder}/collection")
     quarantine = FolderStore(spark, f"{folder}/quarantine")
     messages = archived_topic(spark, data_dir).subscribe()
-    catch_up(validated_append(messages, collection, quarantine), f"{folder}/checkpoint")
+    writer = validated_append(messages, DOCUMENT_MESSAGE, collection, quarantine)
+    catch_up(writer, f"{folder}/checkpoint")
     return quarantine.read().drop(PAYLOAD)
 
 
@@ -40,7 +41,7 @@ def stream_drop_republished(
     folder = output_folder(spark, output_dir)
     collection = FolderStore(spark, f"{folder}/collection")
     messages = archived_topic(spark, data_dir).subscribe()
-    catch_up(deduplicated_append(messages, collection), f"{folder}/checkpoint")
+    catch_up(deduplicated_append(messages, DOCUMENT_MESSAGE, collection), f"{folder}/checkpoint")
     return collection.read()
 
 

@@ -18,7 +18,7 @@ from delaylab.operators.messages import (
     decode_documents,
     validate_messages,
 )
-from delaylab.schemas import CSV_SCHEMA, DOCUMENT_MESSAGE, REPORT_MESSAGE
+from delaylab.schemas import CSV_SCHEMA, REPORT_MESSAGE
 from delaylab.sources.stores import Store
 from delaylab.sources.topics import Topic
 from delaylab.streaming.sinks import document_sink, named_batches, topic_sink
@@ -39,7 +39,7 @@ def stream_append(messages: DataFrame, schema: StructType, store: Store) -> Data
 
 
 def validated_append(
-    messages: DataFrame, store: Store, quarantine: Store, schema: StructType = DOCUMENT_MESSAGE
+    messages: DataFrame, schema: StructType, store: Store, quarantine: Store
 ) -> DataStreamWriter:
     """Append each message either as a document, or with a reason and its bytes to the quarantine."""
 
@@ -53,9 +53,7 @@ def validated_append(
     return named_batches(validated, route)
 
 
-def deduplicated_append(
-    messages: DataFrame, store: Store, schema: StructType = DOCUMENT_MESSAGE
-) -> DataStreamWriter:
+def deduplicated_append(messages: DataFrame, schema: StructType, store: Store) -> DataStreamWriter:
     """Append each distinct payload once, with its ``payload_sha256``, however late a copy comes."""
     identified, ids = _with_store_id(first_deliveries(messages), store)
     return document_sink(decode_documents(identified, schema, [*ids, "payload_sha256"]), store)
