@@ -63,6 +63,11 @@ def struct_flatten(df: DataFrame, column: str, keep: Iterable[str] = ()) -> Data
     return df.select(*keep, f"{column}.*")
 
 
+def using(value: Column, build: Callable[[Column], Column]) -> Column:
+    """``build(value)``, with ``value`` evaluated once however often ``build`` refers to it."""
+    return F.transform(F.array(value), build)[0]
+
+
 def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 

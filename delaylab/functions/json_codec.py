@@ -21,12 +21,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from delaylab.functions.columns import struct_flatten, struct_pack, with_computed_once
-
-# Columns added by with_record and with_entries.
-RECORD = "record"
-BAD_NUMBER = "bad_number"
-ENTRIES = "entries"
+from delaylab.functions.columns import struct_flatten, struct_pack, using, with_computed_once
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -53,80 +48,62 @@ def json_decode(
 
     Keys are matched exactly and others are ignored. An unreadable payload gives a row of nulls.
     """
-    return struct_flatten(with_record(df, schema, column), RECORD, keep)
+    record = parse_record(F.col(column), schema)["record"]
+    return struct_flatten(with_computed_once(df, "_record", record), "_record", keep)
 
 
-def with_record(df: DataFrame, schema: StructType, column: str) -> DataFrame:
-    """Add ``record``, null for an unreadable payload, and the flag ``bad_number``.
+def parse_record(payload: Column, schema: StructType) -> Column:
+    """A struct of the typed ``record`` and the flag ``bad_number``; null if it is unreadable.
 
     The flag says that an integer field holds something other than null or an integer in range.
-    Spark reports such a mismatch for the record as a whole, and keeps an earlier value if the key
-    is repeated. So those few payloads alone are parsed again, into variants that keep their type.
     """
-    payload = F.col(column)
-    integers = [field for field in schema if isinstance(field.dataType, IntegralType)]
-    as_variants = StructType([StructField(field.name, VariantType()) for field in integers])
-    typed, exact = F.col("_typed"), F.col("_exact")
-    record = _only_object(payload, typed)
-
-    df = with_computed_once(df, "_typed", _parse(payload, schema))
-    reparsed = _first_item(_parse(payload, as_variants))
-    df = with_computed_once(df, "_exact", F.when(typed["mistyped"].isNotNull(), reparsed))
 
-    values = {name: _first_item(typed)[name] for name in schema.names}
-    unreadable = [F.lit(False)]
-    for field in integers:
-        variant = exact[field.name]
-        number = _variant_integer(variant, field.dataType)
-        values[field.name] = F.when(exact.isNull(), values[field.name]).otherwise(number)
-        unreadable.append(variant.isNotNull() & ~F.is_variant_null(variant) & number.isNull())
+    def checked(parsed: Column) -> Column:
+        record = _first_item(parsed)
+        well_typed = F.when(parsed["mistyped"].isNull(), _flagged(record, F.lit(False)))
+        result = well_typed.otherwise(_recheck_integers(payload, record, schema))
+        return F.when(_is_readable(payload, parsed), result)
 
-    fields = F.struct(*[value.alias(name) for name, value in values.items()])
-    df = with_computed_once(df, RECORD, F.when(record.isNotNull(), fields))
-    return df.withColumn(BAD_NUMBER, reduce(or_, unreadable)).drop("_typed", "_exact")
+    return using(_parse(payload, schema), checked)
 
 
-def with_entries(df: DataFrame, column: str) -> DataFrame:
-    """Keep the readable payloads and add ``entries``, a map of all their top-level keys.
+def parse_entries(payload: Column) -> Column:
+    """A map of all top-level keys to their values as text; null if the payload is unreadable.
 
-    Strings are unescaped and other values are compact JSON text. The map keeps the order of the
-    payload, and a repeated key is in it repeatedly.
+    Strings are unescaped and other values are compact JSON. The map keeps the order of the payload,
+    and a repeated key is in it repeatedly.
     """
-    payload = F.col(column)
-    parsed = with_computed_once(df, "_parsed", _parse(payload, _TEXT_MAP))
-    entries = with_computed_once(parsed, ENTRIES, _only_object(payload, F.col("_parsed")))
-    return entries.where(F.col(ENTRIES).isNotNull()).drop("_parsed")
+    return _entries(payload, text=payload)
 
 
-def marked_values(payload: Column) -> Column:
-    """A readable payload's top-level values, in order, in the form that :func:`json_type` reads.
+def parse_marked_entries(payload: Column) -> Column:
+    """Like :func:`parse_entries`, with the values in the form that :func:`json_type` reads.
 
-    As text, the string ``"12"`` and the number ``12`` look alike. A space after every quote means
-    nothing between tokens, but it makes each string, and nothing else, start with a space.
+    As text, the string ``"12"`` and the number ``12`` look alike. So a space is put behind each
+    quote that follows a colon: it starts every string value, and anywhere else it falls between
+    tokens and means nothing.
     """
-    marked = F.replace(payload.cast("string"), F.lit('"'), F.lit('" '))
-    return F.map_values(F.from_json(marked, _TEXT_MAP))
+    return _entries(payload, text=F.regexp_replace(payload.cast("string"), r':\s*+"', "$0 "))
 
 
 def json_type(marked_value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-    first = F.substring(marked_value, 1, 1)
     return (
         F.when(marked_value.isNull(), "null")
-        .when(first == " ", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
+        .when(marked_value.startswith(" "), "string")
+        .when(marked_value.startswith("{"), "object")
+        .when(marked_value.startswith("["), "array")
+        .when(marked_value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
 
 
-def _parse(payload: Column, object_type: DataType) -> Column:
-    """Parse the payload as the first of two array items.
+def _parse(text: Column, object_type: DataType) -> Column:
+    """Parse the text as the first of two array items.
 
     On its own, ``from_json`` stops after the first value and ignores whatever follows it.
     """
-    framed = F.concat(F.lit('{"items":['), payload.cast("string"), F.lit(",null]}"))
+    framed = F.concat(F.lit('{"items":['), text.cast("string"), F.lit(",null]}"))
     frame = StructType().add("items", ArrayType(object_type)).add("mistyped", StringType())
     return F.from_json(framed, frame, _STRICT_JSON)
 
@@ -135,11 +112,41 @@ def _first_item(parsed: Column) -> Column:
     return F.get(parsed["items"], 0)
 
 
-def _only_object(payload: Column, parsed: Column) -> Column:
-    alone = (F.size(parsed["items"]) == 2) & F.is_valid_utf8(payload.cast("string"))
-    return F.when(alone, _first_item(parsed))
+def _is_readable(payload: Column, parsed: Column) -> Column:
+    is_one_object = (F.size(parsed["items"]) == 2) & _first_item(parsed).isNotNull()
+    return is_one_object & F.is_valid_utf8(payload.cast("string"))
+
+
+def _entries(payload: Column, text: Column) -> Column:
+    return using(
+        _parse(text, _TEXT_MAP),
+        lambda parsed: F.when(_is_readable(payload, parsed), _first_item(parsed)),
+    )
+
 
+def _flagged(record: Column, bad_number: Column) -> Column:
+    return F.struct(record.alias("record"), bad_number.alias("bad_number"))
 
-def _variant_integer(variant: Column, data_type: DataType) -> Column:
-    is_integer = F.schema_of_variant(variant) == "BIGINT"
-    return F.when(is_integer, F.try_variant_get(variant, "$", data_type.simpleString()))
+
+def _recheck_integers(payload: Column, record: Column, schema: StructType) -> Column:
+    """Settle the integers of the rare record in which some value had the wrong type.
+
+    Spark does not say which value that was, and keeps an earlier one if its key is repeated. So the
+    payload is parsed again into variants, which keep their JSON type.
+    """
+    integers = [field for field in schema if isinstance(field.dataType, IntegralType)]
+
+    def settled(variants: Column) -> Column:
+        values = {name: record[name] for name in schema.names}
+        unreadable = []
+        for field in integers:
+            variant = variants[field.name]
+            number = F.try_variant_get(variant, "$", field.dataType.simpleString())
+            values[field.name] = F.when(F.schema_of_variant(variant) == "BIGINT", number)
+            is_given = variant.isNotNull() & ~F.is_variant_null(variant)
+            unreadable.append(is_given & values[field.name].isNull())
+        fields = F.struct(*[value.alias(name) for name, value in values.items()])
+        return _flagged(fields, reduce(or_, unreadable, F.lit(False)))
+
+    as_variants = StructType([StructField(field.name, VariantType()) for field in integers])
+    return using(_first_item(_parse(payload, as_variants)), settled)

@@ -1,6 +1,8 @@
 """Work on the envelopes of a topic. The row-level steps serve streams and batches alike."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from delaylab.schemas import DOCUMENT_MESSAGE, column_name
 PAYLOAD = "payload"
 REASON = "reason"
 
+_ENTRIES = "_entries"
+
 
 def payload_bytes() -> Column:
     """The size of a payload, 0 for null."""
@@ -30,23 +34,27 @@ def decode_documents(
 
 def validate_messages(messages: DataFrame, schema: StructType = DOCUMENT_MESSAGE) -> DataFrame:
     """Add the decoded ``record``, and the ``reason`` if decoding would silently lose data."""
-    record = F.col(json_codec.RECORD)
-    has_a_value = F.coalesce(*[record[name].cast("string") for name in schema.names]).isNotNull()
+    parsed = F.col("_parsed")
+    record = parsed["record"]
+    is_blank = reduce(and_, [record[name].isNull() for name in schema.names])
     keys = F.json_object_keys(F.col(PAYLOAD).cast("string"))
     reason = (
         F.when(payload_bytes() == 0, "empty")
-        .when(record.isNull(), "not_object")
-        .when(~has_a_value & ~F.arrays_overlap(keys, F.lit(schema.names)), "no_known_key")
-        .when(F.col(json_codec.BAD_NUMBER), "bad_number")
+        .when(parsed.isNull(), "not_object")
+        .when(is_blank & ~F.arrays_overlap(keys, F.lit(schema.names)), "no_known_key")
+        .when(parsed["bad_number"], "bad_number")
+    )
+    return (
+        with_computed_once(messages, "_parsed", json_codec.parse_record(F.col(PAYLOAD), schema))
+        .withColumns({"record": record, REASON: reason})
+        .drop("_parsed")
     )
-    decoded = json_codec.with_record(messages, schema, PAYLOAD)
-    return decoded.withColumn(REASON, reason).drop(json_codec.BAD_NUMBER)
 
 
 def accepted_documents(validated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The documents of the validated messages that have no reason against them."""
     accepted = validated.where(F.col(REASON).isNull())
-    return rename_all(struct_flatten(accepted, json_codec.RECORD, keep), column_name)
+    return rename_all(struct_flatten(accepted, "record", keep), column_name)
 
 
 def dead_letters(validated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +70,7 @@ def recover_reports(messages: DataFrame, schema: StructType, keep: Sequence[str]
     The case of a key does not matter, nor whether it has dots, spaces or underscores. Integers may
     be quoted and are widened to 64 bits. If several keys feed one column, the last counts.
     """
-    entries = F.col(json_codec.ENTRIES)
+    entries = F.col(_ENTRIES)
     names = F.reverse(F.transform(F.map_keys(entries), _as_column_name))
     columns = []
     for field in schema:
@@ -71,7 +79,7 @@ def recover_reports(messages: DataFrame, schema: StructType, keep: Sequence[str]
         text = F.get(F.map_values(entries), F.size(entries) - from_end)
         data_type = LongType() if isinstance(field.dataType, IntegralType) else field.dataType
         columns.append(read_as(text, data_type).alias(name))
-    readable = json_codec.with_entries(messages, PAYLOAD)
+    readable = _readable(messages, json_codec.parse_entries(F.col(PAYLOAD)))
     return with_computed_once(readable, "_names", names).select(*keep, *columns)
 
 
@@ -81,10 +89,10 @@ def key_census(messages: DataFrame, schema: StructType = DOCUMENT_MESSAGE) -> Da
     ``declared`` says whether ``schema`` asks for the key. Publishers use few layouts, so messages
     are counted per layout first and only the layouts are taken apart.
     """
-    keys = F.map_keys(json_codec.ENTRIES).alias("keys")
-    types = F.transform(json_codec.marked_values(F.col(PAYLOAD)), json_codec.json_type)
+    keys = F.map_keys(_ENTRIES).alias("keys")
+    types = F.transform(F.map_values(_ENTRIES), json_codec.json_type)
     layouts = (
-        json_codec.with_entries(messages, PAYLOAD)
+        _readable(messages, json_codec.parse_marked_entries(F.col(PAYLOAD)))
         .groupBy(keys, types.alias("types"))
         .agg(
             F.count("*").alias("messages"),
@@ -105,6 +113,10 @@ def key_census(messages: DataFrame, schema: StructType = DOCUMENT_MESSAGE) -> Da
     )
 
 
+def _readable(messages: DataFrame, entries: Column) -> DataFrame:
+    return with_computed_once(messages, _ENTRIES, entries).where(F.col(_ENTRIES).isNotNull())
+
+
 def _as_column_name(key: Column) -> Column:
     underscore = F.lit("_")
     return F.replace(F.replace(F.lower(key), F.lit("."), underscore), F.lit(" "), underscore)
