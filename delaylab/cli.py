@@ -5,7 +5,6 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,6 +28,7 @@ from delaylab.streaming.runner import stream_drain, stream_follow, stream_resume
 log = logging.getLogger("delaylab")
 
 _SHOWN_ROWS = 40
+_MODEL = "model"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -77,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("run", _run, *route, _analysis_options)
 
     options = command("score", _score, _csv_options)
-    options.add_argument("--model", required=True, help="the 'model' folder of an analysis")
+    options.add_argument("--analysis", required=True, help="the output folder of an analysis")
     options.add_argument("--output", required=True, help="new folder for the predictions")
 
     options = command("query", _query)
@@ -142,7 +142,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score CSV files with the models that an analysis saved."""
     reports = csv_files.csv_scan(spark, args.csv, args.schema)
     features = clean_features(reports, id_columns(reports))
-    score(PipelineModel.load(args.model), features).write.parquet(args.output)
+    pipeline = ModelRegistry(spark, args.analysis).load(_MODEL)
+    score(pipeline, features).write.parquet(args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -182,7 +183,7 @@ def _deliver(spark: SparkSession, analysis: Analysis, output: str | None) -> Non
     if output:
         analysis.summary().write.parquet(f"{output}/summary")
         analysis.write_classifier_reports(output)
-        ModelRegistry(spark, output).save("model", analysis.pipeline)
+        ModelRegistry(spark, output).save(_MODEL, analysis.pipeline)
 
 
 def _show(title: str, table: DataFrame) -> None:

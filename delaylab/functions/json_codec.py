@@ -10,18 +10,10 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    IntegralType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StringType, StructType
 
 from delaylab.functions.columns import struct_flatten, struct_pack, using, with_computed_once
+from delaylab.functions.text_numbers import read_as
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -77,13 +69,8 @@ def parse_entries(payload: Column) -> Column:
 
 
 def parse_marked_entries(payload: Column) -> Column:
-    """Like :func:`parse_entries`, with the values in the form that :func:`json_type` reads.
-
-    As text, the string ``"12"`` and the number ``12`` look alike. So a space is put behind each
-    quote that follows a colon: it starts every string value, and anywhere else it falls between
-    tokens and means nothing.
-    """
-    return _entries(payload, text=F.regexp_replace(payload.cast("string"), r':\s*+"', "$0 "))
+    """Like :func:`parse_entries`, with the values in the form that :func:`json_type` reads."""
+    return _entries(payload, text=_mark_strings(payload))
 
 
 def json_type(marked_value: Column) -> Column:
@@ -98,6 +85,16 @@ def json_type(marked_value: Column) -> Column:
     )
 
 
+def _mark_strings(payload: Column) -> Column:
+    """The payload with a space at the start of every member's string value.
+
+    As text, the string ``"12"`` and the number ``12`` look alike, and the space tells them apart.
+    It goes behind each quote that follows a colon. Where that quote ends a string instead, the
+    space falls between tokens and means nothing.
+    """
+    return F.regexp_replace(payload.cast("string"), r':\s*+"', "$0 ")
+
+
 def _parse(text: Column, object_type: DataType) -> Column:
     """Parse the text as the first of two array items.
 
@@ -132,21 +129,17 @@ def _recheck_integers(payload: Column, record: Column, schema: StructType) -> Co
     """Settle the integers of the rare record in which some value had the wrong type.
 
     Spark does not say which value that was, and keeps an earlier one if its key is repeated. So the
-    payload is parsed again into variants, which keep their JSON type.
+    integers are read again as text, which no value can fail.
     """
-    integers = [field for field in schema if isinstance(field.dataType, IntegralType)]
-
-    def settled(variants: Column) -> Column:
-        values = {name: record[name] for name in schema.names}
-        unreadable = []
-        for field in integers:
-            variant = variants[field.name]
-            number = F.try_variant_get(variant, "$", field.dataType.simpleString())
-            values[field.name] = F.when(F.schema_of_variant(variant) == "BIGINT", number)
-            is_given = variant.isNotNull() & ~F.is_variant_null(variant)
-            unreadable.append(is_given & values[field.name].isNull())
-        fields = F.struct(*[value.alias(name) for name, value in values.items()])
-        return _flagged(fields, reduce(or_, unreadable, F.lit(False)))
-
-    as_variants = StructType([StructField(field.name, VariantType()) for field in integers])
-    return using(_first_item(_parse(payload, as_variants)), settled)
+    integers = {f.name: f.dataType for f in schema if isinstance(f.dataType, IntegralType)}
+    if not integers:
+        return _flagged(record, F.lit(False))
+
+    def settled(texts: Column) -> Column:
+        numbers = {name: read_as(texts[name], data_type) for name, data_type in integers.items()}
+        fields = [numbers.get(name, record[name]).alias(name) for name in schema.names]
+        unreadable = [texts[name].isNotNull() & numbers[name].isNull() for name in integers]
+        return _flagged(F.struct(*fields), reduce(or_, unreadable))
+
+    as_text = ", ".join(f"`{name}` string" for name in integers)
+    return using(F.from_json(_mark_strings(payload), as_text), settled)

@@ -1,4 +1,4 @@
-"""From raw reports to three evaluated models."""
+"""From raw reports to a feature table, and to three evaluated models."""
 
 import logging
 from collections.abc import Sequence
@@ -18,16 +18,24 @@ from delaylab.models.learners import (
     regression_tree,
 )
 from delaylab.models.preparation import MODEL_INPUTS
-from delaylab.operators.features import clean_features, id_columns
+from delaylab.operators.features import clean_features, delay_features, id_columns, is_complete
 from delaylab.operators.gates import MIN_RAW_ROWS, require_rows
-from delaylab.operators.sampling import side_counts, sides, with_side
+from delaylab.operators.sampling import SIDE, side_counts, sides, with_side
 from delaylab.parallel import concurrently
 from delaylab.schemas import RECORD_ID
-from delaylab.workspace import materialize_measured, observe
+from delaylab.workspace import materialize, measure, write_table
 
 log = logging.getLogger(__name__)
 
 
+class FeatureTable(NamedTuple):
+    """The stored clean features, and how many reports went into cleaning and came out of it."""
+
+    rows: DataFrame
+    raw_rows: int
+    clean_rows: int
+
+
 class RowCounts(NamedTuple):
     """How many reports reached each stage before scoring."""
 
@@ -73,21 +81,29 @@ class Analysis:
         concurrently(self.evaluation.predictions.sparkSession, writes)
 
 
+def write_features(reports: DataFrame, path: str) -> FeatureTable:
+    """Write the clean features, with ``record_id`` if there is one, as a new Parquet table."""
+    stored = write_table(clean_features(reports, id_columns(reports)), path)
+    table = FeatureTable(stored, raw_rows=reports.count(), clean_rows=stored.count())
+    log.info("Cleaning kept %d of %d reports", table.clean_rows, table.raw_rows)
+    return table
+
+
 def analyze(
     reports: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, min_rows: int = MIN_RAW_ROWS
 ) -> Analysis:
     """Clean and split the reports, then fit and evaluate two classifiers and a regressor.
 
     Reports are split by ``record_id`` if they have one, and otherwise at random. They are read
-    only once: the split features are written down, and counted while that happens.
+    only once: their features and sides are written down, and all later steps start from there.
 
     Raises :class:`GateError` below ``min_rows`` reports, or if no row is left to train or to score.
     """
     ids = id_columns(reports)
-    counted, raw = observe(reports, rows=F.count("*"))
-    sided = with_side(clean_features(counted, ids), key=RECORD_ID if ids else None)
-    features, split = materialize_measured(sided, "features", **side_counts())
-    counts = RowCounts(raw_rows=raw.get["rows"], clean_rows=sum(split.values()), **split)
+    sided = with_side(delay_features(reports, ids), key=RECORD_ID if ids else None)
+    features = materialize(sided.withColumn(SIDE, F.when(is_complete(), F.col(SIDE))), "features")
+    stages = measure(features, raw_rows=F.count("*"), clean_rows=F.count(SIDE), **side_counts())
+    counts = RowCounts(**stages.asDict())
     log.info("Analysing %s", counts)
     require_rows("raw", counts.raw_rows, min_rows)
 

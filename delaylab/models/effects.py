@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaylab.functions.ratios import divide_or_zero
 from delaylab.operators.lookup import LookupJoin, lookup_bytes
-from delaylab.workspace import materialize, materialize_measured
+from delaylab.workspace import materialize, measure
 
 _FIRST = "first_value"
 _SECOND = "second_value"
@@ -61,18 +62,18 @@ class _Cells:
         sums = df.groupBy(F.col(first).alias(_FIRST), F.col(second).alias(_SECOND)).agg(
             F.count("*").alias("n"), F.sum(outcome).alias("total")
         )
+        stored = materialize(sums, "cells")
         # Every value has a cell, so the cells' size bounds that of a table with a row per value.
-        stored, measured = materialize_measured(
-            sums,
-            "cells",
-            mean=F.try_divide(F.sum("total"), F.sum("n")),
+        measured = measure(
+            stored,
+            mean=divide_or_zero(F.sum("total"), F.sum("n")),
             first_bytes=lookup_bytes(_FIRST),
             second_bytes=lookup_bytes(_SECOND),
         )
         return cls(
-            stored.withColumn("total", F.col("total") - F.col("n") * (measured["mean"] or 0.0)),
-            LookupJoin.choose(stored, _FIRST, measured["first_bytes"]),
-            LookupJoin.choose(stored, _SECOND, measured["second_bytes"]),
+            stored.withColumn("total", F.col("total") - F.col("n") * measured.mean),
+            LookupJoin.choose(stored, [_FIRST], measured.first_bytes),
+            LookupJoin.choose(stored, [_SECOND], measured.second_bytes),
             shrinkage,
         )
 
@@ -129,17 +130,14 @@ def _solve(cells: _Cells, tolerance: float, max_steps: int) -> DataFrame:
     state = materialize(cells.start(), "effects")
     previous_energy = float("inf")
     for _ in range(max_steps):
-        worst, energy = state.agg(F.max(violation), F.sum(residual * correction)).first()
+        worst, energy = measure(state, worst=F.max(violation), energy=F.sum(residual * correction))
         if worst is None or worst <= tolerance:
             return state
         aimed = state.withColumn("direction", correction + energy / previous_energy * direction)
-        state, measured = materialize_measured(
-            cells.with_response(aimed), "effects", curvature=F.sum(direction * response)
-        )
-        length = energy / measured["curvature"]
-        state = state.withColumns(
-            {"effect": F.col("effect") + length * direction, "residual": residual - length * response}
-        )
+        state = materialize(cells.with_response(aimed), "effects")
+        length = energy / measure(state, curvature=F.sum(direction * response)).curvature
+        state = state.withColumn("effect", F.col("effect") + length * direction)
+        state = state.withColumn("residual", residual - length * response)
         previous_energy = energy
     raise ArithmeticError(f"The effects did not settle within {max_steps} steps")
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from delaylab.models.learners import fitted_models, score
 from delaylab.operators import metrics
 from delaylab.operators.features import CATEGORIES
-from delaylab.operators.gates import require_rows
+from delaylab.operators.gates import nonempty_gate
 from delaylab.operators.sampling import result_sample
-from delaylab.workspace import materialize_measured
+from delaylab.workspace import materialize
 
 MODEL = "model"
 ACTUAL = "actual"
@@ -30,9 +30,7 @@ def score_held_out(pipeline: PipelineModel, test: DataFrame, keep: Sequence[str]
     columns += [m.getProbabilityCol() for m in models if isinstance(m, ClassificationModel)]
     columns += [model.getPredictionCol() for model in models]
     scored = score(pipeline, test).select(*dict.fromkeys(columns))
-    stored, measured = materialize_measured(scored, "scored", rows=F.count("*"))
-    require_rows("scored", measured["rows"])
-    return stored
+    return nonempty_gate(materialize(scored, "scored"), "scored")
 
 
 def by_model(pipeline: PipelineModel, scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +94,9 @@ class Evaluation:
         return self.predictions.where(~F.col(IS_CLASSIFIER))
 
 
-def evaluate_models(pipeline: PipelineModel, test: DataFrame, ids: Sequence[str] = ()) -> Evaluation:
+def evaluate_models(
+    pipeline: PipelineModel, test: DataFrame, ids: Sequence[str] = ()
+) -> Evaluation:
     """Score the test rows with all models in one pass; every report then reads that result."""
     keep = [*ids, *CATEGORIES]
     return Evaluation(by_model(pipeline, score_held_out(pipeline, test, keep), keep), ids)

@@ -11,7 +11,7 @@ from delaylab.models.preparation import RAW_VECTOR, assemble_features
 from delaylab.operators.delay_reports import AIRPORT_MONTH, numbered_months
 from delaylab.parallel import concurrently
 from delaylab.schemas import AIRPORT, TIME_LABEL
-from delaylab.workspace import materialize_measured
+from delaylab.workspace import materialize, measure
 
 _HISTORY = ("previous", "quarter_mean", "year_mean", "lifetime_mean", "year_ago")
 _RESULT = (*AIRPORT_MONTH, "actual", "previous", "prediction")
@@ -49,10 +49,9 @@ def backtest(reports: DataFrame, years: int = 3) -> DataFrame:
     yearly mean times the month of the year, so that seasons scale with the airport's level. A year
     with nothing before it repeats the previous month.
     """
-    cases, measured = materialize_measured(
-        forecast_cases(reports), "cases", years=F.sort_array(F.collect_set("year"))
-    )
-    known_years = measured["years"]
+    cases = materialize(forecast_cases(reports), "cases")
+    # Years have four digits, which bounds this list.
+    known_years = sorted(measure(cases, years=F.collect_set("year")).years)
     tested_years = known_years[-years:]
     modelled_years = [year for year in tested_years if year > known_years[0]]
 

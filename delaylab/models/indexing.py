@@ -19,10 +19,11 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylab.functions.columns import sum_or_zero
 from delaylab.operators.features import CARRIER_LIST, ORIGIN
 from delaylab.operators.lookup import LookupJoin, lookup_bytes
 from delaylab.operators.running_totals import running_totals
-from delaylab.workspace import materialize, materialize_measured
+from delaylab.workspace import cached, materialize, measure
 
 # Each category column with the column that receives its number.
 INDEX_COLUMNS = {ORIGIN: "origin_index", CARRIER_LIST: "carrier_index"}
@@ -39,17 +40,16 @@ class CategoryIndexModel(Model, _IndexParams, MLReadable, MLWritable):
 
     ``vocabulary`` has ``category``, ``category_value``, ``n_rows`` and ``category_index``.
     ``vocabulary_bytes`` is its measured size per category, which decides how it is joined.
+    ``fitted_rows`` counts the rows that had a value in the first category.
     """
 
-    def __init__(self, vocabulary: DataFrame, vocabulary_bytes: Mapping[str, int]):
+    def __init__(
+        self, vocabulary: DataFrame, vocabulary_bytes: Mapping[str, int], fitted_rows: int
+    ):
         super().__init__()
         self.vocabulary = vocabulary
         self.vocabulary_bytes = dict(vocabulary_bytes)
-
-    @property
-    def is_empty(self) -> bool:
-        """Whether the model was fitted on no values at all."""
-        return not any(self.vocabulary_bytes.values())
+        self.fitted_rows = fitted_rows
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         indexed = dataset
@@ -58,7 +58,7 @@ class CategoryIndexModel(Model, _IndexParams, MLReadable, MLWritable):
                 F.col("category_value").alias(column),
                 F.col("category_index").cast("double").alias(output),
             )
-            join = LookupJoin.choose(dataset, column, self.vocabulary_bytes[column])
+            join = LookupJoin.choose(dataset, [column], self.vocabulary_bytes[column])
             indexed = join(indexed, numbers, _JOIN_FOR_INVALID[self.getHandleInvalid()])
         return indexed.select(*dataset.columns, *self.getOutputCols())
 
@@ -93,20 +93,12 @@ class CategoryIndexer(Estimator, _IndexParams):
             lookup_bytes(F.when(F.col("category") == column, F.col("category_value")))
             for column in columns
         ]
-        counts, measured = materialize_measured(
-            frequencies, "category-counts", values=F.count("*"), sizes=F.array(*sizes)
-        )
-        ranked = running_totals(
-            counts.withColumn("values", F.lit(1)),
-            group_by=["category"],
-            order_by=[F.desc("n_rows"), "category_value"],
-            measures=["values"],
-            known_rows=measured["values"],
-        )
-        numbered = ranked.select(*counts.columns, (F.col("values_so_far") - 1).alias("category_index"))
-        vocabulary_bytes = dict(zip(columns, measured["sizes"], strict=True))
-        model = CategoryIndexModel(materialize(numbered, "vocabulary"), vocabulary_bytes)
-        return self._copyValues(model)
+        rows = sum_or_zero(F.when(F.col("category") == columns[0], F.col("n_rows")))
+        with cached(frequencies):
+            size = measure(frequencies, n_values=F.count("*"), bytes=F.array(*sizes), rows=rows)
+            vocabulary = materialize(_numbered(frequencies, size.n_values), "vocabulary")
+        vocabulary_bytes = dict(zip(columns, size.bytes, strict=True))
+        return self._copyValues(CategoryIndexModel(vocabulary, vocabulary_bytes, size.rows))
 
 
 def category_index(
@@ -119,21 +111,33 @@ def category_index(
     return CategoryIndexer(columns, invalid)
 
 
+def _numbered(frequencies: DataFrame, n_values: int) -> DataFrame:
+    ranked = running_totals(
+        frequencies.withColumn("values", F.lit(1)),
+        group_by=["category"],
+        order_by=[F.desc("n_rows"), "category_value"],
+        measures=["values"],
+        largest_group=n_values,
+    )
+    return ranked.select(*frequencies.columns, (F.col("values_so_far") - 1).alias("category_index"))
+
+
 class _ModelWriter(MLWriter):
     def __init__(self, model: CategoryIndexModel):
         super().__init__()
         self._model = model
 
     def saveImpl(self, path: str) -> None:
-        sizes = {"vocabularyBytes": self._model.vocabulary_bytes}
-        DefaultParamsWriter.saveMetadata(self._model, path, self.sparkSession, sizes)
-        self._model.vocabulary.write.parquet(f"{path}/data")
+        model = self._model
+        sizes = {"vocabularyBytes": model.vocabulary_bytes, "fittedRows": model.fitted_rows}
+        DefaultParamsWriter.saveMetadata(model, path, self.sparkSession, sizes)
+        model.vocabulary.write.parquet(f"{path}/data")
 
 
 class _ModelReader(MLReader):
     def load(self, path: str) -> CategoryIndexModel:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
         vocabulary = self.sparkSession.read.parquet(f"{path}/data")
-        model = CategoryIndexModel(vocabulary, metadata["vocabularyBytes"])
+        model = CategoryIndexModel(vocabulary, metadata["vocabularyBytes"], metadata["fittedRows"])
         DefaultParamsReader.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
         return model

@@ -98,10 +98,6 @@ def _classifier_columns(label: str, name: str) -> dict[str, str]:
 
 
 def _fit(learner: Predictor, prepared: DataFrame) -> PredictionModel:
-    if not isinstance(learner, Classifier):
-        return learner.fit(prepared)
-    model = learner.fit(prepared.withMetadata(learner.getLabelCol(), _TWO_CLASSES))
-    # The training summary refers to the session, which Spark 4.1 cannot send to executors once an
-    # Observation has been used in it. Nothing here needs the summary.
-    model._java_obj.setSummary(prepared.sparkSession._jvm.scala.Option.empty())
-    return model
+    if isinstance(learner, Classifier):
+        return learner.fit(prepared.withMetadata(learner.getLabelCol(), _TWO_CLASSES))
+    return learner.fit(prepared)

@@ -7,7 +7,7 @@ input and treated as ordered, which lets trees split on any number of categories
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from delaylab.models.indexing import INDEX_COLUMNS, category_index
 from delaylab.operators.features import NUMERIC_FEATURES
-from delaylab.operators.gates import GateError
-from delaylab.parallel import on_all_cores
+from delaylab.operators.gates import require_rows
+from delaylab.parallel import spread_if_small
 from delaylab.workspace import cached
 
 # The model inputs, in the order of their slots in the vector.
@@ -40,8 +40,12 @@ def scale_features(std: bool = True, center: bool = False) -> StandardScaler:
 
 def fit_preparation(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> PipelineModel:
     """The three fitted stages, which add ``features`` and drop rows with unseen categories."""
-    stages = [category_index(), assemble_features(inputs), scale_features()]
-    return Pipeline(stages=stages).fit(train)
+    indexer, assembler = category_index().fit(train), assemble_features(inputs)
+    if not indexer.fitted_rows:
+        # No category is known, so no row will ever be left to scale.
+        return PipelineModel([indexer, assembler.setOutputCol(VECTOR)])
+    scaler = scale_features().fit(assembler.transform(indexer.transform(train)))
+    return PipelineModel([indexer, assembler, scaler])
 
 
 @contextmanager
@@ -53,11 +57,10 @@ def prepared_for_fitting(
     Learners pass over their input many times. So within the block the indexed numbers are cached,
     without the long category texts. Raises :class:`GateError` if there are no training rows.
     """
-    indexer = category_index().fit(train)
-    if indexer.is_empty:
-        raise GateError("train", n_rows=0, minimum=1)
-    assembler = assemble_features(inputs)
-    with cached(on_all_cores(indexer.transform(train).select(*inputs, *keep))) as numbers:
+    indexer, assembler = category_index().fit(train), assemble_features(inputs)
+    require_rows("train", indexer.fitted_rows)
+    indexed = indexer.transform(train).select(*inputs, *keep)
+    with cached(spread_if_small(indexed, indexer.fitted_rows)) as numbers:
         assembled = assembler.transform(numbers)
         scaler = scale_features().fit(assembled)
         yield PipelineModel([indexer, assembler, scaler]), scaler.transform(assembled)

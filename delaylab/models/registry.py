@@ -1,18 +1,23 @@
 """Fitted pipelines saved by name."""
 
 from collections.abc import Callable
+from functools import partial
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import SparkSession
 
+from delaylab.parallel import concurrently
 from delaylab.sources.filesystem import Folder
 
 
 class ModelRegistry:
     """A folder of pipelines, each saved whole with its vocabulary and deviations.
 
-    A model appears under its name only once it is complete, and is never replaced.
+    A pipeline appears under its name only once it is complete, and is never replaced. Its stages
+    lie in numbered subfolders in MLlib's own format. Each takes several small jobs to write or
+    read, so all are handled side by side.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -27,12 +32,23 @@ class ModelRegistry:
     def save(self, name: str, pipeline: PipelineModel) -> None:
         """Save a pipeline under a name that is not taken yet."""
         hidden = f"_writing-{uuid4().hex}"
-        pipeline.write().session(self._spark).save(f"{self._path}/{hidden}")
+        writes = [
+            partial(stage.save, f"{self._path}/{hidden}/stage-{position:03d}")
+            for position, stage in enumerate(pipeline.stages)
+        ]
+        concurrently(self._spark, writes)
         self._folder.rename(hidden, name)
 
     def load(self, name: str) -> PipelineModel:
         """The saved pipeline of this name."""
-        return PipelineModel.load(f"{self._path}/{name}")
+        path = f"{self._path}/{name}"
+        if not self.has(name):
+            raise FileNotFoundError(f"No model has been saved to {path}")
+        reads = [
+            partial(DefaultParamsReader.loadParamsInstance, f"{path}/{stage}", self._spark)
+            for stage in Folder(self._spark, path).children()
+        ]
+        return PipelineModel(concurrently(self._spark, reads))
 
     def load_or_fit(self, name: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
         """Fit and save the named pipeline on first use, so that every restart gets the same one."""

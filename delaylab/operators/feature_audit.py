@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.operators.running_totals import running_totals
+from delaylab.operators.cuts import IS_SECOND, VALUE, Tally, best_cuts
 
 
 def target_leak_audit(df: DataFrame, features: Sequence[str], label: str, target: str) -> DataFrame:
@@ -18,21 +18,17 @@ def best_thresholds(df: DataFrame, features: Sequence[str], label: str) -> DataF
 
     Every value that the feature takes is tried, and ties go to the smallest.
     """
-    counts = (
-        df.unpivot([label], list(features), "feature", "value")
-        .groupBy("feature", "value")
-        .agg(
-            F.count_if(F.col(label) == 1).alias("ones"),
-            F.count_if(F.col(label) == 0).alias("zeros"),
-        )
-    )
-    running = running_totals(counts, ["feature"], ["value"], ["ones", "zeros"])
-    correct = F.col("zeros_so_far") + F.col("ones_total") - F.col("ones_so_far")
-    n_rows = F.col("ones_total") + F.col("zeros_total")
-    return running.groupBy("feature").agg(
-        F.min_by("value", F.struct(-correct, "value")).alias("threshold"),
-        F.max(correct).alias("correct_rows"),
-        F.max(correct / n_rows).alias("accuracy"),
+
+    def correct_rows(zeros: Tally, ones: Tally) -> Column:
+        return zeros.below + ones.total - ones.below
+
+    classed = df.withColumn(IS_SECOND, F.col(label) == 1)
+    values = classed.unpivot([IS_SECOND], list(features), "feature", VALUE)
+    return best_cuts(values, ["feature"], correct_rows).select(
+        "feature",
+        F.col(VALUE).alias("threshold"),
+        F.col("score").alias("correct_rows"),
+        (F.col("score") / (F.col("first_total") + F.col("second_total"))).alias("accuracy"),
     )
 
 
@@ -50,34 +46,26 @@ def yearly_drift(df: DataFrame, features: Sequence[str], year: str) -> DataFrame
 
     A year is reported only if both it and the calendar year before it have rows.
     """
-    counts = (
-        df.unpivot([year], list(features), "feature", "value")
-        .groupBy("feature", year, "value")
-        .count()
-    )
-    n, none = F.col("count"), F.lit(0).cast("long")
+
+    def gap(earlier: Tally, later: Tally) -> Column:
+        return F.abs(F.try_divide(*earlier) - F.try_divide(*later))
+
+    # Each row is in the second sample of its own year, and in the first of the next year.
     both_roles = F.array(
-        F.struct(F.col(year), n.alias("current"), none.alias("previous")),
-        F.struct((F.col(year) + 1).alias(year), none.alias("current"), n.alias("previous")),
+        F.struct(F.col(year), F.lit(True).alias(IS_SECOND)),
+        F.struct((F.col(year) + 1).alias(year), F.lit(False).alias(IS_SECOND)),
     )
-    compared = counts.select("feature", "value", F.inline(both_roles))
-    running = running_totals(compared, ["feature", year], ["value"], ["current", "previous"])
-    gap = _share_so_far("current") - _share_so_far("previous")
-    return (
-        running.where((F.col("current_total") > 0) & (F.col("previous_total") > 0))
-        .groupBy("feature", year)
-        .agg(
-            F.max("current_total").alias("n_rows"),
-            F.max("previous_total").alias("previous_rows"),
-            F.max(F.abs(gap)).alias("distance"),
-        )
+    compared = df.select(*features, F.inline(both_roles))
+    values = compared.unpivot([year, IS_SECOND], list(features), "feature", VALUE)
+    return best_cuts(values, ["feature", year], gap).select(
+        "feature",
+        year,
+        F.col("second_total").alias("n_rows"),
+        F.col("first_total").alias("previous_rows"),
+        F.col("score").alias("distance"),
     )
 
 
 def _correlation(x: str, y: str) -> Column:
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
-
-
-def _share_so_far(measure: str) -> Column:
-    return F.try_divide(f"{measure}_so_far", f"{measure}_total")

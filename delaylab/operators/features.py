@@ -1,14 +1,12 @@
 """The label, the regression target and the model inputs that are derived from a report."""
 
-import logging
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.functions import ratios
-from delaylab.functions.columns import cast_columns
+from delaylab.functions.columns import any_null, cast_columns
 from delaylab.schemas import (
     AIRPORT,
     CANCELLED,
@@ -20,9 +18,6 @@ from delaylab.schemas import (
     NAS_MINUTES,
     RECORD_ID,
 )
-from delaylab.workspace import observe
-
-log = logging.getLogger(__name__)
 
 ORIGIN = "origin_airport"
 CARRIER_LIST = "carrier_flight_id"
@@ -40,13 +35,6 @@ NUMERIC_FEATURES = (
 FEATURE_COLUMNS = (*CATEGORIES, LABEL, TARGET, *NUMERIC_FEATURES)
 
 
-class CleaningCounts(NamedTuple):
-    """How many reports went into cleaning and how many came out."""
-
-    raw_rows: int
-    clean_rows: int
-
-
 def id_columns(reports: DataFrame) -> list[str]:
     """``record_id`` if the reports have one; files with an inferred layout may not."""
     return [RECORD_ID] if RECORD_ID in reports.columns else []
@@ -76,6 +64,11 @@ def delay_features(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return cast_columns(reports, types).withColumns(derived).select(*keep, *FEATURE_COLUMNS)
 
 
+def is_complete() -> Column:
+    """Whether :func:`clean_features` keeps a row of :func:`delay_features`."""
+    return ~any_null(FEATURE_COLUMNS) & ~F.isnan(F.greatest(TARGET, *NUMERIC_FEATURES))
+
+
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop the rows with a null or NaN in any column of ``subset``, by default in any column."""
     return df.dropna(how="any", subset=None if subset is None else list(subset))
@@ -87,13 +80,3 @@ def clean_features(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Zero flights drop a report. Null flights do not, since they count as one flight.
     """
     return drop_incomplete(delay_features(reports, keep), FEATURE_COLUMNS)
-
-
-def write_features(reports: DataFrame, path: str, keep: Sequence[str] = ()) -> CleaningCounts:
-    """Write the clean features as a new Parquet table, counting both stages in the same pass."""
-    raw, before = observe(reports, rows=F.count("*"))
-    clean, after = observe(clean_features(raw, keep), rows=F.count("*"))
-    clean.write.parquet(path)
-    counts = CleaningCounts(before.get["rows"], after.get["rows"])
-    log.info("Cleaning kept %d of %d reports", counts.clean_rows, counts.raw_rows)
-    return counts

@@ -1,5 +1,6 @@
 """Joining rows to a table of one row per key, where the table grows and some keys are hot."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,42 +20,43 @@ _SALT = "_salt"
 
 
 def lookup_bytes(key: Column | str) -> Column:
-    """An aggregate that measures a lookup table with the text column ``key``."""
+    """An aggregate that measures a lookup table whose key has the text ``key``."""
     return sum_or_zero(F.octet_length(key).cast("long") + ENTRY_OVERHEAD_BYTES)
 
 
 @dataclass(frozen=True)
 class LookupJoin:
-    """How to join on ``key``. Decided once, it can be reused by every step of an iteration.
+    """How to join on ``keys``. Decided once, it can be reused by every step of an iteration.
 
     ``hot_keys`` is None when the table is small enough to broadcast. Otherwise it holds hashes of
     the keys whose rows are spread over all shuffle partitions, with their table row copied to
     each. Every other key is joined in the ordinary way, so the choice never changes the result.
     """
 
-    key: str
+    keys: tuple[str, ...]
     hot_keys: tuple[int, ...] | None
 
     @classmethod
-    def choose(cls, rows: DataFrame, key: str, table_bytes: int) -> "LookupJoin":
+    def choose(cls, rows: DataFrame, keys: Sequence[str], table_bytes: int) -> "LookupJoin":
         """Decide by the table's measured size. Only a large table costs a pass over ``rows``."""
         if table_bytes <= BROADCAST_BYTES:
-            return cls(key, None)
-        counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
+            return cls(tuple(keys), None)
+        counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
         hot = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count")).limit(HOT_KEYS)
-        return cls(key, tuple(row.key_hash for row in hot.collect()))
+        return cls(tuple(keys), tuple(row.key_hash for row in hot.collect()))
 
     def __call__(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """An ``inner`` or ``left`` join of ``rows`` to ``table``."""
+        """An ``inner``, ``left`` or ``left_semi`` join of ``rows`` to ``table``."""
+        keys = list(self.keys)
         if self.hot_keys is None:
-            return rows.join(F.broadcast(table), self.key, how)
+            return rows.join(F.broadcast(table), keys, how)
         if not self.hot_keys:
-            return rows.join(table, self.key, how)
+            return rows.join(table, keys, how)
 
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = F.xxhash64(self.key).isin(*self.hot_keys)
-        # The input partition separates exact copies of a row, and is the same when a task is retried.
-        salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-        return salted.join(copied, [self.key, _SALT], how).drop(_SALT)
+        is_hot = F.xxhash64(*keys).isin(*self.hot_keys)
+        # The input partition separates exact copies of a row, and is the same in a retried task.
+        salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+        copied = table.withColumn(_SALT, F.explode(every_salt))
+        return rows.withColumn(_SALT, salt).join(copied, [*keys, _SALT], how).drop(_SALT)

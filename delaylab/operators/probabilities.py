@@ -5,32 +5,29 @@ Rows count if their label is 0 or 1 and their probability lies from 0 to 1.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions.columns import sum_or_zero
 from delaylab.operators.metrics import CLASSES, precision_recall_f1
-from delaylab.operators.running_totals import running_totals
+from delaylab.operators.running_totals import RANGE, in_sorted_ranges
 
 PROBABILITY = "probability"
 
 
-def roc_auc(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
+def roc_auc(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve per group, ties counting half; null without both classes.
 
-    Each positive beats the negatives below it, so a running count of negatives over the distinct
-    probabilities gives the number of well-ordered pairs without forming any.
+    Each positive beats the negatives below it, so running counts give the number of well-ordered
+    pairs without forming any. They are taken within sorted ranges of the distinct probabilities and
+    then across those ranges, so that no group passes through a single task.
     """
-    counts = _class_counts(_usable(scored, label), label, [*by, PROBABILITY])
-    running = running_totals(counts, by, [PROBABILITY], ["negatives"])
-    beaten = F.col("negatives_so_far") - F.col("negatives") / 2
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    all_pairs = positives.cast("double") * negatives
-    return running.groupBy(*by).agg(
-        positives.alias("positives"),
-        negatives.alias("negatives"),
-        F.try_divide(F.sum(F.col("positives") * beaten), all_pairs).alias("auc"),
-    )
+    all_pairs = F.col("positives").cast("double") * F.col("negatives")
+    ties = _class_counts(_usable(scored, label), label, [*by, PROBABILITY])
+    ranged = in_sorted_ranges(ties, [*by, PROBABILITY]).withColumn("wins", all_pairs / 2)
+    per_range = _add_up_wins(ranged, [*by, RANGE], order_by=PROBABILITY)
+    per_group = _add_up_wins(per_range, by, order_by=RANGE)
+    return per_group.withColumn("auc", F.try_divide("wins", all_pairs)).drop("wins")
 
 
 def threshold_sweep(
@@ -90,3 +87,14 @@ def _class_counts(rows: DataFrame, label: str, keys: Sequence[str]) -> DataFrame
         F.count_if(F.col(label) == 1).alias("positives"),
         F.count_if(F.col(label) == 0).alias("negatives"),
     )
+
+
+def _add_up_wins(blocks: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    """Join consecutive blocks of rows, in each of which positives have ``wins`` over negatives."""
+    up_to_here = Window.partitionBy(*keys).orderBy(order_by)
+    beaten = F.sum("negatives").over(up_to_here) - F.col("negatives")
+    return (
+        blocks.withColumn("wins", F.col("wins") + F.col("positives").cast("double") * beaten)
+        .groupBy(*keys)
+        .agg(*[F.sum(name).alias(name) for name in ("positives", "negatives", "wins")])
+    )

@@ -10,7 +10,15 @@ from delaylab.workspace import materialize
 # Up to this many rows, sorting a group in one task is cheaper than cutting it into ranges.
 SINGLE_TASK_ROWS = 500_000
 
-_RANGE = "_range"
+RANGE = "_range"
+
+
+def in_sorted_ranges(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Add ``RANGE``, which cuts the rows in this order into runs of about one task's size.
+
+    Ties stay together. The cuts come from a sample, so they differ between two uses of the result.
+    """
+    return df.repartitionByRange(*order_by).withColumn(RANGE, F.spark_partition_id())
 
 
 def running_totals(
@@ -18,46 +26,34 @@ def running_totals(
     group_by: Sequence[str],
     order_by: Sequence[Column | str],
     measures: Sequence[str],
-    known_rows: int | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
-    """Add ``<measure>_so_far`` and ``<measure>_total`` for each measure, within each group.
+    """Add ``<measure>_so_far`` for each measure: its sum within the group, up to each row.
 
-    The sum so far includes the row itself and all rows that tie with it. Group keys and measures
-    must not be null, and ties stay in one task, so aggregate heavy ties away first.
+    The sum includes the row itself and all rows that tie with it. Group keys and measures must not
+    be null, and ties stay in one task, so aggregate heavy ties away first.
 
-    A plain window would send each group through one task. Here the rows are cut into sorted ranges,
-    each range is summed on its own, and only one subtotal per range meets the rest of its group.
-    The cut is sampled, so it is written down once for both readers and for retried tasks. A caller
-    that has counted the rows can pass ``known_rows`` to spare a small input that work.
+    A plain window sends each group through one task, so it is used only if the caller has measured
+    that the ``largest_group`` is small. Otherwise the rows are cut into sorted ranges, each range
+    is summed on its own, and only one subtotal per range meets the rest of its group.
     """
-    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
-        group = Window.partitionBy(*group_by)
-        return df.select(
-            "*",
-            *[F.sum(m).over(group.orderBy(*order_by)).alias(f"{m}_so_far") for m in measures],
-            *[F.sum(m).over(group).alias(f"{m}_total") for m in measures],
-        )
-
-    cut = df.repartitionByRange(*group_by, *order_by).withColumn(_RANGE, F.spark_partition_id())
-    ranges = materialize(cut, "ranges")
-    in_range = Window.partitionBy(*group_by, _RANGE).orderBy(*order_by)
-    return ranges.join(_range_offsets(ranges, group_by, measures), [*group_by, _RANGE]).select(
+    if largest_group is not None and largest_group <= SINGLE_TASK_ROWS:
+        up_to_here = Window.partitionBy(*group_by).orderBy(*order_by)
+        return df.withColumns({f"{m}_so_far": F.sum(m).over(up_to_here) for m in measures})
+
+    ranges = materialize(in_sorted_ranges(df, [*group_by, *order_by]), "ranges")
+    in_range = Window.partitionBy(*group_by, RANGE).orderBy(*order_by)
+    return ranges.join(_range_offsets(ranges, group_by, measures), [*group_by, RANGE]).select(
         *df.columns,
-        *[(F.col(f"{m}_before") + F.sum(m).over(in_range)).alias(f"{m}_so_far") for m in measures],
-        *[f"{m}_total" for m in measures],
+        *[(F.col(f"{m}_offset") + F.sum(m).over(in_range)).alias(f"{m}_so_far") for m in measures],
     )
 
 
 def _range_offsets(
     ranges: DataFrame, group_by: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Per group and range, each measure's sum over the earlier ranges and over all of them."""
-    subtotals = ranges.groupBy(*group_by, _RANGE).agg(*[F.sum(m).alias(m) for m in measures])
-    group = Window.partitionBy(*group_by)
-    up_to_here = group.orderBy(_RANGE)
-    return subtotals.select(
-        *group_by,
-        _RANGE,
-        *[(F.sum(m).over(up_to_here) - F.col(m)).alias(f"{m}_before") for m in measures],
-        *[F.sum(m).over(group).alias(f"{m}_total") for m in measures],
-    )
+    """Per group and range, each measure's sum over the earlier ranges."""
+    subtotals = ranges.groupBy(*group_by, RANGE).agg(*[F.sum(m).alias(m) for m in measures])
+    up_to_here = Window.partitionBy(*group_by).orderBy(RANGE)
+    offsets = [(F.sum(m).over(up_to_here) - F.col(m)).alias(f"{m}_offset") for m in measures]
+    return subtotals.select(*group_by, RANGE, *offsets)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# A task with fewer rows costs more to start than to run.
+_FEWEST_ROWS_PER_TASK = 20_000
+# An input with more rows per core is large enough for its file splits to reach every core.
+_PLENTY_OF_ROWS_PER_CORE = 250_000
+
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side, and return their results in order.
@@ -21,10 +27,11 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [future.result() for future in futures]
 
 
-def on_all_cores(df: DataFrame) -> DataFrame:
-    """Spread an input of few partitions over all cores. A large input is left as it is."""
+def spread_if_small(df: DataFrame, n_rows: int) -> DataFrame:
+    """Share out an input of ``n_rows`` that may sit in one file split. A large one is left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if 2 * df.rdd.getNumPartitions() > cores:
+    if not _FEWEST_ROWS_PER_TASK < n_rows < cores * _PLENTY_OF_ROWS_PER_CORE:
         return df
+    tasks = min(cores, ceil(n_rows / _FEWEST_ROWS_PER_TASK))
     # A shuffle delivers rows in any order, and seeded sampling downstream depends on their order.
-    return df.repartition(cores).sortWithinPartitions(*df.columns)
+    return df.repartition(tasks).sortWithinPartitions(*df.columns)

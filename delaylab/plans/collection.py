@@ -8,6 +8,7 @@ from delaylab.operators.delay_reports import AIRPORT_MONTH
 from delaylab.plans.inputs import archived_topic, history, output_folder
 from delaylab.sources.stores import KeyedStore
 from delaylab.sources.tables import load_table
+from delaylab.workspace import write_table
 
 
 def collection_upsert(
@@ -25,8 +26,7 @@ def collection_compact(
 ) -> DataFrame:
     """Write the collection anew without its copies and empty documents."""
     path = f"{output_folder(spark, output_dir)}/collection"
-    collection.compact(_documents(spark, data_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return write_table(collection.compact(_documents(spark, data_dir)), path)
 
 
 def collection_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.functions.columns import any_null
+from delaylab.jobs.analysis import write_features
 from delaylab.models import indexing, preparation
 from delaylab.operators import features, sampling
-from delaylab.operators.features import CATEGORIES, FEATURE_COLUMNS, LABEL, TARGET
+from delaylab.operators.features import CATEGORIES, LABEL, TARGET
 from delaylab.operators.gates import MIN_RAW_ROWS, gate_report
 from delaylab.operators.sampling import SIDE, TEST, TRAIN, sides
 from delaylab.plans.inputs import history, output_folder, split_history
@@ -21,8 +22,7 @@ def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the feature table that the models learn from, without its incomplete rows."""
     path = f"{output_folder(spark, output_dir)}/features"
-    features.write_features(history(spark, data_dir), path, [RECORD_ID])
-    return spark.read.parquet(path)
+    return write_features(history(spark, data_dir), path).rows
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_gates(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
     """The rows left at each stage, and whether they suffice; ``enforce`` raises if they do not."""
     derived = sampling.with_side(delay_features(spark, data_dir), key=RECORD_ID)
-    clean = ~any_null(FEATURE_COLUMNS)
+    clean = features.is_complete()
     train, test = (clean & (F.col(SIDE) == side) for side in (TRAIN, TEST))
     indexer = indexing.category_index(invalid="keep").fit(derived.where(train))
     stages = {
@@ -65,7 +65,7 @@ def feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_features(spark: SparkSession, data_dir: str, with_vector: bool = False) -> DataFrame:
-    """The seven scaled inputs of both sides; ``with_vector`` adds them as the vector ``features``."""
+    """The seven scaled inputs of both sides, on request also as the vector ``features``."""
     split = split_history(spark, data_dir)
     train, _ = sides(split)
     prepared = preparation.unpack_features(preparation.fit_preparation(train).transform(split))

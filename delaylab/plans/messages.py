@@ -11,6 +11,7 @@ from delaylab.sources.stores import FolderStore
 from delaylab.streaming.ingest import deduplicated_append, message_features, validated_append
 from delaylab.streaming.runner import catch_up
 from delaylab.streaming.sinks import document_sink
+from delaylab.workspace import write_table
 
 
 def ingest_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,8 +60,7 @@ def topic_backfill(spark: SparkSession, data_dir: str, output_dir: str | None =
     fields = StructType([f for f in REPORT_MESSAGE if column_name(f.name) != RECORD_ID])
     path = f"{output_folder(spark, output_dir)}/reports"
     messages = archived_topic(spark, data_dir).read()
-    recover_reports(messages, fields, keep=["message_id"]).write.parquet(path)
-    return spark.read.parquet(path)
+    return write_table(recover_reports(messages, fields, keep=["message_id"]), path)
 
 
 def message_key_census(spark: SparkSession, data_dir: str) -> DataFrame:

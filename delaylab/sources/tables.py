@@ -5,8 +5,12 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# How much of a backlog of files one micro-batch takes.
+BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table, as one file or a folder of files."""
@@ -18,9 +22,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in bounded batches, so that a failure loses little work."""
+    if max_files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table as a stream of its files, those present now and those added later."""
-    reader = spark.readStream.schema(load_table(spark, data_dir, name).schema)
+    reader = file_stream(spark).schema(load_table(spark, data_dir, name).schema)
     return reader.parquet(table_path(data_dir, name), recursiveFileLookup=True)
 
 

@@ -7,12 +7,13 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.sources.stores import FolderStore
-from delaylab.workspace import observe
+from delaylab.sources.tables import file_stream
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +26,8 @@ _PARTITION_BITS = 16
 class Topic(Protocol):
     """An append-only log of messages."""
 
-    def send(self, messages: DataFrame, name: str | None = None) -> bool:
-        """Append each ``value``, with any other columns beside it; False if sent before."""
+    def send(self, messages: DataFrame, name: str | None = None) -> DataFrame:
+        """Append each ``value``, with any other columns beside it. Returns a row per message."""
 
     def subscribe(self, start: str = "earliest") -> DataFrame:
         """The topic as a stream of envelopes. ``start`` applies to a new checkpoint only."""
@@ -35,16 +36,17 @@ class Topic(Protocol):
 class FolderTopic:
     """A folder of Parquet files, read with Spark's file stream source.
 
-    A named publication is appended exactly once. ``max_files_per_batch`` bounds the size of a
-    micro-batch, and so the work that is lost when a run fails.
+    A named publication is appended exactly once. Micro-batches are bounded by their size, or by
+    ``max_files_per_batch`` if that is given.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int | None = None):
         self._log = FolderStore(spark, path)
         self._max_files_per_batch = max_files_per_batch
 
-    def send(self, messages: DataFrame, name: str | None = None) -> bool:
-        """Append each ``value``, with any other columns beside it; False if sent before."""
+    def send(self, messages: DataFrame, name: str | None = None) -> DataFrame:
+        """Append each ``value``, with any other columns beside it. Returns the stored envelopes."""
+        name = name or uuid4().hex
         envelopes = messages.select(
             F.monotonically_increasing_id().alias("message_id"),
             F.spark_partition_id().alias("topic_partition"),
@@ -52,15 +54,14 @@ class FolderTopic:
             F.col("value").cast("binary").alias("payload"),
             *_side_columns(messages),
         )
-        return self._log.append(envelopes, name)
+        self._log.append(envelopes, name)
+        return self._log.read(name)
 
     def subscribe(self, start: str = "earliest") -> DataFrame:
         """The topic as a stream of envelopes, from its first message."""
         if start != "earliest":
             raise ValueError(f"A folder topic can only be read from 'earliest', not {start!r}")
-        reader = self._log.spark.readStream.schema(ENVELOPE)
-        if self._max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._max_files_per_batch)
+        reader = file_stream(self._log.spark, self._max_files_per_batch).schema(ENVELOPE)
         return reader.parquet(self._log.path, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
@@ -81,11 +82,11 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def send(self, messages: DataFrame, name: str | None = None) -> bool:
-        """Append each ``value``, with any other columns as record headers."""
+    def send(self, messages: DataFrame, name: str | None = None) -> DataFrame:
+        """Append each ``value``, with any other columns as record headers. Returns ``messages``."""
         writer = to_kafka_records(messages).write.format("kafka").mode("append")
         writer.options(**self._connection(), topic=self.name).save()
-        return True
+        return messages
 
     def subscribe(self, start: str = "earliest") -> DataFrame:
         """The topic as a stream of envelopes. ``start`` applies to a new checkpoint only."""
@@ -119,19 +120,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def topic_publish(messages: DataFrame, topic: Topic, name: str | None = None) -> int:
-    """Append one message per row and return their number, counted while they are written.
+    """Append one message per row and return their number.
 
     Publishing the same rows again appends them again, unless both calls give a folder topic the
-    same ``name``.
+    same ``name``. A folder's count comes from file footers; Kafka's takes a pass over the input.
     """
-    counted, observation = observe(messages, rows=F.count("*"))
-    published = observation.get["rows"] if topic.send(counted, name) else 0
+    published = topic.send(messages, name).count()
     log.info("Published %d messages", published)
     return published
 
 
 def topic_subscribe(topic: Topic, start: str = "earliest") -> DataFrame:
-    """The topic as a stream of ``message_id``, ``topic_partition``, ``published_at``, ``payload``."""
+    """The topic as a stream of envelopes, whose columns ``ENVELOPE`` lists."""
     return topic.subscribe(start)
 
 

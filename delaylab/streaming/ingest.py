@@ -1,7 +1,8 @@
 """Streams that carry single records: lines to a topic, and messages to documents or features."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,6 +25,8 @@ from delaylab.sources.topics import Topic
 from delaylab.streaming.sinks import document_sink, named_batches, topic_sink
 from delaylab.workspace import cached
 
+DIGEST = "payload_sha256"
+
 
 def feed_lines(
     lines: DataFrame, topic: Topic, schema: StructType = CSV_SCHEMA, keep: Sequence[str] = ()
@@ -41,7 +44,7 @@ def stream_append(messages: DataFrame, schema: StructType, store: Store) -> Data
 def validated_append(
     messages: DataFrame, schema: StructType, store: Store, quarantine: Store
 ) -> DataStreamWriter:
-    """Append each message either as a document, or with a reason and its bytes to the quarantine."""
+    """Append each message as a document, or else with a reason and its bytes to the quarantine."""
 
     def route(batch: DataFrame, name: str) -> None:
         with cached(batch):
@@ -55,25 +58,21 @@ def validated_append(
 
 def deduplicated_append(messages: DataFrame, schema: StructType, store: Store) -> DataStreamWriter:
     """Append each distinct payload once, with its ``payload_sha256``, however late a copy comes."""
-    identified, ids = _with_store_id(first_deliveries(messages), store)
-    return document_sink(decode_documents(identified, schema, [*ids, "payload_sha256"]), store)
+    documents = distinct_documents(messages, schema)
+    if store.id_column:
+        documents = documents.withColumn(store.id_column, F.col(DIGEST))
+    return document_sink(documents, store)
 
 
-def first_deliveries(messages: DataFrame, lanes: int = 256) -> DataFrame:
-    """One message per distinct non-null payload, with the digest ``payload_sha256`` of its bytes.
+def distinct_documents(messages: DataFrame, schema: StructType) -> DataFrame:
+    """One document per distinct non-null payload, with the digest ``payload_sha256`` of its bytes.
 
-    State holds digests only, and for good, since a copy may come at any time. Streaming
-    de-duplication has no map-side step, so copies are first thinned out in ``lanes`` separate
-    groups; a payload that floods the topic then reaches its one final task at most that often.
+    State holds the 32-byte digests only, and for good, since a copy may come at any time.
     """
-    return (
-        messages.where(F.col(PAYLOAD).isNotNull())
-        .withColumn("digest", F.unhex(F.sha2(PAYLOAD, 256)))
-        .withColumn("lane", F.pmod(F.hash("message_id"), F.lit(lanes)))
-        .dropDuplicates(["digest", "lane"])
-        .dropDuplicates(["digest"])
-        .select(*messages.columns, F.lower(F.hex("digest")).alias("payload_sha256"))
-    )
+    payloads = _thin_out_copies(messages.select(PAYLOAD).dropna())
+    digested = payloads.withColumn(DIGEST, F.unhex(F.sha2(PAYLOAD, 256)))
+    documents = decode_documents(digested, schema, keep=[DIGEST]).dropDuplicates([DIGEST])
+    return documents.withColumn(DIGEST, F.lower(F.hex(DIGEST)))
 
 
 def message_features(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -> DataFrame:
@@ -81,6 +80,20 @@ def message_features(messages: DataFrame, keep: Sequence[str] = ("message_id",))
     return clean_features(decode_documents(messages, REPORT_MESSAGE, keep), keep)
 
 
+def _thin_out_copies(payloads: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, before any shuffle.
+
+    Streaming de-duplication has no map-side step of its own, so a payload that floods the topic
+    would send all of its copies to one task.
+    """
+
+    def unique_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch.column(0).unique()], schema=batch.schema)
+
+    return payloads.mapInArrow(unique_per_batch, payloads.schema)
+
+
 def _with_store_id(messages: DataFrame, store: Store) -> tuple[DataFrame, list[str]]:
     """Give each message its identity under the name that the store asks for, if it asks."""
     if store.id_column is None:

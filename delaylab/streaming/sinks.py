@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from delaylab.sources.stores import KeyedStore, Store
-from delaylab.sources.topics import Topic, topic_publish
+from delaylab.sources.topics import Topic
 
+BatchHandler = Callable[[DataFrame, str], object]
 
-def named_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
-) -> DataStreamWriter:
+
+def named_batches(stream: DataFrame, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:
     """Call ``handle(batch, name)`` per micro-batch. A replayed batch has its earlier name."""
 
     def handle_named(batch: DataFrame, number: int) -> None:
@@ -30,20 +30,24 @@ def named_batches(
 
 def document_sink(stream: DataFrame, store: Store) -> DataStreamWriter:
     """Append every row of the stream to a table or collection."""
-    return named_batches(stream, store.append)
+    return named_batches(stream, _always_computing(store.append))
 
 
 def topic_sink(messages: DataFrame, topic: Topic) -> DataStreamWriter:
-    """Publish every ``value`` of the stream."""
-    return named_batches(messages, lambda batch, name: topic_publish(batch, topic, name))
+    """Publish every ``value`` of a stateless stream."""
+    return named_batches(messages, topic.send)
 
 
 def upsert_sink(aggregate: DataFrame, store: KeyedStore) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregate, by upserting the keys that each batch changed."""
+    """Keep a table equal to a streaming aggregate by upserting the keys that each batch changed."""
+    return named_batches(aggregate, _always_computing(store.upsert), mode="update")
+
+
+def _always_computing(write: Callable[[DataFrame, str], bool]) -> BatchHandler:
+    """A stream's state advances only if its batch is computed, even one that is stored already."""
 
-    def upsert(changed: DataFrame, name: str) -> None:
-        if not store.upsert(changed, name):
-            # The rows are stored already, but state advances only if the batch is computed.
-            changed.write.format("noop").mode("append").save()
+    def handle(batch: DataFrame, name: str) -> None:
+        if not write(batch, name):
+            batch.write.format("noop").mode("append").save()
 
-    return named_batches(aggregate, upsert, mode="update")
+    return handle

@@ -7,10 +7,9 @@ column by column. Each gets a new subfolder, which goes away when the applicatio
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from delaylab.sources.filesystem import Folder
 
@@ -25,24 +24,22 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once, and return it as a table read from a scratch folder."""
-    path = f"{scratch_dir(df.sparkSession, label)}/rows"
+    return write_table(df, f"{scratch_dir(df.sparkSession, label)}/rows")
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table, and return that table."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_measured(
-    df: DataFrame, label: str, **aggregates: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and also compute the named aggregates in the same pass."""
-    observed, observation = observe(df, **aggregates)
-    return materialize(observed, label), observation.get
-
+def measure(df: DataFrame, **aggregates: Column) -> Row:
+    """The named aggregates over all rows, meant for a table that is written or cached already.
 
-def observe(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the first action on the returned DataFrame fills in."""
-    observation = Observation()
-    named = [value.alias(name) for name, value in aggregates.items()]
-    return df.observe(observation, *named), observation
+    An ``Observation`` could take them during the write. But in Spark 4.1, a session that has used
+    one can no longer apply any MLlib classifier that it fits, here or in the caller's own code.
+    """
+    return df.agg(*[value.alias(name) for name, value in aggregates.items()]).first()
 
 
 @contextmanager
@@ -60,7 +57,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="delaylab-"))
     return context.getCheckpointDir()
