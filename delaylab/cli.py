@@ -11,18 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from delaylab.jobs import workflow
 from delaylab.jobs.analysis import Analysis, analyze
 from delaylab.jobs.upkeep import load_delivery
-from delaylab.models.learners import score
+from delaylab.models.learners import random_forest, regression_tree, score
 from delaylab.models.preparation import LEAK_FREE_INPUTS, MODEL_INPUTS
 from delaylab.models.registry import ModelRegistry
 from delaylab.operators.features import clean_features, id_columns
 from delaylab.operators.gates import GateError
-from delaylab.plans.catalog import named_queries
+from delaylab.plans.catalog import named_queries, purposes
 from delaylab.schemas import CSV_SCHEMA, DOCUMENT_MESSAGE, REPORT_MESSAGE
 from delaylab.session import build_session
 from delaylab.sources import csv_files
-from delaylab.sources.stores import FolderStore, Store, mongo_collection
-from delaylab.sources.topics import FolderTopic, KafkaTopic, Topic, topic_subscribe
+from delaylab.sources.addresses import open_store, open_topic
+from delaylab.sources.topics import topic_subscribe
 from delaylab.streaming import ingest
+from delaylab.streaming.retraining import MIN_GROWTH, Retrainer
 from delaylab.streaming.runner import stream_drain, stream_follow, stream_resume
 
 log = logging.getLogger("delaylab")
@@ -74,15 +75,22 @@ def build_parser() -> argparse.ArgumentParser:
     command("analyze-stored", _analyze_stored, _collection_option, _analysis_options)
 
     route = (_csv_options, _topic_options, _collection_option, _checkpoint_option)
+    command("relay", _relay, *route)
     command("run", _run, *route, _analysis_options)
 
+    options = command("retrain", _retrain, _topic_options, _stream_options)
+    options.add_argument("--history", required=True, help="reports for the first models")
+    options.add_argument("--state", required=True, help="folder for models, scores and decisions")
+    about = "share by which the training rows must grow before a refit"
+    options.add_argument("--min-growth", type=float, default=MIN_GROWTH, help=about)
+
     options = command("score", _score, _csv_options)
     options.add_argument("--analysis", required=True, help="the output folder of an analysis")
     options.add_argument("--output", required=True, help="new folder for the predictions")
 
     options = command("query", _query)
     options.formatter_class = argparse.RawDescriptionHelpFormatter
-    options.epilog = "\n".join(f"{name}\n    {q.__doc__}" for name, q in named_queries().items())
+    options.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes().items())
     options.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list below")
     options.add_argument("--data", required=True, help="folder that holds the input tables")
     options.add_argument("--state", help="folder in which the query keeps what it stores")
@@ -92,20 +100,21 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every record of CSV files to a topic."""
-    workflow.publish_files(spark, args.csv, _topic(spark, args), args.schema)
+    workflow.publish_files(spark, args.csv, open_topic(spark, args.topic), args.schema)
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the CSV files that have arrived in a folder since the last run."""
     lines = csv_files.stream_lines(spark, args.csv)
-    _run_stream(ingest.feed_lines(lines, _topic(spark, args)), args)
+    _run_stream(ingest.feed_lines(lines, open_topic(spark, args.topic)), args)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a topic's unread messages to a collection."""
-    messages, collection = topic_subscribe(_topic(spark, args)), _store(spark, args.collection)
+    messages = topic_subscribe(open_topic(spark, args.topic))
+    collection = open_store(spark, args.collection)
     if args.quarantine:
-        quarantine = _store(spark, args.quarantine)
+        quarantine = open_store(spark, args.quarantine)
         writer = ingest.validated_append(messages, args.fields, collection, quarantine)
     elif args.drop_republished:
         writer = ingest.deduplicated_append(messages, args.fields, collection)
@@ -116,7 +125,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the sound records of CSV files straight into a collection, and quarantine the rest."""
-    stores = (_store(spark, args.collection), _store(spark, args.quarantine))
+    stores = (open_store(spark, args.collection), open_store(spark, args.quarantine))
     _show("lines", load_delivery(csv_files.read_lines(spark, args.csv), *stores, args.delivery))
 
 
@@ -128,16 +137,32 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analyze_stored(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and evaluate the three models on a collection that holds all fields."""
-    _deliver(spark, analyze(_store(spark, args.collection).read(), args.inputs), args.output)
+    _deliver(spark, analyze(open_store(spark, args.collection).read(), args.inputs), args.output)
+
+
+def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish CSV files, and ingest them into a collection with all their fields."""
+    topic, collection = open_topic(spark, args.topic), open_store(spark, args.collection)
+    workflow.publish_and_ingest(spark, args.csv, topic, collection, args.checkpoint, args.schema)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish CSV files, ingest them, and analyse the collection."""
-    route = (args.csv, _topic(spark, args), _store(spark, args.collection), args.checkpoint)
-    result = workflow.ingest_and_analyze(spark, *route, args.schema, args.inputs)
+    topic, collection = open_topic(spark, args.topic), open_store(spark, args.collection)
+    result = workflow.ingest_and_analyze(
+        spark, args.csv, topic, collection, args.checkpoint, args.schema, args.inputs
+    )
     _deliver(spark, result.analysis, args.output)
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score a topic's messages, refitting and replacing the models as reports accumulate."""
+    history = clean_features(open_store(spark, args.history).read())
+    learners = [random_forest(), regression_tree()]
+    retrainer = Retrainer(history, learners, args.state, args.min_growth)
+    _run_stream(retrainer.writer(topic_subscribe(open_topic(spark, args.topic))), args)
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score CSV files with the models that an analysis saved."""
     reports = csv_files.csv_scan(spark, args.csv, args.schema)
@@ -157,18 +182,6 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(args.name, result)
 
 
-def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
-    if args.brokers:
-        return KafkaTopic(spark, args.brokers, args.topic)
-    return FolderTopic(spark, args.topic)
-
-
-def _store(spark: SparkSession, address: str) -> Store:
-    if address.startswith(("mongodb://", "mongodb+srv://")):
-        return mongo_collection(spark, address)
-    return FolderStore(spark, address)
-
-
 def _run_stream(writer: DataStreamWriter, args: argparse.Namespace) -> None:
     resumable = stream_resume(writer, args.checkpoint)
     if args.every:
@@ -206,8 +219,7 @@ def _csv_options(options: argparse.ArgumentParser) -> None:
 
 
 def _topic_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--topic", required=True, help="folder, or Kafka topic with --brokers")
-    options.add_argument("--brokers", help="Kafka bootstrap servers")
+    options.add_argument("--topic", required=True, help="folder, or kafka://host:port/name")
 
 
 def _collection_option(options: argparse.ArgumentParser) -> None:

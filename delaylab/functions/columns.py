@@ -63,16 +63,11 @@ def struct_flatten(df: DataFrame, column: str, keep: Iterable[str] = ()) -> Data
     return df.select(*keep, f"{column}.*")
 
 
-def using(value: Column, build: Callable[[Column], Column]) -> Column:
-    """``build(value)``, with ``value`` evaluated once however often ``build`` refers to it."""
-    return F.transform(F.array(value), build)[0]
-
-
 def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
-    would parse a record once more for each field that is filtered on. It cannot push a filter
-    below a generator, so the value is exploded from a one-element array.
+    would parse a record once more for each field that is filtered on. It never copies an expression
+    that depends on the partition, so the value gets such a condition, which is always true.
     """
-    return df.withColumn(name, F.explode_outer(F.array(value)))
+    return df.withColumn(name, F.when(F.spark_partition_id() >= 0, value))

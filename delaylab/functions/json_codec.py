@@ -5,20 +5,34 @@ value of the wrong type nulls its own field and no other, and of a repeated key
 """
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StringType, StructType
-
-from delaylab.functions.columns import struct_flatten, struct_pack, using, with_computed_once
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from delaylab.functions.columns import struct_flatten, struct_pack, with_computed_once
 from delaylab.functions.text_numbers import read_as
 
+RECORD = "_record"
+BAD_NUMBER = "_bad_number"
+ENTRIES = "_entries"
+
+_FRAME = "_frame"
+_TEXTS = "_texts"
+# Not null where Spark met an error and parsed on. The space keeps it apart from any message key.
+_FAULT = "parse fault"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "mistyped",
+    "columnNameOfCorruptRecord": _FAULT,
 }
 _TEXT_MAP = MapType(StringType(), StringType())
 
@@ -40,37 +54,48 @@ def json_decode(
 
     Keys are matched exactly and others are ignored. An unreadable payload gives a row of nulls.
     """
-    record = parse_record(F.col(column), schema)["record"]
-    return struct_flatten(with_computed_once(df, "_record", record), "_record", keep)
+    return struct_flatten(with_record(df, schema, column), RECORD, keep)
 
 
-def parse_record(payload: Column, schema: StructType) -> Column:
-    """A struct of the typed ``record`` and the flag ``bad_number``; null if it is unreadable.
+def with_record(df: DataFrame, schema: StructType, column: str) -> DataFrame:
+    """Add the typed ``RECORD``, which is null for an unreadable payload, and ``BAD_NUMBER``.
 
-    The flag says that an integer field holds something other than null or an integer in range.
+    That flag says that an integer field holds something other than null or an integer in range.
     """
-
-    def checked(parsed: Column) -> Column:
-        record = _first_item(parsed)
-        well_typed = F.when(parsed["mistyped"].isNull(), _flagged(record, F.lit(False)))
-        result = well_typed.otherwise(_recheck_integers(payload, record, schema))
-        return F.when(_is_readable(payload, parsed), result)
-
-    return using(_parse(payload, schema), checked)
-
-
-def parse_entries(payload: Column) -> Column:
-    """A map of all top-level keys to their values as text; null if the payload is unreadable.
-
-    Strings are unescaped and other values are compact JSON. The map keeps the order of the payload,
-    and a repeated key is in it repeatedly.
+    text, parsed = _utf8_text(column), _framed_object()
+    # Spark does not say whether a fault lay in the syntax or in some value's type. Those few
+    # payloads are read again as text, which only bad syntax can fail.
+    doubtful = parsed.isNotNull() & F.col(_FRAME)[_FAULT].isNotNull()
+    as_text = StructType([StructField(name, StringType()) for name in [*schema.names, _FAULT]])
+    reread = F.when(doubtful, F.from_json(_mark_strings(text), as_text, _STRICT_JSON))
+
+    texts = F.col(_TEXTS)
+    fields = {name: parsed[name] for name in schema.names}
+    bad_number = F.lit(False)
+    for field in schema:
+        if isinstance(field.dataType, IntegralType):
+            number = read_as(texts[field.name], field.dataType)
+            fields[field.name] = F.when(texts.isNull(), parsed[field.name]).otherwise(number)
+            bad_number |= texts[field.name].isNotNull() & number.isNull()
+    readable = parsed.isNotNull() & texts[_FAULT].isNull()
+    record = F.when(readable, F.struct(*[value.alias(name) for name, value in fields.items()]))
+
+    checked = with_computed_once(_with_frame(df, text, schema), _TEXTS, reread)
+    decoded = with_computed_once(checked.withColumn(BAD_NUMBER, bad_number), RECORD, record)
+    return decoded.drop(_FRAME, _TEXTS)
+
+
+def with_entries(df: DataFrame, column: str, marked: bool = False) -> DataFrame:
+    """The rows with a readable payload, and ``ENTRIES``: its top-level keys with their values.
+
+    Strings are unescaped and other values are compact JSON; ``marked`` gives the values in the form
+    that :func:`json_type` reads instead. The map keeps the order of the payload, and a repeated key
+    is in it repeatedly.
     """
-    return _entries(payload, text=payload)
-
-
-def parse_marked_entries(payload: Column) -> Column:
-    """Like :func:`parse_entries`, with the values in the form that :func:`json_type` reads."""
-    return _entries(payload, text=_mark_strings(payload))
+    text = _utf8_text(column)
+    framed = _with_frame(df, _mark_strings(text) if marked else text, _TEXT_MAP)
+    readable = framed.where(_framed_object().isNotNull() & F.col(_FRAME)[_FAULT].isNull())
+    return readable.withColumn(ENTRIES, _framed_object()).drop(_FRAME)
 
 
 def json_type(marked_value: Column) -> Column:
@@ -85,61 +110,32 @@ def json_type(marked_value: Column) -> Column:
     )
 
 
-def _mark_strings(payload: Column) -> Column:
-    """The payload with a space at the start of every member's string value.
+def _utf8_text(column: str) -> Column:
+    """The payload as text, or null if it is not valid UTF-8."""
+    return F.try_validate_utf8(F.col(column).cast("string"))
+
+
+def _mark_strings(text: Column) -> Column:
+    """The JSON text with a space at the start of every member's string value.
 
     As text, the string ``"12"`` and the number ``12`` look alike, and the space tells them apart.
     It goes behind each quote that follows a colon. Where that quote ends a string instead, the
     space falls between tokens and means nothing.
     """
-    return F.regexp_replace(payload.cast("string"), r':\s*+"', "$0 ")
+    return F.regexp_replace(text, r':\s*+"', "$0 ")
 
 
-def _parse(text: Column, object_type: DataType) -> Column:
-    """Parse the text as the first of two array items.
+def _with_frame(df: DataFrame, text: Column, object_type: DataType) -> DataFrame:
+    """Parse the text within a frame, as the first of two array items.
 
     On its own, ``from_json`` stops after the first value and ignores whatever follows it.
     """
-    framed = F.concat(F.lit('{"items":['), text.cast("string"), F.lit(",null]}"))
-    frame = StructType().add("items", ArrayType(object_type)).add("mistyped", StringType())
-    return F.from_json(framed, frame, _STRICT_JSON)
+    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    frame = StructType().add("items", ArrayType(object_type)).add(_FAULT, StringType())
+    return with_computed_once(df, _FRAME, F.from_json(framed, frame, _STRICT_JSON))
 
 
-def _first_item(parsed: Column) -> Column:
-    return F.get(parsed["items"], 0)
-
-
-def _is_readable(payload: Column, parsed: Column) -> Column:
-    is_one_object = (F.size(parsed["items"]) == 2) & _first_item(parsed).isNotNull()
-    return is_one_object & F.is_valid_utf8(payload.cast("string"))
-
-
-def _entries(payload: Column, text: Column) -> Column:
-    return using(
-        _parse(text, _TEXT_MAP),
-        lambda parsed: F.when(_is_readable(payload, parsed), _first_item(parsed)),
-    )
-
-
-def _flagged(record: Column, bad_number: Column) -> Column:
-    return F.struct(record.alias("record"), bad_number.alias("bad_number"))
-
-
-def _recheck_integers(payload: Column, record: Column, schema: StructType) -> Column:
-    """Settle the integers of the rare record in which some value had the wrong type.
-
-    Spark does not say which value that was, and keeps an earlier one if its key is repeated. So the
-    integers are read again as text, which no value can fail.
-    """
-    integers = {f.name: f.dataType for f in schema if isinstance(f.dataType, IntegralType)}
-    if not integers:
-        return _flagged(record, F.lit(False))
-
-    def settled(texts: Column) -> Column:
-        numbers = {name: read_as(texts[name], data_type) for name, data_type in integers.items()}
-        fields = [numbers.get(name, record[name]).alias(name) for name in schema.names]
-        unreadable = [texts[name].isNotNull() & numbers[name].isNull() for name in integers]
-        return _flagged(F.struct(*fields), reduce(or_, unreadable))
-
-    as_text = ", ".join(f"`{name}` string" for name in integers)
-    return using(F.from_json(_mark_strings(payload), as_text), settled)
+def _framed_object() -> Column:
+    """The parsed object, or null if the text was anything but one object."""
+    items = F.col(_FRAME)["items"]
+    return F.when(F.size(items) == 2, F.get(items, 0))

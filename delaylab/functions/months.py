@@ -40,3 +40,9 @@ def number_to_label(number: Column) -> Column:
 def utc_date(instant: Column) -> Column:
     """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def months_since(label: Column, day: Column) -> Column:
+    """How many calendar months a date lies after the labelled month; null for a malformed label."""
+    elapsed = month_number(F.year(day), F.month(day)) - label_to_number(label)
+    return F.when(is_month_label(label), elapsed)

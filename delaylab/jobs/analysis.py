@@ -10,7 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaylab.functions.columns import any_null
 from delaylab.models.evaluation import MODEL, Evaluation, evaluate_models
+from delaylab.models.indexing import category_index
 from delaylab.models.learners import (
     fit_pipeline,
     logistic_regression,
@@ -18,9 +20,16 @@ from delaylab.models.learners import (
     regression_tree,
 )
 from delaylab.models.preparation import MODEL_INPUTS
-from delaylab.operators.features import clean_features, delay_features, id_columns, is_complete
-from delaylab.operators.gates import MIN_RAW_ROWS, require_rows
-from delaylab.operators.sampling import SIDE, side_counts, sides, with_side
+from delaylab.operators.features import (
+    CATEGORIES,
+    LABEL,
+    clean_features,
+    delay_features,
+    id_columns,
+    is_complete,
+)
+from delaylab.operators.gates import MIN_RAW_ROWS, gate_report, require_rows, row_count
+from delaylab.operators.sampling import SIDE, TEST, TRAIN, side_counts, sides, with_side
 from delaylab.parallel import concurrently
 from delaylab.schemas import RECORD_ID
 from delaylab.workspace import materialize, measure, write_table
@@ -89,6 +98,26 @@ def write_features(reports: DataFrame, path: str) -> FeatureTable:
     return table
 
 
+def stage_report(
+    reports: DataFrame, min_rows: int = MIN_RAW_ROWS, enforce: bool = False
+) -> DataFrame:
+    """The rows that :func:`analyze` would have at each stage, and whether they would suffice.
+
+    The reports are read once and counted per airport and carrier list; the rest uses those counts.
+    """
+    tallies = materialize(row_count(_sided_features(reports), [*CATEGORIES, LABEL, SIDE]), "stages")
+    train, test = (F.col(SIDE) == side for side in (TRAIN, TEST))
+    indexer = category_index(invalid="keep").fit(tallies.where(train))
+    stages = {
+        "raw": F.lit(True),
+        "clean": train | test,
+        "train": train,
+        "test": test,
+        "scored": test & ~any_null(indexer.getOutputCols()),
+    }
+    return gate_report(indexer.transform(tallies), stages, {"raw": min_rows}, enforce)
+
+
 def analyze(
     reports: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, min_rows: int = MIN_RAW_ROWS
 ) -> Analysis:
@@ -99,9 +128,7 @@ def analyze(
 
     Raises :class:`GateError` below ``min_rows`` reports, or if no row is left to train or to score.
     """
-    ids = id_columns(reports)
-    sided = with_side(delay_features(reports, ids), key=RECORD_ID if ids else None)
-    features = materialize(sided.withColumn(SIDE, F.when(is_complete(), F.col(SIDE))), "features")
+    features = materialize(_sided_features(reports), "features")
     stages = measure(features, raw_rows=F.count("*"), clean_rows=F.count(SIDE), **side_counts())
     counts = RowCounts(**stages.asDict())
     log.info("Analysing %s", counts)
@@ -110,4 +137,11 @@ def analyze(
     train, test = sides(features)
     learners = (logistic_regression(), random_forest(), regression_tree())
     pipeline = fit_pipeline(train, *learners, inputs=inputs)
-    return Analysis(counts, pipeline, evaluate_models(pipeline, test, ids))
+    return Analysis(counts, pipeline, evaluate_models(pipeline, test, id_columns(reports)))
+
+
+def _sided_features(reports: DataFrame) -> DataFrame:
+    """The features of every report, with a ``side`` that is null where cleaning drops it."""
+    ids = id_columns(reports)
+    sided = with_side(delay_features(reports, ids), key=RECORD_ID if ids else None)
+    return sided.withColumn(SIDE, F.when(is_complete(), F.col(SIDE)))

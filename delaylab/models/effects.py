@@ -33,9 +33,9 @@ def two_way_effects(
 ) -> DataFrame:
     """Per ``category`` and ``category_value``, its ``n_rows`` and its ``effect`` on the outcome.
 
-    Effects are relative to the overall mean. Each equals, within ``tolerance``, the sum of its rows'
-    outcomes net of the other category, divided by its number of rows plus ``shrinkage``. Neither
-    the categories nor the outcome may be null.
+    Effects are relative to the overall mean. Each equals, within ``tolerance``, the sum of its
+    rows' outcomes net of the other category, divided by its number of rows plus ``shrinkage``.
+    Neither the categories nor the outcome may be null.
     """
     cells = _Cells.summarise(df, first, second, outcome, shrinkage)
     first_effects = _solve(cells, tolerance, max_steps)

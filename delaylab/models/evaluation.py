@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import sqrt
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylab.functions.columns import sum_or_zero
 from delaylab.models.learners import fitted_models, score
 from delaylab.operators import metrics
 from delaylab.operators.features import CATEGORIES
 from delaylab.operators.gates import nonempty_gate
 from delaylab.operators.sampling import result_sample
-from delaylab.workspace import materialize
+from delaylab.workspace import materialize, measure
 
 MODEL = "model"
 ACTUAL = "actual"
@@ -47,6 +49,26 @@ def by_model(pipeline: PipelineModel, scored: DataFrame, keep: Sequence[str] = (
     return scored.select(*keep, F.inline(F.array(*outputs)))
 
 
+def losses_over_all_rows(pipeline: PipelineModel, test: DataFrame) -> dict[str, float]:
+    """Each model's error rate or RMSE, comparable between pipelines that know different categories.
+
+    A row that cannot be scored counts as misclassified, or as predicted to be zero. There must be
+    at least one row.
+    """
+    models = fitted_models(pipeline)
+    classifiers = {name for name, model in models.items() if isinstance(model, ClassificationModel)}
+    unscored, savings = {}, {}
+    for name, model in models.items():
+        actual, predicted = F.col(model.getLabelCol()), F.col(model.getPredictionCol())
+        penalty = F.lit(1.0) if name in classifiers else actual**2
+        unscored[name] = F.sum(penalty)
+        savings[name] = sum_or_zero(penalty - (predicted - actual) ** 2)
+    worst = measure(test, n_rows=F.count("*"), **unscored)
+    saved = measure(score(pipeline, test), **savings)
+    means = {name: max(worst[name] - saved[name], 0) / worst.n_rows for name in models}
+    return {name: mean if name in classifiers else sqrt(mean) for name, mean in means.items()}
+
+
 @dataclass(frozen=True)
 class Evaluation:
     """Reports on the :func:`by_model` predictions for one test set, whose rows ``ids`` name."""
@@ -80,7 +102,7 @@ class Evaluation:
         return metrics.classification_report(self._classified, ACTUAL, digits, by=[MODEL])
 
     def samples(self, n: int = 10) -> DataFrame:
-        """Each classifier's first ``n`` predictions with their airport, carriers and correctness."""
+        """Each classifier's first ``n`` predictions with airport, carriers and correctness."""
         audit = metrics.prediction_audit(self._classified, ACTUAL, CATEGORIES, [MODEL, *self.ids])
         order = [*map(F.asc_nulls_last, self.ids), *CATEGORIES, "actual", "predicted"]
         return result_sample(audit, n, order, by=[MODEL])

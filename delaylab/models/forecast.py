@@ -2,12 +2,12 @@
 
 from functools import partial, reduce
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions.months import label_year
-from delaylab.models.preparation import RAW_VECTOR, assemble_features
+from delaylab.models.preparation import VECTOR, assemble_features
 from delaylab.operators.delay_reports import AIRPORT_MONTH, numbered_months
 from delaylab.parallel import concurrently
 from delaylab.schemas import AIRPORT, TIME_LABEL
@@ -74,8 +74,7 @@ def _with_inputs(cases: DataFrame) -> DataFrame:
 
 
 def _forecast_year(inputs: DataFrame, year: int) -> DataFrame:
-    learner = LinearRegression(
-        featuresCol=RAW_VECTOR, labelCol="actual", regParam=_PENALTY, solver="normal"
-    )
+    # Least squares in one pass; ``LinearRegression`` would take a second one for its summary.
+    learner = GeneralizedLinearRegression(featuresCol=VECTOR, labelCol="actual", regParam=_PENALTY)
     model = learner.fit(inputs.where(F.col("year") < year))
     return model.transform(inputs.where(F.col("year") == year))

@@ -4,7 +4,7 @@ The numbers are those of MLlib's ``StringIndexer``. That one collects its vocabu
 process, and airports and carrier lists both grow with the data.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasHandleInvalid, HasInputCols, HasOutputCols
@@ -16,7 +16,7 @@ from pyspark.ml.util import (
     MLWritable,
     MLWriter,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.functions.columns import sum_or_zero
@@ -75,19 +75,20 @@ class CategoryIndexModel(Model, _IndexParams, MLReadable, MLWritable):
 class CategoryIndexer(Estimator, _IndexParams):
     """Learns the numbers 0, 1, ... of text columns by falling frequency, ties by code point."""
 
-    def __init__(self, columns: Mapping[str, str], invalid: str):
+    def __init__(self, columns: Mapping[str, str], invalid: str, per_value: Sequence[Column]):
         super().__init__()
         if invalid not in _JOIN_FOR_INVALID:
             raise ValueError(f"invalid must be 'skip' or 'keep', not {invalid!r}")
         self._set(inputCols=list(columns), outputCols=list(columns.values()), handleInvalid=invalid)
+        self._per_value = per_value
 
     def _fit(self, dataset: DataFrame) -> CategoryIndexModel:
         columns = self.getInputCols()
         frequencies = (
-            dataset.unpivot([], columns, "category", "category_value")
-            .dropna()
+            dataset.unpivot(dataset.drop(*columns).columns, columns, "category", "category_value")
+            .where(F.isnotnull("category_value"))
             .groupBy("category", "category_value")
-            .agg(F.count("*").alias("n_rows"))
+            .agg(F.count("*").alias("n_rows"), *self._per_value)
         )
         sizes = [
             lookup_bytes(F.when(F.col("category") == column, F.col("category_value")))
@@ -102,13 +103,16 @@ class CategoryIndexer(Estimator, _IndexParams):
 
 
 def category_index(
-    columns: Mapping[str, str] = INDEX_COLUMNS, invalid: str = "skip"
+    columns: Mapping[str, str] = INDEX_COLUMNS,
+    invalid: str = "skip",
+    per_value: Sequence[Column] = (),
 ) -> CategoryIndexer:
     """An indexer for ``columns``, which maps each category to the column for its number.
 
-    A row with a null or unseen value is dropped (``skip``) or gets a null number (``keep``).
+    A row with a null or unseen value is dropped (``skip``) or gets a null number (``keep``). The
+    aggregates ``per_value`` are taken in the same pass and become columns of the vocabulary.
     """
-    return CategoryIndexer(columns, invalid)
+    return CategoryIndexer(columns, invalid, per_value)
 
 
 def _numbered(frequencies: DataFrame, n_values: int) -> DataFrame:

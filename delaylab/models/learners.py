@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.ml import PipelineModel, PredictionModel, Predictor
 from pyspark.ml.classification import (
     ClassificationModel,
-    Classifier,
     LogisticRegression,
     RandomForestClassifier,
 )
@@ -19,13 +18,13 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.models.preparation import MODEL_INPUTS, RAW_VECTOR, VECTOR, prepared_for_fitting
+from delaylab.models.preparation import MODEL_INPUTS, VECTOR, prepared_for_fitting, scaled
 from delaylab.operators.features import LABEL, TARGET
 from delaylab.operators.sampling import SEED
 from delaylab.parallel import concurrently
 
 _PREDICTION_SUFFIX = "_prediction"
-# Declaring the classes spares MLlib a pass over the data, and keeps both even if one is absent.
+# Declaring the classes spares a forest a pass over the data, and keeps both even if one is absent.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -75,7 +74,7 @@ def score(pipeline: PipelineModel, features: DataFrame) -> DataFrame:
 
     A classifier's probability is its chance of class 1, and it predicts 1 strictly above one half.
     """
-    scored = pipeline.transform(features).drop(RAW_VECTOR, VECTOR)
+    scored = pipeline.transform(features).drop(VECTOR, *map(scaled, MODEL_INPUTS))
     for model in fitted_models(pipeline).values():
         if isinstance(model, ClassificationModel):
             probability, prediction = model.getProbabilityCol(), model.getPredictionCol()
@@ -98,6 +97,6 @@ def _classifier_columns(label: str, name: str) -> dict[str, str]:
 
 
 def _fit(learner: Predictor, prepared: DataFrame) -> PredictionModel:
-    if isinstance(learner, Classifier):
+    if isinstance(learner, RandomForestClassifier):
         return learner.fit(prepared.withMetadata(learner.getLabelCol(), _TWO_CLASSES))
     return learner.fit(prepared)

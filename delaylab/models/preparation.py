@@ -1,22 +1,23 @@
-"""From clean features to the scaled vector that the learners read: index, assemble, scale.
+"""From clean features to the vector that the learners read: index, scale, assemble.
 
-Everything is learned from training rows only. The category numbers are scaled like any other
-input and treated as ordered, which lets trees split on any number of categories.
+Everything is learned from training rows only, in one pass. The category numbers are scaled like
+any other input and treated as ordered, which lets trees split on any number of categories.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.models.indexing import INDEX_COLUMNS, category_index
-from delaylab.operators.features import NUMERIC_FEATURES
+from delaylab.models.indexing import INDEX_COLUMNS, CategoryIndexModel, category_index
+from delaylab.operators import moments
+from delaylab.operators.features import NUMERIC_FEATURES, ORIGIN
 from delaylab.operators.gates import require_rows
 from delaylab.parallel import spread_if_small
+from delaylab.sources.tables import small_table
 from delaylab.workspace import cached
 
 # The model inputs, in the order of their slots in the vector.
@@ -24,28 +25,39 @@ MODEL_INPUTS = (*INDEX_COLUMNS.values(), *NUMERIC_FEATURES)
 # The same without the input that the label is a threshold on.
 LEAK_FREE_INPUTS = tuple(name for name in MODEL_INPUTS if name != "avg_delay_per_flight")
 
-RAW_VECTOR = "raw_features"
 VECTOR = "features"
 
 
-def assemble_features(columns: Sequence[str] = MODEL_INPUTS) -> VectorAssembler:
-    """A stage that joins numeric columns into the vector ``raw_features``."""
-    return VectorAssembler(inputCols=list(columns), outputCol=RAW_VECTOR)
+def scaled(name: str) -> str:
+    """The column that holds an input after scaling."""
+    return f"scaled_{name}"
 
 
-def scale_features(std: bool = True, center: bool = False) -> StandardScaler:
-    """A stage that divides each slot by its sample deviation. A constant slot becomes 0."""
-    return StandardScaler(withMean=center, withStd=std, inputCol=RAW_VECTOR, outputCol=VECTOR)
+def scale_features(deviations: Mapping[str, float]) -> SQLTransformer:
+    """A stage that adds each input divided by its deviation, uncentred; 0 if the deviation is 0."""
+    quotients = [
+        f"coalesce(try_divide(`{name}`, double('{deviation!r}')), 0) AS `{scaled(name)}`"
+        for name, deviation in deviations.items()
+    ]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(quotients)} FROM __THIS__")
+
+
+def assemble_features(columns: Sequence[str]) -> VectorAssembler:
+    """A stage that joins numeric columns into the vector ``features``."""
+    return VectorAssembler(inputCols=list(columns), outputCol=VECTOR)
 
 
 def fit_preparation(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> PipelineModel:
-    """The three fitted stages, which add ``features`` and drop rows with unseen categories."""
-    indexer, assembler = category_index().fit(train), assemble_features(inputs)
-    if not indexer.fitted_rows:
-        # No category is known, so no row will ever be left to scale.
-        return PipelineModel([indexer, assembler.setOutputCol(VECTOR)])
-    scaler = scale_features().fit(assembler.transform(indexer.transform(train)))
-    return PipelineModel([indexer, assembler, scaler])
+    """The fitted stages, which drop rows with unseen categories and add the scaled ``inputs``.
+
+    These come both as one :func:`scaled` column each and, in the given order, as ``features``.
+    """
+    if not inputs or not set(inputs) <= set(MODEL_INPUTS):
+        raise ValueError(f"The inputs must be some of {MODEL_INPUTS}, but are {tuple(inputs)}")
+    indexer = _fit_indexer(train)
+    learned = dict(_spreads(indexer).select("feature", "std_dev").collect())
+    scaler = scale_features({name: learned.get(name, 0.0) for name in inputs})
+    return PipelineModel([indexer, scaler, assemble_features([scaled(name) for name in inputs])])
 
 
 @contextmanager
@@ -54,39 +66,43 @@ def prepared_for_fitting(
 ) -> Iterator[tuple[PipelineModel, DataFrame]]:
     """The fitted preparation, and the training rows' ``keep`` columns with their ``features``.
 
-    Learners pass over their input many times. So within the block the indexed numbers are cached,
+    Learners pass over their input many times. So within the block the scaled numbers are cached,
     without the long category texts. Raises :class:`GateError` if there are no training rows.
     """
-    indexer, assembler = category_index().fit(train), assemble_features(inputs)
+    preparation = fit_preparation(train, inputs)
+    indexer, scaler, assembler = preparation.stages
     require_rows("train", indexer.fitted_rows)
-    indexed = indexer.transform(train).select(*inputs, *keep)
-    with cached(spread_if_small(indexed, indexer.fitted_rows)) as numbers:
-        assembled = assembler.transform(numbers)
-        scaler = scale_features().fit(assembled)
-        yield PipelineModel([indexer, assembler, scaler]), scaler.transform(assembled)
+    numbers = scaler.transform(indexer.transform(train)).select(*assembler.getInputCols(), *keep)
+    with cached(spread_if_small(numbers, indexer.fitted_rows)) as kept:
+        yield preparation, assembler.transform(kept)
 
 
-def unpack_features(prepared: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """Replace each input column by its scaled value from ``features``."""
-    slots = F.col("_slots")
+def feature_scales(train: DataFrame) -> DataFrame:
+    """Per ``slot``, the deviation that scaling divides by, and the input's range before scaling."""
+    slots = small_table(train.sparkSession, enumerate(MODEL_INPUTS), "slot int, feature string")
+    spreads = _spreads(_fit_indexer(train))
     return (
-        prepared.withColumn("_slots", vector_to_array(F.col(VECTOR)))
-        .withColumns({name: slots[slot] for slot, name in enumerate(inputs)})
-        .drop("_slots")
+        slots.join(spreads, "feature", "left")
+        .fillna(0, ["n_rows", "std_dev"])
+        .select("slot", *spreads.columns)
     )
 
 
-def feature_scales(indexed: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """Per slot, the deviation that scaling divides by, and the input's range before scaling."""
-    rows = [
-        F.struct(
-            F.lit(slot).alias("slot"),
-            F.lit(name).alias("feature"),
-            F.count("*").alias("n_rows"),
-            F.when(F.min(name) < F.max(name), F.stddev_samp(name)).otherwise(0.0).alias("std_dev"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-        )
-        for slot, name in enumerate(inputs)
-    ]
-    return indexed.agg(F.array(*rows).alias("rows")).select(F.inline_outer("rows"))
+def _fit_indexer(train: DataFrame) -> CategoryIndexModel:
+    summaries = F.array(*map(moments.summary, NUMERIC_FEATURES)).alias("summaries")
+    return category_index(per_value=[summaries]).fit(train)
+
+
+def _spreads(indexer: CategoryIndexModel) -> DataFrame:
+    """The spread of every input, from the vocabulary alone and without joining it to any rows.
+
+    A category's number is the same in all rows of its value, and each row has exactly one airport.
+    """
+    vocabulary = indexer.vocabulary
+    indices = vocabulary.replace(INDEX_COLUMNS, subset=["category"]).select(
+        "n_rows", moments.constant(F.col("category"), F.col("category_index")).alias("summary")
+    )
+    numbers = vocabulary.where(F.col("category") == ORIGIN).select(
+        "n_rows", F.explode("summaries").alias("summary")
+    )
+    return moments.pooled(indices.unionByName(numbers))

@@ -94,13 +94,13 @@ def depth_search(
         checks = [partial(_errors_by_depth, prepared, fold, depths) for fold in usable]
         errors = dict(zip(usable, concurrently(spark, checks), strict=True))
 
-    best = min(sorted(depths), key=lambda depth: sum(by_depth[depth] for by_depth in errors.values()))
+    best = min(sorted(depths), key=lambda depth: sum(error[depth] for error in errors.values()))
     rows = [
         (depth, fold, total - size, size, errors.get(fold, {}).get(depth), depth == best)
         for depth in depths
         for fold, size in sizes.items()
     ]
-    schema = "max_depth int, fold int, fit_rows bigint, check_rows bigint, rmse double, chosen boolean"
+    schema = "max_depth int, fold int, fit_rows long, check_rows long, rmse double, chosen boolean"
     return small_table(spark, rows, schema)
 
 

@@ -1,16 +1,27 @@
-"""A logistic classifier fitted to convergence, for weights that can be read and reused."""
+"""A logistic classifier fitted to convergence, for weights that can be read and reused.
+
+With a handful of inputs, Newton's method reaches the minimum to full precision in about ten
+passes, each a single aggregate. MLlib's L-BFGS takes more passes and stalls some digits earlier.
+"""
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.models.preparation import RAW_VECTOR, assemble_features, feature_scales
+from delaylab.models.preparation import scale_features, scaled
+from delaylab.operators import moments
 from delaylab.sources.tables import small_table
-from delaylab.workspace import cached
+from delaylab.workspace import cached, measure
 
+_INTERCEPT = "intercept"
 _SCHEMA = "term string, weight double"
+# Near the minimum each step squares the error, so one this small leaves only rounding errors.
+_LAST_STEP = 1e-6
+# A rise in the loss below this is rounding, and no sign that a step went too far.
+_LOSS_NOISE = 1e-10
 
 
 def converged_logistic_weights(
@@ -18,7 +29,7 @@ def converged_logistic_weights(
     label: str,
     inputs: Sequence[str],
     penalty: float = 0.005,
-    max_iter: int = 1000,
+    max_passes: int = 100,
 ) -> DataFrame:
     """The ``weight`` of each input and of the ``intercept``; no rows unless both classes occur.
 
@@ -26,18 +37,54 @@ def converged_logistic_weights(
     Weights are per sample standard deviation of their input, so their sizes can be compared.
     """
     spark = train.sparkSession
-    with cached(train.select(F.col(label).cast("double"), *inputs)) as numbers:
-        deviation = dict(feature_scales(numbers, numbers.columns).select("feature", "std_dev").collect())
+    with cached(train.select(label, *inputs)) as numbers:
+        deviation = measure(numbers, **{name: moments.deviation(name) for name in numbers.columns})
         if deviation[label] == 0:
             return small_table(spark, [], _SCHEMA)
-        # MLlib penalises half the squared weights of the standardised inputs, and reports weights
-        # in the inputs' own units. Without a tolerance it stops only when the loss stops falling.
-        learner = LogisticRegression(
-            featuresCol=RAW_VECTOR, labelCol=label, regParam=2 * penalty, maxIter=max_iter, tol=0.0
-        )
-        model = learner.fit(assemble_features(inputs).transform(numbers))
-    if model.summary.totalIterations >= max_iter:
-        raise ArithmeticError(f"The fit did not converge in {max_iter} iterations")
-    slopes = zip(inputs, model.coefficients.toArray().tolist(), strict=True)
-    rows = [(name, slope * deviation[name]) for name, slope in slopes]
-    return small_table(spark, [*rows, ("intercept", model.intercept)], _SCHEMA)
+        rows = scale_features({name: deviation[name] for name in inputs}).transform(numbers)
+        weights = _PenalisedLoss(rows, label, [*map(scaled, inputs)], penalty).minimise(max_passes)
+    return small_table(spark, zip([*inputs, _INTERCEPT], weights.tolist(), strict=True), _SCHEMA)
+
+
+class _PenalisedLoss:
+    """The objective as a function of the inputs' weights, followed by the intercept."""
+
+    def __init__(self, rows: DataFrame, label: str, inputs: Sequence[str], penalty: float):
+        self._rows = rows.withColumn(_INTERCEPT, F.lit(1.0))
+        self._terms = [F.col(name) for name in (*inputs, _INTERCEPT)]
+        self._ridge = np.diag([2 * penalty] * len(inputs) + [0.0])
+
+        actual, margin, chance = F.col(label), F.col("margin"), F.col("chance")
+        loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - actual * margin
+        error, spread = chance - actual, chance * (1 - chance)
+        products = combinations_with_replacement(self._terms, 2)
+        self._aggregates = {
+            "loss": F.avg(loss),
+            "gradient": F.array(*[F.avg(error * x) for x in self._terms]),
+            "curvature": F.array(*[F.avg(spread * x * y) for x, y in products]),
+        }
+
+    def minimise(self, max_passes: int) -> np.ndarray:
+        """Newton's method from zero. A step that raises the loss is halved."""
+        weights = step = np.zeros(len(self._terms))
+        lowest = np.inf
+        for _ in range(max_passes):
+            loss, gradient, curvature = self._at(weights + step)
+            if loss > lowest + _LOSS_NOISE:
+                step = step / 2
+                continue
+            weights, lowest, step = weights + step, loss, np.linalg.solve(curvature, -gradient)
+            if np.abs(step).max() <= _LAST_STEP:
+                return weights + step
+        raise ArithmeticError(f"The fit did not converge in {max_passes} passes")
+
+    def _at(self, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        margin = sum(x * weight for x, weight in zip(self._terms, weights.tolist(), strict=True))
+        chance = 1 / (1 + F.exp(-F.col("margin")))
+        rated = self._rows.withColumn("margin", margin).withColumn("chance", chance)
+        means = measure(rated, **self._aggregates)
+        curvature = np.zeros_like(self._ridge)
+        upper = np.triu_indices_from(curvature)
+        curvature[upper] = curvature.T[upper] = means.curvature
+        pull = self._ridge @ weights
+        return means.loss + weights @ pull / 2, means.gradient + pull, curvature + self._ridge

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylab.functions.columns import null_default
+from delaylab.functions.columns import null_default, sum_or_zero
 from delaylab.operators.lookup import LookupJoin, lookup_bytes
 from delaylab.operators.running_totals import running_totals
 from delaylab.workspace import materialize, measure
@@ -37,23 +37,34 @@ class Tally(NamedTuple):
 Score = Callable[[Tally, Tally], Column]
 
 
-def best_cuts(rows: DataFrame, group_by: Sequence[str], score: Score) -> DataFrame:
+def best_cuts(
+    rows: DataFrame,
+    assign: Callable[[DataFrame], DataFrame],
+    group_by: Sequence[str],
+    score: Score,
+) -> DataFrame:
     """Per group, the ``value`` with the highest ``score``; ties go to the smallest value.
 
-    ``rows`` have a finite ``value``, the flag ``is_second`` for their sample, and no nulls. The
-    result also has each group's ``first_total`` and ``second_total``.
+    ``rows`` have a finite ``value``, a few columns that say what it belongs to, and no nulls. From
+    those columns, ``assign`` derives the ``group_by`` columns and the flag ``is_second`` for the
+    sample. It may repeat a row for several groups, since it is applied to counts where possible.
 
     ``score`` rates the tallies of the two samples. It must be convex in their ``below`` counts,
-    like a weighted sum or its absolute value. Groups whose score is null are left out.
+    like a weighted sum or its absolute value. Groups whose score is null are left out. The result
+    also has each group's ``first_total`` and ``second_total``.
     """
     keys = [*group_by, _BAND]
     banded = rows.withColumn(_BAND, _band(F.col(VALUE)))
-    bands = materialize(_promising_bands(banded, group_by, score), "bands")
+    counted = banded.groupBy(*banded.drop(VALUE).columns).agg(
+        F.count("*").alias("n"), F.min(VALUE).alias("low"), F.max(VALUE).alias("high")
+    )
+    bands = materialize(_promising_bands(assign(counted), group_by, score), "bands")
     size = measure(bands, bytes=lookup_bytes(F.concat_ws(" ", *keys)), most=F.max("most_values"))
 
     bands = bands.drop("most_values")
-    join = LookupJoin.choose(banded, keys, size.bytes)
-    per_value = join(banded, bands).groupBy(*bands.columns, VALUE).agg(*_sample_counts())
+    assigned = assign(banded).withColumn("n", F.lit(1))
+    join = LookupJoin.choose(assigned, keys, size.bytes)
+    per_value = join(assigned, bands).groupBy(*bands.columns, VALUE).agg(*_sample_counts())
     running = running_totals(per_value, keys, [VALUE], _SAMPLES, largest_group=size.most or 0)
     rating = _rate(score, *[F.col(f"{s}_before") + F.col(f"{s}_so_far") for s in _SAMPLES])
     return running.groupBy(*group_by, "first_total", "second_total").agg(
@@ -61,6 +72,27 @@ def best_cuts(rows: DataFrame, group_by: Sequence[str], score: Score) -> DataFra
     )
 
 
+def most_accurate_cuts(rows: DataFrame, label: str, group_by: Sequence[str]) -> DataFrame:
+    """Per group, the ``threshold`` for which "1 when strictly above it" matches most labels.
+
+    Every ``value`` that occurs is tried. The result has the rule's ``correct_rows`` and
+    ``accuracy``.
+    """
+
+    def by_class(df: DataFrame) -> DataFrame:
+        return df.withColumn(IS_SECOND, F.col(label) == 1)
+
+    def correct_rows(zeros: Tally, ones: Tally) -> Column:
+        return zeros.below + ones.total - ones.below
+
+    return best_cuts(rows.select(*group_by, label, VALUE), by_class, group_by, correct_rows).select(
+        *group_by,
+        F.col(VALUE).alias("threshold"),
+        F.col("score").alias("correct_rows"),
+        (F.col("score") / (F.col("first_total") + F.col("second_total"))).alias("accuracy"),
+    )
+
+
 def _band(value: Column) -> Column:
     """A number that never falls as the value rises."""
     magnitude = (F.log2(F.abs(value)) - _BELOW_ANY_EXPONENT) * BANDS_PER_DOUBLING
@@ -68,7 +100,8 @@ def _band(value: Column) -> Column:
 
 
 def _sample_counts() -> list[Column]:
-    return [F.count_if(~F.col(IS_SECOND)).alias("first"), F.count_if(IS_SECOND).alias("second")]
+    members = {"first": ~F.col(IS_SECOND), "second": F.col(IS_SECOND)}
+    return [sum_or_zero(F.when(member, F.col("n"))).alias(s) for s, member in members.items()]
 
 
 def _rate(score: Score, first_below: Column, second_below: Column) -> Column:
@@ -76,12 +109,13 @@ def _rate(score: Score, first_below: Column, second_below: Column) -> Column:
     return score(Tally(first_below, first_total), Tally(second_below, second_total))
 
 
-def _promising_bands(banded: DataFrame, group_by: Sequence[str], score: Score) -> DataFrame:
+def _promising_bands(counted: DataFrame, group_by: Sequence[str], score: Score) -> DataFrame:
     """The bands that can hold a group's best cut, with each sample's rows before them."""
-    most_values = F.when(F.min(VALUE) == F.max(VALUE), 1).otherwise(F.count("*"))
+    most_values = F.when(F.min("low") == F.max("high"), 1).otherwise(F.sum("n"))
     group = Window.partitionBy(*group_by)
     counts = (
-        banded.groupBy(*group_by, _BAND)
+        counted.repartition(*group_by)
+        .groupBy(*group_by, _BAND)
         .agg(*_sample_counts(), most_values.alias("most_values"))
         .withColumns({f"{s}_after": F.sum(s).over(group.orderBy(_BAND)) for s in _SAMPLES})
         .withColumns({f"{s}_total": F.sum(s).over(group) for s in _SAMPLES})

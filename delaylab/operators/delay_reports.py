@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from delaylab.functions import months, ratios
 from delaylab.functions.columns import null_default, sum_or_zero
+from delaylab.functions.spellings import carrier_names
 from delaylab.schemas import (
     AIRPORT,
     CANCELLED,
@@ -129,9 +130,8 @@ def carrier_exposure(reports: DataFrame) -> DataFrame:
         .groupBy(AIRPORT, _report_year(), CARRIERS)
         .agg(*traffic_sums(), delayed_reports())
     )
-    pieces = F.transform(F.split(CARRIERS, ","), lambda piece: F.trim(piece))
     return (
-        per_list.withColumn("carrier", F.explode(F.array_remove(F.array_distinct(pieces), "")))
+        per_list.withColumn("carrier", F.explode(carrier_names(F.col(CARRIERS))))
         .groupBy("carrier", "report_year")
         .agg(
             F.sum("reports").alias("reports"),
@@ -176,6 +176,30 @@ def trailing_year_delay(reports: DataFrame) -> DataFrame:
     )
 
 
+def delay_anomalies(
+    reports: DataFrame, months_back: int = 24, min_months: int = 12, min_z_score: float = 3.0
+) -> DataFrame:
+    """The airport-months whose delay lies more than ``min_z_score`` deviations above the usual.
+
+    What is usual comes from the airport's own ``months_back`` preceding calendar months, of which
+    at least ``min_months`` must be reported and not all alike.
+    """
+    past = Window.partitionBy(AIRPORT).orderBy("month").rangeBetween(-months_back, -1)
+    excess = F.col("avg_delay") - F.col("usual_delay")
+    return (
+        numbered_months(reports)
+        .select(
+            *AIRPORT_MONTH,
+            "avg_delay",
+            F.count("*").over(past).alias("months_compared"),
+            F.avg("avg_delay").over(past).alias("usual_delay"),
+            F.stddev_samp("avg_delay").over(past).alias("deviation"),
+        )
+        .withColumn("z_score", F.try_divide(excess, "deviation"))
+        .where((F.col("months_compared") >= min_months) & (F.col("z_score") > min_z_score))
+    )
+
+
 def seasonal_delay_percentiles(reports: DataFrame, accuracy: int = 500) -> DataFrame:
     """The median and 90th percentile of delay per flight, per airport and month of the year.
 

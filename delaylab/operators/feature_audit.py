@@ -5,31 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.operators.cuts import IS_SECOND, VALUE, Tally, best_cuts
+from delaylab.operators.cuts import IS_SECOND, VALUE, Tally, best_cuts, most_accurate_cuts
 
 
 def target_leak_audit(df: DataFrame, features: Sequence[str], label: str, target: str) -> DataFrame:
     """Per feature, its best threshold rule for ``label`` and its correlation with ``target``."""
-    return best_thresholds(df, features, label).join(correlations(df, features, target), "feature")
-
-
-def best_thresholds(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Per feature, the value t for which "1 when strictly above t" matches the label most often.
-
-    Every value that the feature takes is tried, and ties go to the smallest.
-    """
-
-    def correct_rows(zeros: Tally, ones: Tally) -> Column:
-        return zeros.below + ones.total - ones.below
-
-    classed = df.withColumn(IS_SECOND, F.col(label) == 1)
-    values = classed.unpivot([IS_SECOND], list(features), "feature", VALUE)
-    return best_cuts(values, ["feature"], correct_rows).select(
-        "feature",
-        F.col(VALUE).alias("threshold"),
-        F.col("score").alias("correct_rows"),
-        (F.col("score") / (F.col("first_total") + F.col("second_total"))).alias("accuracy"),
-    )
+    values = df.unpivot([label], list(features), "feature", VALUE)
+    rules = most_accurate_cuts(values, label, ["feature"])
+    return rules.join(correlations(df, features, target), "feature")
 
 
 def correlations(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -50,14 +33,13 @@ def yearly_drift(df: DataFrame, features: Sequence[str], year: str) -> DataFrame
     def gap(earlier: Tally, later: Tally) -> Column:
         return F.abs(F.try_divide(*earlier) - F.try_divide(*later))
 
-    # Each row is in the second sample of its own year, and in the first of the next year.
-    both_roles = F.array(
-        F.struct(F.col(year), F.lit(True).alias(IS_SECOND)),
-        F.struct((F.col(year) + 1).alias(year), F.lit(False).alias(IS_SECOND)),
-    )
-    compared = df.select(*features, F.inline(both_roles))
-    values = compared.unpivot([year, IS_SECOND], list(features), "feature", VALUE)
-    return best_cuts(values, ["feature", year], gap).select(
+    def to_both_years(values: DataFrame) -> DataFrame:
+        """A value is in the second sample of its own year, and in the first of the next year."""
+        twice = values.withColumn(IS_SECOND, F.explode(F.array(F.lit(True), F.lit(False))))
+        return twice.withColumn(year, F.col(year) + (~F.col(IS_SECOND)).cast("int"))
+
+    dated = df.unpivot([year], list(features), "feature", VALUE)
+    return best_cuts(dated, to_both_years, ["feature", year], gap).select(
         "feature",
         year,
         F.col("second_total").alias("n_rows"),

@@ -1,11 +1,13 @@
 """Row counts, and the gates that stop a job which has too few rows to mean anything."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from delaylab.functions.columns import sum_or_zero
 from delaylab.operators.features import LABEL
+from delaylab.sources.tables import small_table
 
 # An analysis needs at least this many reports before cleaning.
 MIN_RAW_ROWS = 1000
@@ -27,9 +29,9 @@ def require_rows(stage: str, n_rows: int, minimum: int = 1) -> None:
         raise GateError(stage, n_rows, minimum)
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row with the exact count ``n``."""
-    return df.agg(F.count("*").alias("n"))
+def row_count(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact count ``n`` of all rows, or of each group."""
+    return df.groupBy(*by).agg(F.count("*").alias("n"))
 
 
 def min_rows_gate(df: DataFrame, minimum: int = MIN_RAW_ROWS, stage: str = "raw") -> DataFrame:
@@ -44,27 +46,31 @@ def nonempty_gate(df: DataFrame, stage: str = "train") -> DataFrame:
 
 
 def gate_report(
-    features: DataFrame,
+    tallies: DataFrame,
     stages: Mapping[str, Column],
     minimums: Mapping[str, int],
     enforce: bool = False,
 ) -> DataFrame:
     """Per stage, the rows and delayed rows that meet its condition, and whether they suffice.
 
-    All stages are counted in one pass. A stage without a minimum needs one row. With ``enforce``,
-    the first stage that fails raises :class:`GateError`.
+    Each row of ``tallies`` stands for ``n`` rows. A stage without a minimum needs one row. With
+    ``enforce``, the first stage that fails raises :class:`GateError`.
     """
+
+    def rows(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("n")))
+
     counts = [
         F.struct(
             F.lit(stage).alias("stage"),
-            F.count_if(reached).alias("n_rows"),
-            F.count_if(reached & (F.col(LABEL) == 1)).alias("delayed_rows"),
+            rows(reached).alias("n_rows"),
+            rows(reached & (F.col(LABEL) == 1)).alias("delayed_rows"),
             F.lit(minimums.get(stage, 1)).cast("long").alias("minimum"),
         )
         for stage, reached in stages.items()
     ]
     report = (
-        features.agg(F.array(*counts).alias("stages"))
+        tallies.agg(F.array(*counts).alias("stages"))
         .select(F.inline("stages"))
         .withColumn("passed", F.col("n_rows") >= F.col("minimum"))
     )
@@ -73,4 +79,4 @@ def gate_report(
     verdicts = report.collect()
     for verdict in verdicts:
         require_rows(verdict.stage, verdict.n_rows, verdict.minimum)
-    return features.sparkSession.createDataFrame(verdicts, report.schema)
+    return small_table(tallies.sparkSession, verdicts, report.schema.toDDL())

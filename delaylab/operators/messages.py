@@ -4,20 +4,19 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StructType
 
-from delaylab.functions import json_codec
+from delaylab.functions import json_codec, months
 from delaylab.functions.columns import null_default, rename_all, struct_flatten, with_computed_once
+from delaylab.functions.json_codec import BAD_NUMBER, ENTRIES, RECORD
 from delaylab.functions.text_numbers import read_as
-from delaylab.schemas import DOCUMENT_MESSAGE, column_name
+from delaylab.schemas import DOCUMENT_MESSAGE, TIME_LABEL, column_name
 
 PAYLOAD = "payload"
 REASON = "reason"
 
-_ENTRIES = "_entries"
-
 
 def payload_bytes() -> Column:
     """The size of a payload, 0 for null."""
@@ -33,28 +32,24 @@ def decode_documents(
 
 
 def validate_messages(messages: DataFrame, schema: StructType = DOCUMENT_MESSAGE) -> DataFrame:
-    """Add the decoded ``record``, and the ``reason`` if decoding would silently lose data."""
-    parsed = F.col("_parsed")
-    record = parsed["record"]
+    """Add the decoded record, and the ``reason`` if decoding would silently lose data."""
+    record = F.col(RECORD)
     is_blank = reduce(and_, [record[name].isNull() for name in schema.names])
     keys = F.json_object_keys(F.col(PAYLOAD).cast("string"))
     reason = (
         F.when(payload_bytes() == 0, "empty")
-        .when(parsed.isNull(), "not_object")
+        .when(record.isNull(), "not_object")
         .when(is_blank & ~F.arrays_overlap(keys, F.lit(schema.names)), "no_known_key")
-        .when(parsed["bad_number"], "bad_number")
-    )
-    return (
-        with_computed_once(messages, "_parsed", json_codec.parse_record(F.col(PAYLOAD), schema))
-        .withColumns({"record": record, REASON: reason})
-        .drop("_parsed")
+        .when(F.col(BAD_NUMBER), "bad_number")
     )
+    decoded = json_codec.with_record(messages, schema, PAYLOAD)
+    return decoded.withColumn(REASON, reason).drop(BAD_NUMBER)
 
 
 def accepted_documents(validated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The documents of the validated messages that have no reason against them."""
     accepted = validated.where(F.col(REASON).isNull())
-    return rename_all(struct_flatten(accepted, "record", keep), column_name)
+    return rename_all(struct_flatten(accepted, RECORD, keep), column_name)
 
 
 def dead_letters(validated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -70,7 +65,7 @@ def recover_reports(messages: DataFrame, schema: StructType, keep: Sequence[str]
     The case of a key does not matter, nor whether it has dots, spaces or underscores. Integers may
     be quoted and are widened to 64 bits. If several keys feed one column, the last counts.
     """
-    entries = F.col(_ENTRIES)
+    entries = F.col(ENTRIES)
     names = F.reverse(F.transform(F.map_keys(entries), _as_column_name))
     columns = []
     for field in schema:
@@ -79,20 +74,20 @@ def recover_reports(messages: DataFrame, schema: StructType, keep: Sequence[str]
         text = F.get(F.map_values(entries), F.size(entries) - from_end)
         data_type = LongType() if isinstance(field.dataType, IntegralType) else field.dataType
         columns.append(read_as(text, data_type).alias(name))
-    readable = _readable(messages, json_codec.parse_entries(F.col(PAYLOAD)))
+    readable = json_codec.with_entries(messages, PAYLOAD)
     return with_computed_once(readable, "_names", names).select(*keep, *columns)
 
 
 def key_census(messages: DataFrame, schema: StructType = DOCUMENT_MESSAGE) -> DataFrame:
-    """Per top-level key and type of value, how many readable messages hold it, and from when to when.
+    """Per top-level key and type of value, how many readable messages hold it, and when.
 
     ``declared`` says whether ``schema`` asks for the key. Publishers use few layouts, so messages
     are counted per layout first and only the layouts are taken apart.
     """
-    keys = F.map_keys(_ENTRIES).alias("keys")
-    types = F.transform(F.map_values(_ENTRIES), json_codec.json_type)
+    keys = F.map_keys(ENTRIES).alias("keys")
+    types = F.transform(F.map_values(ENTRIES), json_codec.json_type)
     layouts = (
-        _readable(messages, json_codec.parse_marked_entries(F.col(PAYLOAD)))
+        json_codec.with_entries(messages, PAYLOAD, marked=True)
         .groupBy(keys, types.alias("types"))
         .agg(
             F.count("*").alias("messages"),
@@ -113,8 +108,19 @@ def key_census(messages: DataFrame, schema: StructType = DOCUMENT_MESSAGE) -> Da
     )
 
 
-def _readable(messages: DataFrame, entries: Column) -> DataFrame:
-    return with_computed_once(messages, _ENTRIES, entries).where(F.col(_ENTRIES).isNotNull())
+def arrival_curves(messages: DataFrame) -> DataFrame:
+    """Per reported month, the messages published ``lag_months`` later, and the share in by then."""
+    lag = months.months_since(F.col(TIME_LABEL), months.utc_date(F.col("published_at")))
+    month = Window.partitionBy(TIME_LABEL)
+    arrived = F.sum("messages").over(month.orderBy("lag_months"))
+    return (
+        decode_documents(messages, keep=["published_at"])
+        .select(TIME_LABEL, lag.alias("lag_months"))
+        .dropna()
+        .groupBy(TIME_LABEL, "lag_months")
+        .agg(F.count("*").alias("messages"))
+        .withColumn("share_arrived", arrived / F.sum("messages").over(month))
+    )
 
 
 def _as_column_name(key: Column) -> Column:

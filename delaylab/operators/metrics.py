@@ -155,7 +155,9 @@ def rmse(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     return _scoreboard_row(scored, by, "rmse", usable, _root_mean_square(error))
 
 
-def regression_errors(scored: DataFrame, label: str, case: str, by: Sequence[str] = ()) -> DataFrame:
+def regression_errors(
+    scored: DataFrame, label: str, case: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Per group, the means, RMSE, mean absolute error and the ``case`` that was missed by most.
 
     Of equally bad misses the smallest case is named.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions.columns import sum_or_zero
+from delaylab.operators.cuts import VALUE, most_accurate_cuts
 from delaylab.operators.metrics import CLASSES, precision_recall_f1
 from delaylab.operators.running_totals import RANGE, in_sorted_ranges
 
@@ -61,6 +62,12 @@ def threshold_sweep(
     )
 
 
+def best_threshold(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
+    """Per group, the logged probability above which predicting 1 is right most often."""
+    values = _usable(scored, label).withColumnRenamed(PROBABILITY, VALUE)
+    return most_accurate_cuts(values, label, by)
+
+
 def calibration(scored: DataFrame, label: str, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
     """Per band of probability, the mean stated chance, the observed share and the Brier score."""
     probability = F.col(PROBABILITY)

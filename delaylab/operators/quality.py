@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
 from delaylab.functions import months
 from delaylab.functions.columns import any_null, sum_or_zero
+from delaylab.functions.spellings import standard_airport_code, standard_carrier_list
 from delaylab.schemas import (
     AIRPORT,
     CANCELLED,
@@ -103,25 +104,29 @@ def repeated_ids(df: DataFrame, id_column: str) -> DataFrame:
     return df.select(id_column).join(originals, id_column, "left_anti")
 
 
-def reporting_gaps(reports: DataFrame) -> DataFrame:
-    """The runs of months without a report that lie between two reported months of an airport."""
-    label = F.col(TIME_LABEL)
-    reported = (
-        reports.where(F.col(AIRPORT).isNotNull() & months.is_month_label(label))
-        .select(AIRPORT, months.label_to_number(label).alias("month"))
-        .distinct()
+def spelling_variants(reports: DataFrame) -> DataFrame:
+    """The airports and carrier lists that are spelled in several ways, which models tell apart.
+
+    Per ``standard_value``: its ``spellings``, its ``n_rows``, the ``usual_spelling`` (ties go to
+    the first by code point) and the ``stray_rows`` that are spelled otherwise.
+    """
+    value, n = F.col("category_value"), F.col("count")
+    standard = F.when(F.col("category") == AIRPORT, standard_airport_code(value)).otherwise(
+        standard_carrier_list(value)
     )
-    month, previous = F.col("month"), F.col("previous")
-    history = Window.partitionBy(AIRPORT).orderBy("month")
     return (
-        reported.withColumn("previous", F.lag(month).over(history))
-        .where(month - previous > 1)
-        .select(
-            AIRPORT,
-            months.number_to_label(previous + 1).alias("first_missing"),
-            months.number_to_label(month - 1).alias("last_missing"),
-            (month - previous - 1).alias("n_months"),
+        reports.unpivot([], [AIRPORT, CARRIERS], "category", "category_value")
+        .dropna()
+        .groupBy("category", "category_value")
+        .count()
+        .groupBy("category", standard.alias("standard_value"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.sum(n).alias("n_rows"),
+            F.min_by(value, F.struct(-n, value)).alias("usual_spelling"),
+            (F.sum(n) - F.max(n)).alias("stray_rows"),
         )
+        .where(F.col("spellings") > 1)
     )
 
 

@@ -67,13 +67,10 @@ def train_test_split(
     return sides(with_side(df, weights, seed, key))
 
 
-def split_counts(train: DataFrame, test: DataFrame) -> DataFrame:
-    """One row with ``train_rows``, ``test_rows`` and ``total_rows``."""
-    tagged = train.select(F.lit(TRAIN).alias(SIDE)).union(test.select(F.lit(TEST)))
-    return tagged.agg(
-        *[count.alias(name) for name, count in side_counts().items()],
-        F.count("*").alias("total_rows"),
-    )
+def split_counts(sided: DataFrame) -> DataFrame:
+    """One row with ``train_rows``, ``test_rows`` and ``total_rows`` of a table with a ``side``."""
+    counts = side_counts() | {"total_rows": F.count(SIDE)}
+    return sided.agg(*[count.alias(name) for name, count in counts.items()])
 
 
 def side_counts() -> dict[str, Column]:

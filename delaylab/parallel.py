@@ -28,7 +28,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 
 def spread_if_small(df: DataFrame, n_rows: int) -> DataFrame:
-    """Share out an input of ``n_rows`` that may sit in one file split. A large one is left alone."""
+    """Share out an input of ``n_rows`` that may sit in one file split; leave a large one alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if not _FEWEST_ROWS_PER_TASK < n_rows < cores * _PLENTY_OF_ROWS_PER_CORE:
         return df

@@ -17,7 +17,17 @@ from delaylab.plans import (
     reports,
 )
 
-MODULES = (deliveries, messages, collection, quality, features, models, evaluation, reports, monitors)
+MODULES = (
+    deliveries,
+    messages,
+    collection,
+    quality,
+    features,
+    models,
+    evaluation,
+    reports,
+    monitors,
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -28,3 +38,8 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def purposes() -> dict[str, str]:
+    """What each query is for, in one line."""
+    return {name: query.__doc__.partition("\n")[0] for name, query in named_queries().items()}

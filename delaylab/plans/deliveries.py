@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from delaylab.functions.json_codec import json_encode
 from delaylab.jobs.upkeep import load_delivery
-from delaylab.jobs.workflow import publish_files
+from delaylab.jobs.workflow import publish_and_ingest, publish_files
 from delaylab.operators.deliveries import infer_column_types
+from delaylab.operators.gates import row_count
 from delaylab.plans.inputs import delivered_files, history, output_folder
 from delaylab.schemas import CSV_SCHEMA
 from delaylab.sources import csv_files
+from delaylab.sources.addresses import open_store, open_topic
 from delaylab.sources.stores import FolderStore
 from delaylab.sources.tables import load_table, stream_table
 from delaylab.sources.topics import FolderTopic, topic_publish
@@ -53,7 +55,7 @@ def replay_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stream_file_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the lines that have arrived since the last run, each with its ``line_id`` beside it."""
+    """Publish the lines that have arrived since the last run, each beside its ``line_id``."""
     folder = output_folder(spark, output_dir)
     topic = FolderTopic(spark, f"{folder}/topic")
     lines = stream_table(spark, data_dir, "csv_lines")
@@ -61,5 +63,30 @@ def stream_file_feed(
     return _values(topic, "line_id")
 
 
+def live_broker_to_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    collection: str | None = None,
+) -> DataFrame:
+    """Carry the deliveries through the broker at ``topic`` into the database at ``collection``.
+
+    A folder stands in for an address that is not given. The one result row names the formats that
+    were really used, and has the numbers of messages ``published`` and documents ``stored``.
+    """
+    folder = output_folder(spark, output_dir)
+    log = open_topic(spark, topic or f"{folder}/topic")
+    store = open_store(spark, collection or f"{folder}/collection")
+    files = delivered_files(spark, data_dir)
+    published = publish_and_ingest(spark, files, log, store, f"{folder}/checkpoint")
+    return row_count(store.read()).select(
+        F.lit(log.format).alias("topic_format"),
+        F.lit(store.format).alias("collection_format"),
+        F.lit(published).cast("long").alias("published"),
+        F.col("n").alias("stored"),
+    )
+
+
 def _values(topic: FolderTopic, *keep: str) -> DataFrame:
     return topic.read().select(*keep, F.col("payload").cast("string").alias("value"))

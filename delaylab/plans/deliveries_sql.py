@@ -11,6 +11,7 @@ def _json_message(key_of: Callable[[str], str]) -> str:
     return f"'{{' || concat_ws(',', {', '.join(members)}) || '}}'"
 
 
+_DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 _HAS_BAD_NUMBER = " OR ".join(
     f"(fields[{position}] IS NOT NULL AND {column_name(header)} IS NULL)"
     for position, header in enumerate(CSV_SCHEMA.names, start=1)
@@ -30,8 +31,7 @@ SELECT file_name, header, count(text) AS n_values,
         WHEN 0 THEN 'string'
         WHEN count({typed_text("text", "int")}) THEN 'int'
         WHEN count({typed_text("text", "bigint")}) THEN 'bigint'
-        WHEN count_if(regexp_full_match(text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
-            THEN 'double'
+        WHEN count_if(regexp_full_match(text, '{_DECIMAL}')) THEN 'double'
         ELSE 'string'
     END AS inferred_type
 FROM cells GROUP BY file_name, header

@@ -67,6 +67,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return probabilities.threshold_sweep(_class_scores(spark, data_dir), LABEL, by=[MODEL_NAME])
 
 
+def best_decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact threshold at which each classifier would have been most accurate."""
+    return probabilities.best_threshold(_class_scores(spark, data_dir), LABEL, by=[MODEL_NAME])
+
+
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each classifier's stated chance of delay matches how often delay followed."""
     return probabilities.calibration(_class_scores(spark, data_dir), LABEL, by=[MODEL_NAME])

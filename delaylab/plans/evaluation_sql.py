@@ -108,6 +108,18 @@ cells AS (SELECT model_name, threshold_pct, {_CELLS} FROM swept GROUP BY ALL)
 SELECT *, {_SCORES} FROM cells
 """
 
+BEST_DECISION_THRESHOLDS = f"""
+WITH {_RANKED},
+rules AS (
+    SELECT model_name, probability AS threshold,
+        (sum(1 - 2 * is_delayed) OVER (whole ORDER BY probability)
+            + sum(is_delayed) OVER whole)::BIGINT AS correct_rows,
+        correct_rows / count(*) OVER whole AS accuracy
+    FROM ranked WINDOW whole AS (PARTITION BY model_name)
+)
+SELECT DISTINCT ON (model_name) * FROM rules ORDER BY correct_rows DESC, threshold
+"""
+
 PROBABILITY_CALIBRATION = f"""
 WITH {_RANKED}
 SELECT model_name, least(floor(probability * 10), 9)::INT AS bin, count(*) AS n_rows,

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.functions.columns import any_null
-from delaylab.jobs.analysis import write_features
+from delaylab.jobs.analysis import stage_report, write_features
 from delaylab.models import indexing, preparation
 from delaylab.operators import features, sampling
 from delaylab.operators.features import CATEGORIES, LABEL, TARGET
-from delaylab.operators.gates import MIN_RAW_ROWS, gate_report
-from delaylab.operators.sampling import SIDE, TEST, TRAIN, sides
+from delaylab.operators.sampling import SIDE, sides
 from delaylab.plans.inputs import history, output_folder, split_history
 from delaylab.schemas import RECORD_ID
 
@@ -31,6 +30,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_history(spark, data_dir).select(RECORD_ID, bucket, SIDE)
 
 
+def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sizes of the training set, the test set and both together."""
+    return sampling.split_counts(split_history(spark, data_dir))
+
+
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean features with their side in a seeded random 70/30 split, which needs no id."""
     return sampling.with_side(features.clean_features(history(spark, data_dir)))
@@ -38,18 +42,7 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_gates(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
     """The rows left at each stage, and whether they suffice; ``enforce`` raises if they do not."""
-    derived = sampling.with_side(delay_features(spark, data_dir), key=RECORD_ID)
-    clean = features.is_complete()
-    train, test = (clean & (F.col(SIDE) == side) for side in (TRAIN, TEST))
-    indexer = indexing.category_index(invalid="keep").fit(derived.where(train))
-    stages = {
-        "raw": F.lit(True),
-        "clean": clean,
-        "train": train,
-        "test": test,
-        "scored": test & ~any_null(indexer.getOutputCols()),
-    }
-    return gate_report(indexer.transform(derived), stages, {"raw": MIN_RAW_ROWS}, enforce)
+    return stage_report(history(spark, data_dir), enforce=enforce)
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,16 +54,17 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deviation by which each model input is divided, learned from the training set."""
     train, _ = sides(split_history(spark, data_dir))
-    return preparation.feature_scales(indexing.category_index().fit(train).transform(train))
+    return preparation.feature_scales(train)
 
 
 def prepared_features(spark: SparkSession, data_dir: str, with_vector: bool = False) -> DataFrame:
     """The seven scaled inputs of both sides, on request also as the vector ``features``."""
     split = split_history(spark, data_dir)
     train, _ = sides(split)
-    prepared = preparation.unpack_features(preparation.fit_preparation(train).transform(split))
+    inputs = [F.col(preparation.scaled(name)).alias(name) for name in preparation.MODEL_INPUTS]
     vector = [preparation.VECTOR] if with_vector else []
-    return prepared.select(RECORD_ID, SIDE, LABEL, TARGET, *preparation.MODEL_INPUTS, *vector)
+    prepared = preparation.fit_preparation(train).transform(split)
+    return prepared.select(RECORD_ID, SIDE, LABEL, TARGET, *inputs, *vector)
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

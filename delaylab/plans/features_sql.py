@@ -39,6 +39,13 @@ CLEAN_FEATURES = f"WITH {SPLIT_HISTORY} SELECT record_id, {FEATURES} FROM clean"
 
 TRAIN_TEST_SPLIT = f"WITH {SPLIT_HISTORY} SELECT record_id, bucket, side FROM split"
 
+SPLIT_COUNTS = f"""
+WITH {SPLIT_HISTORY}
+SELECT count(*) FILTER (side = 'train') AS train_rows, count(*) FILTER (side = 'test') AS test_rows,
+    count(*) AS total_rows
+FROM split
+"""
+
 ROW_GATES = f"""
 WITH {_INDEXED},
 reached AS (

@@ -35,8 +35,8 @@ def _message_field(key: str, sql_type: str) -> str:
 
 
 _CSV_COLUMNS = ",\n        ".join(
-    f"{typed_text(f'fields[{position}]', field.dataType.simpleString())} AS {column_name(field.name)}"
-    for position, field in enumerate(CSV_SCHEMA, start=1)
+    f"{typed_text(f'fields[{i}]', field.dataType.simpleString())} AS {column_name(field.name)}"
+    for i, field in enumerate(CSV_SCHEMA, start=1)
 )
 _MESSAGE_COLUMNS = ",\n        ".join(
     f"{_message_field(field.name, field.dataType.simpleString())} AS {column_name(field.name)}"
@@ -82,7 +82,7 @@ FEATURES = """origin_airport, carrier_flight_id, is_delayed, delay_minutes_targe
 
 
 def features_of(reports: str) -> str:
-    """``derived`` and ``clean``: the named reports with their features, all and the complete ones."""
+    """The named reports with their features: ``derived`` has all, ``clean`` the complete ones."""
     return f"""
 derived AS (
     SELECT *,

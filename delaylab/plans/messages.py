@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from delaylab.jobs.workflow import ingest
-from delaylab.operators.messages import PAYLOAD, key_census, recover_reports
+from delaylab.operators.messages import PAYLOAD, arrival_curves, key_census, recover_reports
 from delaylab.plans.inputs import archived_topic, output_folder
 from delaylab.schemas import DOCUMENT_MESSAGE, RECORD_ID, REPORT_MESSAGE, column_name
 from delaylab.sources.stores import FolderStore
@@ -66,3 +66,8 @@ def topic_backfill(spark: SparkSession, data_dir: str, output_dir: str | None =
 def message_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that publishers send, to expose drift from the consumer's schema."""
     return key_census(archived_topic(spark, data_dir).read())
+
+
+def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's reports took to reach the topic, to tell when its totals are final."""
+    return arrival_curves(archived_topic(spark, data_dir).read())

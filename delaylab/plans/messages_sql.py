@@ -7,6 +7,7 @@ from delaylab.plans.inputs_sql import (
     DOCUMENT,
     DOCUMENT_KEYS,
     FEATURES,
+    IS_MONTH_LABEL,
     MESSAGE_ENTRIES,
     features_of,
     typed_text,
@@ -73,3 +74,16 @@ SELECT json_key,
     json_key IN ({DOCUMENT_KEYS}) AS declared
 FROM entries JOIN topic_messages USING (message_id) GROUP BY ALL
 """
+
+PUBLICATION_LAG = f"""
+WITH {DECODED_MESSAGES},
+lags AS (
+    SELECT time_label, date_diff(
+        'month', try_strptime(time_label, '%Y/%m'), make_timestamp(epoch_us(published_at))
+    )::INT AS lag_months
+    FROM decoded WHERE {IS_MONTH_LABEL}
+)
+SELECT DISTINCT *, count(*) OVER (PARTITION BY time_label, lag_months) AS messages,
+    cume_dist() OVER (PARTITION BY time_label ORDER BY lag_months) AS share_arrived
+FROM lags
+"""

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel, Predictor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylab.jobs.analysis import analyze
 from delaylab.jobs.workflow import analyze_files, ingest_and_analyze
 from delaylab.models import trees
 from delaylab.models.evaluation import score_held_out
@@ -28,6 +29,7 @@ from delaylab.plans.inputs import (
     archived_topic,
     delivered_files,
     delivered_records,
+    history,
     output_folder,
     split_history,
 )
@@ -65,6 +67,11 @@ def publish_ingest_analyze(
     return result.summary()
 
 
+def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hold-out quality of all three models on the history, split at random and not by id."""
+    return analyze(history(spark, data_dir).drop(RECORD_ID)).summary()
+
+
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic classifier's verdict on each held-out report."""
     return _held_out_predictions(spark, data_dir, logistic_regression())

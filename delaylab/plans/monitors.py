@@ -1,4 +1,4 @@
-"""Tables that streams keep up to date. Each call catches up with its input and returns the table."""
+"""Tables that streams keep up to date. Each call catches up and returns the table."""
 
 from collections.abc import Sequence
 

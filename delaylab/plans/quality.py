@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.functions.months import is_month_label, label_year
-from delaylab.operators import feature_audit, quality, sketches
+from delaylab.operators import feature_audit, quality, sketches, timelines
 from delaylab.operators.features import LABEL, NUMERIC_FEATURES, TARGET, clean_features
 from delaylab.plans.inputs import history
 from delaylab.schemas import AIRPORT, CARRIERS, RECORD_ID, TIME_LABEL
@@ -28,7 +28,12 @@ def implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months missing from each airport's history, so that they can be requested again."""
-    return quality.reporting_gaps(history(spark, data_dir))
+    return timelines.reporting_gaps(history(spark, data_dir))
+
+
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airports and carrier lists that case, spacing or order split into several categories."""
+    return quality.spelling_variants(history(spark, data_dir))
 
 
 def target_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """DuckDB statements of the exact results of :mod:`delaylab.plans.quality`."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql.types import StringType, StructField
 
 from delaylab.operators.features import NUMERIC_FEATURES
@@ -81,6 +83,23 @@ SELECT airport_code, strftime(month + INTERVAL 1 MONTH, '%Y/%m') AS first_missin
 FROM steps WHERE n_months > 0
 """
 
+CATEGORY_VARIANTS = f"""
+WITH spelled AS (
+    SELECT 'airport_code' AS category, airport_code AS spelling,
+        translate(trim(spelling, ' '), '{ascii_lowercase}', '{ascii_uppercase}') AS standard_value
+    FROM delay_stats
+    UNION ALL
+    SELECT 'statistics_carriers_names', statistics_carriers_names AS spelling,
+        coalesce(array_to_string(list_sort(list_distinct(
+            [nullif(trim(piece, ' '), '') FOR piece IN string_split(spelling, ',')])), ','), '')
+    FROM delay_stats
+),
+counted AS (SELECT *, count(*) AS n FROM spelled WHERE spelling IS NOT NULL GROUP BY ALL)
+SELECT category, standard_value, count(*) AS spellings, sum(n)::BIGINT AS n_rows,
+    first(spelling ORDER BY n DESC, spelling) AS usual_spelling, n_rows - max(n) AS stray_rows
+FROM counted GROUP BY category, standard_value HAVING spellings > 1
+"""
+
 TARGET_LEAK_AUDIT = f"""
 WITH {_FEATURE_VALUES},
 rules AS (

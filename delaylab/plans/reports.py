@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from delaylab.jobs.upkeep import add_to_monthly_totals, merge_report, seed_monthly_totals
 from delaylab.models.effects import two_way_effects
 from delaylab.models.forecast import backtest
-from delaylab.operators import delay_reports
+from delaylab.operators import delay_reports, timelines
 from delaylab.operators.delay_reports import AIRPORT_MONTH, TRAFFIC
 from delaylab.operators.merges import OUTCOME
 from delaylab.plans.inputs import delivered_records, history, output_folder
@@ -45,6 +45,21 @@ def carrier_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_reports.carrier_exposure(history(spark, data_dir))
 
 
+def carrier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a carrier entered or left an airport, which make new carrier lists."""
+    return timelines.carrier_changes(history(spark, data_dir))
+
+
+def airport_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that each airport went by, with their first and last months."""
+    return timelines.name_history(history(spark, data_dir))
+
+
+def delay_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which an airport was far more delayed than in its own two years before."""
+    return delay_reports.delay_anomalies(history(spark, data_dir))
+
+
 def trailing_year_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's delay over time: trailing year, the year before, and its run of bad months."""
     return delay_reports.trailing_year_delay(history(spark, data_dir))
@@ -67,5 +82,5 @@ def category_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_month_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-month-ahead forecasts of each airport's delay for the last three years, with the truth."""
+    """Each airport's delay forecast one month ahead over the last three years, with the truth."""
     return backtest(history(spark, data_dir))

@@ -78,6 +78,52 @@ SELECT carrier, report_year, reports, delayed_reports, airports, flights, minute
 FROM sums
 """
 
+CARRIER_CHANGES = f"""
+WITH served AS (
+    SELECT airport_code, time_label,
+        list_distinct([nullif(trim(piece, ' '), '')
+            FOR piece IN string_split(string_agg(statistics_carriers_names, ','), ',')]) AS carriers
+    FROM delay_stats
+    WHERE airport_code IS NOT NULL AND statistics_carriers_names IS NOT NULL AND {IS_MONTH_LABEL}
+    GROUP BY airport_code, time_label
+),
+steps AS (
+    SELECT *, lag(carriers) OVER (PARTITION BY airport_code ORDER BY time_label) AS earlier
+    FROM served QUALIFY earlier IS NOT NULL
+)
+SELECT airport_code, time_label, carrier, if(carrier IN carriers, 'entered', 'left') AS change
+FROM (SELECT *, unnest(list_distinct(carriers || earlier)) AS carrier FROM steps)
+WHERE (carrier IN carriers) <> (carrier IN earlier)
+"""
+
+AIRPORT_NAME_HISTORY = f"""
+WITH named AS (
+    SELECT DISTINCT ON (airport_code, time_label) airport_code, time_label, airport_name
+    FROM delay_stats
+    WHERE airport_code IS NOT NULL AND airport_name IS NOT NULL AND {IS_MONTH_LABEL}
+    GROUP BY airport_code, time_label, airport_name ORDER BY count(*) DESC, airport_name
+),
+spells AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY airport_code ORDER BY time_label)
+        - row_number() OVER (PARTITION BY airport_code, airport_name ORDER BY time_label) AS spell
+    FROM named
+)
+SELECT airport_code, airport_name, min(time_label) AS first_month, max(time_label) AS last_month,
+    count(*) AS n_months
+FROM spells GROUP BY airport_code, airport_name, spell
+"""
+
+DELAY_ANOMALIES = f"""
+WITH {_MONTHLY}
+SELECT m.airport_code, m.time_label, m.avg_delay, count(*) AS months_compared,
+    avg(p.avg_delay) AS usual_delay, stddev_samp(p.avg_delay) AS deviation,
+    (m.avg_delay - usual_delay) / nullif(deviation, 0) AS z_score
+FROM monthly m JOIN monthly p
+    ON p.airport_code = m.airport_code AND m.month - p.month BETWEEN 1 AND 24
+GROUP BY m.airport_code, m.time_label, m.avg_delay HAVING months_compared >= 12 AND z_score > 3
+"""
+
 TRAILING_YEAR_DELAY = f"""
 WITH {_MONTHLY},
 pasts AS (

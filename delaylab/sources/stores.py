@@ -17,11 +17,16 @@ from delaylab.operators.latest import latest_per_key
 from delaylab.sources.filesystem import Folder
 
 REVISION = "revision"
+# A keyed table is folded into a snapshot when reading it would take this many revisions.
+MOST_LIVE_REVISIONS = 100
 
 
 class Store(Protocol):
     """An append-only table or document collection."""
 
+    format: str
+    """The Spark data source behind it."""
+
     id_column: str | None
     """The column by which the store recognises a row that it already holds, if it needs one."""
 
@@ -39,6 +44,7 @@ class FolderStore:
     none. Like a streaming checkpoint, this needs a file system with atomic renames.
     """
 
+    format = "parquet"
     id_column = None
 
     def __init__(self, spark: SparkSession, path: str):
@@ -120,7 +126,8 @@ class KeyedStore:
     """A Parquet table with one current row per key, for a single writer.
 
     An upsert stores only the rows it is given, as a numbered revision, so its cost does not grow
-    with the table. Reading takes each key from its newest revision since the last snapshot.
+    with the table. Reading takes each key from its newest revision since the last snapshot. The
+    files of earlier revisions may be expired, but their folders record which writes are done.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -140,19 +147,20 @@ class KeyedStore:
 
     def upsert(self, df: DataFrame, name: str) -> bool:
         """Insert or replace one row per key, unless the named write was done before."""
-        return self._write(df, "upsert", name)
+        written = self._write(df, "upsert", name)
+        if len(self._live_revisions()) >= MOST_LIVE_REVISIONS:
+            self.compact()
+        return written
 
     def compact(self) -> None:
         """Fold the revisions so far into one snapshot, so that reading needs no shuffle."""
-        self.snapshot(self.read(), f"compaction-{uuid4().hex}")
+        self.snapshot(self.read(with_revision=True), f"compaction-{uuid4().hex}")
 
     def read(self, with_revision: bool = False) -> DataFrame:
         """The current row of every key, on request with the ``revision`` that wrote it."""
-        revisions = self._revisions()
-        if not revisions:
+        live = [f"{self.path}/{revision.folder}" for revision in self._live_revisions()]
+        if not live:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        start = max((r.number for r in revisions if r.kind == "snapshot"), default=0)
-        live = [f"{self.path}/{r.folder}" for r in revisions if r.number >= start]
         rows = self.spark.read.parquet(*live)
         if len(live) > 1:
             rows = latest_per_key(rows, self.keys, [REVISION])
@@ -161,13 +169,19 @@ class KeyedStore:
     def _revisions(self) -> list[_Revision]:
         return [_Revision.of_folder(folder) for folder in self._folder.children()]
 
+    def _live_revisions(self) -> list[_Revision]:
+        revisions = self._revisions()
+        start = max((r.number for r in revisions if r.kind == "snapshot"), default=0)
+        return [revision for revision in revisions if revision.number >= start]
+
     def _write(self, df: DataFrame, kind: str, name: str) -> bool:
         earlier = self._revisions()
         revision = _Revision(earlier[-1].number + 1 if earlier else 0, kind, _path_safe(name))
         if any(other.name == revision.name for other in earlier):
             return False
-        numbered = df.withColumn(REVISION, F.lit(revision.number))
-        _write_atomically(numbered, self.path, revision.folder)
+        if REVISION not in df.columns:
+            df = df.withColumn(REVISION, F.lit(revision.number))
+        _write_atomically(df, self.path, revision.folder)
         return True
 
 

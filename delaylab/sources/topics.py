@@ -20,12 +20,18 @@ log = logging.getLogger(__name__)
 # What a subscriber receives. published_at and message_id together identify a message.
 ENVELOPE = "message_id bigint, topic_partition int, published_at timestamp, payload binary"
 
+# How much of a broker's backlog one micro-batch takes.
+BATCH_MESSAGES_PER_CORE = 2_000_000
+
 _PARTITION_BITS = 16
 
 
 class Topic(Protocol):
     """An append-only log of messages."""
 
+    format: str
+    """The Spark data source behind it."""
+
     def send(self, messages: DataFrame, name: str | None = None) -> DataFrame:
         """Append each ``value``, with any other columns beside it. Returns a row per message."""
 
@@ -40,6 +46,8 @@ class FolderTopic:
     ``max_files_per_batch`` if that is given.
     """
 
+    format = FolderStore.format
+
     def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int | None = None):
         self._log = FolderStore(spark, path)
         self._max_files_per_batch = max_files_per_batch
@@ -77,6 +85,8 @@ class KafkaTopic:
     security settings or ``maxOffsetsPerTrigger``.
     """
 
+    format = "kafka"
+
     spark: SparkSession
     servers: str
     name: str
@@ -84,13 +94,14 @@ class KafkaTopic:
 
     def send(self, messages: DataFrame, name: str | None = None) -> DataFrame:
         """Append each ``value``, with any other columns as record headers. Returns ``messages``."""
-        writer = to_kafka_records(messages).write.format("kafka").mode("append")
+        writer = to_kafka_records(messages).write.format(self.format).mode("append")
         writer.options(**self._connection(), topic=self.name).save()
         return messages
 
     def subscribe(self, start: str = "earliest") -> DataFrame:
         """The topic as a stream of envelopes. ``start`` applies to a new checkpoint only."""
-        reader = self.spark.readStream.format("kafka")
+        limit = self.spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE
+        reader = self.spark.readStream.format(self.format).option("maxOffsetsPerTrigger", limit)
         options = {**self._connection(), "subscribe": self.name, "startingOffsets": start}
         return from_kafka_records(reader.options(**options).load())
 

@@ -12,6 +12,7 @@ from delaylab.functions import months
 from delaylab.functions.columns import all_null
 from delaylab.operators.delay_reports import (
     AIRPORT_MONTH,
+    TRAFFIC,
     has_traffic,
     traffic_sums,
     with_delay_verdict,
@@ -32,9 +33,11 @@ def airport_totals(messages: DataFrame) -> DataFrame:
         decode_documents(messages, keep=["published_at"])
         .where(has_traffic() & F.col(TIME_LABEL).isNotNull())
         .groupBy(*AIRPORT_MONTH)
-        .agg(*traffic_sums(), F.max("published_at").alias("latest"))
+        .agg(*traffic_sums(), F.max("published_at").alias("last_published_at"))
+    )
+    return with_delay_verdict(totals).select(
+        *AIRPORT_MONTH, *TRAFFIC, "avg_delay", "is_delayed", "last_published_at"
     )
-    return with_delay_verdict(totals).withColumn("last_published_at", F.col("latest")).drop("latest")
 
 
 def daily_volume(messages: DataFrame) -> DataFrame:
@@ -42,9 +45,7 @@ def daily_volume(messages: DataFrame) -> DataFrame:
     dated = messages.withColumns(
         {"publish_day": months.utc_date(F.col("published_at")), "size": payload_bytes()}
     )
-    label = F.col(TIME_LABEL)
-    published_month = months.month_number(F.year("publish_day"), F.month("publish_day"))
-    is_late = published_month - months.label_to_number(label) >= LATE_AFTER_MONTHS
+    lag = months.months_since(F.col(TIME_LABEL), F.col("publish_day"))
     return (
         decode_documents(dated, keep=["publish_day", "size"])
         .groupBy("publish_day")
@@ -52,7 +53,7 @@ def daily_volume(messages: DataFrame) -> DataFrame:
             F.count("*").alias("messages"),
             F.sum("size").alias("payload_bytes"),
             F.count_if(all_null(DOCUMENT_COLUMNS)).alias("blank_docs"),
-            F.count_if(months.is_month_label(label) & is_late).alias("late_reports"),
+            F.count_if(lag >= LATE_AFTER_MONTHS).alias("late_reports"),
         )
     )
 

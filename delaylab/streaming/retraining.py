@@ -1,49 +1,63 @@
 """Live scoring whose models are refitted as reports accumulate, and replaced when that helps."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Predictor
-from pyspark.ml.classification import Classifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from delaylab.functions.columns import sum_or_zero
-from delaylab.models.evaluation import IS_CLASSIFIER, MODEL, by_model
+from delaylab.models.evaluation import IS_CLASSIFIER, MODEL, by_model, losses_over_all_rows
 from delaylab.models.learners import fit_pipeline, name_of, score
 from delaylab.models.registry import ModelRegistry
 from delaylab.operators.features import FEATURE_COLUMNS
 from delaylab.operators.messages import PAYLOAD
 from delaylab.operators.sampling import SIDE, sides, split_counts, with_side
+from delaylab.parallel import Result, concurrently
 from delaylab.sources.stores import FolderStore
 from delaylab.sources.tables import small_table
 from delaylab.streaming.ingest import message_features
 from delaylab.streaming.sinks import named_batches
 
+# The share by which the training rows must grow before the models are fitted again.
+MIN_GROWTH = 0.05
+
 
 class Decision(NamedTuple):
     """What became of one model after a batch. Versions are numbered by the batch that fitted them.
 
-    ``waiting_rows`` are the ingested training rows that no candidate has seen yet. The losses are
-    null if the batch fitted no candidate.
+    ``train_rows`` include the history, and ``waiting_rows`` are those of them that no candidate has
+    seen yet. The losses are null if the batch fitted no candidate.
     """
 
     batch: int
     model: str
     scored_by_version: int
     train_rows: int
-    held_out_rows: int
-    waiting_rows: int
-    live_loss: float | None
-    candidate_loss: float | None
-    promoted: bool
-
-    @property
-    def next_version(self) -> int:
-        """The version that scores the following batch."""
-        return self.batch if self.promoted else self.scored_by_version
+    held_out_rows: int = 0
+    waiting_rows: int = 0
+    live_loss: float | None = None
+    candidate_loss: float | None = None
+    promoted: bool = False
+
+    def for_next_batch(self, train_rows: int, held_out_rows: int) -> "Decision":
+        """The standing once a batch has added these rows, before any candidate is tried."""
+        return Decision(
+            batch=self.batch + 1,
+            model=self.model,
+            scored_by_version=self.batch if self.promoted else self.scored_by_version,
+            train_rows=self.train_rows + train_rows,
+            held_out_rows=self.held_out_rows + held_out_rows,
+            waiting_rows=self.waiting_rows + train_rows,
+        )
+
+    def after_trial(self, live: float, candidate: float) -> "Decision":
+        """The standing once this batch's candidate has been measured against the live version."""
+        return self._replace(
+            waiting_rows=0, live_loss=live, candidate_loss=candidate, promoted=candidate < live
+        )
 
 
 _DECISION_SCHEMA = (
@@ -56,22 +70,25 @@ class Retrainer:
     """Scores each batch with the live models, then tries to beat them.
 
     Version 0 is fitted on ``history``. Ingested reports are split by their payload, so that copies
-    of a report are never on both sides. Once ``min_new_rows`` training rows have gathered, a
-    candidate is fitted on the history and all of them. Each of its models goes live if its loss on
-    the held-out reports is lower than the live one's. A report that a version cannot score counts
-    as misclassified, or as predicted to be zero, so learning new airports pays.
+    of a report are never on both sides. A candidate is fitted on all training rows once they have
+    grown by the share ``min_growth``, which keeps the cost of all fits proportional to the data.
+    Each of its models goes live if its loss on the held-out reports is lower than the live one's.
 
     Everything is stored under ``root``, and a batch's decision is written last. A run that fails
     halfway therefore repeats the batch with the same models and doubles nothing.
     """
 
     def __init__(
-        self, history: DataFrame, learners: Sequence[Predictor], root: str, min_new_rows: int
+        self,
+        history: DataFrame,
+        learners: Sequence[Predictor],
+        root: str,
+        min_growth: float = MIN_GROWTH,
     ):
         self._spark = history.sparkSession
         self._history = history.select(*FEATURE_COLUMNS)
-        self._learners = {name_of(learner): learner for learner in learners}
-        self._min_new_rows = min_new_rows
+        self._learners = learners
+        self._min_growth = min_growth
         self._registry = ModelRegistry(self._spark, f"{root}/models")
         self._pipelines: dict[int, PipelineModel] = {}
         self.features = FolderStore(self._spark, f"{root}/features")
@@ -86,101 +103,65 @@ class Retrainer:
     def _process(self, batch: DataFrame, name: str) -> None:
         if self.decisions.has(name):
             return
-        standing = self._standing()
         self.features.append(batch, name)
         arrived = self.features.read(name)
-        self.predictions.append(self._predict(arrived, standing), name)
-        decisions = self._decide(arrived, standing)
+        new = split_counts(arrived).first()
+        decisions = [d.for_next_batch(new.train_rows, new.test_rows) for d in self._standing()]
+
+        live = {decision.scored_by_version for decision in decisions}
+        candidate = {decisions[0].batch} if self._is_due(decisions[0]) else set()
+        self._pipelines = self._per_version(live | candidate, self._load_or_fit)
+        self.predictions.append(self._predict(arrived, decisions), name)
+        if candidate:
+            decisions = self._try_candidate(decisions)
         self.decisions.append(small_table(self._spark, decisions, _DECISION_SCHEMA), name)
-        live = {decision.next_version for decision in decisions}
-        self._pipelines = {version: self._pipelines[version] for version in live}
 
     def _standing(self) -> list[Decision]:
         """The latest decision about each model."""
         if self.decisions.is_empty():
-            return [Decision(0, name, 0, 0, 0, 0, None, None, False) for name in self._learners]
+            rows = self._history.count()
+            return [Decision(0, name_of(learner), 0, rows) for learner in self._learners]
         latest = self.decisions.read().orderBy(F.desc("batch")).limit(len(self._learners))
         return [Decision(*row) for row in latest.collect()]
 
-    def _pipeline(self, version: int) -> PipelineModel:
-        def fit() -> PipelineModel:
-            train = self._history
-            if version > 0:
-                ingested, _ = sides(self.features.read())
-                train = train.unionByName(ingested.select(*FEATURE_COLUMNS))
-            return fit_pipeline(train, *self._learners.values())
+    def _is_due(self, standing: Decision) -> bool:
+        enough = max(self._min_growth * (standing.train_rows - standing.waiting_rows), 1)
+        return standing.waiting_rows >= enough and standing.held_out_rows > 0
 
-        if version not in self._pipelines:
-            self._pipelines[version] = self._registry.load_or_fit(f"version-{version}", fit)
-        return self._pipelines[version]
+    def _load_or_fit(self, version: int) -> PipelineModel:
+        if version in self._pipelines:
+            return self._pipelines[version]
+        return self._registry.load_or_fit(f"version-{version}", partial(self._fit, version))
 
-    def _predict(self, arrived: DataFrame, standing: Sequence[Decision]) -> DataFrame:
+    def _fit(self, version: int) -> PipelineModel:
+        train = self._history
+        if version > 0:
+            ingested, _ = sides(self.features.read())
+            train = train.unionByName(ingested.select(*FEATURE_COLUMNS))
+        return fit_pipeline(train, *self._learners)
+
+    def _predict(self, arrived: DataFrame, decisions: Sequence[Decision]) -> DataFrame:
         parts = []
-        for version in sorted({decision.next_version for decision in standing}):
-            pipeline = self._pipeline(version)
-            live_models = [d.model for d in standing if d.next_version == version]
+        for version in {decision.scored_by_version for decision in decisions}:
+            pipeline = self._pipelines[version]
+            live_models = [d.model for d in decisions if d.scored_by_version == version]
             predictions = by_model(pipeline, score(pipeline, arrived), ["message_id"])
             live = predictions.where(F.col(MODEL).isin(live_models)).drop(IS_CLASSIFIER)
             parts.append(live.withColumn("version", F.lit(version)))
         return reduce(DataFrame.unionByName, parts)
 
-    def _decide(self, arrived: DataFrame, standing: Sequence[Decision]) -> list[Decision]:
-        new = split_counts(*sides(arrived)).first()
-        undecided = [
-            Decision(
-                batch=last.batch + 1,
-                model=last.model,
-                scored_by_version=last.next_version,
-                train_rows=last.train_rows + new.train_rows,
-                held_out_rows=last.held_out_rows + new.test_rows,
-                waiting_rows=last.waiting_rows + new.train_rows,
-                live_loss=None,
-                candidate_loss=None,
-                promoted=False,
-            )
-            for last in standing
-        ]
-        progress = undecided[0]
-        if progress.waiting_rows < self._min_new_rows or progress.held_out_rows == 0:
-            return undecided
-
-        versions = {progress.batch, *(decision.scored_by_version for decision in undecided)}
-        losses = self._losses(versions)
-        decided = []
-        for decision in undecided:
-            live = losses[decision.scored_by_version, decision.model]
-            candidate = losses[decision.batch, decision.model]
-            decided.append(
-                decision._replace(
-                    waiting_rows=0, live_loss=live, candidate_loss=candidate, promoted=candidate < live
-                )
-            )
-        return decided
-
-    def _losses(self, versions: set[int]) -> dict[tuple[int, str], float]:
-        """By version and model, the error rate or RMSE over all held-out reports."""
+    def _try_candidate(self, decisions: Sequence[Decision]) -> list[Decision]:
         _, held_out = sides(self.features.read())
-        learners = self._learners
-        unscored = held_out.agg(
-            F.count("*").alias("rows"),
-            *[F.sum(_unscored_loss(learner)).alias(name) for name, learner in learners.items()],
-        ).first()
-        savings = [
-            sum_or_zero(_unscored_loss(learner) - _squared_error(learner)).alias(name)
-            for name, learner in learners.items()
+        losses = self._per_version(
+            self._pipelines, lambda v: losses_over_all_rows(self._pipelines[v], held_out)
+        )
+        return [
+            d.after_trial(losses[d.scored_by_version][d.model], losses[d.batch][d.model])
+            for d in decisions
         ]
-        losses = {}
-        for version in versions:
-            saved = score(self._pipeline(version), held_out).agg(*savings).first()
-            for name, learner in learners.items():
-                mean = max(unscored[name] - saved[name], 0) / unscored.rows
-                losses[version, name] = mean if isinstance(learner, Classifier) else mean**0.5
-        return losses
-
-
-def _unscored_loss(learner: Predictor) -> Column:
-    return F.lit(1.0) if isinstance(learner, Classifier) else F.col(learner.getLabelCol()) ** 2
-
 
-def _squared_error(learner: Predictor) -> Column:
-    return (F.col(learner.getPredictionCol()) - F.col(learner.getLabelCol())) ** 2
+    def _per_version(
+        self, versions: Collection[int], action: Callable[[int], Result]
+    ) -> dict[int, Result]:
+        results = concurrently(self._spark, [partial(action, version) for version in versions])
+        return dict(zip(versions, results, strict=True))

@@ -16,7 +16,9 @@ from delaylab.sources.topics import Topic
 BatchHandler = Callable[[DataFrame, str], object]
 
 
-def named_batches(stream: DataFrame, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:
+def named_batches(
+    stream: DataFrame, handle: BatchHandler, mode: str = "append"
+) -> DataStreamWriter:
     """Call ``handle(batch, name)`` per micro-batch. A replayed batch has its earlier name."""
 
     def handle_named(batch: DataFrame, number: int) -> None:
