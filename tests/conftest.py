@@ -61,3 +61,16 @@ def odd_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def learnable_tables(tmp_path_factory) -> str:
+    later = made_up.learnable_reports(seed=4)
+    lines = [made_up.HEADER, *map(made_up.as_csv, later)]
+    bodies = [*map(made_up.as_json, later), None, "{"]
+    return made_up.write_tables(
+        tmp_path_factory.mktemp("learnable"),
+        delay_stats=made_up.learnable_reports(),
+        csv_lines=[{"line_id": i, "file_name": "a", "line_text": t} for i, t in enumerate(lines)],
+        topic_messages=[made_up.message(i, body) for i, body in enumerate(bodies)],
+    )

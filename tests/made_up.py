@@ -4,6 +4,7 @@ import json
 import random
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta, timezone
+from itertools import product
 from pathlib import Path
 from uuid import uuid4
 
@@ -68,7 +69,7 @@ def report(
 
 def payload(**changes) -> bytes:
     """The JSON message for a :func:`report`."""
-    return _as_json(report(**changes)).encode()
+    return as_json(report(**changes)).encode()
 
 
 def message(message_id: int, body: bytes | str | None, published_at: datetime = NOON) -> dict:
@@ -102,15 +103,57 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_csv(folder: Path, rows: Iterable[Mapping]) -> str:
+    """Add a CSV file of reports to a folder, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    text = "\n".join([HEADER, *map(as_csv, rows)]) + "\n"
+    (folder / f"{uuid4()}.csv").write_text(text, encoding="utf-8")
+    return str(folder)
+
+
+def learnable_reports(seed: int = 3, prefix: str = "A") -> list[dict]:
+    """Six years of twenty airports, with patterns to learn and with some odd rows.
+
+    Each airport has its size and level of delay, summers are worse, some carrier lists add delay,
+    and cancellations rise with delay.
+    """
+    draw = random.Random(seed)
+    rows = []
+    for number, year, month in product(range(20), range(2015, 2021), range(1, 13)):
+        carriers = draw.randrange(4)
+        summer = 4 * (month in (6, 7, 8))
+        delay = max(5 + 0.7 * number + 1.5 * carriers + summer + draw.gauss(0, 2), 0)
+        flights = round((2400 - 115 * number) * draw.uniform(0.95, 1.05))
+        minutes = round(delay * flights)
+        row = {
+            "airport": f"{prefix}{number:02d}",
+            "label": f"{year}/{month:02d}",
+            "month": month,
+            "carriers": f"Air {carriers},Jet {number % 3}",
+            "flights": flights,
+            "cancelled": round(minutes * draw.uniform(0.0008, 0.0012)),
+            "minutes": minutes,
+            "nas": round(minutes * draw.uniform(0.1, 0.4)),
+            "carrier": round(minutes * draw.uniform(0.2, 0.5)),
+        }
+        if draw.random() > number / 80:
+            rows.append(row)
+    oddities = [{"flights": 0}, {"minutes": None}, {"minutes": -5}, {"month": 13}, {"label": ""}]
+    oddities += [{"airport": None}, {"airport": ""}, {"carriers": None}, {"flights": None}, {}]
+    oddities += [{"airport": f"Once {i}"} for i in range(10)]
+    rows += [draw.choice(rows) | oddity for oddity in oddities]
+    return [report(record_id, **row) for record_id, row in enumerate(rows)]
+
+
 def odd_rows() -> dict[str, list[dict]]:
     """All tables, drawn from few and awkward values so that ties, copies and nulls abound."""
     draw = random.Random(7)
     reports = _odd_reports(draw, 700)
     documents = [*draw.sample(reports, 120), *_odd_reports(draw, 80), {}, {}]
-    bodies = [*map(_as_json, [*_odd_reports(draw, 250), *documents[:40]]), *_BROKEN_PAYLOADS] * 2
-    lines = [*map(_as_csv, _odd_reports(draw, 200)), *_BROKEN_LINES]
+    bodies = [*map(as_json, [*_odd_reports(draw, 250), *documents[:40]]), *_BROKEN_PAYLOADS] * 2
+    lines = [*map(as_csv, _odd_reports(draw, 200)), *_BROKEN_LINES]
     files = [draw.choice(["a.csv", "b.csv", "B.csv"]) for _ in lines]
-    named_lines = [*zip(files, lines), ("only_header.csv", HEADER), ("tidy.csv", _as_csv(report()))]
+    named_lines = [*zip(files, lines), ("only_header.csv", HEADER), ("tidy.csv", as_csv(report()))]
     return {
         "delay_stats": reports,
         "csv_lines": [
@@ -219,13 +262,13 @@ def _instant(draw: random.Random) -> datetime:
     return NOON + timedelta(hours=12 * draw.randrange(-90, 90), microseconds=-draw.randrange(2))
 
 
-def _as_json(row: Mapping) -> str:
+def as_json(row: Mapping) -> str:
     pairs = ((key, row[column_name(key)]) for key in REPORT_MESSAGE.names)
     sent = {k: v for k, v in pairs if v is not None and column_name(k) != schemas.RECORD_ID}
     return json.dumps(sent, ensure_ascii=False)
 
 
-def _as_csv(row: Mapping) -> str:
+def as_csv(row: Mapping) -> str:
     def field(value) -> str:
         text = "" if value is None else str(value).replace("\n", "")
         return '"' + text.replace('"', '""') + '"' if set(text) & set(',"') else text

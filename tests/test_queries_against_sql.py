@@ -1,25 +1,8 @@
 """Every query whose result can be stated in SQL gives what DuckDB gives."""
 
-import importlib
-import importlib.util
-
 import pytest
 
-from delaylab.plans.catalog import named_queries
-from tests.comparing import assert_matches_sql
-
-
-def _statements() -> dict[str, str]:
-    statements = {}
-    for name, query in named_queries().items():
-        module = f"{query.__module__}_sql"
-        if importlib.util.find_spec(module):
-            statements[name] = getattr(importlib.import_module(module), name.upper(), None)
-    return {name: sql for name, sql in statements.items() if sql}
-
-
-QUERIES = named_queries()
-STATEMENTS = _statements()
+from tests.comparing import QUERIES, STATEMENTS, assert_matches_sql
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -32,8 +15,10 @@ def test_query_matches_its_sql(spark, request, name, tables):
 @pytest.mark.parametrize(
     "name",
     [
+        "best_decision_thresholds",
         "category_index",
         "feature_drift",
+        "feature_scales",
         "implausible_records",
         "prepared_features",
         "roc_auc",
