@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.functions.ratios import divide_or_zero
-from delaylab.operators.lookup import LookupJoin, lookup_bytes
+from delaylab.operators.lookup import LookupJoin, lookup_bytes, lookup_joins
 from delaylab.workspace import materialize, measure
 
 _FIRST = "first_value"
@@ -70,12 +70,9 @@ class _Cells:
             first_bytes=lookup_bytes(_FIRST),
             second_bytes=lookup_bytes(_SECOND),
         )
-        return cls(
-            stored.withColumn("total", F.col("total") - F.col("n") * measured.mean),
-            LookupJoin.choose(stored, [_FIRST], measured.first_bytes),
-            LookupJoin.choose(stored, [_SECOND], measured.second_bytes),
-            shrinkage,
-        )
+        sizes = {(_FIRST,): measured.first_bytes, (_SECOND,): measured.second_bytes}
+        centred = stored.withColumn("total", F.col("total") - F.col("n") * measured.mean)
+        return cls(centred, *lookup_joins(stored, sizes), shrinkage)
 
     @property
     def weight(self) -> Column:

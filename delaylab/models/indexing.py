@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from delaylab.functions.columns import sum_or_zero
 from delaylab.operators.features import CARRIER_LIST, ORIGIN
-from delaylab.operators.lookup import LookupJoin, lookup_bytes
+from delaylab.operators.lookup import lookup_bytes, lookup_joins
 from delaylab.operators.running_totals import running_totals
 from delaylab.workspace import cached, materialize, measure
 
@@ -52,13 +52,13 @@ class CategoryIndexModel(Model, _IndexParams, MLReadable, MLWritable):
         self.fitted_rows = fitted_rows
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        indexed = dataset
-        for column, output in zip(self.getInputCols(), self.getOutputCols(), strict=True):
+        columns, indexed = self.getInputCols(), dataset
+        joins = lookup_joins(dataset, {(name,): self.vocabulary_bytes[name] for name in columns})
+        for column, output, join in zip(columns, self.getOutputCols(), joins, strict=True):
             numbers = self.vocabulary.where(F.col("category") == column).select(
                 F.col("category_value").alias(column),
                 F.col("category_index").cast("double").alias(output),
             )
-            join = LookupJoin.choose(dataset, [column], self.vocabulary_bytes[column])
             indexed = join(indexed, numbers, _JOIN_FOR_INVALID[self.getHandleInvalid()])
         return indexed.select(*dataset.columns, *self.getOutputCols())
 

@@ -53,7 +53,8 @@ def fit_pipeline(
     train: DataFrame, *learners: Predictor, inputs: Sequence[str] = MODEL_INPUTS
 ) -> PipelineModel:
     """Fit the preparation once on clean training rows, then all learners side by side."""
-    labels = sorted({learner.getLabelCol() for learner in learners})
+    # With both targets always kept, a model is the same whichever learners are fitted beside it.
+    labels = sorted({LABEL, TARGET, *(learner.getLabelCol() for learner in learners)})
     with prepared_for_fitting(train, labels, inputs) as (preparation, prepared):
         fits = [partial(_fit, learner, prepared) for learner in learners]
         return PipelineModel([*preparation.stages, *concurrently(train.sparkSession, fits)])

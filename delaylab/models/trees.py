@@ -1,17 +1,21 @@
 """Looking inside fitted trees, and choosing their depth."""
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from math import inf, nextafter
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaylab.models.learners import regression_tree
-from delaylab.models.preparation import MODEL_INPUTS, prepared_for_fitting
-from delaylab.operators.features import TARGET
+from delaylab.models.preparation import MODEL_INPUTS, prepared_for_fitting, scaled
+from delaylab.operators.features import LABEL, TARGET
 from delaylab.operators.metrics import rmse
 from delaylab.parallel import concurrently
 from delaylab.sources.tables import small_table
@@ -55,12 +59,13 @@ def tree_nodes(
     return subtree(saved_id=0, node_id=1)
 
 
-def tree_rules(
-    spark: SparkSession, tree: DecisionTreeRegressionModel, inputs: Sequence[str] = MODEL_INPUTS
-) -> DataFrame:
-    """The tree as a table of :class:`Node` rows, with thresholds in the inputs' scaled units."""
+def tree_rules(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """Fit the regression tree and list its :class:`Node` rows, with thresholds in scaled units."""
+    spark = train.sparkSession
+    with prepared_for_fitting(train, [TARGET, LABEL], inputs) as (_, prepared):
+        nodes = _centred(tree_nodes(spark, regression_tree().fit(prepared), inputs), prepared)
     schema = "node_id int, feature string, threshold double, n_rows bigint, mean_minutes double"
-    return small_table(spark, tree_nodes(spark, tree, inputs), schema)
+    return small_table(spark, nodes, schema)
 
 
 def feature_importance(
@@ -104,6 +109,45 @@ def depth_search(
     return small_table(spark, rows, schema)
 
 
+def _centred(nodes: list[Node], prepared: DataFrame) -> list[Node]:
+    """The nodes with each threshold halfway between the training values on its two sides.
+
+    MLlib places thresholds by a sample, so one can fall right on a value outside that sample. Which
+    way its rows go would then depend on rounding errors wherever the rules are applied.
+    """
+    if len(nodes) == 1:
+        return nodes
+    ends = _bin_ends(nodes, prepared)
+
+    def halfway(node: Node) -> float:
+        values = ends[node.feature]
+        above = bisect_right(values, node.threshold)
+        return min((values[above - 1] + values[above]) / 2, nextafter(values[above], -inf))
+
+    return [node._replace(threshold=halfway(node)) if node.feature else node for node in nodes]
+
+
+def _bin_ends(nodes: list[Node], prepared: DataFrame) -> dict[str, list[float]]:
+    """Per input that is split on, the least and greatest value between each two thresholds."""
+    edges = defaultdict(lambda: {-inf, inf})
+    for node in nodes:
+        if node.feature:
+            edges[node.feature].add(nextafter(node.threshold, inf))
+    binned = Bucketizer(
+        splitsArray=[sorted(splits) for splits in edges.values()],
+        inputCols=[scaled(name) for name in edges],
+        outputCols=list(edges),
+    ).transform(prepared)
+    cells = [F.struct(F.lit(n), F.col(n).alias("bin"), F.col(scaled(n)).alias("x")) for n in edges]
+    ends = (
+        binned.select(F.inline(F.array(*cells)).alias("feature", "bin", "x"))
+        .groupBy("feature", "bin")
+        .agg(F.array(F.min("x"), F.max("x")).alias("ends"))
+        .collect()
+    )
+    return {n: sorted(x for row in ends if row.feature == n for x in row.ends) for n in edges}
+
+
 def _errors_by_depth(prepared: DataFrame, fold: int, depths: Sequence[int]) -> dict[int, float]:
     spark = prepared.sparkSession
     in_fold = F.col("fold") == fold

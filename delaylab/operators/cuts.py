@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylab.functions.columns import null_default, sum_or_zero
-from delaylab.operators.lookup import LookupJoin, lookup_bytes
+from delaylab.operators.lookup import lookup_bytes, lookup_joins
 from delaylab.operators.running_totals import running_totals
 from delaylab.workspace import materialize, measure
 
@@ -53,7 +53,7 @@ def best_cuts(
     like a weighted sum or its absolute value. Groups whose score is null are left out. The result
     also has each group's ``first_total`` and ``second_total``.
     """
-    keys = [*group_by, _BAND]
+    keys = (*group_by, _BAND)
     banded = rows.withColumn(_BAND, _band(F.col(VALUE)))
     counted = banded.groupBy(*banded.drop(VALUE).columns).agg(
         F.count("*").alias("n"), F.min(VALUE).alias("low"), F.max(VALUE).alias("high")
@@ -63,7 +63,7 @@ def best_cuts(
 
     bands = bands.drop("most_values")
     assigned = assign(banded).withColumn("n", F.lit(1))
-    join = LookupJoin.choose(assigned, keys, size.bytes)
+    (join,) = lookup_joins(assigned, {keys: size.bytes})
     per_value = join(assigned, bands).groupBy(*bands.columns, VALUE).agg(*_sample_counts())
     running = running_totals(per_value, keys, [VALUE], _SAMPLES, largest_group=size.most or 0)
     rating = _rate(score, *[F.col(f"{s}_before") + F.col(f"{s}_so_far") for s in _SAMPLES])

@@ -1,6 +1,6 @@
 """Joining rows to a table of one row per key, where the table grows and some keys are hot."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,15 +36,6 @@ class LookupJoin:
     keys: tuple[str, ...]
     hot_keys: tuple[int, ...] | None
 
-    @classmethod
-    def choose(cls, rows: DataFrame, keys: Sequence[str], table_bytes: int) -> "LookupJoin":
-        """Decide by the table's measured size. Only a large table costs a pass over ``rows``."""
-        if table_bytes <= BROADCAST_BYTES:
-            return cls(tuple(keys), None)
-        counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-        hot = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count")).limit(HOT_KEYS)
-        return cls(tuple(keys), tuple(row.key_hash for row in hot.collect()))
-
     def __call__(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An ``inner``, ``left`` or ``left_semi`` join of ``rows`` to ``table``."""
         keys = list(self.keys)
@@ -60,3 +51,20 @@ class LookupJoin:
         every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         copied = table.withColumn(_SALT, F.explode(every_salt))
         return rows.withColumn(_SALT, salt).join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def lookup_joins(rows: DataFrame, table_bytes: Mapping[tuple[str, ...], int]) -> list[LookupJoin]:
+    """A join for each table, given by its keys and its measured size.
+
+    Small tables cost nothing to decide on. All large ones share one pass over ``rows``.
+    """
+    large = [keys for keys, size in table_bytes.items() if size > BROADCAST_BYTES]
+    hot = _hot_hashes(rows, large) if large else ()
+    return [LookupJoin(keys, hot if keys in large else None) for keys in table_bytes]
+
+
+def _hot_hashes(rows: DataFrame, key_sets: Sequence[tuple[str, ...]]) -> tuple[int, ...]:
+    hashes = F.explode(F.array(*[F.xxhash64(*keys) for keys in key_sets])).alias("key_hash")
+    counts = rows.select(hashes).groupBy("key_hash").count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count")).limit(HOT_KEYS)
+    return tuple(row.key_hash for row in hot.collect())

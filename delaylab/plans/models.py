@@ -143,8 +143,8 @@ def tree_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted regression tree as a table of rules that can be read and applied elsewhere."""
-    pipeline = _fit(spark, data_dir, regression_tree())
-    return trees.tree_rules(spark, fitted_models(pipeline)["tree"])
+    train, _ = sides(split_history(spark, data_dir))
+    return trees.tree_rules(train)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,18 @@ def test_the_exported_rules_predict_like_the_tree(spark, learnable_tables, prepa
         assert node.feature or np.allclose(scored.prediction[rows.index], node.mean_minutes)
 
 
+def test_no_exported_threshold_touches_a_value_that_the_sample_missed(spark):
+    airports = 30_000
+    rows = [report(airport=f"{i:05d}", flights=i + 1, minutes=i + 1) for i in range(airports)]
+    rules = trees.tree_rules(clean(spark, rows), ["origin_index"]).toPandas().dropna()
+    in_index_units = rules.threshold * np.std(range(airports), ddof=1)
+    assert len(rules) >= 31 and np.allclose(in_index_units % 1, 0.5)
+
+
+def test_a_tree_without_splits_is_one_rule(spark):
+    assert_same_rows(trees.tree_rules(clean(spark, [report()] * 3)), [(1, None, None, 3, 2000.0)])
+
+
 def test_the_depth_search_equals_fitting_each_depth_on_its_own(spark, learnable_tables):
     found = models.tree_depth_search(spark, learnable_tables).toPandas()
     assert len(found) == 15

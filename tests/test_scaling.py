@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaylab.operators.feature_audit import yearly_drift
-from delaylab.operators.lookup import BROADCAST_BYTES, LookupJoin
+from delaylab.operators.lookup import BROADCAST_BYTES, lookup_joins
 from delaylab.operators.running_totals import running_totals
 from delaylab.plans.inputs import archived_topic, delivered_records
 from delaylab.sources.tables import small_table
@@ -66,15 +66,16 @@ def test_a_table_is_broadcast_only_up_to_its_measured_limit(spark, set_conf, pla
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows, table = spark.range(10), spark.range(5)
     for size, broadcast in [(BROADCAST_BYTES, True), (BROADCAST_BYTES + 1, False)]:
-        joined = LookupJoin.choose(rows, ["id"], size)(rows, table)
-        assert ("Broadcast" in plan_of(joined)) == broadcast
+        (join,) = lookup_joins(rows, {("id",): size})
+        assert ("Broadcast" in plan_of(join(rows, table))) == broadcast
 
 
 def test_a_shuffled_lookup_spreads_a_hot_key_over_many_tasks(spark, as_if_large):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 9600, numPartitions=32).select(key)
     table = spark.range(0, 9600, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    joined = LookupJoin.choose(rows, ["key"], table_bytes=1)(rows, table, "left")
+    (join,) = lookup_joins(rows, {("key",): 1})
+    joined = join(rows, table, "left")
     assert_same_rows(joined, rows.join(table, "key", "left").collect())
     per_task = joined.withColumn("task", F.spark_partition_id()).toPandas().query("key == 0")
     assert per_task.task.value_counts(normalize=True).max() <= 0.4
