@@ -10,16 +10,17 @@ solve in a few steps, also where alternating between the two categories would cr
 """
 
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.functions.ratios import divide_or_zero
-from delaylab.operators.lookup import LookupJoin, lookup_bytes, lookup_joins
+from delaylab.operators.lookup import ENTRY_OVERHEAD_BYTES, LookupJoin, lookup_bytes, lookup_joins
 from delaylab.workspace import materialize, measure
 
-_FIRST = "first_value"
-_SECOND = "second_value"
+_FIRST = "first_id"
+_SECOND = "second_id"
 
 
 def two_way_effects(
@@ -37,18 +38,26 @@ def two_way_effects(
     rows' outcomes net of the other category, divided by its number of rows plus ``shrinkage``.
     Neither the categories nor the outcome may be null.
     """
-    cells = _Cells.summarise(df, first, second, outcome, shrinkage)
-    first_effects = _solve(cells, tolerance, max_steps)
-    remainder = F.col("total") - F.col("n") * F.col("effect")
-    second_effects = cells.per_second(first_effects.select(_FIRST, "effect"), remainder)
-    return _labelled(first_effects, first, _FIRST, "effect").unionByName(
-        _labelled(second_effects, second, _SECOND, "level")
+    sums = df.groupBy(first, second).agg(F.count("*").alias("n"), F.sum(outcome).alias("total"))
+    pairs = materialize(sums, "pairs")
+    values = materialize(
+        pairs.unpivot(["n", "total"], [first, second], "category", "category_value")
+        .groupBy("category", "category_value")
+        .agg(F.sum("n").alias("n_rows"), F.sum("total").alias("total"))
+        .withColumn("id", F.monotonically_increasing_id()),
+        "values",
     )
+    cells = _Cells.numbered(pairs, values, {first: _FIRST, second: _SECOND}, shrinkage)
+
+    first_effects = _solve(cells, tolerance, max_steps).select(_FIRST, "effect")
+    second_effects = cells.per_second(first_effects, F.col("total") - F.col("n") * F.col("effect"))
+    effects = first_effects.union(second_effects).toDF("id", "effect")
+    return values.join(effects, "id").select("category", "category_value", "n_rows", "effect")
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """Per pair of values, the number ``n`` of rows and the ``total`` of their centred outcomes."""
+    """Per pair of value ids, the number ``n`` of rows and the ``total`` of the centred outcomes."""
 
     table: DataFrame
     join_first: LookupJoin
@@ -56,23 +65,25 @@ class _Cells:
     shrinkage: float
 
     @classmethod
-    def summarise(
-        cls, df: DataFrame, first: str, second: str, outcome: Column, shrinkage: float
+    def numbered(
+        cls, pairs: DataFrame, values: DataFrame, ids: dict[str, str], shrinkage: float
     ) -> "_Cells":
-        sums = df.groupBy(F.col(first).alias(_FIRST), F.col(second).alias(_SECOND)).agg(
-            F.count("*").alias("n"), F.sum(outcome).alias("total")
-        )
-        stored = materialize(sums, "cells")
-        # Every value has a cell, so the cells' size bounds that of a table with a row per value.
+        """Replace the texts, which can be long, by their ids, so that the steps join on numbers."""
+        members = [F.col("category") == name for name in ids]
         measured = measure(
-            stored,
-            mean=divide_or_zero(F.sum("total"), F.sum("n")),
-            first_bytes=lookup_bytes(_FIRST),
-            second_bytes=lookup_bytes(_SECOND),
+            values,
+            mean=divide_or_zero(F.sum("total"), F.sum("n_rows")),
+            by_text=F.array(*[lookup_bytes(F.when(m, F.col("category_value"))) for m in members]),
+            by_id=F.array(*[F.count_if(m) * ENTRY_OVERHEAD_BYTES for m in members]),
         )
-        sizes = {(_FIRST,): measured.first_bytes, (_SECOND,): measured.second_bytes}
-        centred = stored.withColumn("total", F.col("total") - F.col("n") * measured.mean)
-        return cls(centred, *lookup_joins(stored, sizes), shrinkage)
+        text_bytes = {(name,): size for name, size in zip(ids, measured.by_text, strict=True)}
+        for name, member, join in zip(ids, members, lookup_joins(pairs, text_bytes), strict=True):
+            numbers = values.where(member).select("category_value", "id").toDF(name, ids[name])
+            pairs = join(pairs, numbers).drop(name)
+        centred = pairs.withColumn("total", F.col("total") - F.col("n") * measured.mean)
+        table = materialize(centred, "cells")
+        id_bytes = {(key,): size for key, size in zip(ids.values(), measured.by_id, strict=True)}
+        return cls(table, *lookup_joins(table, id_bytes), shrinkage)
 
     @property
     def weight(self) -> Column:
@@ -81,68 +92,71 @@ class _Cells:
 
     def per_second(self, per_first: DataFrame, amount: Column) -> DataFrame:
         """Per second value, the shrunk mean ``level`` of an amount that depends on the first."""
-        return (
-            self.join_first(self.table, per_first)
-            .groupBy(_SECOND)
-            .agg(F.sum("n").alias("n_rows"), (F.sum(amount) / self.weight).alias("level"))
-        )
+        level = (F.sum(amount) / self.weight).alias("level")
+        return self.join_first(self.table, per_first).groupBy(_SECOND).agg(level)
 
     def start(self) -> DataFrame:
         """Per first value, the system's ``diagonal`` and its ``residual`` at zero effects."""
         seconds = self.table.groupBy(_SECOND).agg(
-            self.weight.alias("weight"), (F.sum("total") / self.weight).alias("level")
+            self.weight.alias("second_weight"), (F.sum("total") / self.weight).alias("level")
         )
         n = F.col("n")
         return (
             self.join_second(self.table, seconds)
             .groupBy(_FIRST)
             .agg(
-                F.sum(n).alias("n_rows"),
-                (self.weight - F.sum(n * (n / F.col("weight")))).alias("diagonal"),
+                self.weight.alias("weight"),
+                (self.weight - F.sum(n * (n / F.col("second_weight")))).alias("diagonal"),
                 F.sum(F.col("total") - n * F.col("level")).alias("residual"),
-                F.lit(0.0).alias("effect"),
-                F.lit(0.0).alias("direction"),
             )
         )
 
     def with_response(self, state: DataFrame) -> DataFrame:
-        """Add ``response``: how much a unit step along ``direction`` lowers each residual."""
-        n, direction = F.col("n"), F.col("direction")
-        seconds = self.per_second(state.select(_FIRST, "direction"), n * direction)
+        """Add ``response``: how much adding ``correction`` to the effects lowers each residual."""
+        n, correction = F.col("n"), F.col("correction")
+        seconds = self.per_second(state.select(_FIRST, "correction"), n * correction)
         absorbed = (
-            self.join_second(self.table, seconds.select(_SECOND, "level"))
+            self.join_second(self.table, seconds)
             .groupBy(_FIRST)
             .agg(F.sum(n * F.col("level")).alias("absorbed"))
         )
-        response = (F.col("n_rows") + self.shrinkage) * direction - F.col("absorbed")
-        return self.join_first(absorbed, state).withColumn("response", response).drop("absorbed")
+        response = F.col("weight") * correction - F.col("absorbed")
+        return state.join(absorbed, _FIRST).withColumn("response", response).drop("absorbed")
 
 
 def _solve(cells: _Cells, tolerance: float, max_steps: int) -> DataFrame:
-    """Conjugate gradients. Each step is written out, which cuts the lineage and survives losses."""
-    residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
-    correction = residual / F.col("diagonal")
-    violation = F.abs(residual) / (F.col("n_rows") + cells.shrinkage)
+    """Conjugate gradients, in the form of Chronopoulos and Gear that needs one aggregate per step.
+
+    Each step is written out, which cuts the lineage and survives the loss of executors.
+    """
+    residual, correction, response = F.col("residual"), F.col("correction"), F.col("response")
+    direction, descent = F.col("direction"), F.col("descent")
 
-    state = materialize(cells.start(), "effects")
-    previous_energy = float("inf")
+    at_zero = dict.fromkeys(("effect", "direction", "descent"), F.lit(0.0))
+    state = materialize(cells.start().withColumns(at_zero), "effects")
+    previous_energy, length = inf, 1.0
     for _ in range(max_steps):
-        worst, energy = measure(state, worst=F.max(violation), energy=F.sum(residual * correction))
+        corrected = state.withColumn("correction", residual / F.col("diagonal"))
+        state = materialize(cells.with_response(corrected), "effects")
+        worst, energy, curvature = measure(
+            state,
+            worst=F.max(F.abs(residual) / F.col("weight")),
+            energy=F.sum(correction * residual),
+            curvature=F.sum(correction * response),
+        )
         if worst is None or worst <= tolerance:
             return state
-        aimed = state.withColumn("direction", correction + energy / previous_energy * direction)
-        state = materialize(cells.with_response(aimed), "effects")
-        length = energy / measure(state, curvature=F.sum(direction * response)).curvature
-        state = state.withColumn("effect", F.col("effect") + length * direction)
-        state = state.withColumn("residual", residual - length * response)
-        previous_energy = energy
+        momentum = energy / previous_energy
+        length, previous_energy = energy / (curvature - momentum * energy / length), energy
+        state = state.withColumns(
+            {
+                "direction": correction + momentum * direction,
+                "descent": response + momentum * descent,
+            }
+        ).withColumns(
+            {
+                "effect": F.col("effect") + length * direction,
+                "residual": residual - length * descent,
+            }
+        )
     raise ArithmeticError(f"The effects did not settle within {max_steps} steps")
-
-
-def _labelled(effects: DataFrame, category: str, value: str, effect: str) -> DataFrame:
-    return effects.select(
-        F.lit(category).alias("category"),
-        F.col(value).alias("category_value"),
-        "n_rows",
-        F.col(effect).alias("effect"),
-    )

@@ -89,8 +89,10 @@ def feature_scales(train: DataFrame) -> DataFrame:
 
 
 def _fit_indexer(train: DataFrame) -> CategoryIndexModel:
-    summaries = F.array(*map(moments.summary, NUMERIC_FEATURES)).alias("summaries")
-    return category_index(per_value=[summaries]).fit(train)
+    """The indexer, with ``summaries`` of each airport's numeric inputs in its vocabulary."""
+    is_airport = F.col("category") == ORIGIN
+    summaries = [moments.summary(F.lit(x), F.when(is_airport, F.col(x))) for x in NUMERIC_FEATURES]
+    return category_index(per_value=[F.array(*summaries).alias("summaries")]).fit(train)
 
 
 def _spreads(indexer: CategoryIndexModel) -> DataFrame:

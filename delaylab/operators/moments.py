@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def summary(name: str) -> Column:
-    """An aggregate that summarises the named column, which must have no nulls, in one part."""
-    return _summary(F.lit(name), F.avg(name), F.var_pop(name), F.min(name), F.max(name))
+def summary(name: Column, value: Column) -> Column:
+    """An aggregate that summarises one part of the values, which must have no nulls."""
+    return _summary(name, F.avg(value), F.var_pop(value), F.min(value), F.max(value))
 
 
 def constant(name: Column, value: Column) -> Column:

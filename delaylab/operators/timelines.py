@@ -1,13 +1,13 @@
-"""What changed at each airport from one reported month to the next.
+"""What changed at each airport from one reported month or year to the next.
 
-Reports are reduced to distinct months first, so a window never holds more rows than the calendar
+Reports are reduced to distinct periods first, so a window never holds more rows than the calendar
 has months, however many reports a hub files.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylab.functions.months import is_month_label, label_to_number, number_to_label
+from delaylab.functions.months import is_month_label, label_to_number, label_year, number_to_label
 from delaylab.functions.spellings import carrier_names
 from delaylab.schemas import AIRPORT, AIRPORT_NAME, CARRIERS, TIME_LABEL
 
@@ -16,7 +16,7 @@ def reporting_gaps(reports: DataFrame) -> DataFrame:
     """The runs of months without a report that lie between two reported months of an airport."""
     month, previous = F.col("month"), F.col("previous")
     return (
-        _calendar(_dated(reports))
+        _calendar(_dated(reports), "month")
         .where(month - previous > 1)
         .select(
             AIRPORT,
@@ -54,39 +54,39 @@ def name_history(reports: DataFrame) -> DataFrame:
 
 
 def carrier_changes(reports: DataFrame) -> DataFrame:
-    """Each ``carrier`` that ``entered`` or ``left`` an airport since its last month with a list."""
-    lists = _dated(reports).select(AIRPORT, "month", CARRIERS).dropna().distinct()
+    """Each ``carrier`` that ``entered`` or ``left`` an airport since its last year with a list."""
+    lists = _dated(reports).select(AIRPORT, "year", CARRIERS).dropna().distinct()
     served = lists.select(
-        AIRPORT, "month", F.explode(carrier_names(F.col(CARRIERS))).alias("carrier")
+        AIRPORT, "year", F.explode(carrier_names(F.col(CARRIERS))).alias("carrier")
     ).distinct()
 
-    history = Window.partitionBy(AIRPORT, "carrier").orderBy("month")
+    history = Window.partitionBy(AIRPORT, "carrier").orderBy("year")
     previous, following = F.col("previous"), F.col("following")
-    is_new = previous.isNotNull() & ~previous.eqNullSafe(F.lag("month").over(history))
-    is_gone = ~following.eqNullSafe(F.lead("month").over(history))
-    changes = {"entered": F.when(is_new, F.col("month")), "left": F.when(is_gone, following)}
+    is_new = previous.isNotNull() & ~previous.eqNullSafe(F.lag("year").over(history))
+    is_gone = ~following.eqNullSafe(F.lead("year").over(history))
+    changes = {"entered": F.when(is_new, F.col("year")), "left": F.when(is_gone, following)}
     return (
-        served.join(_calendar(lists), [AIRPORT, "month"])
+        served.join(_calendar(lists, "year"), [AIRPORT, "year"])
         .withColumns(changes)
-        .unpivot([AIRPORT, "carrier"], list(changes), "change", "changed")
-        .where(F.isnotnull("changed"))
-        .select(AIRPORT, number_to_label(F.col("changed")).alias(TIME_LABEL), "carrier", "change")
+        .unpivot([AIRPORT, "carrier"], list(changes), "change", "report_year")
+        .where(F.isnotnull("report_year"))
+        .select(AIRPORT, "report_year", "carrier", "change")
     )
 
 
 def _dated(reports: DataFrame) -> DataFrame:
-    """The reports with an airport and a well-formed label, and that as a consecutive ``month``."""
+    """Reports with an airport and a well-formed label, with its ``year`` and running ``month``."""
     label = F.col(TIME_LABEL)
     usable = reports.where(F.isnotnull(AIRPORT) & is_month_label(label))
-    return usable.withColumn("month", label_to_number(label))
+    return usable.withColumns({"year": label_year(label), "month": label_to_number(label)})
 
 
-def _calendar(dated: DataFrame) -> DataFrame:
-    """Each airport's reported months, with the ``previous`` and the ``following`` one."""
-    history = Window.partitionBy(AIRPORT).orderBy("month")
+def _calendar(dated: DataFrame, period: str) -> DataFrame:
+    """Each airport's reported periods, with the ``previous`` and the ``following`` one."""
+    history = Window.partitionBy(AIRPORT).orderBy(period)
     return (
-        dated.select(AIRPORT, "month")
+        dated.select(AIRPORT, period)
         .distinct()
-        .withColumn("previous", F.lag("month").over(history))
-        .withColumn("following", F.lead("month").over(history))
+        .withColumn("previous", F.lag(period).over(history))
+        .withColumn("following", F.lead(period).over(history))
     )

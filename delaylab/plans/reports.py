@@ -46,7 +46,7 @@ def carrier_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which a carrier entered or left an airport, which make new carrier lists."""
+    """The years in which a carrier entered or left an airport, which make new carrier lists."""
     return timelines.carrier_changes(history(spark, data_dir))
 
 

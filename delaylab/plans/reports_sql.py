@@ -80,18 +80,18 @@ FROM sums
 
 CARRIER_CHANGES = f"""
 WITH served AS (
-    SELECT airport_code, time_label,
+    SELECT airport_code, time_label[:4]::INT AS report_year,
         list_distinct([nullif(trim(piece, ' '), '')
             FOR piece IN string_split(string_agg(statistics_carriers_names, ','), ',')]) AS carriers
     FROM delay_stats
     WHERE airport_code IS NOT NULL AND statistics_carriers_names IS NOT NULL AND {IS_MONTH_LABEL}
-    GROUP BY airport_code, time_label
+    GROUP BY airport_code, report_year
 ),
 steps AS (
-    SELECT *, lag(carriers) OVER (PARTITION BY airport_code ORDER BY time_label) AS earlier
+    SELECT *, lag(carriers) OVER (PARTITION BY airport_code ORDER BY report_year) AS earlier
     FROM served QUALIFY earlier IS NOT NULL
 )
-SELECT airport_code, time_label, carrier, if(carrier IN carriers, 'entered', 'left') AS change
+SELECT airport_code, report_year, carrier, if(carrier IN carriers, 'entered', 'left') AS change
 FROM (SELECT *, unnest(list_distinct(carriers || earlier)) AS carrier FROM steps)
 WHERE (carrier IN carriers) <> (carrier IN earlier)
 """

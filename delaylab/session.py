@@ -2,27 +2,31 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Streaming state grows with the number of keys, so it belongs on disk and not on the heap.
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The session for a job. ``settings`` win over the submitted ones, and those over ours."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
-    for key, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """The session for a job. ``settings`` always win, and the defaults fill only what is unset."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -161,9 +161,13 @@ class KeyedStore:
         live = [f"{self.path}/{revision.folder}" for revision in self._live_revisions()]
         if not live:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        rows = self.spark.read.parquet(*live)
+        rows = self.spark.read.parquet(live[0])
         if len(live) > 1:
-            rows = latest_per_key(rows, self.keys, [REVISION])
+            # Only the later revisions are grouped; the first, usually the largest, is filtered.
+            later = self.spark.read.parquet(*live[1:])
+            kept = rows.join(later, [rows[k].eqNullSafe(later[k]) for k in self.keys], "left_anti")
+            newest = latest_per_key(later, self.keys, [REVISION]) if len(live) > 2 else later
+            rows = kept.unionByName(newest)
         return rows if with_revision else rows.drop(REVISION)
 
     def _revisions(self) -> list[_Revision]:

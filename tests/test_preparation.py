@@ -59,6 +59,7 @@ def test_unknown_inputs_are_refused(spark):
 def test_a_pooled_deviation_is_accurate_far_from_zero(spark):
     rows = [(i * i % 17, 1e8 + i % 7) for i in range(500)]
     parts = small_table(spark, rows, "part int, x double").groupBy("part")
-    summaries = parts.agg(F.count("*").alias("n_rows"), moments.summary("x").alias("summary"))
+    summary = moments.summary(F.lit("x"), F.col("x")).alias("summary")
+    summaries = parts.agg(F.count("*").alias("n_rows"), summary)
     exact = np.std([x for _, x in rows], ddof=1)
     assert moments.pooled(summaries).first() == ("x", 500, pytest.approx(exact), 1e8, 1e8 + 6)

@@ -62,8 +62,7 @@ def test_filtering_on_decoded_fields_does_not_repeat_the_parsing(spark, odd_tabl
     assert plan_of(features).count("from_json") == 2
 
 
-def test_a_table_is_broadcast_only_up_to_its_measured_limit(spark, set_conf, plan_of):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_table_is_broadcast_only_up_to_its_measured_limit(spark, plan_of):
     rows, table = spark.range(10), spark.range(5)
     for size, broadcast in [(BROADCAST_BYTES, True), (BROADCAST_BYTES + 1, False)]:
         (join,) = lookup_joins(rows, {("id",): size})

@@ -57,8 +57,9 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path):
     store.upsert(keyed(spark, b=None, c=3), "second")
     assert not store.upsert(keyed(spark, a=9), "first")
     assert_same_rows(store.read(), [("a", 1), ("b", None), ("c", 3)])
-    store.snapshot(keyed(spark, d=4), "anew")
-    assert_same_rows(store.read(), [("d", 4)])
+    store.snapshot(keyed(spark, d=4).replace("d", None), "anew")
+    store.upsert(keyed(spark, d=5).replace("d", None), "null key")
+    assert_same_rows(store.read(), [(None, 5)])
 
 
 def test_many_revisions_are_folded_without_changing_the_table(spark, tmp_path, monkeypatch):

@@ -10,6 +10,7 @@ from delaylab.operators.gates import GateError
 from delaylab.plans import deliveries, models
 from delaylab.plans.features_sql import ROW_GATES
 from delaylab.schemas import CSV_SCHEMA, DOCUMENT_COLUMNS, MINUTES
+from delaylab.session import build_session
 from delaylab.sources.stores import FolderStore
 from delaylab.sources.topics import FolderTopic
 from tests import made_up
@@ -129,3 +130,9 @@ def test_commands_fail_on_missing_or_scant_input(run, tmp_path, caplog):
     made_up.write_csv(tmp_path / "second", DELIVERED[:5])
     assert run("analyze --csv @first --fallback @second") == 1
     assert "'raw' has 5 rows" in caplog.text
+
+
+def test_the_session_defaults_yield_to_settings_that_are_already_made(spark, set_conf):
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
+    assert build_session("again").conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
