@@ -15,6 +15,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,5 +100,10 @@ def _classifier_columns(label: str, name: str) -> dict[str, str]:
 
 def _fit(learner: Predictor, prepared: DataFrame) -> PredictionModel:
     if isinstance(learner, RandomForestClassifier):
-        return learner.fit(prepared.withMetadata(learner.getLabelCol(), _TWO_CLASSES))
-    return learner.fit(prepared)
+        prepared = prepared.withMetadata(learner.getLabelCol(), _TWO_CLASSES)
+    model = learner.fit(prepared)
+    if isinstance(model, HasTrainingSummary):
+        # The summary would carry the session into every scoring task. In Spark 4.1 that fails once
+        # anything in the session has used an Observation.
+        model._java_obj.setSummary(prepared.sparkSession._jvm.scala.Option.empty())
+    return model

@@ -41,7 +41,7 @@ class LookupJoin:
         keys = list(self.keys)
         if self.hot_keys is None:
             return rows.join(F.broadcast(table), keys, how)
-        # Left to itself, Spark would judge the table by its compressed size and might broadcast it.
+        # Left to itself, Spark would go by the compressed size and might broadcast the table.
         rows = rows.hint("merge")
         if not self.hot_keys:
             return rows.join(table, keys, how)

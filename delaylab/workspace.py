@@ -36,8 +36,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def measure(df: DataFrame, **aggregates: Column) -> Row:
     """The named aggregates over all rows, meant for a table that is written or cached already.
 
-    An ``Observation`` could take them during the write. But in Spark 4.1, a session that has used
-    one can no longer apply any MLlib classifier that it fits, here or in the caller's own code.
+    An ``Observation`` could take them during the write. But in Spark 4.1, that would break the
+    MLlib classifiers that the caller's own code fits in the same session.
     """
     return df.agg(*[value.alias(name) for name, value in aggregates.items()]).first()
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from delaylab.models import trees
@@ -178,6 +179,14 @@ def test_models_fitted_on_one_class_predict_it_and_pay_for_unscored_rows(spark):
         evaluate_models(pipeline, clean(spark, [unseen]))
 
 
+def test_classifiers_work_in_a_session_that_has_observed_a_query(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    rows = clean(session, [report(minutes=30), report()] * 3)
+    pipeline = fit_pipeline(rows, logistic_regression(), random_forest())
+    assert len(score(pipeline, rows).collect()) == 6
+
+
 def test_training_on_nothing_fails(spark, empty_tables):
     with pytest.raises(GateError, match="train"):
         models.forest_predictions(spark, empty_tables)
