@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -33,13 +34,13 @@ _MODEL = "model"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if the input cannot be read or has too few rows, else 0."""
+    """Run one command. Returns 1 if a location is unusable or has too few rows, else 0."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(f"delaylab {args.command}"), args)
-    except (GateError, csv_files.UnreadableInputError) as error:
+    except (GateError, csv_files.UnreadableInputError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

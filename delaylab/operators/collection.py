@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from delaylab.functions.columns import all_null
 from delaylab.operators.delay_reports import avg_delay, delayed_reports, has_traffic, traffic_sums
+from delaylab.operators.lookup import ENTRY_OVERHEAD_BYTES, lookup_joins
 from delaylab.schemas import AIRPORT, AIRPORT_NAME, DOCUMENT_COLUMNS, TIME_LABEL
+from delaylab.workspace import materialize
 
 DOC_ID = "doc_id"
 
@@ -28,7 +30,8 @@ def reconcile(reports: DataFrame, documents: DataFrame) -> DataFrame:
 
     Both sides are counted by value in one aggregate. A join would multiply the copies of a value.
     """
-    tagged = reports.select(*DOCUMENT_COLUMNS, F.lit(False).alias("is_stored")).unionByName(
+    comparable = _blank_unstored_months(reports, documents)
+    tagged = comparable.withColumn("is_stored", F.lit(False)).unionByName(
         documents.select(*DOCUMENT_COLUMNS, F.lit(True).alias("is_stored"))
     )
     per_value = tagged.groupBy(*DOCUMENT_COLUMNS).agg(
@@ -59,3 +62,18 @@ def delay_summary(documents: DataFrame) -> DataFrame:
         .select(AIRPORT, AIRPORT_NAME, "reports", "delayed_reports", "flights", "minutes")
         .withColumn("avg_delay", avg_delay())
     )
+
+
+def _blank_unstored_months(reports: DataFrame, documents: DataFrame) -> DataFrame:
+    """The reports as documents, but with only their label if no stored document has that label.
+
+    Such reports are missing whatever they hold, so they can be counted instead of shuffled.
+    """
+    label_hash = F.xxhash64(TIME_LABEL).alias("label_hash")
+    labels = materialize(documents.groupBy(label_hash).count(), "labels")
+    hashed = reports.select(*DOCUMENT_COLUMNS, label_hash)
+    (join,) = lookup_joins(hashed, {("label_hash",): labels.count() * ENTRY_OVERHEAD_BYTES})
+    values = [name for name in DOCUMENT_COLUMNS if name != TIME_LABEL]
+    return join(hashed, labels, "left").select(
+        TIME_LABEL, *[F.when(F.isnotnull("count"), F.col(name)).alias(name) for name in values]
+    )

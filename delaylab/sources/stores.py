@@ -38,7 +38,7 @@ class Store(Protocol):
 
 
 class FolderStore:
-    """An append-only Parquet table with one subfolder per write.
+    """An append-only Parquet table with one subfolder per write, all with the same columns.
 
     A write goes to a hidden folder and is renamed when complete, so readers see all of it or
     none. Like a streaming checkpoint, this needs a file system with atomic renames.

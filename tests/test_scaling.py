@@ -36,7 +36,6 @@ def plan_of(capsys):
         "cleaning_loss": 1,
         "csv_infer_types": 1,
         "seasonal_delay_percentiles": 1,
-        "collection_reconcile": 2,
         "column_profile": 2,
         "trailing_year_delay": 2,
         "worst_airports": 2,
@@ -48,6 +47,13 @@ def test_plans_shuffle_no_more_than_needed(spark, odd_tables, plan_of, name, shu
     assert not any(node in plan for node in ("Join", "Python", "SinglePartition"))
 
 
+def test_reconciling_joins_nothing_but_the_stored_labels(spark, odd_tables, plan_of):
+    plan = plan_of(QUERIES["collection_reconcile"](spark, odd_tables))
+    assert plan.count(" Exchange ") == 2
+    assert plan.count("Join") == plan.count("BroadcastHashJoin [label_hash") == 1
+    assert not any(node in plan for node in ("Python", "SinglePartition"))
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, odd_tables, plan_of):
     plan = plan_of(QUERIES["worst_airports"](spark, odd_tables), "formatted")
     assert "GreaterThan(statistics_flights_total,0)" in plan

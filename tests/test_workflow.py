@@ -125,6 +125,8 @@ def test_the_query_command_prints_or_writes(spark, run, tmp_path, capsys):
 
 
 def test_commands_fail_on_missing_or_scant_input(run, tmp_path, caplog):
+    assert run("analyze-stored --collection @nothing") == 1
+    assert "Path does not exist" in caplog.text
     assert run("analyze --csv @first --fallback @second") == 1
     assert "No location could be read" in caplog.text
     made_up.write_csv(tmp_path / "second", DELIVERED[:5])
