@@ -15,32 +15,55 @@ from delaylab.jobs.upkeep import load_delivery
 from delaylab.models.learners import random_forest, regression_tree, score
 from delaylab.models.preparation import LEAK_FREE_INPUTS, MODEL_INPUTS
 from delaylab.models.registry import ModelRegistry
+from delaylab.operators.delay_reports import AIRPORT_MONTH
 from delaylab.operators.features import clean_features, id_columns
 from delaylab.operators.gates import GateError
 from delaylab.plans.catalog import named_queries, purposes
-from delaylab.schemas import CSV_SCHEMA, DOCUMENT_MESSAGE, REPORT_MESSAGE
+from delaylab.schemas import AIRPORT, CSV_SCHEMA, DOCUMENT_MESSAGE, REPORT_MESSAGE
 from delaylab.session import build_session
 from delaylab.sources import csv_files
 from delaylab.sources.addresses import open_store, open_topic
+from delaylab.sources.stores import KeyedStore
 from delaylab.sources.topics import topic_subscribe
-from delaylab.streaming import ingest
+from delaylab.streaming import aggregates, ingest
 from delaylab.streaming.retraining import MIN_GROWTH, Retrainer
 from delaylab.streaming.runner import stream_drain, stream_follow, stream_resume
+from delaylab.streaming.scoring import classify_messages
+from delaylab.streaming.sinks import upsert_sink
 
 log = logging.getLogger("delaylab")
 
 _SHOWN_ROWS = 40
 _MODEL = "model"
+# Each running aggregate with the key of its table.
+_MONITORS = {
+    "airport-totals": (aggregates.airport_totals, AIRPORT_MONTH),
+    "daily-volume": (aggregates.daily_volume, ["publish_day"]),
+    "latest-report": (aggregates.latest_reports, [AIRPORT]),
+}
+# The options of the query command that only some queries take, and their parameters.
+_QUERY_PARAMETERS = {
+    "state": "output_dir",
+    "delivery": "delivery",
+    "digits": "digits",
+    "enforce": "enforce",
+}
+_USER_ERRORS = (
+    AnalysisException,
+    GateError,
+    argparse.ArgumentError,
+    csv_files.UnreadableInputError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if a location is unusable or has too few rows, else 0."""
+    """Run one command. Returns 1 for an unusable option or location or too few rows, else 0."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(f"delaylab {args.command}"), args)
-    except (GateError, csv_files.UnreadableInputError, AnalysisException) as error:
+    except _USER_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0
@@ -67,6 +90,10 @@ def build_parser() -> argparse.ArgumentParser:
     checks.add_argument("--quarantine", help="divert messages that would lose data to this store")
     checks.add_argument("--drop-republished", action="store_true", help="store each payload once")
 
+    options = command("monitor", _monitor, _topic_options, _stream_options)
+    options.add_argument("name", choices=_MONITORS)
+    options.add_argument("--table", required=True, help="folder for the table")
+
     options = command("load", _load, _csv_path, _collection_option)
     options.add_argument("--quarantine", required=True, help="store for the rejected lines")
     options.add_argument("--delivery", required=True, help="name under which to load them, once")
@@ -85,9 +112,10 @@ def build_parser() -> argparse.ArgumentParser:
     about = "share by which the training rows must grow before a refit"
     options.add_argument("--min-growth", type=float, default=MIN_GROWTH, help=about)
 
-    options = command("score", _score, _csv_options)
-    options.add_argument("--analysis", required=True, help="the output folder of an analysis")
+    options = command("score", _score, _csv_options, _models_option)
     options.add_argument("--output", required=True, help="new folder for the predictions")
+    live = (_topic_options, _collection_option, _stream_options)
+    command("classify", _classify, *live, _models_option)
 
     options = command("query", _query)
     options.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -96,6 +124,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--data", required=True, help="folder that holds the input tables")
     options.add_argument("--state", help="folder in which the query keeps what it stores")
     options.add_argument("--output", help="new folder for the result; otherwise it is printed")
+    options.add_argument("--delivery", help="name under which a load or merge is applied, once")
+    options.add_argument("--digits", type=int, help="decimals of the classification report")
+    _switch(options, "--enforce", "enforce", True, None, "fail if a row gate does")
     return parser
 
 
@@ -112,8 +143,7 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a topic's unread messages to a collection."""
-    messages = topic_subscribe(open_topic(spark, args.topic))
-    collection = open_store(spark, args.collection)
+    messages, collection = _messages(spark, args), open_store(spark, args.collection)
     if args.quarantine:
         quarantine = open_store(spark, args.quarantine)
         writer = ingest.validated_append(messages, args.fields, collection, quarantine)
@@ -124,6 +154,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     _run_stream(writer, args)
 
 
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table of running aggregates up to date with a topic."""
+    aggregate, keys = _MONITORS[args.name]
+    table = KeyedStore(spark, args.table, keys)
+    _run_stream(upsert_sink(aggregate(_messages(spark, args)), table), args)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the sound records of CSV files straight into a collection, and quarantine the rest."""
     stores = (open_store(spark, args.collection), open_store(spark, args.quarantine))
@@ -161,7 +198,7 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     history = clean_features(open_store(spark, args.history).read())
     learners = [random_forest(), regression_tree()]
     retrainer = Retrainer(history, learners, args.state, args.min_growth)
-    _run_stream(retrainer.writer(topic_subscribe(open_topic(spark, args.topic))), args)
+    _run_stream(retrainer.writer(_messages(spark, args)), args)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -172,17 +209,34 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     score(pipeline, features).write.parquet(args.output)
 
 
+def _classify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the saved forest's verdicts on a topic's unread messages to a collection."""
+    pipeline = ModelRegistry(spark, args.analysis).load(_MODEL)
+    verdicts = open_store(spark, args.collection)
+    _run_stream(classify_messages(_messages(spark, args), pipeline, "forest", verdicts), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     query = named_queries()[args.name]
-    stores_something = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data, args.state) if stores_something else query(spark, args.data)
+    arguments = {}
+    for option, parameter in _QUERY_PARAMETERS.items():
+        if getattr(args, option) is None:
+            continue
+        if parameter not in inspect.signature(query).parameters:
+            raise argparse.ArgumentError(None, f"{args.name} does not take --{option}")
+        arguments[parameter] = getattr(args, option)
+    result = query(spark, args.data, **arguments)
     if args.output:
         result.write.parquet(args.output)
     else:
         _show(args.name, result)
 
 
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return topic_subscribe(open_topic(spark, args.topic))
+
+
 def _run_stream(writer: DataStreamWriter, args: argparse.Namespace) -> None:
     resumable = stream_resume(writer, args.checkpoint)
     if args.every:
@@ -237,6 +291,10 @@ def _stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
 
 
+def _models_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--analysis", required=True, help="the output folder of an analysis")
+
+
 def _analysis_options(options: argparse.ArgumentParser) -> None:
     about = "leave out the input that the label is a threshold on"
     _switch(options, "--leak-free", "inputs", LEAK_FREE_INPUTS, MODEL_INPUTS, about)

@@ -22,7 +22,7 @@ from delaylab.operators.messages import (
 from delaylab.schemas import CSV_SCHEMA, REPORT_MESSAGE
 from delaylab.sources.stores import Store
 from delaylab.sources.topics import Topic
-from delaylab.streaming.sinks import document_sink, named_batches, topic_sink
+from delaylab.streaming.sinks import document_sink, named_batches, topic_sink, with_store_id
 from delaylab.workspace import cached
 
 DIGEST = "payload_sha256"
@@ -37,7 +37,7 @@ def feed_lines(
 
 def stream_append(messages: DataFrame, schema: StructType, store: Store) -> DataStreamWriter:
     """Append one document per message, without filtering or de-duplicating anything."""
-    identified, ids = _with_store_id(messages, store)
+    identified, ids = with_store_id(messages, store)
     return document_sink(decode_documents(identified, schema, ids), store)
 
 
@@ -48,8 +48,8 @@ def validated_append(
 
     def route(batch: DataFrame, name: str) -> None:
         with cached(batch):
-            store.append(accepted_documents(*_with_store_id(batch, store)), name)
-            quarantine.append(dead_letters(*_with_store_id(batch, quarantine)), name)
+            store.append(accepted_documents(*with_store_id(batch, store)), name)
+            quarantine.append(dead_letters(*with_store_id(batch, quarantine)), name)
 
     rejected_bytes = F.when(F.col(REASON).isNotNull(), F.col(PAYLOAD))
     validated = validate_messages(messages, schema).withColumn(PAYLOAD, rejected_bytes)
@@ -92,11 +92,3 @@ def _thin_out_copies(payloads: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column(0).unique()], schema=batch.schema)
 
     return payloads.mapInArrow(unique_per_batch, payloads.schema)
-
-
-def _with_store_id(messages: DataFrame, store: Store) -> tuple[DataFrame, list[str]]:
-    """Give each message its identity under the name that the store asks for, if it asks."""
-    if store.id_column is None:
-        return messages, []
-    identity = F.concat_ws("-", F.unix_micros("published_at"), "message_id")
-    return messages.withColumn(store.id_column, identity), [store.id_column]

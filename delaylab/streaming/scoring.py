@@ -8,7 +8,7 @@ from delaylab.models.learners import outputs_of, score
 from delaylab.operators.features import LABEL, ORIGIN
 from delaylab.sources.stores import Store
 from delaylab.streaming.ingest import message_features
-from delaylab.streaming.sinks import named_batches
+from delaylab.streaming.sinks import named_batches, with_store_id
 
 
 def classify_messages(
@@ -19,9 +19,11 @@ def classify_messages(
     Each micro-batch is scored as a batch, so it gets the same size-checked, skew-safe join to the
     vocabulary, and the same outputs, as batch scoring.
     """
+    identified, ids = with_store_id(messages, store)
+    keep = [*ids, "message_id"]
 
     def classify(features: DataFrame, name: str) -> None:
         scored = outputs_of(score(pipeline, features), classifier)
-        store.append(scored.select("message_id", ORIGIN, LABEL, "probability", "prediction"), name)
+        store.append(scored.select(*keep, ORIGIN, LABEL, "probability", "prediction"), name)
 
-    return named_batches(message_features(messages), classify)
+    return named_batches(message_features(identified, keep), classify)

@@ -8,6 +8,7 @@ holds other data, and a new checkpoint does not skip batch numbers that an old o
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from delaylab.sources.stores import KeyedStore, Store
@@ -45,6 +46,14 @@ def upsert_sink(aggregate: DataFrame, store: KeyedStore) -> DataStreamWriter:
     return named_batches(aggregate, _always_computing(store.upsert), mode="update")
 
 
+def with_store_id(messages: DataFrame, store: Store) -> tuple[DataFrame, list[str]]:
+    """Give each message its identity under the name that the store asks for, if it asks."""
+    if store.id_column is None:
+        return messages, []
+    identity = F.concat_ws("-", F.unix_micros("published_at"), "message_id")
+    return messages.withColumn(store.id_column, identity), [store.id_column]
+
+
 def _always_computing(write: Callable[[DataFrame, str], bool]) -> BatchHandler:
     """A stream's state advances only if its batch is computed, even one that is stored already."""
 

@@ -6,12 +6,13 @@ import pytest
 
 from delaylab import cli
 from delaylab.jobs.workflow import ingest_and_analyze
+from delaylab.operators.delay_reports import AIRPORT_MONTH
 from delaylab.operators.gates import GateError
 from delaylab.plans import deliveries, models
 from delaylab.plans.features_sql import ROW_GATES
 from delaylab.schemas import CSV_SCHEMA, DOCUMENT_COLUMNS, MINUTES
 from delaylab.session import build_session
-from delaylab.sources.stores import FolderStore
+from delaylab.sources.stores import FolderStore, KeyedStore
 from delaylab.sources.topics import FolderTopic
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql
@@ -94,6 +95,11 @@ def test_commands_take_files_of_any_layout_to_models_and_scores(spark, run, tmp_
     scores = spark.read.parquet(f"{tmp_path}/scores")
     assert scores.where("forest_prediction = is_delayed").count() >= 0.95 * len(DELIVERED)
 
+    route = "--topic @topic --collection @live --checkpoint @classified"
+    assert run(f"classify {route} --analysis @analysis") == 0
+    verdicts = FolderStore(spark, f"{tmp_path}/live").read().select("probability")
+    assert_same_rows(verdicts, scores.select("forest_probability").collect())
+
 
 def test_commands_that_move_records(spark, run, tmp_path):
     def stored(name):
@@ -106,12 +112,15 @@ def test_commands_that_move_records(spark, run, tmp_path):
         "ingest --topic @topic --collection @plain --checkpoint @1",
         "ingest --topic @topic --collection @once --checkpoint @2 --drop-republished",
         "ingest --topic @topic --collection @wide --checkpoint @3 --all-fields --quarantine @bad",
+        "monitor airport-totals --topic @topic --table @totals --checkpoint @monitored",
         "relay --csv @csv --topic @topic --collection @relayed --checkpoint @4",
         "load --csv @csv --collection @loaded --quarantine @rejected --delivery first",
     ]:
         assert run(line) == 0
     sizes = {"plain": 4, "once": 2, "wide": 4, "bad": 0, "relayed": 6, "loaded": 1, "rejected": 1}
     assert {name: stored(name).count() for name in sizes} == sizes
+    totals = KeyedStore(spark, f"{tmp_path}/totals", AIRPORT_MONTH).read()
+    assert_same_rows(totals.select("airport_code", "reports", "flights"), [("AAA", 2, 200)])
     assert stored("plain").columns == list(DOCUMENT_COLUMNS)
     assert stored("wide").columns == stored("loaded").columns == list(made_up.report())
 
@@ -124,6 +133,13 @@ def test_the_query_command_prints_or_writes(spark, run, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/result", f"{tmp_path}/state/features").count() == 2
 
 
+def test_the_query_command_passes_on_only_the_options_that_apply(run, odd_tables, caplog):
+    assert run(f"query row_gates --data {odd_tables} --enforce") == 1
+    assert "Stage 'raw'" in caplog.text
+    assert run(f"query worst_airports --data {odd_tables} --delivery first") == 1
+    assert "does not take --delivery" in caplog.text
+
+
 def test_commands_fail_on_missing_or_scant_input(run, tmp_path, caplog):
     assert run("analyze-stored --collection @nothing") == 1
     assert "Path does not exist" in caplog.text
