@@ -5,6 +5,8 @@ value of the wrong type nulls its own field and no other, and of a repeated key
 """
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ BAD_NUMBER = "_bad_number"
 ENTRIES = "_entries"
 
 _FRAME = "_frame"
-_TEXTS = "_texts"
+_DECODED = "_decoded"
 # Not null where Spark met an error and parsed on. The space keeps it apart from any message key.
 _FAULT = "parse fault"
 _STRICT_JSON = {
@@ -63,26 +65,11 @@ def with_record(df: DataFrame, schema: StructType, column: str) -> DataFrame:
     That flag says that an integer field holds something other than null or an integer in range.
     """
     text, parsed = _utf8_text(column), _framed_object()
-    # Spark does not say whether a fault lay in the syntax or in some value's type. Those few
-    # payloads are read again as text, which only bad syntax can fail.
     doubtful = parsed.isNotNull() & F.col(_FRAME)[_FAULT].isNotNull()
-    as_text = StructType([StructField(name, StringType()) for name in [*schema.names, _FAULT]])
-    reread = F.when(doubtful, F.from_json(_mark_strings(text), as_text, _STRICT_JSON))
-
-    texts = F.col(_TEXTS)
-    fields = {name: parsed[name] for name in schema.names}
-    bad_number = F.lit(False)
-    for field in schema:
-        if isinstance(field.dataType, IntegralType):
-            number = read_as(texts[field.name], field.dataType)
-            fields[field.name] = F.when(texts.isNull(), parsed[field.name]).otherwise(number)
-            bad_number |= texts[field.name].isNotNull() & number.isNull()
-    readable = parsed.isNotNull() & texts[_FAULT].isNull()
-    record = F.when(readable, F.struct(*[value.alias(name) for name, value in fields.items()]))
-
-    checked = with_computed_once(_with_frame(df, text, schema), _TEXTS, reread)
-    decoded = with_computed_once(checked.withColumn(BAD_NUMBER, bad_number), RECORD, record)
-    return decoded.drop(_FRAME, _TEXTS)
+    sound = _flagged(parsed, bad_number=F.lit(False))
+    decoded = F.when(doubtful, _recheck(text, parsed, schema)).otherwise(sound)
+    checked = with_computed_once(_with_frame(df, text, schema), _DECODED, decoded)
+    return checked.select("*", f"{_DECODED}.*").drop(_FRAME, _DECODED)
 
 
 def with_entries(df: DataFrame, column: str, marked: bool = False) -> DataFrame:
@@ -139,3 +126,26 @@ def _framed_object() -> Column:
     """The parsed object, or null if the text was anything but one object."""
     items = F.col(_FRAME)["items"]
     return F.when(F.size(items) == 2, F.get(items, 0))
+
+
+def _flagged(record: Column, bad_number: Column) -> Column:
+    return F.struct(record.alias(RECORD), bad_number.alias(BAD_NUMBER))
+
+
+def _recheck(text: Column, parsed: Column, schema: StructType) -> Column:
+    """Settle the rare record whose parsing met a fault.
+
+    Spark does not say whether that lay in the syntax or in some value's type, and keeps an earlier
+    value if the key is repeated. So the fields are read again as text, which only syntax can fail.
+    """
+    integers = {f.name: f.dataType for f in schema if isinstance(f.dataType, IntegralType)}
+
+    def settle(texts: Column) -> Column:
+        numbers = {name: read_as(texts[name], data_type) for name, data_type in integers.items()}
+        record = F.struct(*[numbers.get(name, parsed[name]).alias(name) for name in schema.names])
+        bad = [texts[name].isNotNull() & number.isNull() for name, number in numbers.items()]
+        return _flagged(F.when(texts[_FAULT].isNull(), record), reduce(or_, bad, F.lit(False)))
+
+    as_text = StructType([StructField(name, StringType()) for name in [*schema.names, _FAULT]])
+    # As the only item of an array, the text is parsed once however often ``settle`` refers to it.
+    return F.transform(F.array(F.from_json(_mark_strings(text), as_text, _STRICT_JSON)), settle)[0]

@@ -1,12 +1,14 @@
 """The properties that large inputs rely on: lean plans, and hot keys that stay spread out."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from delaylab.operators.feature_audit import yearly_drift
+from delaylab.operators.features import clean_features
 from delaylab.operators.lookup import BROADCAST_BYTES, lookup_joins
 from delaylab.operators.running_totals import running_totals
 from delaylab.plans.inputs import archived_topic, delivered_records
@@ -68,6 +70,13 @@ def test_filtering_on_decoded_fields_does_not_repeat_the_parsing(spark, odd_tabl
     assert plan_of(features).count("from_json") == 2
 
 
+def test_decoding_generates_no_method_too_long_for_the_jvm_to_compile(spark, odd_tables, plan_of):
+    from_messages = message_features(archived_topic(spark, odd_tables).read())
+    for features in (from_messages, clean_features(delivered_records(spark, odd_tables))):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(features, "codegen"))
+        assert max(map(int, sizes)) < 8000
+
+
 def test_a_table_is_broadcast_only_up_to_its_measured_limit(spark, plan_of):
     rows, table = spark.range(10), spark.range(5)
     for size, broadcast in [(BROADCAST_BYTES, True), (BROADCAST_BYTES + 1, False)]:
