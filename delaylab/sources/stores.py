@@ -154,7 +154,8 @@ class KeyedStore:
 
     def compact(self) -> None:
         """Fold the revisions so far into one snapshot, so that reading needs no shuffle."""
-        self.snapshot(self.read(with_revision=True), f"compaction-{uuid4().hex}")
+        rows = self.read(with_revision=True)
+        self._write(rows, "snapshot", f"compaction-{uuid4().hex}", renumber=False)
 
     def read(self, with_revision: bool = False) -> DataFrame:
         """The current row of every key, on request with the ``revision`` that wrote it."""
@@ -178,12 +179,12 @@ class KeyedStore:
         start = max((r.number for r in revisions if r.kind == "snapshot"), default=0)
         return [revision for revision in revisions if revision.number >= start]
 
-    def _write(self, df: DataFrame, kind: str, name: str) -> bool:
+    def _write(self, df: DataFrame, kind: str, name: str, renumber: bool = True) -> bool:
         earlier = self._revisions()
         revision = _Revision(earlier[-1].number + 1 if earlier else 0, kind, _path_safe(name))
         if any(other.name == revision.name for other in earlier):
             return False
-        if REVISION not in df.columns:
+        if renumber:
             df = df.withColumn(REVISION, F.lit(revision.number))
         _write_atomically(df, self.path, revision.folder)
         return True

@@ -12,8 +12,10 @@ from delaylab.operators.features import clean_features
 from delaylab.operators.lookup import BROADCAST_BYTES, lookup_joins
 from delaylab.operators.running_totals import running_totals
 from delaylab.plans.inputs import archived_topic, delivered_records
+from delaylab.schemas import DOCUMENT_MESSAGE
 from delaylab.sources.tables import small_table
-from delaylab.streaming.ingest import message_features
+from delaylab.streaming.ingest import distinct_documents, message_features
+from tests import made_up
 from tests.comparing import QUERIES, assert_same_rows
 
 
@@ -95,6 +97,17 @@ def test_a_shuffled_lookup_spreads_a_hot_key_over_many_tasks(spark, as_if_large)
     assert per_task.task.value_counts(normalize=True).max() <= 0.4
 
 
+def test_a_flood_of_one_payload_does_not_reach_the_task_that_holds_its_state(spark, tmp_path):
+    flood = [made_up.message(i, made_up.payload()) for i in range(30_000)]
+    made_up.add_rows(tmp_path, "topic_messages", flood)
+    messages = archived_topic(spark, str(tmp_path)).subscribe()
+    writer = distinct_documents(messages, DOCUMENT_MESSAGE).writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=str(tmp_path / "checkpoint"))
+    assert query.awaitTermination(120)
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 1 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_running_totals_over_ranges_equal_plain_sums(spark, as_if_large):
     draw = random.Random(9)
     rows = [(draw.choice("aaab"), draw.randrange(60), draw.randrange(-3, 9)) for _ in range(400)]

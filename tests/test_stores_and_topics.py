@@ -62,6 +62,15 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path):
     assert_same_rows(store.read(), [(None, 5)])
 
 
+def test_rows_that_are_upserted_again_with_their_old_revision_still_win(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), ["key"])
+    store.upsert(keyed(spark, a=1), "first")
+    original = store.read(with_revision=True)
+    store.upsert(keyed(spark, a=2), "mistake")
+    store.upsert(original, "undo")
+    assert_same_rows(store.read(), [("a", 1)])
+
+
 def test_many_revisions_are_folded_without_changing_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("delaylab.sources.stores.MOST_LIVE_REVISIONS", 3)
     store = KeyedStore(spark, str(tmp_path), ["key"])
