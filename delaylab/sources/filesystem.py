@@ -3,6 +3,8 @@
 They go through Hadoop's file system API, so they work wherever Spark can read and write.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -32,12 +34,23 @@ class Folder:
         if not self._fs.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Cannot rename {self._child(name).toString()} to {new_name}")
 
-    def create_temporary(self, name: str) -> None:
-        """Create a new subfolder that is removed when the application ends."""
-        if self.contains(name):
-            raise FileExistsError(f"{self._child(name).toString()} already exists")
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-
     def _child(self, name: str):
         return self._to_path(self._path, name)
+
+
+class TemporaryFolder:
+    """A folder that is newly made under ``parent``, and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._made = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._made.getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._fs.exists(self._made):
+            raise FileExistsError(f"{self.path} already exists")
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder and its contents right away."""
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

@@ -1,25 +1,32 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A table written there outlives any executor, cuts the lineage of iterative jobs and can be read
-column by column. Each gets a new subfolder, which goes away when the application ends.
+column by column. Each gets a new subfolder, which goes away when the application ends at the latest.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from delaylab.sources.filesystem import Folder
+from delaylab.sources.filesystem import TemporaryFolder
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder that all executors can reach."""
-    root = _shared_root(spark)
-    name = f"delaylab-{label}-{uuid4().hex}"
-    Folder(spark, root).create_temporary(name)
-    return f"{root.rstrip('/')}/{name}"
+    return TemporaryFolder(spark, _shared_root(spark), f"delaylab-{label}").path
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new, empty folder that all executors can reach, and that is removed after the block."""
+    folder = TemporaryFolder(spark, _shared_root(spark), f"delaylab-{label}")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -59,5 +66,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="delaylab-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
