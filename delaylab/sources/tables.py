@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 # How much of a backlog of files one micro-batch takes.
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
+_ANY_AGE = "3650000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table, as one file or a folder of files."""
@@ -23,11 +25,16 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that works off a backlog in bounded batches, so that a failure loses little work."""
+    """A reader that works off a backlog in bounded batches, so that a failure loses little work.
+
+    It takes files of any age. By default Spark skips those dated over a week before the newest one,
+    and a file that is moved or copied in often keeps an old date.
+    """
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if max_files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+        return reader.option("maxFilesPerTrigger", max_files_per_batch)
     cores = spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

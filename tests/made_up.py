@@ -1,6 +1,7 @@
 """Rows that are made up for the tests, including deliberately broken lines and payloads."""
 
 import json
+import os
 import random
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta, timezone
@@ -94,6 +95,13 @@ def add_rows(folder: Path | str, table: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), path / f"{uuid4()}.parquet")
 
 
+def backdate(folder: Path | str, days: int) -> None:
+    """Date the newest file in a folder back, as if it had been moved in with its old time."""
+    newest = max(Path(folder).iterdir(), key=lambda file: file.stat().st_mtime_ns)
+    then = newest.stat().st_mtime - timedelta(days=days).total_seconds()
+    os.utime(newest, (then, then))
+
+
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """A data folder with all tables, each in up to three files; those not given are empty."""
     for table in SCHEMAS:
@@ -194,6 +202,7 @@ _BROKEN_LINES = [
     "6,AAA,x,2020/01,1,c,2147483648,-2147483648,2147483647,١٢,.5",
     "9223372036854775808,AAA,x,2020/01,1,c,1,2,3,4,5",
     "7,AAA,x,2020/01,1,c,1,2,3,4,5,surplus",
+    '8,A\uffffA,"\x00,\uffff",2020/01,1,\ue000b,1,2,3,4,5',
 ]
 _BROKEN_PAYLOADS = [
     None,
@@ -207,6 +216,10 @@ _BROKEN_PAYLOADS = [
     '{"Airport_Code":"AAA"',
     '{"Airport_Code":"AAA"} trailing',
     '{"Airport_Code":"AAA"},{"Airport_Code":"BBB"}',
+    '{"Airport_Code":"AAA"},null]}',
+    '{"Airport_Code":"A"},{"Airport_Code":"B"}]}',
+    '{"Airport_Code":"AAA"},null],"x":[1',
+    'null],"items":[null,{"Airport_Code":"AAA"}',
     '[{"Airport_Code":"AAA"}]',
     "{'Airport_Code':'AAA'}",
     '{"Airport_Code":null}',

@@ -51,6 +51,18 @@ def test_a_crash_between_storing_and_recording_a_batch_changes_nothing(
     assert_matches_sql(QUERIES[name](spark, data, output), STATEMENTS[name], data)
 
 
+@pytest.mark.parametrize("name", ["ingest_topic", "stream_accuracy_monitor", "stream_file_feed"])
+def test_a_file_dated_a_year_back_is_taken_once(spark, tmp_path, name):
+    table = INPUT_OF_STREAM[name]
+    rows, data, output = made_up.odd_rows()[table], str(tmp_path / "data"), str(tmp_path / "output")
+    made_up.add_rows(data, table, rows[0::2])
+    QUERIES[name](spark, data, output)
+    made_up.add_rows(data, table, rows[1::2])
+    made_up.backdate(f"{data}/{table}.parquet", days=365)
+    for _ in range(2):
+        assert_matches_sql(QUERIES[name](spark, data, output), STATEMENTS[name], data)
+
+
 def test_each_message_is_either_stored_or_quarantined_with_its_bytes(spark, tmp_path):
     # The last three payloads are deliberately corrupted.
     bodies = [made_up.payload(), b"\xff\xfe", None, made_up.payload(flights="7")]
