@@ -28,9 +28,11 @@ BAD_NUMBER = "_bad_number"
 ENTRIES = "_entries"
 
 _FRAME = "_frame"
+_OBJECT = "_object"
 _DECODED = "_decoded"
 # Not null where Spark met an error and parsed on. The space keeps it apart from any message key.
 _FAULT = "parse fault"
+_MARK = "frame mark"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -64,12 +66,13 @@ def with_record(df: DataFrame, schema: StructType, column: str) -> DataFrame:
 
     That flag says that an integer field holds something other than null or an integer in range.
     """
-    text, parsed = _utf8_text(column), _framed_object()
+    text, parsed = _utf8_text(column), F.col(_OBJECT)
     doubtful = parsed.isNotNull() & F.col(_FRAME)[_FAULT].isNotNull()
-    sound = _flagged(parsed, bad_number=F.lit(False))
+    sound = _flagged(parsed.dropFields(f"`{_MARK}`"), bad_number=F.lit(False))
     decoded = F.when(doubtful, _recheck(text, parsed, schema)).otherwise(sound)
-    checked = with_computed_once(_with_frame(df, text, schema), _DECODED, decoded)
-    return checked.select("*", f"{_DECODED}.*").drop(_FRAME, _DECODED)
+    framed = _with_frame(df, column, text, StructType([*schema, StructField(_MARK, StringType())]))
+    checked = with_computed_once(framed, _DECODED, decoded)
+    return checked.select("*", f"{_DECODED}.*").drop(_FRAME, _OBJECT, _DECODED)
 
 
 def with_entries(df: DataFrame, column: str, marked: bool = False) -> DataFrame:
@@ -80,9 +83,9 @@ def with_entries(df: DataFrame, column: str, marked: bool = False) -> DataFrame:
     is in it repeatedly.
     """
     text = _utf8_text(column)
-    framed = _with_frame(df, _mark_strings(text) if marked else text, _TEXT_MAP)
-    readable = framed.where(_framed_object().isNotNull() & F.col(_FRAME)[_FAULT].isNull())
-    return readable.withColumn(ENTRIES, _framed_object()).drop(_FRAME)
+    framed = _with_frame(df, column, _mark_strings(text) if marked else text, _TEXT_MAP)
+    readable = framed.where(F.col(_OBJECT).isNotNull() & F.col(_FRAME)[_FAULT].isNull())
+    return readable.withColumnRenamed(_OBJECT, ENTRIES).drop(_FRAME)
 
 
 def json_type(marked_value: Column) -> Column:
@@ -112,20 +115,23 @@ def _mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, r':\s*+"', "$0 ")
 
 
-def _with_frame(df: DataFrame, text: Column, object_type: DataType) -> DataFrame:
-    """Parse the text within a frame, as the first of two array items.
+def _with_frame(df: DataFrame, column: str, text: Column, item_type: DataType) -> DataFrame:
+    """Add the parsed object, which is null if the text is anything but one object, and its frame.
 
-    On its own, ``from_json`` stops after the first value and ignores whatever follows it.
+    On its own, ``from_json`` stops after the first value and ignores whatever follows it. So the
+    text is parsed as the middle one of three array items. The other two hold a hash of the payload,
+    which a payload that closes or reopens the frame cannot supply itself.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    frame = StructType().add("items", ArrayType(object_type)).add(_FAULT, StringType())
-    return with_computed_once(df, _FRAME, F.from_json(framed, frame, _STRICT_JSON))
+    mark = F.xxhash64(column).cast("string")
+    edge = F.concat(F.lit(f'{{"{_MARK}":"'), mark, F.lit('"}'))
+    framed = F.concat(F.lit('{"items":['), edge, F.lit(","), text, F.lit(","), edge, F.lit("]}"))
+    frame = StructType().add("items", ArrayType(item_type)).add(_FAULT, StringType())
+    parsed = with_computed_once(df, _FRAME, F.from_json(framed, frame, _STRICT_JSON))
 
-
-def _framed_object() -> Column:
-    """The parsed object, or null if the text was anything but one object."""
     items = F.col(_FRAME)["items"]
-    return F.when(F.size(items) == 2, F.get(items, 0))
+    before, item, after = (F.get(items, place) for place in range(3))
+    is_intact = (F.size(items) == 3) & (before[_MARK] == mark) & (after[_MARK] == before[_MARK])
+    return with_computed_once(parsed, _OBJECT, F.when(is_intact, item))
 
 
 def _flagged(record: Column, bad_number: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import json
 import random
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -77,3 +78,10 @@ def test_randomly_damaged_payloads_decode_as_in_python(spark):
         place = draw.randrange(len(body) + 1)
         bodies.append(body[:place] + draw.choice(damage) + body[place + draw.randrange(2) :])
     assert_decoded_like_python(spark, bodies)
+
+
+def test_no_tokens_before_or_after_an_object_pass_for_one_object(spark):
+    tokens = [b",", b"null", b"]", b"}", b"{}", b',"x":[1', b'],"items":[', b'{"frame mark":"0"}']
+    runs = [b"".join(run) for size in range(5) for run in product(tokens, repeat=size)]
+    bodies = [body for run in runs for body in (payload() + run, run + payload(flights="7"))]
+    assert_decoded_like_python(spark, bodies)
