@@ -21,9 +21,15 @@ from pyspark.sql import functions as F
 
 from delaylab.functions.columns import sum_or_zero
 from delaylab.operators.features import CARRIER_LIST, ORIGIN
-from delaylab.operators.lookup import lookup_bytes, lookup_joins
+from delaylab.operators.lookup import (
+    ENTRY_OVERHEAD_BYTES,
+    LookupJoin,
+    fits_broadcast,
+    hot_hashes,
+    lookup_bytes,
+)
 from delaylab.operators.running_totals import running_totals
-from delaylab.workspace import cached, materialize, measure
+from delaylab.workspace import cached, materialize, measure, write_table
 
 # Each category column with the column that receives its number.
 INDEX_COLUMNS = {ORIGIN: "origin_index", CARRIER_LIST: "carrier_index"}
@@ -41,24 +47,56 @@ class CategoryIndexModel(Model, _IndexParams, MLReadable, MLWritable):
     ``vocabulary`` has ``category``, ``category_value``, ``n_rows`` and ``category_index``.
     ``vocabulary_bytes`` is its measured size per category, which decides how it is joined.
     ``fitted_rows`` counts the rows that had a value in the first category.
+
+    ``hot_keys`` are hashes of the values that were frequent in training, and are salted in a
+    shuffled join, so that scoring needs no pass of its own to find them. A value that is hot only
+    in the scored rows is split by Spark's adaptive handling of skewed joins.
     """
 
     def __init__(
-        self, vocabulary: DataFrame, vocabulary_bytes: Mapping[str, int], fitted_rows: int
+        self,
+        vocabulary: DataFrame,
+        vocabulary_bytes: Mapping[str, int],
+        fitted_rows: int,
+        hot_keys: Sequence[int] = (),
     ):
         super().__init__()
         self.vocabulary = vocabulary
         self.vocabulary_bytes = dict(vocabulary_bytes)
         self.fitted_rows = fitted_rows
+        self.hot_keys = tuple(hot_keys)
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether rows are numbered without shuffling them."""
+        return all(map(fits_broadcast, self.vocabulary_bytes.values()))
+
+    def narrowed_to(self, rows: DataFrame, folder: str) -> "CategoryIndexModel":
+        """A model that numbers these rows alike, with a vocabulary in ``folder`` of only theirs.
+
+        For a micro-batch that is usually small enough to broadcast, however large the whole is.
+        """
+        columns = self.getInputCols()
+        key = F.xxhash64("category", "category_value").alias("value_hash")
+        counted = _values(rows.select(columns), columns).groupBy(key).count()
+        wanted = write_table(counted, f"{folder}/values")
+        size = wanted.count() * ENTRY_OVERHEAD_BYTES
+        join = LookupJoin(("value_hash",), None if fits_broadcast(size) else ())
+        numbers = self.vocabulary.select("category", "category_value", "category_index", key)
+        found = join(numbers, wanted).withColumnRenamed("count", "n_rows")
+        vocabulary = write_table(found, f"{folder}/vocabulary")
+        sizes = measure(vocabulary, bytes=_bytes_per_category(columns)).bytes
+        return self._copyValues(_model_of(vocabulary, columns, sizes, self.fitted_rows))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        columns, indexed = self.getInputCols(), dataset
-        joins = lookup_joins(dataset, {(name,): self.vocabulary_bytes[name] for name in columns})
-        for column, output, join in zip(columns, self.getOutputCols(), joins, strict=True):
+        indexed = dataset
+        for column, output in zip(self.getInputCols(), self.getOutputCols(), strict=True):
             numbers = self.vocabulary.where(F.col("category") == column).select(
                 F.col("category_value").alias(column),
                 F.col("category_index").cast("double").alias(output),
             )
+            hot_keys = None if fits_broadcast(self.vocabulary_bytes[column]) else self.hot_keys
+            join = LookupJoin((column,), hot_keys)
             indexed = join(indexed, numbers, _JOIN_FOR_INVALID[self.getHandleInvalid()])
         return indexed.select(*dataset.columns, *self.getOutputCols())
 
@@ -85,21 +123,16 @@ class CategoryIndexer(Estimator, _IndexParams):
     def _fit(self, dataset: DataFrame) -> CategoryIndexModel:
         columns = self.getInputCols()
         frequencies = (
-            dataset.unpivot(dataset.drop(*columns).columns, columns, "category", "category_value")
-            .where(F.isnotnull("category_value"))
+            _values(dataset, columns)
             .groupBy("category", "category_value")
             .agg(F.count("*").alias("n_rows"), *self._per_value)
         )
-        sizes = [
-            lookup_bytes(F.when(F.col("category") == column, F.col("category_value")))
-            for column in columns
-        ]
+        sizes = _bytes_per_category(columns)
         rows = sum_or_zero(F.when(F.col("category") == columns[0], F.col("n_rows")))
         with cached(frequencies):
-            size = measure(frequencies, n_values=F.count("*"), bytes=F.array(*sizes), rows=rows)
+            size = measure(frequencies, n_values=F.count("*"), bytes=sizes, rows=rows)
             vocabulary = materialize(_numbered(frequencies, size.n_values), "vocabulary")
-        vocabulary_bytes = dict(zip(columns, size.bytes, strict=True))
-        return self._copyValues(CategoryIndexModel(vocabulary, vocabulary_bytes, size.rows))
+        return self._copyValues(_model_of(vocabulary, columns, size.bytes, size.rows))
 
 
 def category_index(
@@ -115,6 +148,25 @@ def category_index(
     return CategoryIndexer(columns, invalid, per_value)
 
 
+def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = rows.unpivot(rows.drop(*columns).columns, columns, "category", "category_value")
+    return values.where(F.isnotnull("category_value"))
+
+
+def _bytes_per_category(columns: Sequence[str]) -> Column:
+    values = (F.when(F.col("category") == column, F.col("category_value")) for column in columns)
+    return F.array(*map(lookup_bytes, values))
+
+
+def _model_of(
+    vocabulary: DataFrame, columns: Sequence[str], sizes: Sequence[int], fitted_rows: int
+) -> CategoryIndexModel:
+    model = CategoryIndexModel(vocabulary, dict(zip(columns, sizes, strict=True)), fitted_rows)
+    if not model.is_broadcast:
+        model.hot_keys = hot_hashes(vocabulary.select(F.xxhash64("category_value"), "n_rows"))
+    return model
+
+
 def _numbered(frequencies: DataFrame, n_values: int) -> DataFrame:
     ranked = running_totals(
         frequencies.withColumn("values", F.lit(1)),
@@ -133,8 +185,12 @@ class _ModelWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         model = self._model
-        sizes = {"vocabularyBytes": model.vocabulary_bytes, "fittedRows": model.fitted_rows}
-        DefaultParamsWriter.saveMetadata(model, path, self.sparkSession, sizes)
+        measured = {
+            "vocabularyBytes": model.vocabulary_bytes,
+            "fittedRows": model.fitted_rows,
+            "hotKeys": model.hot_keys,
+        }
+        DefaultParamsWriter.saveMetadata(model, path, self.sparkSession, measured)
         model.vocabulary.write.parquet(f"{path}/data")
 
 
@@ -142,6 +198,7 @@ class _ModelReader(MLReader):
     def load(self, path: str) -> CategoryIndexModel:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
         vocabulary = self.sparkSession.read.parquet(f"{path}/data")
-        model = CategoryIndexModel(vocabulary, metadata["vocabularyBytes"], metadata["fittedRows"])
+        sizes, hot_keys = metadata["vocabularyBytes"], metadata.get("hotKeys", ())
+        model = CategoryIndexModel(vocabulary, sizes, metadata["fittedRows"], hot_keys)
         DefaultParamsReader.getAndSetParams(model._resetUid(metadata["uid"]), metadata)
         return model

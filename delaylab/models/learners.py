@@ -4,7 +4,8 @@ A learner called ``forest`` writes ``forest_prediction`` and ``forest_probabilit
 can stand in one pipeline and score a table in a single pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.ml import PipelineModel, PredictionModel, Predictor
@@ -23,6 +24,7 @@ from delaylab.models.preparation import MODEL_INPUTS, VECTOR, prepared_for_fitti
 from delaylab.operators.features import LABEL, TARGET
 from delaylab.operators.sampling import SEED
 from delaylab.parallel import concurrently
+from delaylab.workspace import cached, scratch_space
 
 _PREDICTION_SUFFIX = "_prediction"
 # Declaring the classes spares a forest a pass over the data, and keeps both even if one is absent.
@@ -51,12 +53,18 @@ def regression_tree(
 
 
 def fit_pipeline(
-    train: DataFrame, *learners: Predictor, inputs: Sequence[str] = MODEL_INPUTS
+    train: DataFrame,
+    *learners: Predictor,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    partitions: int | None = None,
 ) -> PipelineModel:
-    """Fit the preparation once on clean training rows, then all learners side by side."""
+    """Fit the preparation once on clean training rows, then all learners side by side.
+
+    For ``partitions``, see :func:`prepared_for_fitting`.
+    """
     # With both targets always kept, a model is the same whichever learners are fitted beside it.
     labels = sorted({LABEL, TARGET, *(learner.getLabelCol() for learner in learners)})
-    with prepared_for_fitting(train, labels, inputs) as (preparation, prepared):
+    with prepared_for_fitting(train, labels, inputs, partitions) as (preparation, prepared):
         fits = [partial(_fit, learner, prepared) for learner in learners]
         return PipelineModel([*preparation.stages, *concurrently(train.sparkSession, fits)])
 
@@ -85,6 +93,21 @@ def score(pipeline: PipelineModel, features: DataFrame) -> DataFrame:
     return scored
 
 
+@contextmanager
+def scored_batch(pipeline: PipelineModel, features: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`score`, for a micro-batch whose result is used within the block.
+
+    The batch is computed once, and a large vocabulary is cut to its values instead of shuffled.
+    """
+    indexer, *later_stages = pipeline.stages
+    if indexer.is_broadcast:
+        yield score(pipeline, features)
+        return
+    with cached(features), scratch_space(features.sparkSession, "batch") as folder:
+        narrowed = PipelineModel([indexer.narrowed_to(features, folder), *later_stages])
+        yield score(narrowed, features)
+
+
 def outputs_of(scored: DataFrame, name: str) -> DataFrame:
     """Give one model's outputs the plain names ``prediction`` and ``probability``."""
     return scored.withColumnsRenamed({f"{name}_{c}": c for c in ("prediction", "probability")})

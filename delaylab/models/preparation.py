@@ -16,7 +16,6 @@ from delaylab.models.indexing import INDEX_COLUMNS, CategoryIndexModel, category
 from delaylab.operators import moments
 from delaylab.operators.features import NUMERIC_FEATURES, ORIGIN
 from delaylab.operators.gates import require_rows
-from delaylab.parallel import spread_if_small
 from delaylab.sources.tables import small_table
 from delaylab.workspace import cached
 
@@ -62,18 +61,27 @@ def fit_preparation(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> P
 
 @contextmanager
 def prepared_for_fitting(
-    train: DataFrame, keep: Sequence[str], inputs: Sequence[str] = MODEL_INPUTS
+    train: DataFrame,
+    keep: Sequence[str],
+    inputs: Sequence[str] = MODEL_INPUTS,
+    partitions: int | None = None,
 ) -> Iterator[tuple[PipelineModel, DataFrame]]:
     """The fitted preparation, and the training rows' ``keep`` columns with their ``features``.
 
     Learners pass over their input many times. So within the block the scaled numbers are cached,
     without the long category texts. Raises :class:`GateError` if there are no training rows.
+
+    The rows stay in the input's partitions at every size, unless they are to be dealt into a given
+    number of ``partitions``. Trees sample per partition, so that number is part of the model.
     """
     preparation = fit_preparation(train, inputs)
     indexer, scaler, assembler = preparation.stages
     require_rows("train", indexer.fitted_rows)
     numbers = scaler.transform(indexer.transform(train)).select(*assembler.getInputCols(), *keep)
-    with cached(spread_if_small(numbers, indexer.fitted_rows)) as kept:
+    if partitions is not None:
+        # A shuffle delivers rows in any order, and seeded sampling depends on their order.
+        numbers = numbers.repartition(partitions).sortWithinPartitions(*numbers.columns)
+    with cached(numbers) as kept:
         yield preparation, assembler.transform(kept)
 
 

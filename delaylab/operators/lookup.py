@@ -1,12 +1,14 @@
 """Joining rows to a table of one row per key, where the table grows and some keys are hot."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.functions.columns import sum_or_zero
+from delaylab.workspace import cached
 
 # A table of up to this measured size is broadcast; a larger one is shuffled.
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -42,17 +44,40 @@ class LookupJoin:
         if self.hot_keys is None:
             return rows.join(F.broadcast(table), keys, how)
         # Left to itself, Spark would go by the compressed size and might broadcast the table.
-        rows = rows.hint("merge")
         if not self.hot_keys:
-            return rows.join(table, keys, how)
-
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = F.xxhash64(*keys).isin(*self.hot_keys)
+            return rows.hint("merge").join(table, keys, how)
+        last_salt = F.when(self._is_hot, _shuffle_partitions(rows) - 1).otherwise(0)
+        copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return self._salted(rows).hint("merge").join(copied, [*keys, _SALT], how).drop(_SALT)
+
+    @contextmanager
+    def arranged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows laid out for this join, so that in the block only the tables are shuffled."""
+        if self.hot_keys is None:
+            yield rows
+            return
+        keys = [*self.keys, _SALT] if self.hot_keys else self.keys
+        dealt = self._salted(rows).repartition(_shuffle_partitions(rows), *keys)
+        with cached(dealt.sortWithinPartitions(*keys)) as kept:
+            # Spark knows a cached table's layout only once it is computed.
+            kept.count()
+            yield kept
+
+    @property
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*self.hot_keys)
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        if not self.hot_keys or _SALT in rows.columns:
+            return rows
         # The input partition separates exact copies of a row, and is the same in a retried task.
-        salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        copied = table.withColumn(_SALT, F.explode(every_salt))
-        return rows.withColumn(_SALT, salt).join(copied, [*keys, _SALT], how).drop(_SALT)
+        salt = F.spark_partition_id() % _shuffle_partitions(rows)
+        return rows.withColumn(_SALT, F.when(self._is_hot, salt).otherwise(0))
+
+
+def fits_broadcast(table_bytes: int) -> bool:
+    """Whether a table of this measured size is joined by broadcasting it."""
+    return table_bytes <= BROADCAST_BYTES
 
 
 def lookup_joins(rows: DataFrame, table_bytes: Mapping[tuple[str, ...], int]) -> list[LookupJoin]:
@@ -60,13 +85,21 @@ def lookup_joins(rows: DataFrame, table_bytes: Mapping[tuple[str, ...], int]) ->
 
     Small tables cost nothing to decide on. All large ones share one pass over ``rows``.
     """
-    large = [keys for keys, size in table_bytes.items() if size > BROADCAST_BYTES]
-    hot = _hot_hashes(rows, large) if large else ()
+    large = [keys for keys, size in table_bytes.items() if not fits_broadcast(size)]
+    hot = _hot_among(rows, large) if large else ()
     return [LookupJoin(keys, hot if keys in large else None) for keys in table_bytes]
 
 
-def _hot_hashes(rows: DataFrame, key_sets: Sequence[tuple[str, ...]]) -> tuple[int, ...]:
+def hot_hashes(counts: DataFrame) -> tuple[int, ...]:
+    """The hot keys in a table of each key's ``xxhash64`` and number of rows."""
+    heavy = counts.toDF("key_hash", "n").where(F.col("n") >= HOT_KEY_ROWS)
+    return tuple(row.key_hash for row in heavy.orderBy(F.desc("n")).take(HOT_KEYS))
+
+
+def _hot_among(rows: DataFrame, key_sets: Sequence[tuple[str, ...]]) -> tuple[int, ...]:
     hashes = F.explode(F.array(*[F.xxhash64(*keys) for keys in key_sets])).alias("key_hash")
-    counts = rows.select(hashes).groupBy("key_hash").count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count")).limit(HOT_KEYS)
-    return tuple(row.key_hash for row in hot.collect())
+    return hot_hashes(rows.select(hashes).groupBy("key_hash").count())
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

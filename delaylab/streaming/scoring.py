@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from delaylab.models.learners import outputs_of, score
+from delaylab.models.learners import outputs_of, scored_batch
 from delaylab.operators.features import LABEL, ORIGIN
 from delaylab.sources.stores import Store
 from delaylab.streaming.ingest import message_features
@@ -23,7 +23,8 @@ def classify_messages(
     keep = [*ids, "message_id"]
 
     def classify(features: DataFrame, name: str) -> None:
-        scored = outputs_of(score(pipeline, features), classifier)
-        store.append(scored.select(*keep, ORIGIN, LABEL, "probability", "prediction"), name)
+        with scored_batch(pipeline, features) as scored:
+            verdicts = outputs_of(scored, classifier)
+            store.append(verdicts.select(*keep, ORIGIN, LABEL, "probability", "prediction"), name)
 
     return named_batches(message_features(identified, keep), classify)
