@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from delaylab.functions.ratios import divide_or_zero
 from delaylab.operators.lookup import ENTRY_OVERHEAD_BYTES, LookupJoin, lookup_bytes, lookup_joins
-from delaylab.workspace import materialize, measure
+from delaylab.workspace import materialize, measure, scratch_space, write_table
 
 _FIRST = "first_id"
 _SECOND = "second_id"
@@ -39,52 +39,59 @@ def two_way_effects(
     Neither the categories nor the outcome may be null.
     """
     sums = df.groupBy(first, second).agg(F.count("*").alias("n"), F.sum(outcome).alias("total"))
-    pairs = materialize(sums, "pairs")
-    values = materialize(
-        pairs.unpivot(["n", "total"], [first, second], "category", "category_value")
-        .groupBy("category", "category_value")
-        .agg(F.sum("n").alias("n_rows"), F.sum("total").alias("total"))
-        .withColumn("id", F.monotonically_increasing_id()),
-        "values",
+    with scratch_space(df.sparkSession, "effects") as folder:
+        pairs = write_table(sums, f"{folder}/pairs")
+        values = write_table(
+            pairs.unpivot(["n", "total"], [first, second], "category", "category_value")
+            .groupBy("category", "category_value")
+            .agg(F.sum("n").alias("n_rows"), F.sum("total").alias("total"))
+            .withColumn("id", F.monotonically_increasing_id()),
+            f"{folder}/values",
+        )
+        ids = {first: _FIRST, second: _SECOND}
+        table, joins = _numbered(pairs, values, ids, f"{folder}/cells")
+        with joins[0].arranged(table) as by_first, joins[1].arranged(table) as by_second:
+            cells = _Cells(by_first, by_second, *joins, shrinkage)
+            of_first = _solve(cells, tolerance, max_steps, folder).select(_FIRST, "effect")
+            of_second = cells.per_second(of_first, F.col("total") - F.col("n") * F.col("effect"))
+            effects = values.join(of_first.union(of_second).toDF("id", "effect"), "id")
+            return materialize(effects["category", "category_value", "n_rows", "effect"], "effects")
+
+
+def _numbered(
+    pairs: DataFrame, values: DataFrame, ids: dict[str, str], path: str
+) -> tuple[DataFrame, list[LookupJoin]]:
+    """The cells with ids for their texts, which can be long, and how to join on each id."""
+    members = [F.col("category") == name for name in ids]
+    measured = measure(
+        values,
+        mean=divide_or_zero(F.sum("total"), F.sum("n_rows")),
+        by_text=F.array(*[lookup_bytes(F.when(m, F.col("category_value"))) for m in members]),
+        by_id=F.array(*[F.count_if(m) * ENTRY_OVERHEAD_BYTES for m in members]),
     )
-    cells = _Cells.numbered(pairs, values, {first: _FIRST, second: _SECOND}, shrinkage)
-
-    first_effects = _solve(cells, tolerance, max_steps).select(_FIRST, "effect")
-    second_effects = cells.per_second(first_effects, F.col("total") - F.col("n") * F.col("effect"))
-    effects = first_effects.union(second_effects).toDF("id", "effect")
-    return values.join(effects, "id").select("category", "category_value", "n_rows", "effect")
+    text_bytes = {(name,): size for name, size in zip(ids, measured.by_text, strict=True)}
+    for name, member, join in zip(ids, members, lookup_joins(pairs, text_bytes), strict=True):
+        numbers = values.where(member).select("category_value", "id").toDF(name, ids[name])
+        pairs = join(pairs, numbers).drop(name)
+    centred = pairs.withColumn("total", F.col("total") - F.col("n") * measured.mean)
+    table = write_table(centred, path)
+    id_bytes = {(key,): size for key, size in zip(ids.values(), measured.by_id, strict=True)}
+    return table, lookup_joins(table, id_bytes)
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """Per pair of value ids, the number ``n`` of rows and the ``total`` of the centred outcomes."""
+    """Per pair of value ids, the number ``n`` of rows and the ``total`` of the centred outcomes.
+
+    They are laid out once for each of the two joins, so that a step moves only effects and sums.
+    """
 
-    table: DataFrame
+    by_first: DataFrame
+    by_second: DataFrame
     join_first: LookupJoin
     join_second: LookupJoin
     shrinkage: float
 
-    @classmethod
-    def numbered(
-        cls, pairs: DataFrame, values: DataFrame, ids: dict[str, str], shrinkage: float
-    ) -> "_Cells":
-        """Replace the texts, which can be long, by their ids, so that the steps join on numbers."""
-        members = [F.col("category") == name for name in ids]
-        measured = measure(
-            values,
-            mean=divide_or_zero(F.sum("total"), F.sum("n_rows")),
-            by_text=F.array(*[lookup_bytes(F.when(m, F.col("category_value"))) for m in members]),
-            by_id=F.array(*[F.count_if(m) * ENTRY_OVERHEAD_BYTES for m in members]),
-        )
-        text_bytes = {(name,): size for name, size in zip(ids, measured.by_text, strict=True)}
-        for name, member, join in zip(ids, members, lookup_joins(pairs, text_bytes), strict=True):
-            numbers = values.where(member).select("category_value", "id").toDF(name, ids[name])
-            pairs = join(pairs, numbers).drop(name)
-        centred = pairs.withColumn("total", F.col("total") - F.col("n") * measured.mean)
-        table = materialize(centred, "cells")
-        id_bytes = {(key,): size for key, size in zip(ids.values(), measured.by_id, strict=True)}
-        return cls(table, *lookup_joins(table, id_bytes), shrinkage)
-
     @property
     def weight(self) -> Column:
         """The aggregate that a value's sums are divided by."""
@@ -93,16 +100,16 @@ class _Cells:
     def per_second(self, per_first: DataFrame, amount: Column) -> DataFrame:
         """Per second value, the shrunk mean ``level`` of an amount that depends on the first."""
         level = (F.sum(amount) / self.weight).alias("level")
-        return self.join_first(self.table, per_first).groupBy(_SECOND).agg(level)
+        return self.join_first(self.by_first, per_first).groupBy(_SECOND).agg(level)
 
     def start(self) -> DataFrame:
         """Per first value, the system's ``diagonal`` and its ``residual`` at zero effects."""
-        seconds = self.table.groupBy(_SECOND).agg(
+        seconds = self.by_second.groupBy(_SECOND).agg(
             self.weight.alias("second_weight"), (F.sum("total") / self.weight).alias("level")
         )
         n = F.col("n")
         return (
-            self.join_second(self.table, seconds)
+            self.join_second(self.by_second, seconds)
             .groupBy(_FIRST)
             .agg(
                 self.weight.alias("weight"),
@@ -116,7 +123,7 @@ class _Cells:
         n, correction = F.col("n"), F.col("correction")
         seconds = self.per_second(state.select(_FIRST, "correction"), n * correction)
         absorbed = (
-            self.join_second(self.table, seconds)
+            self.join_second(self.by_second, seconds)
             .groupBy(_FIRST)
             .agg(F.sum(n * F.col("level")).alias("absorbed"))
         )
@@ -124,7 +131,7 @@ class _Cells:
         return state.join(absorbed, _FIRST).withColumn("response", response).drop("absorbed")
 
 
-def _solve(cells: _Cells, tolerance: float, max_steps: int) -> DataFrame:
+def _solve(cells: _Cells, tolerance: float, max_steps: int, folder: str) -> DataFrame:
     """Conjugate gradients, in the form of Chronopoulos and Gear that needs one aggregate per step.
 
     Each step is written out, which cuts the lineage and survives the loss of executors.
@@ -133,11 +140,11 @@ def _solve(cells: _Cells, tolerance: float, max_steps: int) -> DataFrame:
     direction, descent = F.col("direction"), F.col("descent")
 
     at_zero = dict.fromkeys(("effect", "direction", "descent"), F.lit(0.0))
-    state = materialize(cells.start().withColumns(at_zero), "effects")
+    state = write_table(cells.start().withColumns(at_zero), f"{folder}/start")
     previous_energy, length = inf, 1.0
-    for _ in range(max_steps):
+    for step in range(max_steps):
         corrected = state.withColumn("correction", residual / F.col("diagonal"))
-        state = materialize(cells.with_response(corrected), "effects")
+        state = write_table(cells.with_response(corrected), f"{folder}/step-{step}")
         worst, energy, curvature = measure(
             state,
             worst=F.max(F.abs(residual) / F.col("weight")),
