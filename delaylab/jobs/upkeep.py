@@ -1,4 +1,8 @@
-"""Jobs that bring stored tables up to date. Repeating one under the same name changes nothing."""
+"""Jobs that bring stored tables up to date.
+
+Repeating one under the same name changes nothing. Other input under a name that a folder has seen
+raises :class:`~delaylab.sources.stores.NameTakenError`. A table is seeded only once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +15,8 @@ from delaylab.operators.latest import latest_per_key
 from delaylab.operators.merges import OUTCOME, increments, replacements
 from delaylab.operators.messages import decode_documents
 from delaylab.schemas import CSV_SCHEMA, DOCUMENT_COLUMNS
-from delaylab.sources.stores import REVISION, KeyedStore, Store
-from delaylab.workspace import cached, materialize
+from delaylab.sources.stores import REVISION, KeyedStore, Store, fingerprint_of
+from delaylab.workspace import materialize, scratch_space, write_table
 
 _INITIAL_LOAD = "initial-load"
 
@@ -20,10 +24,17 @@ _INITIAL_LOAD = "initial-load"
 def load_delivery(
     lines: DataFrame, table: Store, quarantine: Store, name: str, schema: StructType = CSV_SCHEMA
 ) -> DataFrame:
-    """Load a delivery's sound records and quarantine the rest; returns the accounts per file."""
-    with cached(deliveries.validate_lines(lines, schema)) as validated:
-        table.append(deliveries.loaded_records(validated), name)
-        quarantine.append(deliveries.rejected_lines(validated), name)
+    """Load a delivery's sound records and quarantine the rest; returns the accounts per file.
+
+    The lines are parsed once, into a shared table by verdict that is removed afterwards.
+    """
+    spark, parsed = lines.sparkSession, deliveries.validate_lines(lines, schema)
+    with scratch_space(spark, "delivery") as folder:
+        parsed.write.partitionBy(deliveries.VERDICT).parquet(f"{folder}/lines")
+        validated = spark.read.schema(parsed.schema).parquet(f"{folder}/lines")
+        fingerprint = fingerprint_of(validated.select(deliveries.LINE_HASH))
+        table.append(deliveries.loaded_records(validated), name, fingerprint)
+        quarantine.append(deliveries.rejected_lines(validated), name, fingerprint)
         return materialize(deliveries.line_accounts(validated), "accounts")
 
 
@@ -38,7 +49,7 @@ def merge_messages(messages: DataFrame, store: KeyedStore, name: str) -> None:
     order = ["published_at", "message_id"]
     documents = decode_documents(messages, keep=order).dropna(subset=store.keys)
     incoming = latest_per_key(documents, store.keys, order).select(*DOCUMENT_COLUMNS)
-    store.upsert(replacements(store.read(), incoming, store.keys), name)
+    store.upsert(replacements(store.read(), incoming, store.keys), name, fingerprint_of(messages))
 
 
 def seed_monthly_totals(history: DataFrame, store: KeyedStore) -> None:
@@ -48,7 +59,9 @@ def seed_monthly_totals(history: DataFrame, store: KeyedStore) -> None:
 
 def add_to_monthly_totals(delivery: DataFrame, store: KeyedStore, name: str) -> None:
     """Add a delivery's reports, however late, to the stored totals of the months they cover."""
-    store.upsert(increments(store.read(), _monthly_traffic(delivery), store.keys), name)
+    with scratch_space(delivery.sparkSession, "traffic") as folder:
+        traffic = write_table(_monthly_traffic(delivery), f"{folder}/months")
+        store.upsert(increments(store.read(), traffic, store.keys), name, fingerprint_of(traffic))
 
 
 def merge_report(store: KeyedStore, name: str) -> DataFrame:

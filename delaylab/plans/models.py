@@ -33,8 +33,9 @@ from delaylab.plans.inputs import (
     output_folder,
     split_history,
 )
-from delaylab.schemas import FLIGHTS, RECORD_ID
-from delaylab.sources.stores import FolderStore
+from delaylab.schemas import CSV_SCHEMA, FLIGHTS, RECORD_ID
+from delaylab.sources.stores import FolderStore, fingerprint_of
+from delaylab.sources.tables import load_table
 from delaylab.sources.topics import FolderTopic
 from delaylab.streaming.runner import catch_up
 from delaylab.streaming.scoring import classify_messages
@@ -47,7 +48,7 @@ def analyze_delays(
     fallbacks: Sequence[str] = (),
 ) -> DataFrame:
     """Fit and evaluate the three models on the delivered files, and write the detailed reports."""
-    analysis = analyze_files(spark, [delivered_files(spark, data_dir), *fallbacks])
+    analysis = analyze_files(spark, [delivered_files(spark, data_dir), *fallbacks], CSV_SCHEMA)
     analysis.write_classifier_reports(output_folder(spark, output_dir))
     return analysis.summary()
 
@@ -63,6 +64,7 @@ def publish_ingest_analyze(
         topic=FolderTopic(spark, f"{folder}/topic"),
         collection=FolderStore(spark, f"{folder}/collection"),
         checkpoint=f"{folder}/checkpoint",
+        schema=CSV_SCHEMA,
     )
     return result.summary()
 
@@ -113,7 +115,7 @@ def saved_model_scoring(
         F.col("tree_prediction").alias("predicted_minutes"),
     )
     table = FolderStore(spark, f"{folder}/predictions")
-    table.append(predictions, delivery)
+    table.append(predictions, delivery, fingerprint_of(load_table(spark, data_dir, "csv_lines")))
     return table.read()
 
 

@@ -27,6 +27,10 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._child(name))
 
+    def create(self, name: str) -> None:
+        """Add an empty subfolder, which serves as a mark."""
+        self._fs.mkdirs(self._child(name))
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""
         if self.contains(new_name):

@@ -1,11 +1,13 @@
 """Tables that jobs write to: folders of Parquet files, or any store with a Spark connector.
 
 Every write has a name, such as a delivery or a micro-batch. A folder takes each name once, which
-is what makes reruns and replays harmless. Nothing that is stored is ever overwritten or removed.
+is what makes reruns and replays harmless. A write can also carry a fingerprint of its input, and is
+then refused if its name was used for other input. Nothing stored is ever overwritten or removed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple, Protocol
 from urllib.parse import quote
 from uuid import uuid4
@@ -13,14 +15,28 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylab.functions.columns import literal_column, sum_or_zero
 from delaylab.operators.latest import latest_per_key
 from delaylab.sources.filesystem import Folder
+from delaylab.workspace import measure
 
 REVISION = "revision"
 # A keyed table is folded into a snapshot when reading it would take this many revisions.
 MOST_LIVE_REVISIONS = 100
 
 
+class NameTakenError(ValueError):
+    """A write has the name of an earlier one, but other input."""
+
+
+def fingerprint_of(df: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which do not depend on the rows' order."""
+    values = [literal_column(name) for name in df.columns]
+    row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(28)")
+    totals = measure(df, n_rows=F.count("*"), hash_sum=sum_or_zero(row_hash))
+    return f"{totals.n_rows}-{int(totals.hash_sum) % 2**64:016x}"
+
+
 class Store(Protocol):
     """An append-only table or document collection."""
 
@@ -30,7 +46,7 @@ class Store(Protocol):
     id_column: str | None
     """The column by which the store recognises a row that it already holds, if it needs one."""
 
-    def append(self, df: DataFrame, name: str | None = None) -> bool:
+    def append(self, df: DataFrame, name: str | None = None, fingerprint: str = "") -> bool:
         """Add the rows and return True, or return False if the named write was done before."""
 
     def read(self) -> DataFrame:
@@ -60,12 +76,19 @@ class FolderStore:
         """Whether the named write is complete."""
         return self._folder.contains(f"part-{_path_safe(name)}")
 
-    def append(self, df: DataFrame, name: str | None = None) -> bool:
+    def append(self, df: DataFrame, name: str | None = None, fingerprint: str = "") -> bool:
         """Add the rows and return True, or return False if the named write was done before."""
         name = name or uuid4().hex
+        written = self.append_then(df, name, partial(_record_input, self.spark, fingerprint))
+        if not written:
+            _check_input(self.spark, fingerprint, f"{self.path}/part-{_path_safe(name)}")
+        return written
+
+    def append_then(self, df: DataFrame, name: str, finish: Callable[[str], None]) -> bool:
+        """Append, and call ``finish`` with the written folder before readers can see it."""
         if self.has(name):
             return False
-        _write_atomically(df, self.path, f"part-{_path_safe(name)}")
+        _write_atomically(df, self.path, f"part-{_path_safe(name)}", finish)
         return True
 
     def read(self, name: str | None = None) -> DataFrame:
@@ -87,7 +110,7 @@ class ConnectorStore:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     id_column: str | None = None
 
-    def append(self, df: DataFrame, name: str | None = None) -> bool:
+    def append(self, df: DataFrame, name: str | None = None, fingerprint: str = "") -> bool:
         """Add the rows through the connector's batch writer."""
         df.write.format(self.format).options(**self.options).mode("append").save()
         return True
@@ -143,23 +166,24 @@ class KeyedStore:
 
     def snapshot(self, df: DataFrame, name: str) -> bool:
         """Make ``df`` the whole content, unless the named write was done before."""
-        return self._write(df, "snapshot", name)
+        return self._write(df, "snapshot", name, self._revisions())
 
-    def upsert(self, df: DataFrame, name: str) -> bool:
+    def upsert(self, df: DataFrame, name: str, fingerprint: str = "") -> bool:
         """Insert or replace one row per key, unless the named write was done before."""
-        written = self._write(df, "upsert", name)
-        if len(self._live_revisions()) >= MOST_LIVE_REVISIONS:
+        earlier = self._revisions()
+        written = self._write(df, "upsert", name, earlier, fingerprint)
+        if len(_live(earlier)) + written >= MOST_LIVE_REVISIONS:
             self.compact()
         return written
 
     def compact(self) -> None:
         """Fold the revisions so far into one snapshot, so that reading needs no shuffle."""
-        rows = self.read(with_revision=True)
-        self._write(rows, "snapshot", f"compaction-{uuid4().hex}", renumber=False)
+        rows, name = self.read(with_revision=True), f"compaction-{uuid4().hex}"
+        self._write(rows, "snapshot", name, self._revisions(), renumber=False)
 
     def read(self, with_revision: bool = False) -> DataFrame:
         """The current row of every key, on request with the ``revision`` that wrote it."""
-        live = [f"{self.path}/{revision.folder}" for revision in self._live_revisions()]
+        live = [f"{self.path}/{revision.folder}" for revision in _live(self._revisions())]
         if not live:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         rows = self.spark.read.parquet(live[0])
@@ -174,28 +198,51 @@ class KeyedStore:
     def _revisions(self) -> list[_Revision]:
         return [_Revision.of_folder(folder) for folder in self._folder.children()]
 
-    def _live_revisions(self) -> list[_Revision]:
-        revisions = self._revisions()
-        start = max((r.number for r in revisions if r.kind == "snapshot"), default=0)
-        return [revision for revision in revisions if revision.number >= start]
-
-    def _write(self, df: DataFrame, kind: str, name: str, renumber: bool = True) -> bool:
-        earlier = self._revisions()
+    def _write(
+        self,
+        df: DataFrame,
+        kind: str,
+        name: str,
+        earlier: Sequence[_Revision],
+        fingerprint: str = "",
+        renumber: bool = True,
+    ) -> bool:
         revision = _Revision(earlier[-1].number + 1 if earlier else 0, kind, _path_safe(name))
-        if any(other.name == revision.name for other in earlier):
-            return False
+        for other in earlier:
+            if other.name == revision.name:
+                _check_input(self.spark, fingerprint, f"{self.path}/{other.folder}")
+                return False
         if renumber:
             df = df.withColumn(REVISION, F.lit(revision.number))
-        _write_atomically(df, self.path, revision.folder)
+        record = partial(_record_input, self.spark, fingerprint)
+        _write_atomically(df, self.path, revision.folder, record)
         return True
 
 
-def _write_atomically(df: DataFrame, parent: str, folder: str) -> None:
+def _live(revisions: Sequence[_Revision]) -> list[_Revision]:
+    start = max((r.number for r in revisions if r.kind == "snapshot"), default=0)
+    return [revision for revision in revisions if revision.number >= start]
+
+
+def _write_atomically(
+    df: DataFrame, parent: str, folder: str, finish: Callable[[str], None]
+) -> None:
     hidden = f"_writing-{uuid4().hex}"
     df.write.parquet(f"{parent}/{hidden}")
+    finish(f"{parent}/{hidden}")
     Folder(df.sparkSession, parent).rename(hidden, folder)
 
 
+def _record_input(spark: SparkSession, fingerprint: str, path: str) -> None:
+    if fingerprint:
+        Folder(spark, path).create(f"_input-{fingerprint}")
+
+
+def _check_input(spark: SparkSession, fingerprint: str, path: str) -> None:
+    if fingerprint and not Folder(spark, path).contains(f"_input-{fingerprint}"):
+        raise NameTakenError(f"{path} was written from other input; name this delivery differently")
+
+
 def _path_safe(name: str) -> str:
     """A folder name for any write name, free of separators and of glob characters."""
     return quote(name, safe="").replace("%", "+")

@@ -12,12 +12,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaylab.sources.filesystem import Folder
 from delaylab.sources.stores import FolderStore
 from delaylab.sources.tables import file_stream
+from delaylab.workspace import measure
 
 log = logging.getLogger(__name__)
 
-# What a subscriber receives. published_at and message_id together identify a message.
+# What a subscriber receives. message_id identifies a message within its topic.
 ENVELOPE = "message_id bigint, topic_partition int, published_at timestamp, payload binary"
 
 # How much of a broker's backlog one micro-batch takes.
@@ -42,8 +44,9 @@ class Topic(Protocol):
 class FolderTopic:
     """A folder of Parquet files, read with Spark's file stream source.
 
-    A named publication is appended exactly once. Micro-batches are bounded by their size, or by
-    ``max_files_per_batch`` if that is given.
+    A named publication is appended exactly once, and its ids lie above all earlier ones. Of two
+    publications that run at the same time, one fails. Micro-batches are bounded by their size, or
+    by ``max_files_per_batch`` if that is given.
     """
 
     format = FolderStore.format
@@ -51,18 +54,25 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int | None = None):
         self._log = FolderStore(spark, path)
         self._max_files_per_batch = max_files_per_batch
+        # Holds one entry, which is named after the first id that is still free.
+        self._mark = Folder(spark, f"{self._log.path}/_next_id")
 
     def send(self, messages: DataFrame, name: str | None = None) -> DataFrame:
         """Append each ``value``, with any other columns beside it. Returns the stored envelopes."""
         name = name or uuid4().hex
+        first_id = self._next_id()
         envelopes = messages.select(
-            F.monotonically_increasing_id().alias("message_id"),
+            (F.monotonically_increasing_id() + first_id).alias("message_id"),
             F.spark_partition_id().alias("topic_partition"),
             F.current_timestamp().alias("published_at"),
             F.col("value").cast("binary").alias("payload"),
             *_side_columns(messages),
         )
-        self._log.append(envelopes, name)
+
+        def claim_ids(written: str) -> None:
+            self._mark.rename(str(first_id), str(max(first_id + 1, self._id_after(written))))
+
+        self._log.append_then(envelopes, name, claim_ids)
         return self._log.read(name)
 
     def subscribe(self, start: str = "earliest") -> DataFrame:
@@ -76,6 +86,15 @@ class FolderTopic:
         """Every envelope so far as a batch, with the columns that were sent beside it."""
         return self._log.read()
 
+    def _next_id(self) -> int:
+        if not self._mark.children():
+            self._mark.create(str(0 if self._log.is_empty() else self._id_after(self._log.path)))
+        return max(map(int, self._mark.children()))
+
+    def _id_after(self, path: str) -> int:
+        envelopes = self._log.spark.read.schema(ENVELOPE).parquet(path, recursiveFileLookup=True)
+        return measure(envelopes, free=F.coalesce(F.max("message_id") + 1, F.lit(0))).free
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -7,14 +7,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from delaylab.jobs.upkeep import load_delivery
+from delaylab.models import effects
+from delaylab.models.indexing import category_index
+from delaylab.models.learners import fit_pipeline, regression_tree, score, scored_batch
+from delaylab.models.preparation import prepared_for_fitting
 from delaylab.operators.feature_audit import yearly_drift
 from delaylab.operators.features import clean_features
 from delaylab.operators.lookup import BROADCAST_BYTES, lookup_joins
 from delaylab.operators.running_totals import running_totals
 from delaylab.plans.inputs import archived_topic, delivered_records
 from delaylab.schemas import DOCUMENT_MESSAGE
-from delaylab.sources.tables import small_table
+from delaylab.sources.stores import FolderStore
+from delaylab.sources.tables import load_table, small_table
 from delaylab.streaming.ingest import distinct_documents, message_features
+from delaylab.workspace import write_table
 from tests import made_up
 from tests.comparing import QUERIES, assert_same_rows
 
@@ -97,6 +104,93 @@ def test_a_shuffled_lookup_spreads_a_hot_key_over_many_tasks(spark, as_if_large)
     assert per_task.task.value_counts(normalize=True).max() <= 0.4
 
 
+def counting_reads(df):
+    """The same rows, and a counter of how many of them have been computed."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), reads
+
+
+@pytest.mark.parametrize("n_rows", [500, 50_000])
+def test_training_rows_keep_their_layout_at_every_size(spark, n_rows):
+    rows = made_up.frame(spark, "delay_stats", [made_up.report(minutes=n) for n in range(n_rows)])
+    train = clean_features(rows).coalesce(1)
+    with prepared_for_fitting(train, ["delay_minutes_target"]) as (_, prepared):
+        assert prepared.rdd.getNumPartitions() == 1
+        assert prepared[["delay_minutes_target"]].toArrow()[0].to_pylist() == list(range(n_rows))
+    with prepared_for_fitting(train, [], partitions=3) as (_, prepared):
+        assert prepared.rdd.getNumPartitions() == 3
+
+
+def test_a_large_vocabulary_spreads_hot_values_without_a_pass_to_find_them(
+    spark, as_if_large, set_conf
+):
+    def values(hot):
+        value = F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id").cast("string"))
+        return spark.range(0, 9600, numPartitions=32).select("id", value.alias("value"))
+
+    indexer = category_index({"value": "number"}, invalid="keep").fit(values("seen"))
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    for hot in ("seen", "unseen"):
+        rows, reads = counting_reads(values(hot))
+        tasks = indexer.transform(rows).withColumn("task", F.spark_partition_id()).toPandas()
+        assert reads.value == len(tasks) == 9600
+        assert tasks.task[tasks.value == hot].value_counts(normalize=True).max() <= 0.5
+
+
+@pytest.mark.parametrize("limit", [-1, 500])
+def test_a_micro_batch_is_computed_once_and_meets_only_its_own_vocabulary(
+    spark, as_if_large, monkeypatch, plan_of, limit
+):
+    monkeypatch.setattr("delaylab.operators.lookup.BROADCAST_BYTES", limit)
+    reports = made_up.learnable_reports()
+    history = clean_features(made_up.frame(spark, "delay_stats", reports))
+    pipeline = fit_pipeline(history, regression_tree())
+    arrived = clean_features(made_up.frame(spark, "delay_stats", [*reports[:30], made_up.report()]))
+    batch, reads = counting_reads(arrived)
+    with scored_batch(pipeline, batch) as scored:
+        assert ("SortMergeJoin" in plan_of(scored)) == (limit < 0)
+        assert_same_rows(scored, score(pipeline, arrived).collect())
+    assert reads.value == 31
+
+
+def test_a_step_towards_the_effects_does_not_shuffle_the_cells(spark, as_if_large, monkeypatch):
+    feeding_cells = []
+
+    def visit(node, parents):
+        if node.nodeName() == "InMemoryTableScan":
+            feeding_cells.append(next(name for name in parents if re.search("Join|Exchange", name)))
+        for place in range(node.children().size()):
+            visit(node.children().apply(place), [node.nodeName(), *parents])
+
+    def write_and_inspect(df, path):
+        if "/step-" in path:
+            visit(df._jdf.queryExecution().executedPlan().initialPlan(), [])
+        return write_table(df, path)
+
+    monkeypatch.setattr(effects, "write_table", write_and_inspect)
+    rows = [("hub" if n % 2 else f"a{n % 7}", f"b{n % 11}", float(n % 5)) for n in range(200)]
+    df = small_table(spark, rows, "first string, second string, y double")
+    effects.two_way_effects(df, "first", "second", F.col("y"))
+    assert set(feeding_cells) == {"SortMergeJoin"}
+
+
+def test_a_delivery_is_read_once_without_being_cached(spark, odd_tables, tmp_path, monkeypatch):
+    delivered = load_table(spark, odd_tables, "csv_lines")
+    lines, reads = counting_reads(delivered)
+    monkeypatch.setattr(type(lines), "persist", lambda *_: pytest.fail("The delivery is cached"))
+    stores = (FolderStore(spark, str(tmp_path / name)) for name in ("table", "rejects"))
+    load_delivery(lines, *stores, "first").collect()
+    assert reads.value == delivered.count()
+
+
 def test_a_flood_of_one_payload_does_not_reach_the_task_that_holds_its_state(spark, tmp_path):
     flood = [made_up.message(i, made_up.payload()) for i in range(30_000)]
     made_up.add_rows(tmp_path, "topic_messages", flood)

@@ -1,5 +1,6 @@
 """Stored tables, topics and their addresses. The hosts named here are made up and never called."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -12,13 +13,21 @@ from delaylab.jobs import upkeep
 from delaylab.jobs.workflow import ingest
 from delaylab.operators.delay_reports import AIRPORT_MONTH
 from delaylab.plans.collection import collection_upsert
+from delaylab.plans.inputs import archived_topic
 from delaylab.schemas import DOCUMENT_COLUMNS
 from delaylab.sources.addresses import open_store, open_topic
-from delaylab.sources.stores import ConnectorStore, FolderStore, KeyedStore
+from delaylab.sources.stores import (
+    ConnectorStore,
+    FolderStore,
+    KeyedStore,
+    NameTakenError,
+    fingerprint_of,
+)
 from delaylab.sources.tables import small_table
 from delaylab.sources.topics import FolderTopic, topic_publish, topic_subscribe
-from delaylab.workspace import materialize
-from tests.comparing import assert_same_rows
+from delaylab.workspace import materialize, scratch_space
+from tests import made_up
+from tests.comparing import QUERIES, assert_same_rows
 from tests.made_up import NOON, frame, payload, report
 
 
@@ -100,6 +109,43 @@ def test_merging_the_same_messages_again_changes_no_document(spark, odd_tables,
     assert_same_rows(again.select("outcome").distinct(), [("kept",), ("unchanged",)])
 
 
+def test_a_fingerprint_sees_values_and_repeats_but_not_order(spark):
+    tables = [[("a", None), ("b", "c")], [("b", "c"), ("a", None)], [(None, "a"), ("b", "c")]]
+    tables += [[("b", "c")] * 2, [("a", None)] * 2, []]
+    prints = [fingerprint_of(small_table(spark, rows, "x string, y string")) for rows in tables]
+    assert prints[0] == prints[1] and len(set(prints)) == 5
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["collection_upsert", "csv_validated_load", "monthly_totals_refresh", "saved_model_scoring"],
+)
+def test_a_used_name_takes_the_same_input_again_but_no_other(
+    spark, learnable_tables, tmp_path, name
+):
+    data, output = shutil.copytree(learnable_tables, f"{tmp_path}/data"), f"{tmp_path}/output"
+    first = QUERIES[name](spark, data, output).collect()
+    stored = set(Path(output).rglob("*"))
+    assert_same_rows(QUERIES[name](spark, data, output), first)
+
+    line = {"line_id": -1, "file_name": "b", "line_text": made_up.as_csv(report(airport="NEW"))}
+    made_up.add_rows(data, "csv_lines", [line])
+    made_up.add_rows(data, "topic_messages", [made_up.message(-1, payload(airport="NEW"))])
+    with pytest.raises(NameTakenError, match="archive"):
+        QUERIES[name](spark, data, output)
+    assert set(Path(output).rglob("*")) == stored
+
+
+def test_scratch_space_goes_after_use_and_sets_no_checkpoint_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    with scratch_space(spark, "test") as folder:
+        spark.range(3).write.parquet(f"{folder}/numbers")
+        assert Path(folder.removeprefix("file://"), "numbers").exists()
+    assert not Path(folder.removeprefix("file://")).exists()
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
     files = materialize(spark.range(3), "numbers").inputFiles()
@@ -110,11 +156,23 @@ def test_publishing_appends_and_counts_its_own_messages(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     assert topic_publish(values(spark, "a", "a", "b"), topic) == 3
     assert topic_publish(values(spark, "a"), topic) == 1
-    assert topic.read().select("published_at", "message_id").distinct().count() == 4
+    assert topic.read().select("message_id").distinct().count() == 4
     with pytest.raises(ValueError, match="earliest"):
         topic_subscribe(topic, "latest")
 
 
+@pytest.mark.parametrize("name", ["stream_features", "stream_scoring"])
+def test_message_ids_stay_a_key_over_several_publications(spark, tmp_path, name):
+    reports = made_up.learnable_reports()
+    body = made_up.as_json(reports[0])
+    made_up.add_rows(tmp_path, "delay_stats", reports)
+    made_up.add_rows(tmp_path, "topic_messages", [made_up.message(i, body) for i in (0, 1)])
+    for count in (2, 0, 3):
+        topic_publish(values(spark, *[body] * count), archived_topic(spark, str(tmp_path)))
+    ids = [row.message_id for row in QUERIES[name](spark, str(tmp_path)).collect()]
+    assert len(ids) == len(set(ids)) == 7
+
+
 def test_a_store_that_replaces_by_id_gets_the_same_id_for_a_replayed_message(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     topic_publish(values(spark, *[payload().decode()] * 3), topic)
