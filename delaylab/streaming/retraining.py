@@ -1,6 +1,7 @@
 """Live scoring whose models are refitted as reports accumulate, and replaced when that helps."""
 
 from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from delaylab.models.evaluation import IS_CLASSIFIER, MODEL, by_model, losses_over_all_rows
-from delaylab.models.learners import fit_pipeline, name_of, score
+from delaylab.models.learners import fit_pipeline, name_of, scored_batch
 from delaylab.models.registry import ModelRegistry
 from delaylab.operators.features import FEATURE_COLUMNS
 from delaylab.operators.messages import PAYLOAD
@@ -26,13 +27,13 @@ MIN_GROWTH = 0.05
 
 
 class Decision(NamedTuple):
-    """What became of one model after a batch. Versions are numbered by the batch that fitted them.
+    """What became of one model in a refit. Versions are numbered by the refit that fitted them.
 
     ``train_rows`` include the history, and ``waiting_rows`` are those of them that no candidate has
-    seen yet. The losses are null if the batch fitted no candidate.
+    seen yet. The losses are null if too few were waiting to fit a candidate.
     """
 
-    batch: int
+    refit: int
     model: str
     scored_by_version: int
     train_rows: int
@@ -42,40 +43,46 @@ class Decision(NamedTuple):
     candidate_loss: float | None = None
     promoted: bool = False
 
-    def for_next_batch(self, train_rows: int, held_out_rows: int) -> "Decision":
-        """The standing once a batch has added these rows, before any candidate is tried."""
+    @property
+    def live_version(self) -> int:
+        """The version that scores from now on."""
+        return self.refit if self.promoted else self.scored_by_version
+
+    def for_next_refit(self, train_rows: int, held_out_rows: int) -> "Decision":
+        """The standing once there are so many rows in all, before any candidate is tried."""
         return Decision(
-            batch=self.batch + 1,
+            refit=self.refit + 1,
             model=self.model,
-            scored_by_version=self.batch if self.promoted else self.scored_by_version,
-            train_rows=self.train_rows + train_rows,
-            held_out_rows=self.held_out_rows + held_out_rows,
-            waiting_rows=self.waiting_rows + train_rows,
+            scored_by_version=self.live_version,
+            train_rows=train_rows,
+            held_out_rows=held_out_rows,
+            waiting_rows=self.waiting_rows + train_rows - self.train_rows,
         )
 
     def after_trial(self, live: float, candidate: float) -> "Decision":
-        """The standing once this batch's candidate has been measured against the live version."""
+        """The standing once this refit's candidate has been measured against the live version."""
         return self._replace(
             waiting_rows=0, live_loss=live, candidate_loss=candidate, promoted=candidate < live
         )
 
 
 _DECISION_SCHEMA = (
-    "batch int, model string, scored_by_version int, train_rows bigint, held_out_rows bigint, "
+    "refit int, model string, scored_by_version int, train_rows bigint, held_out_rows bigint, "
     "waiting_rows bigint, live_loss double, candidate_loss double, promoted boolean"
 )
 
 
 class Retrainer:
-    """Scores each batch with the live models, then tries to beat them.
+    """Two jobs: a stream that scores with the live models, and a refit that tries to beat them.
 
     Version 0 is fitted on ``history``. Ingested reports are split by their payload, so that copies
     of a report are never on both sides. A candidate is fitted on all training rows once they have
     grown by the share ``min_growth``, which keeps the cost of all fits proportional to the data.
     Each of its models goes live if its loss on the held-out reports is lower than the live one's.
 
-    Everything is stored under ``root``, and a batch's decision is written last. A run that fails
-    halfway therefore repeats the batch with the same models and doubles nothing.
+    The jobs share only what is stored under ``root``, so they can run as separate applications, and
+    scoring never waits for a refit. A refit writes its decisions last, so one that fails halfway is
+    repeated with the same candidate.
     """
 
     def __init__(
@@ -88,6 +95,7 @@ class Retrainer:
         self._spark = history.sparkSession
         self._history = history.select(*FEATURE_COLUMNS)
         self._learners = learners
+        self._names = [name_of(learner) for learner in learners]
         self._min_growth = min_growth
         self._registry = ModelRegistry(self._spark, f"{root}/models")
         self._pipelines: dict[int, PipelineModel] = {}
@@ -96,67 +104,75 @@ class Retrainer:
         self.decisions = FolderStore(self._spark, f"{root}/decisions")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """The streaming job over a topic's messages."""
+        """The streaming job, which stores the features and predictions of a topic's messages."""
         sided = with_side(messages, key=PAYLOAD)
-        return named_batches(message_features(sided, ["message_id", SIDE]), self._process)
+        return named_batches(message_features(sided, ["message_id", SIDE]), self._score)
 
-    def _process(self, batch: DataFrame, name: str) -> None:
-        if self.decisions.has(name):
+    def refit(self) -> None:
+        """Decide about each model, if the stream has stored reports since the last decision."""
+        if self.features.is_empty():
+            return
+        ingested = self.features.read()
+        counts, history_rows = split_counts(ingested).first(), self._history.count()
+        totals = (history_rows + counts.train_rows, counts.test_rows)
+        standing = self._latest() or [Decision(0, name, 0, history_rows) for name in self._names]
+        if totals == (standing[0].train_rows, standing[0].held_out_rows):
+            return
+        decisions = [decision.for_next_refit(*totals) for decision in standing]
+        if self._is_due(decisions[0]):
+            decisions = self._try_candidate(decisions, *sides(ingested))
+        rows = small_table(self._spark, decisions, _DECISION_SCHEMA)
+        self.decisions.append(rows, f"refit-{decisions[0].refit}")
+
+    def _score(self, batch: DataFrame, name: str) -> None:
+        if self.predictions.has(name):
             return
         self.features.append(batch, name)
-        arrived = self.features.read(name)
-        new = split_counts(arrived).first()
-        decisions = [d.for_next_batch(new.train_rows, new.test_rows) for d in self._standing()]
-
-        live = {decision.scored_by_version for decision in decisions}
-        candidate = {decisions[0].batch} if self._is_due(decisions[0]) else set()
-        self._pipelines = self._per_version(live | candidate, self._load_or_fit)
-        self.predictions.append(self._predict(arrived, decisions), name)
-        if candidate:
-            decisions = self._try_candidate(decisions)
-        self.decisions.append(small_table(self._spark, decisions, _DECISION_SCHEMA), name)
-
-    def _standing(self) -> list[Decision]:
-        """The latest decision about each model."""
+        live = dict.fromkeys(self._names, 0) | {d.model: d.live_version for d in self._latest()}
+        self._pipelines = self._per_version(set(live.values()), self._load)
+        with ExitStack() as stack:
+            parts = []
+            for version, pipeline in self._pipelines.items():
+                scored = stack.enter_context(scored_batch(pipeline, self.features.read(name)))
+                is_live = F.col(MODEL).isin([model for model in live if live[model] == version])
+                predictions = by_model(pipeline, scored, ["message_id"]).where(is_live)
+                parts.append(predictions.drop(IS_CLASSIFIER).withColumn("version", F.lit(version)))
+            self.predictions.append(reduce(DataFrame.unionByName, parts), name)
+
+    def _latest(self) -> list[Decision]:
+        """The latest decision about each model, if there has been one."""
         if self.decisions.is_empty():
-            rows = self._history.count()
-            return [Decision(0, name_of(learner), 0, rows) for learner in self._learners]
-        latest = self.decisions.read().orderBy(F.desc("batch")).limit(len(self._learners))
-        return [Decision(*row) for row in latest.collect()]
+            return []
+        latest = self.decisions.read().orderBy(F.desc("refit"))
+        return [Decision(*row) for row in latest.take(len(self._learners))]
 
     def _is_due(self, standing: Decision) -> bool:
         enough = max(self._min_growth * (standing.train_rows - standing.waiting_rows), 1)
         return standing.waiting_rows >= enough and standing.held_out_rows > 0
 
-    def _load_or_fit(self, version: int) -> PipelineModel:
+    def _load(self, version: int) -> PipelineModel:
+        """A version that has gone live. The first is fitted when it is first needed."""
         if version in self._pipelines:
             return self._pipelines[version]
-        return self._registry.load_or_fit(f"version-{version}", partial(self._fit, version))
-
-    def _fit(self, version: int) -> PipelineModel:
-        train = self._history
-        if version > 0:
-            ingested, _ = sides(self.features.read())
-            train = train.unionByName(ingested.select(*FEATURE_COLUMNS))
-        return fit_pipeline(train, *self._learners)
-
-    def _predict(self, arrived: DataFrame, decisions: Sequence[Decision]) -> DataFrame:
-        parts = []
-        for version in {decision.scored_by_version for decision in decisions}:
-            pipeline = self._pipelines[version]
-            live_models = [d.model for d in decisions if d.scored_by_version == version]
-            predictions = by_model(pipeline, score(pipeline, arrived), ["message_id"])
-            live = predictions.where(F.col(MODEL).isin(live_models)).drop(IS_CLASSIFIER)
-            parts.append(live.withColumn("version", F.lit(version)))
-        return reduce(DataFrame.unionByName, parts)
-
-    def _try_candidate(self, decisions: Sequence[Decision]) -> list[Decision]:
-        _, held_out = sides(self.features.read())
-        losses = self._per_version(
-            self._pipelines, lambda v: losses_over_all_rows(self._pipelines[v], held_out)
-        )
+        return self._registry.load(f"version-{version}") if version else self._fit(0, self._history)
+
+    def _fit(self, version: int, train: DataFrame) -> PipelineModel:
+        fit = partial(fit_pipeline, train, *self._learners)
+        return self._registry.load_or_fit(f"version-{version}", fit)
+
+    def _try_candidate(
+        self, decisions: Sequence[Decision], ingested: DataFrame, held_out: DataFrame
+    ) -> list[Decision]:
+        number = decisions[0].refit
+        train = self._history.unionByName(ingested.select(*FEATURE_COLUMNS))
+
+        def losses_of(version: int) -> dict[str, float]:
+            pipeline = self._fit(number, train) if version == number else self._load(version)
+            return losses_over_all_rows(pipeline, held_out)
+
+        losses = self._per_version({number, *(d.scored_by_version for d in decisions)}, losses_of)
         return [
-            d.after_trial(losses[d.scored_by_version][d.model], losses[d.batch][d.model])
+            d.after_trial(losses[d.scored_by_version][d.model], losses[number][d.model])
             for d in decisions
         ]
 

@@ -1,7 +1,6 @@
 """Live scoring that refits its models as reports accumulate."""
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from delaylab.models.learners import regression_tree
 from delaylab.operators.features import clean_features
@@ -13,8 +12,8 @@ from tests.comparing import assert_same_rows
 
 
 def test_a_candidate_goes_live_only_if_it_is_strictly_better():
-    trial = Decision(batch=3, model="tree", scored_by_version=1, train_rows=10, waiting_rows=4)
-    following = [trial.after_trial(5.0, loss).for_next_batch(2, 1) for loss in (4.0, 5.0, 6.0)]
+    trial = Decision(refit=3, model="tree", scored_by_version=1, train_rows=10, waiting_rows=4)
+    following = [trial.after_trial(5.0, loss).for_next_refit(12, 1) for loss in (4.0, 5.0, 6.0)]
     assert [decision.scored_by_version for decision in following] == [3, 1, 1]
     assert following[0] == Decision(4, "tree", 3, train_rows=12, held_out_rows=1, waiting_rows=2)
 
@@ -39,12 +38,19 @@ def test_new_airports_are_scored_once_a_better_version_is_live(spark, tmp_path,
 
     deliver(0, [known, *new])
     failing = restarted()
+    run(failing)
+    assert failing.predictions.read().count() == 1
+    assert [path.name for path in (tmp_path / "state" / "models").iterdir()] == ["version-0"]
     monkeypatch.setattr(failing.decisions, "append", crash)
-    with pytest.raises(StreamingQueryException, match="made-up"):
-        run(failing)
+    with pytest.raises(OSError, match="made-up"):
+        failing.refit()
+    restarted().refit()
+
     deliver(1000, [known, new[0], made_up.report(flights=0)])
+    run(failing)
     retrainer = restarted()
-    run(retrainer)
+    for _ in range(2):
+        retrainer.refit()
 
     first, second = sorted(Decision(*row) for row in retrainer.decisions.read().collect())
     assert first.scored_by_version == 0 and first.promoted
