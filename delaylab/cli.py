@@ -23,7 +23,13 @@ from delaylab.schemas import AIRPORT, CSV_SCHEMA, DOCUMENT_MESSAGE, REPORT_MESSA
 from delaylab.session import build_session
 from delaylab.sources import csv_files
 from delaylab.sources.addresses import open_store, open_topic
-from delaylab.sources.stores import KeyedStore
+from delaylab.sources.csv_layouts import (
+    BY_HEADER,
+    LayoutError,
+    layout_errors,
+    refusing_other_headers,
+)
+from delaylab.sources.stores import KeyedStore, NameTakenError
 from delaylab.sources.topics import topic_subscribe
 from delaylab.streaming import aggregates, ingest
 from delaylab.streaming.retraining import MIN_GROWTH, Retrainer
@@ -51,18 +57,21 @@ _QUERY_PARAMETERS = {
 _USER_ERRORS = (
     AnalysisException,
     GateError,
+    LayoutError,
+    NameTakenError,
     argparse.ArgumentError,
     csv_files.UnreadableInputError,
 )
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 for an unusable option or location or too few rows, else 0."""
+    """Run one command. Returns 1 for an unusable option, location or input, else 0."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(build_session(f"delaylab {args.command}"), args)
+        with layout_errors():
+            args.run(build_session(f"delaylab {args.command}"), args)
     except _USER_ERRORS as error:
         log.error("%s", error)
         return 1
@@ -98,6 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--quarantine", required=True, help="store for the rejected lines")
     options.add_argument("--delivery", required=True, help="name under which to load them, once")
 
+    options = command("distribute", _distribute, _csv_path, _collection_option, _topic_options)
+    options.add_argument("--delivery", help="name under which folders take the files only once")
+
     options = command("analyze", _analyze, _csv_options, _analysis_options)
     options.add_argument("--fallback", action="append", default=[], help="read this if --csv fails")
     command("analyze-stored", _analyze_stored, _collection_option, _analysis_options)
@@ -106,11 +118,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("relay", _relay, *route)
     command("run", _run, *route, _analysis_options)
 
-    options = command("retrain", _retrain, _topic_options, _stream_options)
-    options.add_argument("--history", required=True, help="reports for the first models")
-    options.add_argument("--state", required=True, help="folder for models, scores and decisions")
-    about = "share by which the training rows must grow before a refit"
-    options.add_argument("--min-growth", type=float, default=MIN_GROWTH, help=about)
+    command("retrain", _retrain, _topic_options, _stream_options, _retraining_options)
+    command("refit", _refit, _retraining_options)
 
     options = command("score", _score, _csv_options, _models_option)
     options.add_argument("--output", required=True, help="new folder for the predictions")
@@ -137,7 +146,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the CSV files that have arrived in a folder since the last run."""
-    lines = csv_files.stream_lines(spark, args.csv)
+    lines = refusing_other_headers(csv_files.stream_lines(spark, args.csv), CSV_SCHEMA)
     _run_stream(ingest.feed_lines(lines, open_topic(spark, args.topic)), args)
 
 
@@ -164,7 +173,14 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the sound records of CSV files straight into a collection, and quarantine the rest."""
     stores = (open_store(spark, args.collection), open_store(spark, args.quarantine))
-    _show("lines", load_delivery(csv_files.read_lines(spark, args.csv), *stores, args.delivery))
+    lines = refusing_other_headers(csv_files.read_lines(spark, args.csv), CSV_SCHEMA)
+    _show("lines", load_delivery(lines, *stores, args.delivery))
+
+
+def _distribute(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV files of any layouts into a collection, and publish their records as well."""
+    table, topic = open_store(spark, args.collection), open_topic(spark, args.topic)
+    workflow.load_and_publish(spark, args.csv, table, topic, args.delivery)
 
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -194,11 +210,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score a topic's messages, refitting and replacing the models as reports accumulate."""
-    history = clean_features(open_store(spark, args.history).read())
-    learners = [random_forest(), regression_tree()]
-    retrainer = Retrainer(history, learners, args.state, args.min_growth)
+    """Score a topic's messages with the live models, then refit; with --every, only score."""
+    retrainer = _retrainer(spark, args)
     _run_stream(retrainer.writer(_messages(spark, args)), args)
+    if not args.every:
+        retrainer.refit()
+
+
+def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit new models on the reports scored so far, and put live those that do better."""
+    _retrainer(spark, args).refit()
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -237,6 +258,11 @@ def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return topic_subscribe(open_topic(spark, args.topic))
 
 
+def _retrainer(spark: SparkSession, args: argparse.Namespace) -> Retrainer:
+    history = clean_features(open_store(spark, args.history).read())
+    return Retrainer(history, [random_forest(), regression_tree()], args.state, args.min_growth)
+
+
 def _run_stream(writer: DataStreamWriter, args: argparse.Namespace) -> None:
     resumable = stream_resume(writer, args.checkpoint)
     if args.every:
@@ -269,8 +295,8 @@ def _csv_path(options: argparse.ArgumentParser) -> None:
 
 def _csv_options(options: argparse.ArgumentParser) -> None:
     _csv_path(options)
-    about = "take columns from the header and types from the data"
-    _switch(options, "--infer-schema", "schema", None, CSV_SCHEMA, about)
+    about = "take the columns' types from the data; all files must have the same header"
+    _switch(options, "--infer-schema", "schema", None, BY_HEADER, about)
 
 
 def _topic_options(options: argparse.ArgumentParser) -> None:
@@ -291,6 +317,13 @@ def _stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
 
 
+def _retraining_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--history", required=True, help="reports for the first models")
+    options.add_argument("--state", required=True, help="folder for models, scores and decisions")
+    about = "share by which the training rows must grow before a refit"
+    options.add_argument("--min-growth", type=float, default=MIN_GROWTH, help=about)
+
+
 def _models_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--analysis", required=True, help="the output folder of an analysis")
 

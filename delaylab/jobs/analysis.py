@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.functions.columns import any_null
+from delaylab.functions.columns import any_null, sum_or_zero
 from delaylab.models.evaluation import MODEL, Evaluation, evaluate_models
 from delaylab.models.indexing import category_index
 from delaylab.models.learners import (
@@ -23,6 +23,7 @@ from delaylab.models.preparation import MODEL_INPUTS
 from delaylab.operators.features import (
     CATEGORIES,
     LABEL,
+    TARGET,
     clean_features,
     delay_features,
     id_columns,
@@ -60,9 +61,10 @@ class RowCounts(NamedTuple):
 
 @dataclass(frozen=True)
 class Analysis:
-    """The fitted models, their evaluation, and the number of rows behind them."""
+    """The fitted models, their evaluation, and the rows behind them with their control total."""
 
     counts: RowCounts
+    raw_minutes: int
     pipeline: PipelineModel
     evaluation: Evaluation
 
@@ -123,21 +125,25 @@ def analyze(
 ) -> Analysis:
     """Clean and split the reports, then fit and evaluate two classifiers and a regressor.
 
-    Reports are split by ``record_id`` if they have one, and otherwise at random. They are read
+    Reports are split by ``record_id`` if any has one, and otherwise at random. They are read
     only once: their features and sides are written down, and all later steps start from there.
 
     Raises :class:`GateError` below ``min_rows`` reports, or if no row is left to train or to score.
     """
+    if id_columns(reports) and reports.where(F.isnotnull(RECORD_ID)).isEmpty():
+        reports = reports.drop(RECORD_ID)
     features = materialize(_sided_features(reports), "features")
-    stages = measure(features, raw_rows=F.count("*"), clean_rows=F.count(SIDE), **side_counts())
-    counts = RowCounts(**stages.asDict())
+    stages = {"raw_rows": F.count("*"), "clean_rows": F.count(SIDE), **side_counts()}
+    control_total = sum_or_zero(F.col(TARGET).try_cast("long"))
+    minutes, *sizes = measure(features, minutes=control_total, **stages)
+    counts = RowCounts(*sizes)
     log.info("Analysing %s", counts)
     require_rows("raw", counts.raw_rows, min_rows)
 
     train, test = sides(features)
     learners = (logistic_regression(), random_forest(), regression_tree())
     pipeline = fit_pipeline(train, *learners, inputs=inputs)
-    return Analysis(counts, pipeline, evaluate_models(pipeline, test, id_columns(reports)))
+    return Analysis(counts, minutes, pipeline, evaluate_models(pipeline, test, id_columns(reports)))
 
 
 def _sided_features(reports: DataFrame) -> DataFrame:

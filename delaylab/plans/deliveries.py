@@ -41,7 +41,7 @@ def csv_validated_load(
 def publish_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every delivered record as one JSON message, and return the topic's messages."""
     topic = FolderTopic(spark, f"{output_folder(spark, output_dir)}/topic")
-    publish_files(spark, delivered_files(spark, data_dir), topic)
+    publish_files(spark, delivered_files(spark, data_dir), topic, CSV_SCHEMA)
     return _values(topic)
 
 
@@ -79,7 +79,7 @@ def live_broker_to_store(
     log = open_topic(spark, topic or f"{folder}/topic")
     store = open_store(spark, collection or f"{folder}/collection")
     files = delivered_files(spark, data_dir)
-    published = publish_and_ingest(spark, files, log, store, f"{folder}/checkpoint")
+    published = publish_and_ingest(spark, files, log, store, f"{folder}/checkpoint", CSV_SCHEMA)
     return row_count(store.read()).select(
         F.lit(log.format).alias("topic_format"),
         F.lit(store.format).alias("collection_format"),

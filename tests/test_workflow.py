@@ -125,6 +125,41 @@ def test_commands_that_move_records(spark, run, tmp_path):
     assert stored("wide").columns == stored("loaded").columns == list(made_up.report())
 
 
+def test_the_feed_takes_a_file_dated_a_year_back_once(spark, run, tmp_path):
+    line = "feed --csv @csv --topic @topic --checkpoint @fed"
+    made_up.write_csv(tmp_path / "csv", [made_up.report()] * 5)
+    assert run(line) == 0
+    made_up.backdate(made_up.write_csv(tmp_path / "csv", [made_up.report()] * 3), days=365)
+    assert run(line) == run(line) == 0
+    assert FolderTopic(spark, f"{tmp_path}/topic").read().count() == 8
+
+
+def test_a_file_without_ids_is_read_by_name_or_refused(spark, run, tmp_path, caplog):
+    (tmp_path / "csv").mkdir()
+    with open(tmp_path / "csv" / "no_ids.csv", "w", newline="", encoding="utf-8") as file:
+        rows = ([*list(report.values())[1:], "Town"] for report in DELIVERED)
+        csv.writer(file).writerows([[*CSV_SCHEMA.names[1:], "Airport.City"], *rows])
+
+    for line in [
+        "feed --csv @csv --topic @fed --checkpoint @progress",
+        "load --csv @csv --collection @loaded --quarantine @rejected --delivery first",
+    ]:
+        caplog.clear()
+        assert run(line) == 1
+        assert "no_ids.csv: Airport.Code," in caplog.text
+
+    for _ in range(2):
+        assert run("distribute --csv @csv --collection @table --topic @topic --delivery first") == 0
+    wanted = [[None, *list(report.values())[1:], "Town"] for report in DELIVERED]
+    assert_same_rows(FolderStore(spark, f"{tmp_path}/table").read(), wanted)
+    messages = FolderTopic(spark, f"{tmp_path}/topic").read().collect()
+    assert [b'"Airport_City":"Town"' in row.payload for row in messages] == [True] * len(DELIVERED)
+
+    assert run("analyze --csv @csv --output @analysis") == 0
+    forest = spark.read.parquet(f"{tmp_path}/analysis/summary").where("model = 'forest'").first()
+    assert forest.raw_rows == len(DELIVERED) and forest.accuracy >= 0.95
+
+
 def test_the_query_command_prints_or_writes(spark, run, tmp_path, capsys):
     made_up.add_rows(tmp_path / "data", "delay_stats", [made_up.report()])
     assert run("query worst_airports --data @data") == 0
