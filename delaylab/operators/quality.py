@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
 from delaylab.functions import months
-from delaylab.functions.columns import any_null, sum_or_zero
+from delaylab.functions.columns import any_null, struct_pack, sum_or_zero
 from delaylab.functions.spellings import standard_airport_code, standard_carrier_list
 from delaylab.schemas import (
     AIRPORT,
@@ -96,11 +96,12 @@ def implausible_records(reports: DataFrame) -> DataFrame:
 def repeated_ids(df: DataFrame, id_column: str) -> DataFrame:
     """The unique ids of the rows that equal a row with a smaller id in all other columns.
 
-    They are all ids but the first of each group. Taking those away joins on the unique id, so even
-    a huge group of copies is never gathered in one task.
+    Rows are compared by a SHA-256 digest, so that long texts are not shuffled. The result is all
+    ids but the first of each group. Taking those away joins on the unique id, so even a huge group
+    of copies is never gathered in one task.
     """
-    values = [name for name in df.columns if name != id_column]
-    originals = df.groupBy(*values).agg(F.min(id_column).alias(id_column)).select(id_column)
+    digest = F.unhex(F.sha2(F.to_json(struct_pack(df, exclude=[id_column])), 256))
+    originals = df.groupBy(digest).agg(F.min(id_column).alias(id_column)).select(id_column)
     return df.select(id_column).join(originals, id_column, "left_anti")
 
 

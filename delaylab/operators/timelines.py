@@ -54,8 +54,12 @@ def name_history(reports: DataFrame) -> DataFrame:
 
 
 def carrier_changes(reports: DataFrame) -> DataFrame:
-    """Each ``carrier`` that ``entered`` or ``left`` an airport since its last year with a list."""
-    lists = _dated(reports).select(AIRPORT, "year", CARRIERS).dropna().distinct()
+    """Each ``carrier`` that ``entered`` or ``left`` an airport since its last year with carriers.
+
+    A list that names no carrier counts as missing, so a year with only such lists is passed over.
+    """
+    distinct = _dated(reports).select(AIRPORT, "year", CARRIERS).distinct()
+    lists = distinct.where(F.col(CARRIERS).rlike("[^ ,]"))
     served = lists.select(
         AIRPORT, "year", F.explode(carrier_names(F.col(CARRIERS))).alias("carrier")
     ).distinct()

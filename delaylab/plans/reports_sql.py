@@ -89,7 +89,7 @@ WITH served AS (
 ),
 steps AS (
     SELECT *, lag(carriers) OVER (PARTITION BY airport_code ORDER BY report_year) AS earlier
-    FROM served QUALIFY earlier IS NOT NULL
+    FROM served WHERE carriers <> [] QUALIFY earlier IS NOT NULL
 )
 SELECT airport_code, report_year, carrier, if(carrier IN carriers, 'entered', 'left') AS change
 FROM (SELECT *, unnest(list_distinct(carriers || earlier)) AS carrier FROM steps)
