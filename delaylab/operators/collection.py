@@ -1,16 +1,30 @@
 """Upkeep and analysis of the append-only document collection."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.functions.columns import all_null
 from delaylab.operators.delay_reports import avg_delay, delayed_reports, has_traffic, traffic_sums
-from delaylab.operators.lookup import ENTRY_OVERHEAD_BYTES, lookup_joins
-from delaylab.schemas import AIRPORT, AIRPORT_NAME, DOCUMENT_COLUMNS, TIME_LABEL
-from delaylab.workspace import materialize
+from delaylab.operators.features import delay_features, is_complete
+from delaylab.operators.lookup import ENTRY_OVERHEAD_BYTES, lookup_bytes, lookup_joins
+from delaylab.schemas import (
+    AIRPORT,
+    AIRPORT_NAME,
+    CSV_SCHEMA,
+    DOCUMENT_COLUMNS,
+    RECORD_ID,
+    TIME_LABEL,
+    column_name,
+)
+from delaylab.workspace import materialize, measure
 
 DOC_ID = "doc_id"
 
+_REPORT_FIELDS = [name for name in map(column_name, CSV_SCHEMA.names) if name != RECORD_ID]
+
 
 def compact(documents: DataFrame) -> DataFrame:
     """Each distinct document once, under its first id and with its number of ``copies``.
@@ -48,6 +62,47 @@ def reconcile(reports: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def migrate(documents: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each document with the four fields that analysis needs, from the reports that it came from.
+
+    Those are the reports that equal it in all six stored fields, nulls included. The ``outcome`` is
+    ``blank`` for an all-null document, ``unmatched`` without such reports, ``ambiguous`` if they
+    disagree, and else ``completed``; only then are the fields filled. ``usable`` says whether
+    cleaning would keep the document for training.
+
+    The reports are reduced to one row per digest of the six fields, so copies multiply nothing and
+    their long texts are not shuffled.
+    """
+    added = [name for name in _REPORT_FIELDS if name not in DOCUMENT_COLUMNS]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*DOCUMENT_COLUMNS)), 256)).alias("digest")
+    is_blank = all_null(DOCUMENT_COLUMNS)
+    agreements = [
+        F.min(name).eqNullSafe(F.max(name)) & F.count(name).isin(F.lit(0), F.count("*"))
+        for name in added
+    ]
+    relevant = _beside_stored_labels(reports.where(~is_blank), documents, "left_semi")
+    sources = materialize(
+        relevant.groupBy(digest).agg(
+            reduce(and_, agreements).alias("agreed"), *[F.min(name).alias(name) for name in added]
+        ),
+        "sources",
+    )
+
+    keyed = documents.select(DOC_ID, *DOCUMENT_COLUMNS, digest)
+    size = measure(sources, bytes=lookup_bytes("digest")).bytes
+    (join,) = lookup_joins(keyed, {("digest",): size})
+    agreed = F.col("agreed")
+    outcome = (
+        F.when(is_blank, "blank")
+        .when(agreed.isNull(), "unmatched")
+        .when(agreed, "completed")
+        .otherwise("ambiguous")
+    )
+    filled = join(keyed, sources, "left").withColumns({n: F.when(agreed, F.col(n)) for n in added})
+    packed = filled.withColumn("doc", F.struct(DOC_ID, *_REPORT_FIELDS, outcome.alias("outcome")))
+    return delay_features(packed, ["doc"]).select("doc.*", is_complete().alias("usable"))
+
+
 def delay_summary(documents: DataFrame) -> DataFrame:
     """Per airport, its most recently stored name, its delayed reports and its delay per flight."""
     id_if_named = F.when(F.col(AIRPORT_NAME).isNotNull(), F.col(DOC_ID))
@@ -69,11 +124,16 @@ def _blank_unstored_months(reports: DataFrame, documents: DataFrame) -> DataFram
 
     Such reports are missing whatever they hold, so they can be counted instead of shuffled.
     """
-    label_hash = F.xxhash64(TIME_LABEL).alias("label_hash")
-    labels = materialize(documents.groupBy(label_hash).count(), "labels")
-    hashed = reports.select(*DOCUMENT_COLUMNS, label_hash)
-    (join,) = lookup_joins(hashed, {("label_hash",): labels.count() * ENTRY_OVERHEAD_BYTES})
     values = [name for name in DOCUMENT_COLUMNS if name != TIME_LABEL]
-    return join(hashed, labels, "left").select(
+    return _beside_stored_labels(reports.select(*DOCUMENT_COLUMNS), documents, "left").select(
         TIME_LABEL, *[F.when(F.isnotnull("count"), F.col(name)).alias(name) for name in values]
     )
+
+
+def _beside_stored_labels(reports: DataFrame, documents: DataFrame, how: str) -> DataFrame:
+    """The reports joined to the ``count`` of stored documents with their time label."""
+    label_hash = F.xxhash64(TIME_LABEL).alias("label_hash")
+    labels = materialize(documents.groupBy(label_hash).count(), "labels")
+    hashed = reports.select("*", label_hash)
+    (join,) = lookup_joins(hashed, {("label_hash",): labels.count() * ENTRY_OVERHEAD_BYTES})
+    return join(hashed, labels, how)

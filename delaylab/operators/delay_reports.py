@@ -24,6 +24,7 @@ from delaylab.schemas import (
 
 AIRPORT_MONTH = (AIRPORT, TIME_LABEL)
 TRAFFIC = ("reports", "flights", "minutes")
+PROFILE = ("avg_delay", "cancellation_ratio", "nas_delay_ratio", "carrier_delay_ratio")
 
 _CAUSES = ("nas_minutes", "carrier_minutes")
 
@@ -83,6 +84,21 @@ def airport_month_delays(reports: DataFrame) -> DataFrame:
     )
 
 
+def airport_profiles(reports: DataFrame, min_months: int = 12) -> DataFrame:
+    """The ``PROFILE`` of each airport with ``min_months`` reported months, over all of them."""
+    sums = [F.sum(name).alias(name) for name in ("flights", "minutes", "cancelled", *_CAUSES)]
+    cancellations = ratios.cancellation_ratio(F.col("cancelled"), F.col("flights"))
+    measures = {"avg_delay": avg_delay(), "cancellation_ratio": cancellations, **_cause_shares()}
+    return (
+        monthly_totals(reports)
+        .groupBy(AIRPORT)
+        .agg(F.count("*").alias("n_months"), *sums)
+        .where(F.col("n_months") >= min_months)
+        .withColumns(measures)
+        .select(AIRPORT, *PROFILE)
+    )
+
+
 def cause_share_rollup(reports: DataFrame) -> DataFrame:
     """Minutes by cause for each airport and year, each airport, each year and overall."""
     yearly = (

@@ -29,6 +29,14 @@ def collection_compact(
     return write_table(collection.compact(_documents(spark, data_dir)), path)
 
 
+def collection_migrate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the collection anew with the four fields that the models need, from the history."""
+    migrated = collection.migrate(_documents(spark, data_dir), history(spark, data_dir))
+    return write_table(migrated, f"{output_folder(spark, output_dir)}/collection")
+
+
 def collection_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the source reports that the collection lost, doubled or altered."""
     return collection.reconcile(history(spark, data_dir), _documents(spark, data_dir))

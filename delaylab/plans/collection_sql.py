@@ -1,6 +1,9 @@
 """DuckDB statements of the results of :mod:`delaylab.plans.collection`."""
 
-from delaylab.plans.inputs_sql import DECODED_MESSAGES, DOCUMENT, HAS_TRAFFIC, IS_BLANK
+from delaylab.plans.inputs_sql import DECODED_MESSAGES, DOCUMENT, HAS_TRAFFIC, IS_BLANK, features_of
+from delaylab.schemas import DOCUMENT_COLUMNS
+
+_SAME_DOCUMENT = " AND ".join(f"d.{c} IS NOT DISTINCT FROM s.{c}" for c in DOCUMENT_COLUMNS)
 
 COLLECTION_UPSERT = f"""
 WITH {DECODED_MESSAGES},
@@ -26,6 +29,31 @@ SELECT min(doc_id) AS doc_id, {DOCUMENT}, count(*) AS copies
 FROM history_docs WHERE NOT ({IS_BLANK}) GROUP BY {DOCUMENT}
 """
 
+COLLECTION_MIGRATE = f"""
+WITH sources AS (
+    SELECT {DOCUMENT}, list(DISTINCT [time_month, statistics_flights_cancelled,
+        statistics_minutes_delayed_national_aviation_system,
+        statistics_minutes_delayed_carrier]) AS variants
+    FROM delay_stats GROUP BY ALL
+),
+judged AS (
+    SELECT *,
+        CASE WHEN {IS_BLANK} THEN 'blank' WHEN variants IS NULL THEN 'unmatched'
+             WHEN len(variants) > 1 THEN 'ambiguous' ELSE 'completed' END AS outcome,
+        if(outcome = 'completed', variants[1], NULL) AS added
+    FROM (SELECT d.*, variants FROM history_docs d LEFT JOIN sources s ON {_SAME_DOCUMENT})
+),
+migrated AS (
+    SELECT doc_id, airport_code, airport_name, time_label, added[1] AS time_month,
+        statistics_carriers_names, statistics_flights_total,
+        added[2] AS statistics_flights_cancelled, statistics_minutes_delayed_total,
+        added[3] AS statistics_minutes_delayed_national_aviation_system,
+        added[4] AS statistics_minutes_delayed_carrier, outcome
+    FROM judged
+),{features_of("migrated")}
+SELECT *, doc_id IN (SELECT doc_id FROM clean) AS usable FROM migrated
+"""
+
 COLLECTION_RECONCILE = f"""
 WITH source AS (SELECT {DOCUMENT} FROM delay_stats),
 store AS (SELECT {DOCUMENT} FROM history_docs),

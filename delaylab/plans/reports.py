@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from delaylab.jobs.upkeep import add_to_monthly_totals, merge_report, seed_monthly_totals
 from delaylab.models.effects import two_way_effects
 from delaylab.models.forecast import backtest
+from delaylab.models.segments import with_segments
 from delaylab.operators import delay_reports, timelines
 from delaylab.operators.delay_reports import AIRPORT_MONTH, TRAFFIC
 from delaylab.operators.merges import OUTCOME
@@ -75,6 +76,12 @@ def airport_trend_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_reports.airport_trends(history(spark, data_dir))
 
 
+def airport_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five groups of airports with similar delays, cancellations and causes, to compare peers."""
+    profiles = delay_reports.airport_profiles(history(spark, data_dir))
+    return with_segments(profiles, delay_reports.PROFILE)
+
+
 def category_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport's part in delay per flight, separated from the carrier list's."""
     reports = history(spark, data_dir).where(delay_reports.has_traffic() & F.isnotnull(CARRIERS))

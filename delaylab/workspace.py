@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A table written there outlives any executor, cuts the lineage of iterative jobs and can be read
-column by column. Each gets a new subfolder, which goes away when the application ends at the latest.
+column by column. Each gets a new subfolder, which goes away with the application at the latest.
 """
 
 import tempfile

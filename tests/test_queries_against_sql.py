@@ -17,6 +17,7 @@ def test_query_matches_its_sql(spark, request, name, tables):
     [
         "best_decision_thresholds",
         "category_index",
+        "collection_migrate",
         "collection_reconcile",
         "feature_drift",
         "feature_scales",
