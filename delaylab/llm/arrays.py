@@ -79,7 +79,7 @@ def unpacked(rows: pa.Array, dtype: np.dtype) -> np.ndarray:
 
 
 def marked_spans(mask: np.ndarray, bounds: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
-    """For each stretch of ``mask``, its true runs as ``start`` and ``end``, and their total size."""
+    """Per stretch of ``mask``, its true runs as ``start`` and ``end``, and their total size."""
     edges = np.unique(np.concatenate((*true_runs(mask), bounds)))
     is_marked = mask[edges[:-1]]
     starts, ends = edges[:-1][is_marked], edges[1:][is_marked]
@@ -108,6 +108,10 @@ class Groups:
         """The index of one member of each group."""
         return self._order[self._starts]
 
+    def numbers(self) -> np.ndarray:
+        """The number of each member's group."""
+        return self.spread(np.arange(len(self.sizes)))
+
     def reduce(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Combine one value per member into one per group."""
         return combine.reduceat(values[self._order], self._starts)

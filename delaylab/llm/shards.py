@@ -8,13 +8,19 @@ dealt into shards of a few megabytes, and a join has three steps:
    Each partition works out one reply per record, such as the key's count in the corpus.
 3. The replies are shuffled back, and meet their shard in a cogroup.
 
-A key that fills a third of the corpus thus costs one record per shard. Shards depend on nothing but
-the documents, so a task that is run again sees the same records in the same order.
+A row is only worth its overhead if it holds many records, so nobody sends to more than ``FAN_OUT``
+receivers. With more shards than that, records pass through relays, each of which merges one range
+of keys from a group of senders. Replies retrace the path. Even a key that occurs in every document
+thus reaches a task at most ``FAN_OUT`` times.
+
+Shards depend on nothing but the documents, so a task that is run again after a failure sees the
+same records in the same order.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -31,23 +37,31 @@ from delaylab.workspace import measure
 SHARD_BYTES = 4 * 1024 * 1024
 # What a row counts besides its text, so that a flood of empty texts is split up too.
 ROW_OVERHEAD_BYTES = 64
+FAN_OUT = 8192
 
 _REPLIES = "shard int, topic string, partition int, replies binary"
 _QUESTIONS = "topic string, partition int, shard int, n_records int, fields array<binary>"
 _LAST = np.iinfo(np.int64).max
 
 
+def _sort_by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(_hashes(records), kind="stable")
+    return records.take(order), np.argsort(order)
+
+
 @dataclass(frozen=True)
 class Topic:
     """A kind of question: its ``record``, the ``reply`` to one, and how a partition answers.
 
     Records have a field ``key`` that begins with a 64-bit hash. Equal keys share a partition.
+    ``merge`` gives the records that a relay passes on, by key, and which of them stands for each.
     """
 
     name: str
     record: np.dtype
     reply: np.dtype
     answer: Callable[[np.ndarray], np.ndarray]
+    merge: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]] = _sort_by_key
 
 
 class Shard:
@@ -66,8 +80,7 @@ class Shard:
 
     def received(self, topic: str, reply: np.dtype) -> np.ndarray:
         """The replies on a topic, in the order in which the shard asked."""
-        own = self._replies.filter(pc.equal(self._replies["topic"], topic))
-        return unpacked(own.sort_by("partition")["replies"].combine_chunks(), reply)
+        return _replies_in(self._replies.filter(pc.equal(self._replies["topic"], topic)), reply)
 
 
 @dataclass(frozen=True)
@@ -86,7 +99,7 @@ class Tally:
         """The question for each key's total over all shards."""
         key = ("key", np.uint64, (2,) if self.wide_keys else ())
         record = np.dtype([key, ("value", np.int64)])
-        return Topic(self.name, record, np.dtype(np.int64), self._join_to_totals)
+        return Topic(self.name, record, np.dtype(np.int64), self._join_to_totals, self._merge)
 
     def records(self, keys: np.ndarray, values: np.ndarray | int = 1) -> np.ndarray:
         """One shard's part of the table: a record per distinct key."""
@@ -102,6 +115,9 @@ class Tally:
         groups = Groups(np.ascontiguousarray(records["key"]))
         return groups.spread(groups.reduce(self.combine, records["value"]))
 
+    def _merge(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.records(records["key"], records["value"]), Groups(records["key"]).numbers()
+
 
 class ShardedCorpus:
     """Documents dealt into shards of about ``shard_bytes`` of text. A null text counts as empty.
@@ -143,10 +159,9 @@ class ShardedCorpus:
         replies: Sequence[DataFrame] = (),
     ) -> DataFrame:
         """The replies to all shards' ``questions``: for each topic, records sorted by key."""
-        send = partial(_send, topics, questions, self.n_shards)
-        by_name = {topic.name: topic for topic in topics}
-        partitions = self.apply(send, _QUESTIONS, replies).groupBy("topic", "partition")
-        return partitions.applyInArrow(lambda rows: _reply(by_name, rows), _REPLIES)
+        network = _Network.between(self.n_shards, topics)
+        asked = self.apply(partial(network.send, questions), _QUESTIONS, replies)
+        return network.replies_to(asked)
 
 
 def records_of(record: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -167,33 +182,81 @@ def as_replies(numbers: DataFrame, topic: str) -> DataFrame:
     return numbers.groupBy("shard").applyInArrow(packed, _REPLIES)
 
 
-def _reply_rows(
-    topic: str, partition: int, shards: np.ndarray, replies: np.ndarray, bounds: np.ndarray
-) -> pa.Table:
-    """Rows that carry ``replies[bounds[i]:bounds[i + 1]]`` to ``shards[i]``."""
-    return pa.table(
-        {
-            "shard": pa.array(shards, pa.int32()),
-            "topic": pa.repeat(topic, len(shards)),
-            "partition": np.full(len(shards), partition, np.int32),
-            "replies": packed_rows(replies, bounds),
-        }
-    )
+@dataclass(frozen=True)
+class _Network:
+    """At each hop, a receiver takes one of ``radix`` key ranges from as many senders."""
+
+    topics: Mapping[str, Topic]
+    hops: int
+    radix: int
+
+    @classmethod
+    def between(cls, n_shards: int, topics: Sequence[Topic]) -> "_Network":
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= n_shards)
+        radix = next(radix for radix in count(1) if radix**hops >= n_shards)
+        return cls({topic.name: topic for topic in topics}, hops, radix)
+
+    def send(self, questions: Callable[[Shard], Sequence[np.ndarray]], shard: Shard) -> pa.Table:
+        asked = zip(self.topics.values(), questions(shard), strict=True)
+        return pa.concat_tables(
+            [_question_rows(topic, records, shard.number, self.radix) for topic, records in asked]
+        )
 
+    def replies_to(self, asked: DataFrame, hop: int = 1) -> DataFrame:
+        if hop == self.hops:
+            partitions = asked.groupBy("topic", "partition")
+            return partitions.applyInArrow(lambda rows: self._answer(rows), _REPLIES)
 
-def _send(
-    topics: Sequence[Topic], questions: Callable, n_partitions: int, shard: Shard
-) -> pa.Table:
-    asked = zip(topics, questions(shard), strict=True)
-    return pa.concat_tables(
-        [_question_rows(topic, records, shard.number, n_partitions) for topic, records in asked]
-    )
+        def coarser(name: str) -> Column:
+            return F.floor(F.col(name) / self.radix).cast("int")
+
+        relays = asked.withColumn("relay", coarser("shard")).groupBy("topic", "partition", "relay")
+        passed_on = relays.applyInArrow(lambda rows: self._pass_on(rows, hop + 1), _QUESTIONS)
+        replies = self.replies_to(passed_on, hop + 1).withColumn("range", coarser("partition"))
+        returned = relays.cogroup(replies.groupBy("topic", "range", "shard"))
+        return returned.applyInArrow(lambda rows, own: self._pass_back(rows, own), _REPLIES)
+
+    def _answer(self, rows: pa.Table) -> pa.Table:
+        inbox = _Inbox(self.topics, rows)
+        return inbox.reply(inbox.topic.answer(inbox.records))
 
+    def _pass_on(self, rows: pa.Table, hop: int) -> pa.Table:
+        inbox = _Inbox(self.topics, rows)
+        merged, _ = inbox.topic.merge(inbox.records)
+        return _question_rows(inbox.topic, merged, inbox.senders[0] // self.radix, self.radix**hop)
 
-def _question_rows(topic: Topic, records: np.ndarray, shard: int, n_partitions: int) -> pa.Table:
+    def _pass_back(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
+        inbox = _Inbox(self.topics, rows)
+        _, stand_ins = inbox.topic.merge(inbox.records)
+        return inbox.reply(_replies_in(replies, inbox.topic.reply)[stand_ins])
+
+
+class _Inbox:
+    """The records that one receiver was sent, in the order of their senders."""
+
+    def __init__(self, topics: Mapping[str, Topic], rows: pa.Table):
+        rows = rows.sort_by("shard")
+        self.topic = topics[rows["topic"][0].as_py()]
+        self.senders = rows["shard"].to_numpy()
+        self._partition = rows["partition"][0].as_py()
+        self._bounds = starts_of(rows["n_records"].to_numpy())
+        self.records = np.empty(self._bounds[-1], self.topic.record)
+        for place, name in enumerate(self.topic.record.names):
+            packed = pc.list_element(rows["fields"], place).combine_chunks()
+            self.records[name] = unpacked(packed, self.topic.record[name])
+
+    def reply(self, replies: np.ndarray) -> pa.Table:
+        typed = replies.astype(self.topic.reply.base, copy=False)
+        return _reply_rows(self.topic.name, self._partition, self.senders, typed, self._bounds)
+
+
+def _hashes(records: np.ndarray) -> np.ndarray:
+    return np.atleast_2d(records["key"].T)[0]
+
+
+def _question_rows(topic: Topic, records: np.ndarray, sender: int, n_partitions: int) -> pa.Table:
     # Partitions are ranges of the hash, so replies in partition order are in the records' order.
-    hashes = np.atleast_2d(records["key"].T)[0]
-    partitions = ((hashes >> np.uint64(32)) * np.uint64(n_partitions)) >> np.uint64(32)
+    partitions = ((_hashes(records) >> np.uint64(32)) * np.uint64(n_partitions)) >> np.uint64(32)
     firsts = np.flatnonzero(changes(partitions))
     bounds = np.append(firsts, len(records))
     n_rows, n_fields = len(firsts), len(topic.record.names)
@@ -203,20 +266,26 @@ def _question_rows(topic: Topic, records: np.ndarray, shard: int, n_partitions:
         {
             "topic": pa.repeat(topic.name, n_rows),
             "partition": partitions[firsts].astype(np.int32),
-            "shard": np.full(n_rows, shard, np.int32),
+            "shard": np.full(n_rows, sender, np.int32),
             "n_records": np.diff(bounds).astype(np.int32),
             "fields": lists_of(by_row, np.arange(n_rows + 1) * n_fields),
         }
     )
 
 
-def _reply(topics: Mapping[str, Topic], rows: pa.Table) -> pa.Table:
-    topic = topics[rows["topic"][0].as_py()]
-    bounds = starts_of(rows["n_records"].to_numpy())
-    records = np.empty(bounds[-1], topic.record)
-    for place, name in enumerate(topic.record.names):
-        packed = pc.list_element(rows["fields"], place).combine_chunks()
-        records[name] = unpacked(packed, topic.record[name])
-    replies = topic.answer(records).astype(topic.reply.base, copy=False)
-    partition = rows["partition"][0].as_py()
-    return _reply_rows(topic.name, partition, rows["shard"].to_numpy(), replies, bounds)
+def _reply_rows(
+    topic: str, partition: int, senders: np.ndarray, replies: np.ndarray, bounds: np.ndarray
+) -> pa.Table:
+    """Rows that carry ``replies[bounds[i]:bounds[i + 1]]`` back to ``senders[i]``."""
+    return pa.table(
+        {
+            "shard": pa.array(senders, pa.int32()),
+            "topic": pa.repeat(topic, len(senders)),
+            "partition": np.full(len(senders), partition, np.int32),
+            "replies": packed_rows(replies, bounds),
+        }
+    )
+
+
+def _replies_in(rows: pa.Table, reply: np.dtype) -> np.ndarray:
+    return unpacked(rows.sort_by("partition")["replies"].combine_chunks(), reply)

@@ -39,8 +39,8 @@ from delaylab.llm.words import hash128
 _LANDMARK_COUNTS = Tally("landmarks")
 _WINDOW_COUNTS = Tally("common windows", wide_keys=True)
 
-# Routes that are no landmark: of a window that cannot repeat, and of one with only common ones.
-_UNIQUE, _COMMON = np.uint64(0), np.uint64(2**64 - 1)
+# Stands for any very common landmark, and is larger than all others.
+_COMMON = np.uint64(2**64 - 1)
 # The multipliers of the SplitMix64 bit mixer.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # Work on this many bytes at a time stays in the processor's cache.
@@ -112,10 +112,11 @@ class _RepeatSearch:
 
     @property
     def segments(self) -> Topic:
-        """A segment holds up to ``window`` consecutive windows, and is told which of them repeat."""
+        """A segment holds up to ``window`` consecutive windows, and is told which ones repeat."""
         text = ("text", np.uint8, (2 * self.window - 1,))
         record = np.dtype([("key", np.uint64), ("n_windows", np.int32), text, ("copied", bool)])
-        return Topic("segments", record, np.dtype((bool, (self.window,))), self._find_repeats)
+        reply = np.dtype((bool, (self.window,)))
+        return Topic("segments", record, reply, self._find_repeats, _merge_copies)
 
     def ask_for_landmarks(self, shard: Shard) -> list[np.ndarray]:
         bounds, landmarks = self._landmarks(_Text(shard))
@@ -169,14 +170,14 @@ class _RepeatSearch:
         """The starts of the windows that may repeat, and each one's smallest uncommon landmark."""
         bounds, landmarks = self._landmarks(text)
         counts = _LANDMARK_COUNTS.totals(shard, landmarks)
-        standing = np.select([counts < 2, counts >= self.common_from], [_UNIQUE, _COMMON], landmarks)
+        choices = np.where(counts >= self.common_from, _COMMON, landmarks)
         width = self.window - 2 * self.gram + 2
         all_shared = sliding(np.logical_and, np.repeat(counts > 1, np.diff(bounds)), width)
         may_repeat = all_shared & text.begins_string(self.window)[: len(all_shared)]
         starts = np.flatnonzero(may_repeat)
         involved = np.flatnonzero(widen(np.pad(may_repeat, (0, width - 1)), after=width - 1))
         runs = np.searchsorted(bounds, involved, side="right") - 1
-        return starts, sliding(np.minimum, standing[runs], width)[np.searchsorted(involved, starts)]
+        return starts, sliding(np.minimum, choices[runs], width)[np.searchsorted(involved, starts)]
 
     def _suspects(self, shard: Shard, text: _Text) -> _Suspects:
         starts, routes = self._routes(shard, text)
@@ -210,7 +211,7 @@ class _RepeatSearch:
         is_window = np.arange(self.window) < segments["n_windows"][:, None]
         repeats = is_window & segments["copied"][:, None]
 
-        # Equal windows share a landmark, which a lone segment may hold twice.
+        # Only segments with the same landmark can share a window. A lone, copied one is settled.
         is_first = changes(segments["key"])
         is_alone = is_first & np.append(is_first[1:], True)
         unclear = np.flatnonzero(~(is_alone & segments["copied"]))
