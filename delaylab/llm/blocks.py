@@ -1,6 +1,7 @@
 """Letting the probes of a key meet all of its members, however many there are of either."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,28 +12,28 @@ from pyspark.sql.types import StructType
 from delaylab.llm.staging import Stage
 
 
+@dataclass(frozen=True)
 class Parts:
-    """The rows of each ``key``, cut by the hash of ``spread`` into parts that fit into a task.
+    """``rows`` with their ``part`` of their ``key``, and the ``oversized`` keys' ``n_parts``."""
 
-    ``share`` is the fraction of a part that a row fills. ``rows`` has the added column ``part``.
-    """
+    rows: DataFrame
+    key: str
+    oversized: DataFrame
 
-    def __init__(
-        self, rows: DataFrame, key: Sequence[str], share: Column, spread: str, stage: Stage
-    ):
-        self.key = list(key)
+    @classmethod
+    def cut(cls, rows: DataFrame, key: str, share: Column, spread: str, stage: Stage) -> "Parts":
+        """Cut each key's rows by the hash of ``spread``. A row fills a ``share`` of a part."""
         n_parts = F.ceil(F.sum(share)).alias("n_parts")
-        self.oversized = stage(rows.groupBy(self.key).agg(n_parts).where(F.col("n_parts") > 1))
-        part = F.pmod(F.xxhash64(spread), F.coalesce("n_parts", F.lit(1)))
-        self.rows = self._with_n_parts(rows).withColumn("part", part).drop("n_parts")
+        oversized = stage(rows.groupBy(key).agg(n_parts).where(F.col("n_parts") > 1))
+        part = F.pmod(F.xxhash64(spread), _n_parts())
+        numbered = rows.join(oversized, key, "left").withColumn("part", part)
+        return cls(numbered.drop("n_parts"), key, oversized)
 
     def copy_to_each(self, others: DataFrame, name: str) -> DataFrame:
         """A copy of each of the other rows for every part of its key, numbered in ``name``."""
-        numbers = F.sequence(F.lit(0), F.coalesce("n_parts", F.lit(1)) - 1)
-        return self._with_n_parts(others).withColumn(name, F.explode(numbers)).drop("n_parts")
-
-    def _with_n_parts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.oversized, self.key, "left")
+        number = F.explode(F.sequence(F.lit(0), _n_parts() - 1))
+        copies = others.join(self.oversized, self.key, "left").withColumn(name, number)
+        return copies.drop("n_parts")
 
 
 def meet_in_blocks(
@@ -48,8 +49,12 @@ def meet_in_blocks(
     def grouped(rows: DataFrame):
         # Fresh columns keep the two sides apart when both come from one table.
         renamed = rows.select(*[F.col(name).alias(name) for name in rows.columns])
-        return renamed.groupBy(*members.key, "part", "block")
+        return renamed.groupBy(members.key, "part", "block")
 
     left = probes.copy_to_each(members.rows, "block")
     right = members.copy_to_each(probes.rows.withColumnRenamed("part", "block"), "part")
     return grouped(left).cogroup(grouped(right)).applyInArrow(in_block, result)
+
+
+def _n_parts() -> Column:
+    return F.coalesce("n_parts", F.lit(1))

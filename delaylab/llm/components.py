@@ -18,9 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component_id``, the smallest node reachable, for a table of two id columns.
 
     The smallest node of a component has no row. Each task replaces its links by stars around the
-    smallest nodes it sees, so a clique shrinks to one link per member before any shuffle. Then, until
-    only separate stars are left, links skip to their parent's parent and are contracted again by
-    node. The centre of a large star is never a grouping key, except of a partial aggregate.
+    smallest nodes it sees, so a clique shrinks to one link per member before any shuffle. Then,
+    until only separate stars are left, links skip to their parent's parent and are contracted again
+    by node. The centre of a large star is only ever the key of a partial aggregate, and of a join
+    whose skew Spark can split.
     """
     with staging(links.sparkSession, "components") as stage:
         forest = stage(_contract(links))

@@ -16,7 +16,7 @@ from math import ceil, log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.llm.arrays import lists_of, matrix_lists
@@ -34,8 +34,6 @@ from delaylab.workspace import measure
 
 # A node's `choice` of a shard: 0 for its home, less than this for a member, and else a visitor.
 _OVERLAP = 2
-_MOST_CENTRES = 1024
-_SAMPLES_PER_CENTRE = 32
 _ROWS_PER_BLOCK = 4096
 # The search goes on through nodes that miss the threshold by this much, to reach those behind them.
 _SEARCH_MARGIN = 0.02
@@ -54,9 +52,9 @@ class GraphSearch:
     """How the graph is built, searched and audited.
 
     A shard has about ``shard_nodes`` members with ``degree`` neighbours each, pruned by ``alpha``.
-    A query visits ``probes`` shards per level with a ``beam`` of nodes. Each clustering is fitted on
-    about 32 nodes per centre, with at most 1,024 centres. The audit compares ``audit_nodes`` nodes
-    with all others and demands ``min_recall`` of their links on average.
+    A query visits ``probes`` shards per level with a ``beam`` of nodes. A clustering has at most
+    ``max_centres`` centres, and is fitted on about ``samples_per_centre`` nodes for each. The audit
+    compares ``audit_nodes`` nodes with all others, and demands ``min_recall`` of their links.
     """
 
     shard_nodes: int = 1024
@@ -64,6 +62,8 @@ class GraphSearch:
     alpha: float = 1.2
     probes: int = 4
     beam: int = 32
+    max_centres: int = 1024
+    samples_per_centre: int = 32
     audit_nodes: int = 1000
     min_recall: float = 0.95
 
@@ -86,18 +86,22 @@ def embedding_groups(
         raise ValueError("The threshold is a cosine")
     vec_id, vector = F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
     takes_part = is_usable(vector) & vec_id.isNotNull()
-    label = F.when(takes_part, F.col("label").cast("string"))
-    rows = embeddings.select(vec_id.alias("vec_id"), label.alias("label"), vector.alias("embedding"))
+    label = F.when(takes_part, F.col("label").cast("string")).alias("label")
+    rows = embeddings.select(vec_id, label, vector)
     merged = rows.dropna(subset="label").groupBy("label", "embedding")
 
     with staging(embeddings.sparkSession, "embedding-graph") as stage:
         nodes = stage(merged.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         findings, recall = _audited_findings(nodes, threshold, search, stage)
         components = connected_components(findings.select("node", "parent").dropna())
-        linked = nodes.join(_links_per_node(findings), "node", "left").join(components, "node", "left")
-        n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-        component = F.coalesce("component_id", "node").alias("component_id")
-        groups = keep(linked.select("label", "embedding", n_links.alias("n_links"), component), "groups")
+        counted = nodes.join(_links_per_node(findings), "node", "left")
+        described = counted.join(components, "node", "left").select(
+            "label",
+            "embedding",
+            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("component_id", "node").alias("component_id"),
+        )
+        groups = keep(described, "embedding-groups")
 
     component = F.coalesce("component_id", "vec_id")
     return rows.join(groups, ["label", "embedding"], "left").select(
@@ -132,8 +136,12 @@ def _links_per_node(findings: DataFrame) -> DataFrame:
     return findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
+def _is_member() -> Column:
+    return F.col("choice") < _OVERLAP
+
+
 def _parts(rows: DataFrame, size: int, stage: Stage) -> Parts:
-    return Parts(rows, ["shard"], F.lit(1 / size), "node", stage)
+    return Parts.cut(rows, "shard", F.lit(1 / size), "node", stage)
 
 
 def _units(*tables: pa.Table) -> list[np.ndarray]:
@@ -148,13 +156,13 @@ class _LinkFinder:
     def findings(self, by_label: DataFrame, stage: Stage) -> DataFrame:
         """Partial counts of each node's links, and links to a ``parent`` that span all of them."""
         placements = self._clustered(by_label, stage)
-        members = _parts(placements.where(F.col("choice") < _OVERLAP), self.search.shard_nodes, stage)
+        members = _parts(placements.where(_is_member()), self.search.shard_nodes, stage)
         shards = members.rows.groupBy("shard", "part")
         lists = shards.applyInArrow(lambda rows: self._build(rows), "node long, edges array<long>")
         united = F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges")
-        members.rows = members.rows.join(lists.groupBy("node").agg(united), "node")
+        graph = replace(members, rows=members.rows.join(lists.groupBy("node").agg(united), "node"))
         queries = _parts(placements, self.search.shard_nodes, stage)
-        return meet_in_blocks(members, queries, self._search, _FINDINGS)
+        return meet_in_blocks(graph, queries, self._search, _FINDINGS)
 
     def audit(self, by_label: DataFrame, stage: Stage) -> DataFrame:
         """The true number of links of the sampled nodes that have any."""
@@ -169,27 +177,28 @@ class _LinkFinder:
         too_many = self.search.probes * self.search.shard_nodes
 
         def oversized(rows: DataFrame) -> DataFrame:
-            sizes = rows.where(F.col("choice") < _OVERLAP).groupBy("shard").count()
+            sizes = rows.where(_is_member()).groupBy("shard").count()
             return stage(sizes.where(F.col("count") > too_many))
 
         large = oversized(placements)
         largest = measure(large, size=F.max("count")).size or too_many
-        for level in range(ceil(log(largest / too_many, _MOST_CENTRES / _OVERLAP))):
+        for level in range(ceil(log(largest / too_many, self.search.max_centres / _OVERLAP))):
             large = oversized(placements) if level else large
             unsplit = placements.join(large, "shard", "left_anti")
-            placements = stage(unsplit.unionByName(self._split(placements.join(large, "shard"), stage)))
+            split = self._split(placements.join(large, "shard"), stage)
+            placements = stage(unsplit.unionByName(split))
         return placements
 
     def _split(self, rows: DataFrame, stage: Stage) -> DataFrame:
         # Clusters are planned to be three quarters full, so that few of them overflow.
         wanted = F.ceil(F.col("count") * _OVERLAP / (0.75 * self.search.shard_nodes))
-        planned = rows.withColumn("n_centres", F.least(wanted, F.lit(_MOST_CENTRES)))
+        planned = rows.withColumn("n_centres", F.least(wanted, F.lit(self.search.max_centres)))
         lot = F.pmod(F.xxhash64("shard", "node"), F.col("count"))
-        is_drawn = (F.col("choice") < _OVERLAP) & (lot < F.col("n_centres") * _SAMPLES_PER_CENTRE)
+        is_drawn = _is_member() & (lot < F.col("n_centres") * self.search.samples_per_centre)
         samples = planned.withColumn("lot", lot).where(is_drawn).groupBy("shard")
         schema = "shard string, node long, embedding array<double>"
         centres = stage(samples.applyInArrow(lambda sample: self._fit_centres(sample), schema))
-        all_together = Parts(centres, ["shard"], F.lit(0), "node", stage)
+        all_together = Parts.cut(centres, "shard", F.lit(0), "node", stage)
         blocks = _parts(rows, _ROWS_PER_BLOCK, stage)
         return meet_in_blocks(all_together, blocks, self._assign, _PLACEMENTS)
 

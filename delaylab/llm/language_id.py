@@ -56,10 +56,10 @@ def identify_languages(
     level above it like ``smoothing`` texts.
 
     The language is null, with a confidence of 0, for a null or empty text, one without letters, and
-    one that fits no language of the model. Texts of any length are read whole, and a tie goes to the
-    first language by name. A null or unknown declaration says nothing, and rows without an address
-    share one host. Keys may be null or repeated, and each repeated row votes. Other columns are
-    ignored, and an empty table gives an empty result.
+    one that fits no language of the model. Texts of any length are read whole, and a tie goes to
+    the first language by name. A null or unknown declaration says nothing, and rows without an
+    address share one host. Keys may be null or repeated, and each repeated row votes. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     if smoothing <= 0:
         raise ValueError("The smoothing must be positive")
@@ -81,7 +81,7 @@ def keep_identified(
     languages: Sequence[str] | None = None,
     min_confidence: float = 0.5,
 ) -> DataFrame:
-    """The documents, with all their columns, that are in one of ``languages`` or the model's own."""
+    """The documents, with all their columns, in one of ``languages`` or by default the model's."""
     judged = [F.col("doc_id"), F.xxhash64("text", _or_null(address)).alias("content")]
     verdicts = identify_languages(docs, model, judged, address=address)
     is_wanted = F.col("language").isin(list(model.languages if languages is None else languages))
@@ -187,7 +187,7 @@ def _fuse(
 
 
 def _declaration_chances(by_declaration: np.ndarray, smoothing: float) -> np.ndarray:
-    """A row per declaration with its chance in each language. The last row is for no declaration."""
+    """A row per declaration with its chance in each language, and a last row for none."""
     n_languages = len(by_declaration) - 1
     honest = _ASSUMED_HONESTY * np.eye(n_languages, n_languages + 1)
     assumed = honest + (1 - _ASSUMED_HONESTY) / max(n_languages, 1)

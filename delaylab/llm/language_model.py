@@ -81,7 +81,7 @@ def fit_language_model(
 
 
 def _sample(labelled: DataFrame, languages: list[str], size: int) -> DataFrame:
-    """The texts with the smallest lots of each language. Only the lots are shuffled to find them."""
+    """The texts with the smallest lots of each language, found without shuffling any text."""
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
     drawn = labelled.select("lang", "lot", place.alias("place")).where(F.col("place") <= size)
     last_lots = dict(drawn.groupBy("lang").agg(F.max("lot")).collect())
@@ -94,7 +94,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for language in pc.unique(batch["language"]).to_pylist():
             counts = np.zeros(_N_FEATURES, np.int64)
-            for _, features in _trigrams(batch["text"].filter(pc.equal(batch["language"], language))):
+            texts = batch["text"].filter(pc.equal(batch["language"], language))
+            for _, features in _trigrams(texts):
                 counts += np.bincount(features, minlength=_N_FEATURES)
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"cell": language * _N_FEATURES + seen, "n": counts[seen]})

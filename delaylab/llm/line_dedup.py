@@ -10,7 +10,7 @@ The list of a very common token is a family as it stands. A family that is too l
 verified in parts, and the lines that their own part does not settle then visit the other parts.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from math import ceil
 
@@ -67,16 +67,16 @@ def remove_similar_lines(
     common_from: int = COMMON_FROM,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Remove each line whose word set has a Jaccard similarity of ``threshold`` with an earlier one.
+    """Remove each line whose words reach a Jaccard ``threshold`` with those of an earlier line.
 
     Lines end at line feeds. They are ordered by ``doc_id`` and place, and judged on the input.
     Returns a row per input row: ``doc_id``, ``n_lines``, ``n_removed`` and the remaining ``text``.
     A token in ``common_from`` lines counts as very common, which never changes the result.
 
     Lines without words always stay. A null text stays null, it and an empty one have no lines, and
-    texts of any length are read whole. Rows with the same id are ordered by text, so one of repeated
-    rows keeps its lines. Null ids come last, in no fixed order. Other columns are ignored, and an
-    empty table gives an empty result.
+    texts of any length are read whole. Rows with the same id are ordered by text, so only one of
+    repeated rows keeps its lines. Null ids come last, in no fixed order. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     join = _LineJoin.of(threshold, common_from, shard_bytes)
     return join.run(docs.select("doc_id", "text")).drop("rest")
@@ -216,7 +216,7 @@ class _LineJoin:
     def _verified(self, members: DataFrame, stage: Stage) -> DataFrame:
         """The members of families that match an earlier member."""
         share = (F.octet_length("text") + ROW_OVERHEAD_BYTES) / self.task_bytes
-        families = Parts(members, ["family"], share, "text", stage)
+        families = Parts.cut(members, "family", share, "text", stage)
         n_tasks = max(1, ceil(measure(members, total=sum_or_zero(share)).total))
         task = F.pmod(F.xxhash64("family", "part"), F.lit(n_tasks)).alias("task")
         by_task = families.rows.select("*", task).groupBy("task")
@@ -225,23 +225,23 @@ class _LineJoin:
             return matched
 
         matched = stage(matched)
-        families.rows = families.rows.join(families.oversized, "family", "left_semi")
-        unsettled = stage(families.rows.drop("part").join(matched, ["shard", "line"], "left_anti"))
-        visitors = Parts(unsettled, ["family"], share, "text", stage)
+        split = replace(families, rows=families.rows.join(families.oversized, "family", "semi"))
+        unsettled = stage(split.rows.drop("part").join(matched, ["shard", "line"], "left_anti"))
+        visitors = Parts.cut(unsettled, "family", share, "text", stage)
         columns = members.columns
 
         def visit(hosts: pa.Table, guests: pa.Table) -> pa.Table:
             together = pa.concat_tables([side.select(columns) for side in (hosts, guests)])
             return self._matched(together, len(hosts))
 
-        return matched.unionByName(meet_in_blocks(families, visitors, visit, _MATCHED).distinct())
+        return matched.unionByName(meet_in_blocks(split, visitors, visit, _MATCHED).distinct())
 
     def _matched(self, rows: pa.Table, first_seeker: int) -> pa.Table:
-        """Of the rows from ``first_seeker`` on, those that match an earlier line of their family."""
+        """The rows from ``first_seeker`` on that match an earlier line of their family."""
         sets = TokenSets(rows["text"].combine_chunks().cast(pa.string()))
         overlaps = sets.overlap_counter()
         places = Groups(np.column_stack([rows[name] for name in ("seniority", "shard", "line")]))
-        rank = places.spread(np.arange(len(places.sizes)))
+        rank = places.numbers()
 
         def confirm(own: np.ndarray, other: np.ndarray, needed: np.ndarray) -> np.ndarray:
             holds = rank[other] < rank[own]

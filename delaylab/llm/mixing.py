@@ -118,8 +118,8 @@ def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
         (F.col("source_size") * float(recipe.max_epochs)).alias("most"),
     )
 
-    # Sources run dry in the order of words per weight. Whichever number of them is assumed to be
-    # dry, the others' words per weight come out no higher than the true level, so it is the maximum.
+    # Sources run dry in the order of words per weight. However many are assumed to be dry, the
+    # others' words per weight come out no higher than the true level, so that is the maximum.
     giving = weighed.where(F.col("weight") > 0)
     by_depth = [F.col("most") / F.col("weight"), F.col("source_rank")]
     from_front = accumulated(giving, by_depth, "most")
@@ -137,7 +137,7 @@ def _source_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _weight(weights: Weights, place: Column) -> Column:
     if not isinstance(weights, Mapping):
-        return F.get(F.lit([float(weight) for weight in weights]), (place % len(weights)).cast("int"))
+        return F.get(F.lit(list(map(float, weights))), (place % len(weights)).cast("int"))
     names = [name for name in weights if name is not None]
     named = F.map_from_arrays(
         F.lit(names).cast("array<string>"),
@@ -151,7 +151,7 @@ def _ranked_slots(sources: DataFrame) -> DataFrame:
     """Each source's slots, numbered in order as ``block``.
 
     A power of two of slots hits every point exactly once, and those beyond the last source's range
-    stay empty. Points find their range by an equality join on stretches of the average range's size.
+    stay empty. Points find their range by a join on stretches of the average range's size.
     """
     totals = measure(sources, n_sources=F.count("*"), n_points=sum_or_zero("points"))
     n_bits = totals.n_points.bit_length()
@@ -163,7 +163,7 @@ def _ranked_slots(sources: DataFrame) -> DataFrame:
     first, last = F.col("points_so_far") - F.col("points"), F.col("points_so_far") - 1
     stretch = F.explode(F.sequence(_quotient(first, width), _quotient(last, width)))
     ranges = sources.where(F.col("points") > 0).withColumn("stretch", stretch)
-    holds = (_quotient(F.col("point"), width) == F.col("stretch")) & F.col("point").between(first, last)
+    holds = (_quotient(slots.point, width) == F.col("stretch")) & slots.point.between(first, last)
     given = slots.join(ranges, holds).select("source_rank", "slot", F.lit(1).alias("one"))
     ranked = running_totals(given, ["source_rank"], ["slot"], ["one"])
     return ranked.select("source_rank", "slot", (F.col("one_so_far") - 1).alias("block"))

@@ -30,8 +30,6 @@ from delaylab.workspace import measure
 _LEAF_VECTORS = 256
 _QUERIES_PER_BLOCK = 1024
 _PLACEMENTS_AT_ONCE = 16_384
-_TOP_LEVELS = 12
-_SAMPLES_PER_CELL = 64
 # Allows for rounding in squared distances on the unit sphere.
 _TOLERANCE = 1e-12
 
@@ -45,13 +43,15 @@ class ProjectedSearch:
 
     Vectors are projected to ``dimensions`` by ``seed``. Each true neighbour is found with a chance
     of at least ``confidence``, and at 1 every vector is verified. A task holds about
-    ``cell_vectors`` vectors. The top of the tree is fitted on 64 projections for each of at most
-    4,096 cells, and a cell that is still too large is cut by hash.
+    ``cell_vectors`` vectors. The top of the tree has at most ``top_levels`` levels, and is fitted
+    on ``samples_per_cell`` projections for each cell. A cell that is too large is cut by hash.
     """
 
     dimensions: int = 12
     confidence: float = 0.97
     cell_vectors: int = 8192
+    top_levels: int = 12
+    samples_per_cell: int = 64
     seed: int = 0
 
 
@@ -77,10 +77,10 @@ def nearest_neighbours(
         asking = stage(_usable(queries))
         index = _Index.fit(vectors, asking, k, search)
         placed = stage(vectors.mapInArrow(index.vector_cells, _PLACED))
-        cells = Parts(placed, ["cell"], F.lit(1 / search.cell_vectors), "vec_id", stage)
+        cells = Parts.cut(placed, "cell", F.lit(1 / search.cell_vectors), "vec_id", stage)
 
         def searched(visits: DataFrame) -> DataFrame:
-            blocks = Parts(visits, ["cell"], F.lit(1 / _QUERIES_PER_BLOCK), "vec_id", stage)
+            blocks = Parts.cut(visits, "cell", F.lit(1 / _QUERIES_PER_BLOCK), "vec_id", stage)
             return meet_in_blocks(cells, blocks, index.search_cell, _MATCHES)
 
         homes = stage(asking.mapInArrow(index.home_cells, _PLACED))
@@ -101,7 +101,8 @@ def neighbour_recall(
     sample = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(max_queries)
     truth = nearest_neighbours(embeddings, sample, k, ProjectedSearch(confidence=1.0))
     n_true = truth.count()
-    return truth.join(found, ["query_id", "vec_id"], "left_semi").count() / n_true if n_true else 1.0
+    n_found = truth.join(found, ["query_id", "vec_id"], "left_semi").count()
+    return n_found / n_true if n_true else 1.0
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -152,7 +153,9 @@ class _Index:
     top: KdTree | None = None
 
     @classmethod
-    def fit(cls, vectors: DataFrame, queries: DataFrame, k: int, search: ProjectedSearch) -> "_Index":
+    def fit(
+        cls, vectors: DataFrame, queries: DataFrame, k: int, search: ProjectedSearch
+    ) -> "_Index":
         norm = F.aggregate("embedding", F.lit(0.0), lambda total, value: F.hypot(total, value))
         width = F.coalesce(F.max(F.size("embedding")), F.lit(1))
         corpus = measure(vectors, n=F.count("*"), longest=F.max(norm), width=width)
@@ -161,10 +164,10 @@ class _Index:
         quantile = chi_square_quantile(search.confidence, search.dimensions)
         index = cls(k, corpus.longest or 1.0, directions, quantile)
 
-        depth = min(_TOP_LEVELS, ceil(log2(max(1, corpus.n / search.cell_vectors))))
+        depth = min(search.top_levels, ceil(log2(max(1, corpus.n / search.cell_vectors))))
         projected = vectors.mapInArrow(index._projections, "vec_id long, point array<double>")
-        sample = projected.orderBy(F.xxhash64("vec_id")).limit(_SAMPLES_PER_CELL << depth).toArrow()
-        (points,) = matrices(sample["point"], width=search.dimensions)
+        sample = projected.orderBy(F.xxhash64("vec_id")).limit(search.samples_per_cell << depth)
+        (points,) = matrices(sample.toArrow()["point"], width=search.dimensions)
         return replace(index, top=KdTree.fit(points, depth))
 
     def vector_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +227,7 @@ class _Index:
         )
 
     def _reach(self, floors: np.ndarray, query_norms: np.ndarray) -> np.ndarray:
-        """The stopping test: the squared projected distance within which a better vector is likely."""
+        """The stopping test: the squared projected distance up to which to look for better."""
         squared = np.maximum(2 - 2 * floors / (query_norms * self.longest), 0)
         return self.quantile * (squared + _TOLERANCE)
 

@@ -24,9 +24,9 @@ def pack_pieces(
     half-empty bins go on, of which a group leaves one at most. No piece is cut, and the pieces of a
     sequence lie from 0 without gaps.
 
-    All columns are carried along, except earlier ones named like the two new ones. Repeated rows are
-    separate pieces, and a null length takes no room. A piece above the ``capacity`` is an error, and
-    an empty table gives an empty result.
+    All columns are carried along, except earlier ones named like the two new ones. Repeated rows
+    are separate pieces, equal lengths go in input order, and a null length takes no room. A piece
+    above the ``capacity`` is an error, and an empty table gives an empty result.
     """
     items = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("piece"),
@@ -58,8 +58,8 @@ def pack_pieces(
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``length``, its ``ids``, and the ``pieces`` that it consists of."""
-    parts = F.struct("offset", "doc_id", "piece", "length", "ids")
-    sequences = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(parts)).alias("parts"))
+    parts = F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids"))
+    sequences = packed.groupBy("sequence_id").agg(F.array_sort(parts).alias("parts"))
     return sequences.select(
         "sequence_id",
         F.aggregate("parts.length", F.lit(0).cast("long"), lambda a, b: a + b).alias("length"),

@@ -136,7 +136,8 @@ class ProximityGraph:
             found = np.full(reached.shape, -np.inf, np.float32)
             found[is_new] = visit(np.repeat(asking, is_new.sum(axis=1)), reached[is_new])
 
-            merged = list(map(np.hstack, [(cosines, found), (nodes, reached), (is_waiting, is_new)]))
+            old_and_new = (cosines, found), (nodes, reached), (is_waiting, is_new)
+            merged = [np.hstack(pair) for pair in old_and_new]
             kept = np.argpartition(-merged[0], beam - 1, axis=1)[:, :beam]
             cosines, nodes, is_waiting = (np.take_along_axis(m, kept, axis=1) for m in merged)
             goes_on = is_waiting.any(axis=1)

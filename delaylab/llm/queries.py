@@ -90,9 +90,8 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     plain = docs.select("doc_id", "text", F.col("source").alias("address"))
     items = pages.unionByName(plain, allowMissingColumns=True)
-    return identify_languages(
-        items, fit_language_model(docs), ["page_id", "doc_id"], address="address", declared="declared"
-    )
+    model, ids = fit_language_model(docs), ["page_id", "doc_id"]
+    return identify_languages(items, model, ids, address="address", declared="declared")
 
 
 def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,8 @@ class Jaccard:
             summed = sizes[own] + sizes[other]
             needed = self.needed_overlap(summed)
             differing = sum(np.bitwise_count(lane[own] ^ lane[other]) for lane in lanes)
-            fits = (own != other) & (available[other] >= needed) & (differing <= summed - 2 * needed)
+            fits = (own != other) & (available[other] >= needed)
+            fits &= differing <= summed - 2 * needed
             own, other, needed = own[fits], other[fits], needed[fits]
             return own if confirm is None else own[confirm(order[own], order[other], needed)]
 

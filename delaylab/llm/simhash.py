@@ -35,7 +35,7 @@ def simhash_groups(
     segments: int = 2,
     bucket_limit: int = 10_000,
 ) -> DataFrame:
-    """Group the documents whose fingerprints are chained by at most ``max_distance`` differing bits.
+    """Group documents by chains of fingerprints that differ in at most ``max_distance`` bits.
 
     Returns a row per input row: ``doc_id``, its ``fingerprint`` and the smallest id in its group as
     ``component_id``. Equal fingerprints are merged first, so copies are never paired. ``segments``
@@ -74,7 +74,7 @@ def drop_near_duplicates(
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """A text's fingerprint, as a signed long.
 
-    A bit is set if it is set in over half the XXH64 hashes of the text's shingles, repeats included.
+    A bit is set if over half the XXH64 hashes of the text's shingles have it, repeats included.
     Shingles are consecutive words with A to Z in lower case, and a shorter text is one shingle.
     """
     if shingle_words < 1:

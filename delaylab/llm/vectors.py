@@ -11,7 +11,7 @@ _PAIRS_AT_ONCE = 1024
 
 
 def is_usable(vector: Column | str) -> Column:
-    """Whether a vector has a direction: it is not null or zero, and all its components are finite."""
+    """Whether a vector has a direction: it is neither null nor zero, and finite throughout."""
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     return F.coalesce(is_finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 

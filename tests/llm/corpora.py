@@ -42,7 +42,8 @@ def awkward_documents(seed=0):
 
     texts = ["\n".join(line() for _ in range(rng.randint(1, 7))) for _ in range(120)]
     texts += [edited(rng, rng.choice(texts[:20]), rng.randint(0, 3)) for _ in range(50)]
-    texts += [None, None, "", " \t\n", "\n\n", "one", "Two WORDS", "two words", "a " * 400, "a " * 15]
+    texts += [None, None, "", " \t\n", "\n\n", "one", "Two WORDS", "two words"]
+    texts += ["a " * 400, "a " * 15]
     texts += ["\t" + passages[5].replace(" ", " \r\n\x0b\x0c") + " ", passages[6].upper()]
     texts += ["é" * 150, "xé" * 40 + "日本語 x y\x00z\x1c 😀" * 12, "ab" * 101, "q" * 200]
     texts += [prose(rng, 20_000, 10**6) + " " + passages[6] + "\n" + passages[6]]

@@ -53,7 +53,8 @@ def test_links_and_components_match_brute_force(spark):
 )
 def test_clustered_shards_find_nearly_all_links_and_no_false_one(spark, search):
     rows = planted_vectors()
-    found = {row.vec_id: row for row in embedding_groups(embeddings(spark, rows), 0.93, search).collect()}
+    result = embedding_groups(embeddings(spark, rows), 0.93, search)
+    found = {row.vec_id: row for row in result.collect()}
     truth = {row[0]: row for row in by_brute_force(rows, 0.93)}
     assert all(found[n].n_links <= row[1] for n, row in truth.items())
     assert all(truth[found[n].component_id][2] == row[2] for n, row in truth.items())

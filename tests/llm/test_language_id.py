@@ -52,7 +52,8 @@ def test_context_settles_doubtful_texts_but_not_clear_ones(spark, model):
         ("another script", "пример текста " * 9, "site1.xa", "aa"): None,
         ("null", None, None, None): None,
     }
-    items = small_table(spark, [*context, *cases], "name string, text string, url string, tag string")
+    schema = "name string, text string, url string, tag string"
+    items = small_table(spark, [*context, *cases], schema)
     verdicts = identify_languages(items, model, ["name"], address="url", declared="tag")
     found = dict(verdicts.dropna(subset="name").select("name", "language").collect())
     assert found == {case[0]: language for case, language in cases.items()}
@@ -65,7 +66,7 @@ def test_a_tie_goes_to_the_first_language(spark, model):
 
 def test_markup_gives_its_text_and_its_declaration(spark):
     pages = {
-        '<HTML class=x LANG="de-AT"><script>a="</p>"</script>1 < 2<!-- c -->&amp;b': ("1 < 2 b", "de"),
+        '<HTML id=x LANG="de-AT"><script>a="</p>"</script>1 < 2<!-- c -->&amp;b': ("1 < 2 b", "de"),
         "<html><meta http-equiv='Content-Language' content='fr'><p lang=en>a<style>b": ("a", "fr"),
         "<html xml:lang=es>": ("", "es"),
         "plain": ("plain", None),

@@ -6,7 +6,15 @@ from fractions import Fraction
 import pytest
 
 from delaylab.llm.line_dedup import remove_similar_lines, without_similar_lines
-from tests.llm.corpora import CLASHING, awkward_documents, documents, edited, prose, unordered, words
+from tests.llm.corpora import (
+    CLASHING,
+    awkward_documents,
+    documents,
+    edited,
+    prose,
+    unordered,
+    words,
+)
 
 
 def by_brute_force(rows, threshold):
@@ -47,7 +55,7 @@ def test_a_family_too_large_for_a_task_loses_no_match(spark):
 
 
 def test_the_threshold_itself_matches_and_removed_lines_still_count(spark):
-    rows = [(1, "a b c d"), (2, "d c b a e\n\nx y z"), (3, "a b c d e f"), (4, "x y z w"), (5, None)]
+    rows = list(enumerate(["a b c d", "d c b a e\n\nx y z", "a b c d e f", "x y z w", None], 1))
     result = without_similar_lines(documents(spark, rows))
     kept = [(1, "a b c d"), (2, "\nx y z"), (4, "x y z w"), (5, None)]
     assert result.columns == ["doc_id", "text", *CLASHING]

@@ -52,4 +52,5 @@ def test_a_score_worked_out_by_hand(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "")]])
 def test_a_corpus_without_words_has_no_perplexity(spark, rows):
-    assert [row.perplexity for row in score_documents(documents(spark, rows)).collect()] == [None] * len(rows)
+    result = score_documents(documents(spark, rows)).collect()
+    assert [row.perplexity for row in result] == [None] * len(rows)

@@ -61,7 +61,8 @@ def test_every_source_gives_its_target(mix):
 def test_blocks_are_full_and_every_prefix_keeps_the_weights(mix):
     slots, filled = {}, defaultdict(int)
     for row in mix.schedule.orderBy("slot", "offset").collect():
-        assert (slots.setdefault(row.slot, row.source), filled[row.slot]) == (row.source, row.offset)
+        assert slots.setdefault(row.slot, row.source) == row.source
+        assert filled[row.slot] == row.offset
         filled[row.slot] += row.length
     last_slots = {source: slot for slot, source in slots.items()}.values()
     assert all(n_words == 16 for slot, n_words in filled.items() if slot not in last_slots)
@@ -73,7 +74,8 @@ def test_blocks_are_full_and_every_prefix_keeps_the_weights(mix):
 
 def test_another_layout_and_plan_give_the_same_mix(spark, mix, as_if_large):
     again = mix_sources(table(spark, sourced_documents()[::-1]).repartition(3), RECIPE)
-    assert unordered(again.schedule.drop("row").collect()) == unordered(mix.schedule.drop("row").collect())
+    first, second = (unordered(each.schedule.drop("row").collect()) for each in (mix, again))
+    assert first == second
 
 
 def test_documents_are_repeated_or_left_out_by_named_weights(spark):

@@ -52,8 +52,8 @@ def test_the_stopping_test_keeps_the_recall(spark, cell_vectors):
 
 
 def test_few_candidates_are_all_returned_once(spark):
-    rows = [(0, [1.0, 0.0], 0), (1, [-2.0], 0), (1, [-2.0], 0), (2, [0.0, 3.0], 0), (None, [1.0], 0)]
-    table = embeddings(spark, rows)
+    rows = [(0, [1.0, 0.0]), (1, [-2.0]), (1, [-2.0]), (2, [0.0, 3.0]), (None, [1.0])]
+    table = embeddings(spark, [(*row, 0) for row in rows])
     found = nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()
     assert found == [(0, 1, 2, 0.0), (0, 2, 1, -2.0)]
 

@@ -32,7 +32,9 @@ def sequence_lengths(pieces, capacity):
     return list(filled.values())
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_sequences_hold_every_id_of_every_document(spark, name, by_word):
     rows = awkward_documents() + list(enumerate(TRICKY, 8000))
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
@@ -46,9 +48,9 @@ def test_sequences_hold_every_id_of_every_document(spark, name, by_word):
     assert sum(sequence_lengths(packed.collect(), 128)) == sum(len(ids) for *_, ids in expected)
     assert packed.where("start != piece * 128").isEmpty()
     unpacked = [
-        (part.doc_id, part.piece, np.frombuffer(row.ids, ID_TYPE)[part.offset :][: part.length].tolist())
+        (doc_id, piece, np.frombuffer(row.ids, ID_TYPE)[offset : offset + length].tolist())
         for row in assemble_sequences(packed).collect()
-        for part in row.pieces
+        for offset, doc_id, piece, length in row.pieces
     ]
     assert unordered(unpacked) == unordered(expected)
 
@@ -82,7 +84,8 @@ def test_bins_that_cannot_fill_up_end_the_levels_and_keep_their_columns(spark):
 
 
 def test_no_documents_give_no_sequences(spark):
-    pieces = tokenize_pieces(documents(spark, []), tokenizer_file("word_bpe_49k.json"), by_word=True)
+    docs = documents(spark, [])
+    pieces = tokenize_pieces(docs, tokenizer_file("word_bpe_49k.json"), by_word=True)
     assert pack_pieces(pieces).collect() == []
 
 

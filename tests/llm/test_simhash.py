@@ -25,7 +25,8 @@ def fingerprint(text):
 
 
 def close_pairs(prints, distance):
-    return {(a, b) for a, b in combinations(sorted(prints), 2) if (prints[a] ^ prints[b]).bit_count() <= distance}
+    pairs = combinations(sorted(prints), 2)
+    return {(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance}
 
 
 def test_groups_match_brute_force(spark):
@@ -39,7 +40,8 @@ def test_groups_match_brute_force(spark):
 
 
 @pytest.mark.parametrize(
-    "distance, segments, bucket_limit", [(2, 2, 10_000), (2, 2, 3), (3, 2, 10_000), (1, 4, 5), (0, 2, 9)]
+    "distance, segments, bucket_limit",
+    [(2, 2, 10_000), (2, 2, 3), (3, 2, 10_000), (1, 4, 5), (0, 2, 9)],
 )
 def test_no_link_is_lost_in_any_bucket(spark, distance, segments, bucket_limit):
     rng = random.Random(distance)
@@ -48,7 +50,8 @@ def test_no_link_is_lost_in_any_bucket(spark, distance, segments, bucket_limit):
         flipped = rng.sample([0, 1, 9, 31, 32, 40, 62, 63, rng.randrange(64)], rng.randint(1, 3))
         values.append(rng.choice(values[:30]) ^ sum({1 << bit for bit in flipped}))
     prints = dict(enumerate(set(values)))
-    table = small_table(spark, [(signed(v), n) for n, v in prints.items()], "fingerprint long, node long")
+    rows = [(signed(bits), node) for node, bits in prints.items()]
+    table = small_table(spark, rows, "fingerprint long, node long")
     links = hamming_links(table, distance, segments, bucket_limit).collect()
     assert {tuple(sorted(link)) for link in links} == close_pairs(prints, distance)
 

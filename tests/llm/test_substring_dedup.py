@@ -5,6 +5,7 @@ from math import inf
 import pytest
 
 from delaylab.llm.substring_dedup import difference_cover, remove_repeated_passages
+from delaylab.workspace import write_table
 from tests.llm.corpora import awkward_documents, documents, unordered, words
 
 
@@ -38,7 +39,8 @@ def test_a_cover_has_every_difference(period):
 def test_passages_match_brute_force(spark, window, period, shard_bytes):
     rows = awkward_documents()
     result = remove_repeated_passages(documents(spark, rows), window, period, shard_bytes)
-    assert unordered(result.drop("removed_spans").collect()) == unordered(by_brute_force(rows, window))
+    found = result.drop("removed_spans").collect()
+    assert unordered(found) == unordered(by_brute_force(rows, window))
 
 
 def test_a_shortest_match_is_found_at_every_alignment(spark):
@@ -46,13 +48,14 @@ def test_a_shortest_match_is_found_at_every_alignment(spark):
     for n in range(49):
         passage = " ".join(f"p{n}-{place}" for place in range(13))
         rows += [(2 * n, f"a{n} " * (n // 7) + passage), (2 * n + 1, f"b{n} " * (n % 7) + passage)]
-    spans = dict(remove_repeated_passages(documents(spark, rows))["doc_id", "removed_spans"].collect())
+    result = remove_repeated_passages(documents(spark, rows))
+    spans = {row.doc_id: row.removed_spans for row in result.collect()}
     assert all(spans[2 * n] == [] and spans[2 * n + 1] == [(n % 7, n % 7 + 13)] for n in range(49))
 
 
 def test_the_texts_are_shuffled_once(spark, tmp_path):
-    documents(spark, awkward_documents()).write.parquet(str(tmp_path / "docs"))
-    result = remove_repeated_passages(spark.read.parquet(str(tmp_path / "docs")), shard_bytes=50_000)
+    docs = write_table(documents(spark, awkward_documents()), str(tmp_path / "docs"))
+    result = remove_repeated_passages(docs, shard_bytes=50_000)
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
     assert plan.count("FileScan") == 1
