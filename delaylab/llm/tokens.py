@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +17,10 @@ from delaylab.llm.words import Words, byte_strings
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-# The more text is split into words at a time, the fewer words are encoded again.
 _TEXT_BYTES_AT_ONCE = 16 * 1024 * 1024
 # The tokenizer takes hundreds of bytes per token, so it gets little text in a call.
 _ENCODED_BYTES_AT_ONCE = 64 * 1024
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_LINE = 256
 _WORD_SEPARATOR = "\n"
 
@@ -38,23 +38,22 @@ def tokenize_pieces(
     ``length``, and its ``ids`` as little-endian 32-bit numbers. ``tokenizer_file`` is a file of the
     tokenizers library, and is needed only where the job is submitted.
 
-    ``by_word`` encodes each distinct word of a batch once, which is several times faster. It gives
+    ``by_word`` encodes words one by one and remembers them, which is several times faster. It gives
     the same ids only with a tokenizer that drops white space.
 
-    A null or empty text is the end id alone, and texts of any length are read whole. Ids may be null
-    or repeated, and every row has its own pieces. Other columns are ignored, and an empty table
-    gives an empty result.
+    A null or empty text is the end id alone, and texts of any length are read whole. Ids may be
+    null or repeated, and every row has its own pieces. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     if max_tokens < 1:
         raise ValueError("A piece holds at least one token")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encode = _encode_by_word if by_word else _encode_whole
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(definition, by_word)
+        encode = _encoder(definition, by_word)
         for batch in batches:
             for part in portions(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
-                ids, bounds = encode(tokenizer, batch["text"][part].cast(pa.string()))
+                ids, bounds = encode(batch["text"][part].cast(pa.string()))
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _cut(batch["doc_id"][part], ended, np.diff(bounds) + 1, max_tokens)
 
@@ -63,13 +62,11 @@ def tokenize_pieces(
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str, by_word: bool) -> Tokenizer:
+def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if by_word:
-        tokenizer.add_tokens([AddedToken(_WORD_SEPARATOR, normalized=False)])
-    return tokenizer
+    return _WordEncoder(tokenizer) if by_word else partial(_encode_whole, tokenizer)
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,16 +79,35 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.concatenate([np.empty(0, ID_TYPE), *encoded]), starts_of(list(map(len, encoded)))
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(texts)
-    n_distinct = len(words.vocabulary)
-    ended = pc.binary_join_element_wise(words.vocabulary, "", _WORD_SEPARATOR)
-    line_bounds = np.append(np.arange(0, n_distinct, _WORDS_PER_LINE), n_distinct)
-    ids, _ = _encode_whole(tokenizer, pc.binary_join(lists_of(ended, line_bounds), ""))
-    is_separator = ids == tokenizer.token_to_id(_WORD_SEPARATOR)
-    word_bounds = np.append(0, np.flatnonzero(is_separator) - np.arange(n_distinct))
-    in_text = lists_of(pa.array(ids[~is_separator]), word_bounds).take(words.codes)
-    return in_text.values.to_numpy(), in_text.offsets.to_numpy()[words.bounds].astype(np.int64)
+class _WordEncoder:
+    """Encodes texts word by word. It keeps the ids of the first words it meets, the common ones."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.add_tokens([AddedToken(_WORD_SEPARATOR, normalized=False)])
+        self._tokenizer = tokenizer
+        self._known = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, (known_words, known_ids) = Words(texts), self._known
+        codes = pc.index_in(known_words, words.vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(words.vocabulary), -1, np.int32)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        new_words = words.vocabulary.filter(places < 0)
+        places[places < 0] = len(known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([known_ids, self._encode_each(new_words)])
+        if len(known_words) < _REMEMBERED_WORDS:
+            self._known = pa.concat_arrays([known_words, new_words]), ids
+        in_text = ids.take(places[words.codes])
+        return in_text.values.to_numpy(), in_text.offsets.to_numpy()[words.bounds].astype(np.int64)
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Many go to the tokenizer as one text, with separators between."""
+        ended = pc.binary_join_element_wise(words, "", _WORD_SEPARATOR)
+        lines = lists_of(ended, np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words)))
+        ids, _ = _encode_whole(self._tokenizer, pc.binary_join(lines, ""))
+        is_separator = ids == self._tokenizer.token_to_id(_WORD_SEPARATOR)
+        bounds = np.append(0, np.flatnonzero(is_separator) - np.arange(len(words)))
+        return lists_of(pa.array(ids[~is_separator]), bounds)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
