@@ -37,10 +37,13 @@ class Parts:
 
 
 def meet_in_blocks(
-    members: Parts, probes: Parts, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    members: Parts,
+    probes: Parts,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
 ) -> DataFrame:
     """Call ``work`` with every part of a key's members and every part of its probes."""
-    result = StructType.fromDDL(schema)
+    result = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     nothing = to_arrow_schema(result).empty_table()
 
     def in_block(left: pa.Table, right: pa.Table) -> pa.Table:

@@ -2,7 +2,7 @@
 
 1. Equal vectors are merged into one node.
 2. Large labels are clustered, level by level. A node is a member of its two nearest clusters, its
-   shards, and as a query it visits a few more. A cluster that stays too large is cut by hash, and
+   shards, and as a query it visits further ones. A cluster that stays too large is cut by hash, and
    its queries visit every part.
 3. Each shard builds a graph on its members, and a node's adjacency lists are united.
 4. In each shard that it visits, a query searches the united graph from the shard's medoid. What it
@@ -32,14 +32,13 @@ from delaylab.llm.staging import Stage, keep, staging
 from delaylab.llm.vectors import is_usable, matrices, paired_dots, unit_rows
 from delaylab.workspace import measure
 
-# A node's `choice` of a shard: 0 for its home, less than this for a member, and else a visitor.
+# A node is a member of the shards that are among its first so many choices, and else a visitor.
 _OVERLAP = 2
 _ROWS_PER_BLOCK = 4096
 # The search goes on through nodes that miss the threshold by this much, to reach those behind them.
 _SEARCH_MARGIN = 0.02
 _WIDENINGS = 4
 
-_PLACEMENTS = "shard string, node long, copies long, embedding array<double>, choice int"
 _FINDINGS = "node long, n_links long, parent long"
 
 
@@ -60,8 +59,8 @@ class GraphSearch:
     shard_nodes: int = 1024
     degree: int = 24
     alpha: float = 1.2
-    probes: int = 4
-    beam: int = 32
+    probes: int = 3
+    beam: int = 24
     max_centres: int = 1024
     samples_per_centre: int = 32
     audit_nodes: int = 1000
@@ -84,11 +83,14 @@ def embedding_groups(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("The threshold is a cosine")
-    vec_id, vector = F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
-    takes_part = is_usable(vector) & vec_id.isNotNull()
+    vec_id = F.col("vec_id").cast("long")
+    takes_part = is_usable("embedding") & vec_id.isNotNull()
     label = F.when(takes_part, F.col("label").cast("string")).alias("label")
-    rows = embeddings.select(vec_id, label, vector)
+    rows = embeddings.select(vec_id, label, "embedding")
     merged = rows.dropna(subset="label").groupBy("label", "embedding")
+    # Rows find their node again by 128 bits of hashes, so their vectors need not be shuffled twice.
+    hashes = F.array(*[F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)])
+    digest = F.when(F.isnotnull("label"), hashes).otherwise(F.array("vec_id")).alias("digest")
 
     with staging(embeddings.sparkSession, "embedding-graph") as stage:
         nodes = stage(merged.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
@@ -96,15 +98,15 @@ def embedding_groups(
         components = connected_components(findings.select("node", "parent").dropna())
         counted = nodes.join(_links_per_node(findings), "node", "left")
         described = counted.join(components, "node", "left").select(
-            "label",
-            "embedding",
+            hashes.alias("digest"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component_id", "node").alias("component_id"),
         )
         groups = keep(described, "embedding-groups")
 
     component = F.coalesce("component_id", "vec_id")
-    return rows.join(groups, ["label", "embedding"], "left").select(
+    with_groups = rows.select("vec_id", digest).join(groups, "digest", "left")
+    return with_groups.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -116,10 +118,7 @@ def embedding_groups(
 def _audited_findings(
     nodes: DataFrame, threshold: float, search: GraphSearch, stage: Stage
 ) -> tuple[DataFrame, float]:
-    # Hexadecimal labels cannot be confused with the paths of clusters that are appended to them.
-    by_label = nodes.select(
-        F.hex("label").alias("shard"), "node", "copies", "embedding", F.lit(0).alias("choice")
-    )
+    by_label = _placed_by_label(nodes)
     expected = stage(_LinkFinder(threshold, search).audit(by_label, stage))
     for _ in range(_WIDENINGS + 1):
         findings = stage(_LinkFinder(threshold, search).findings(by_label, stage))
@@ -132,6 +131,18 @@ def _audited_findings(
     raise RecallError(f"The search found {recall:.1%} of the audited links")
 
 
+def _placed_by_label(nodes: DataFrame) -> DataFrame:
+    """Each node in one ``shard``, whose name grows by a cluster's number at every level.
+
+    ``choice`` is the worst rank that one of those clusters has for the node. ``visited`` lists all
+    clusters that it goes to on the way, and ``preferred`` per level a nearer one than this, or -1.
+    """
+    none_yet = F.array().cast("array<long>")
+    start = {"choice": F.lit(0), "visited": none_yet, "preferred": none_yet}
+    shard = F.hex("label").alias("shard")
+    return nodes.select(shard, "node", "copies", "embedding").withColumns(start)
+
+
 def _links_per_node(findings: DataFrame) -> DataFrame:
     return findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
@@ -148,6 +159,10 @@ def _units(*tables: pa.Table) -> list[np.ndarray]:
     return [unit_rows(matrix) for matrix in matrices(*[table["embedding"] for table in tables])]
 
 
+def _clusters(rows: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(rows[name]).to_numpy().reshape(len(rows), -1)
+
+
 @dataclass(frozen=True)
 class _LinkFinder:
     threshold: float
@@ -200,7 +215,7 @@ class _LinkFinder:
         centres = stage(samples.applyInArrow(lambda sample: self._fit_centres(sample), schema))
         all_together = Parts.cut(centres, "shard", F.lit(0), "node", stage)
         blocks = _parts(rows, _ROWS_PER_BLOCK, stage)
-        return meet_in_blocks(all_together, blocks, self._assign, _PLACEMENTS)
+        return meet_in_blocks(all_together, blocks, self._assign, rows.drop("count").schema)
 
     def _fit_centres(self, sample: pa.Table) -> pa.Table:
         (units,) = _units(sample.sort_by([("lot", "ascending"), ("node", "ascending")]))
@@ -216,11 +231,16 @@ class _LinkFinder:
         owners, choices = np.indices(nearest.shape, np.int32).reshape(2, -1)
         placed = rows.take(owners)
         numbers = pa.array(nearest.ravel()).cast(pa.string())
+        visited, preferred = _clusters(placed, "visited"), _clusters(placed, "preferred")
+        clusters = nearest[owners] + preferred.shape[1] * self.search.max_centres
+        nearer = np.where(choices > 0, clusters[:, 0], -1)
         return pa.table(
             {
                 "shard": pc.binary_join_element_wise(placed["shard"], numbers, "/"),
                 **{name: placed[name] for name in ("node", "copies", "embedding")},
                 "choice": np.maximum(placed["choice"].to_numpy(), choices),
+                "visited": matrix_lists(np.column_stack((visited, clusters))),
+                "preferred": matrix_lists(np.column_stack((preferred, nearer))),
             }
         )
 
@@ -246,8 +266,10 @@ class _LinkFinder:
         graph = ProximityGraph(units, sources[inside], targets[inside], reach)
         asking, found = graph.within_range(query_units, local(queries["node"]), self.search.beam)
 
-        # A pair meets in several shards, and counts only at the home of its smaller node.
-        counts_here = (members["choice"].to_numpy() == 0)[found] & (ids[found] < query_ids[asking])
+        # A pair counts once: in the smaller node's nearest shard among those that the other visits.
+        visited, preferred = _clusters(queries, "visited"), _clusters(members, "preferred")
+        meets_elsewhere = (visited[asking, :, None] == preferred[found, None, :]).any(axis=(1, 2))
+        counts_here = (ids[found] < query_ids[asking]) & ~meets_elsewhere
         asking, found = asking[counts_here], found[counts_here]
         is_link = paired_dots(query_units, asking, units, found) >= self.threshold
         asking, found = asking[is_link], found[is_link]

@@ -47,9 +47,10 @@ def test_links_and_components_match_brute_force(spark):
     "search",
     [
         GraphSearch(shard_nodes=128),
+        GraphSearch(shard_nodes=64, max_centres=8),
         GraphSearch(shard_nodes=64, degree=2, probes=2, beam=1, audit_nodes=2000, min_recall=0.97),
     ],
-    ids=["small shards", "widened by the audit"],
+    ids=["small shards", "two levels", "widened by the audit"],
 )
 def test_clustered_shards_find_nearly_all_links_and_no_false_one(spark, search):
     rows = planted_vectors()
