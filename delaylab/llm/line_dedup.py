@@ -146,7 +146,8 @@ class _LineJoin:
         with staging(docs.sparkSession, "line-join") as stage:
             counts = stage(corpus.ask([_TOKEN_COUNTS.topic, _FIRST_DOCUMENTS.topic], _statistics))
             families = corpus.ask([self.postings], self._post_prefixes, [counts])
-            suspects = stage(corpus.apply(self._suspects, _SUSPECTS, [counts, families]))
+            firsts = counts.where(F.col("topic") == _FIRST_DOCUMENTS.name)
+            suspects = stage(corpus.apply(self._suspects, _SUSPECTS, [firsts, families]))
             is_copy = F.col("family") == _NO_FAMILY
             copies = suspects.where(is_copy).select("shard", "line")
             matched = copies.unionByName(self._verified(suspects.where(~is_copy), stage))
