@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.llm.arrays import Groups
@@ -22,9 +22,13 @@ _SUMS = "doc_id long, n_words long, n_unknown long, n_backoffs long, log10_score
 
 
 def score_documents(
-    docs: DataFrame, order: int = 3, backoff: float = 0.4, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    order: int = 3,
+    backoff: float = 0.4,
+    shard_bytes: int = SHARD_BYTES,
+    counted: Column | None = None,
 ) -> DataFrame:
-    """Score each document by the n-gram counts of all other documents.
+    """Score each document by the n-gram counts of all others, or of those that meet ``counted``.
 
     A word scores its n-gram's count divided by the count of that n-gram's first words. Each time
     that an n-gram was never seen, its first word is dropped and the score is multiplied by
@@ -40,7 +44,8 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order is at least 1, and the backoff lies above 0 and up to 1")
-    corpus = ShardedCorpus(docs, shard_bytes)
+    weight = F.lit(1) if counted is None else F.when(counted, 1).otherwise(0)
+    corpus = ShardedCorpus(docs, shard_bytes, [weight.cast("long").alias("weight")])
     # The empty n-gram counts all words. Longer ones get a pass each, to hold one shuffle at a time.
     passes = [(0, 1), *[(length,) for length in range(2, order + 1)]]
     counts = [keep(_joined_counts(corpus, lengths), "ngram-counts") for lengths in passes]
@@ -55,7 +60,7 @@ def _count_table(length: int) -> Tally:
 def _joined_counts(corpus: ShardedCorpus, lengths: tuple[int, ...]) -> DataFrame:
     def partial_counts(shard: Shard) -> list[np.ndarray]:
         ngrams = _Ngrams(shard)
-        return [_count_table(n).records(ngrams.exploded(n)[1]) for n in lengths]
+        return [ngrams.counts_here(length) for length in lengths]
 
     return corpus.ask([_count_table(n).topic for n in lengths], partial_counts)
 
@@ -66,6 +71,7 @@ class _Ngrams:
         self.words = Words(shard.texts)
         self.places = self.words.places()
         self.owners = self.words.per_word(np.arange(len(shard.texts)))
+        self._weights = self.words.per_word(shard.rows["weight"].to_numpy())
         self._hashes = hash64(byte_strings(self.words.vocabulary))[self.words.codes]
 
     def exploded(self, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,12 +79,18 @@ class _Ngrams:
         ends = np.flatnonzero(self.places >= length - 1)
         return ends, sequence_hashes(self._hashes, ends - length + 1, length)
 
+    def counts_here(self, length: int) -> np.ndarray:
+        """The shard's part of the count table of this length."""
+        ends, keys = self.exploded(length)
+        return _count_table(length).records(keys, self._weights[ends])
+
     def counts_elsewhere(self, length: int) -> np.ndarray:
         """For each word, how often other documents hold the n-gram that ends with it."""
         ends, keys = self.exploded(length)
         own = Groups(keys + self.owners[ends].astype(np.uint64))
+        own_counts = own.spread(own.sizes) * self._weights[ends]
         counts = np.zeros(len(self.places), np.int64)
-        counts[ends] = _count_table(length).totals(self._shard, keys) - own.spread(own.sizes)
+        counts[ends] = _count_table(length).totals(self._shard, keys) - own_counts
         return counts
 
 

@@ -50,6 +50,14 @@ def test_a_score_worked_out_by_hand(spark):
     assert result[3] == (3, 0, 0, 0, 0.0, None)
 
 
+def test_only_the_chosen_documents_make_the_model(spark):
+    docs = documents(spark, [(1, "a b"), (2, "a c"), (3, "x y"), (None, "x y"), (5, "a b")])
+    result = score_documents(docs, order=2, counted=docs.doc_id <= 2).collect()
+    unknown = (0.4 / 4) * (0.4**2 / 4)
+    products = {1: 0.5 * 0.4**2 / 2, 2: 0.5 * 0.4**2 / 2, 3: unknown, None: unknown, 5: 0.5 * 0.5}
+    assert {row.doc_id: 10**row.log10_score for row in result} == pytest.approx(products)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "")]])
 def test_a_corpus_without_words_has_no_perplexity(spark, rows):
     result = score_documents(documents(spark, rows)).collect()

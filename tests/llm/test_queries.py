@@ -18,7 +18,6 @@ from tests.comparing import assert_matches_sql
 from tests.llm import (
     test_embedding_dedup,
     test_line_dedup,
-    test_lm_scoring,
     test_mixing,
     test_packing,
     test_simhash,
@@ -72,10 +71,9 @@ def test_simhash_near_duplicates(spark, small_tables, texts):
     assert unordered(found) == unordered(expected)
 
 
-def test_document_perplexities(spark, small_tables, texts):
-    found = queries.document_perplexities(spark, small_tables).select("doc_id", "log10_score")
-    expected = dict(test_lm_scoring.by_brute_force(texts, 3, 0.4))
-    assert dict(found.collect()) == pytest.approx(expected)
+def test_document_perplexities_match_their_sql(spark, small_tables):
+    result = queries.document_perplexities(spark, small_tables)
+    assert_matches_sql(result, queries_sql.DOCUMENT_PERPLEXITIES, small_tables)
 
 
 def test_embedding_queries(spark, small_tables):
