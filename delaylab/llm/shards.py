@@ -88,18 +88,21 @@ class Tally:
     """A table of one number per key, partitioned by hash, that is built and joined in one shuffle.
 
     ``combine`` merges the numbers that are given for a key. Keys are one or two 64-bit columns.
+    With ``thresholds``, shards are only told how many of them a total reaches, which takes a byte.
     """
 
     name: str
     combine: np.ufunc = np.add
     wide_keys: bool = False
+    thresholds: tuple[int, ...] = ()
 
     @property
     def topic(self) -> Topic:
         """The question for each key's total over all shards."""
         key = ("key", np.uint64, (2,) if self.wide_keys else ())
         record = np.dtype([key, ("value", np.int64)])
-        return Topic(self.name, record, np.dtype(np.int64), self._join_to_totals, self._merge)
+        reply = np.dtype(np.uint8 if self.thresholds else np.int64)
+        return Topic(self.name, record, reply, self._join_to_totals, self._merge)
 
     def records(self, keys: np.ndarray, values: np.ndarray | int = 1) -> np.ndarray:
         """One shard's part of the table: a record per distinct key."""
@@ -113,7 +116,10 @@ class Tally:
 
     def _join_to_totals(self, records: np.ndarray) -> np.ndarray:
         groups = Groups(np.ascontiguousarray(records["key"]))
-        return groups.spread(groups.reduce(self.combine, records["value"]))
+        totals = groups.reduce(self.combine, records["value"])
+        if self.thresholds:
+            totals = np.searchsorted(self.thresholds, totals, side="right")
+        return groups.spread(totals)
 
     def _merge(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.records(records["key"], records["value"]), Groups(records["key"]).numbers()

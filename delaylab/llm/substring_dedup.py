@@ -19,7 +19,7 @@ from delaylab.llm.arrays import marked_spans, widen
 from delaylab.llm.shards import SHARD_BYTES, Shard, ShardedCorpus, Tally
 from delaylab.llm.words import Words, byte_strings, hash128, sequence_hashes
 
-_ANCHOR_COUNTS = Tally("anchors")
+_SHARED_ANCHORS = Tally("anchors", thresholds=(2,))
 _FIRST_DOCUMENTS = Tally("windows", np.minimum, wide_keys=True)
 _SEARCHED_PERIODS = 24
 _RESULT = (
@@ -46,9 +46,9 @@ def remove_repeated_passages(
         raise ValueError("The period must lie between 1 and the window's length")
     search = _AnchoredSearch(window, period, difference_cover(period))
     corpus = ShardedCorpus(docs, shard_bytes)
-    anchor_counts = corpus.ask([_ANCHOR_COUNTS.topic], search.ask_for_anchors)
-    first_documents = corpus.ask([_FIRST_DOCUMENTS.topic], search.ask_for_windows, [anchor_counts])
-    return corpus.apply(search.cut, _RESULT, [anchor_counts, first_documents])
+    shared = corpus.ask([_SHARED_ANCHORS.topic], search.ask_for_anchors)
+    first_documents = corpus.ask([_FIRST_DOCUMENTS.topic], search.ask_for_windows, [shared])
+    return corpus.apply(search.cut, _RESULT, [shared, first_documents])
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -77,7 +77,7 @@ class _AnchoredSearch:
     def ask_for_anchors(self, shard: Shard) -> list[np.ndarray]:
         words = Words(shard.texts)
         _, keys = self._anchors(words, hash128(byte_strings(words.vocabulary)))
-        return [_ANCHOR_COUNTS.records(keys)]
+        return [_SHARED_ANCHORS.records(keys)]
 
     def ask_for_windows(self, shard: Shard) -> list[np.ndarray]:
         words = Words(shard.texts)
@@ -114,7 +114,7 @@ class _AnchoredSearch:
         hashes = hash128(byte_strings(words.vocabulary))
         anchors, keys = self._anchors(words, hashes)
         is_shared = np.zeros(len(words.codes), bool)
-        is_shared[anchors] = _ANCHOR_COUNTS.totals(shard, keys) > 1
+        is_shared[anchors] = _SHARED_ANCHORS.totals(shard, keys)
         around = widen(is_shared, before=self.period - 1)
         starts = np.flatnonzero(around & words.begins_sequence(self.window))
         return starts, sequence_hashes(hashes[words.codes], starts, self.window)
