@@ -10,7 +10,7 @@ The top of the tree deals the vectors into cells, and each task grows the rest o
 query searches its own cell first, and then only the cells that the test does not rule out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import product
 from math import ceil, erf, exp, gamma, inf, log2, sqrt
@@ -34,7 +34,6 @@ _PLACEMENTS_AT_ONCE = 16_384
 _TOLERANCE = 1e-12
 
 _MATCHES = "query_id long, vec_id long, score double"
-_PLACED = "cell long, vec_id long, embedding array<double>"
 
 
 @dataclass(frozen=True)
@@ -76,18 +75,18 @@ def nearest_neighbours(
         vectors = stage(_first_copies(_usable(embeddings), k + 1))
         asking = stage(_usable(queries))
         index = _Index.fit(vectors, asking, k, search)
-        placed = stage(vectors.mapInArrow(index.vector_cells, _PLACED))
+        placed = stage(_with_cell(vectors, index.vector_cells))
         cells = Parts.cut(placed, "cell", F.lit(1 / search.cell_vectors), "vec_id", stage)
 
         def searched(visits: DataFrame) -> DataFrame:
             blocks = Parts.cut(visits, "cell", F.lit(1 / _QUERIES_PER_BLOCK), "vec_id", stage)
             return meet_in_blocks(cells, blocks, index.search_cell, _MATCHES)
 
-        homes = stage(asking.mapInArrow(index.home_cells, _PLACED))
+        homes = stage(_with_cell(asking, index.home_cells))
         at_home = stage(_best(searched(homes.withColumn("floor", F.lit(-inf))), k))
         last = at_home.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
         bounded = homes.join(last, "vec_id", "left").fillna(-inf, "floor")
-        visits = stage(bounded.mapInArrow(index.other_cells, f"{_PLACED}, floor double"))
+        visits = stage(bounded.mapInArrow(index.other_cells, bounded.schema))
         return keep(_best(at_home.drop("rank").unionByName(searched(visits)), k), "neighbours")
 
 
@@ -124,11 +123,15 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     usable = rows.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
     return _first(usable, Window.partitionBy("vec_id").orderBy("embedding"), 1).drop("rank")
 
 
+def _with_cell(rows: DataFrame, place: Callable) -> DataFrame:
+    return rows.mapInArrow(place, f"cell long, {rows.schema.toDDL()}")
+
+
 def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
     """Later copies of a vector lose every tie, so no query can have them among its nearest."""
     return _first(vectors, Window.partitionBy("embedding").orderBy("vec_id"), count).drop("rank")
@@ -192,7 +195,8 @@ class _Index:
                 is_open = self.top.squared_gaps(points) <= reach[:, None]
                 is_open[np.arange(len(part)), part["cell"].to_numpy()] = False
                 owners, cells = np.nonzero(is_open)
-                yield part.drop_columns("cell").take(owners).add_column(0, "cell", pa.array(cells))
+                place = part.schema.get_field_index("cell")
+                yield part.take(owners).set_column(place, "cell", pa.array(cells))
 
     def search_cell(self, members: pa.Table, asking: pa.Table) -> pa.Table:
         members = members.sort_by("vec_id")
