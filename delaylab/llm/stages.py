@@ -25,15 +25,20 @@ from delaylab.llm.staging import keep, staging
 
 Step = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Naive Bayes is overconfident, so a text below this has only a word or two, or mixes languages.
+MIN_LANGUAGE_CONFIDENCE = 0.99
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that are, more likely than not, in one of the labelled languages.
+    """Keep the documents that are clearly in one of the labelled languages.
 
     A document's own label may be null. Null, empty and letterless texts go, and repeated rows share
     their fate. If no document has a label, nothing can be judged and all of them stay.
     """
     model = fit_language_model(docs)
-    return keep_identified(docs, model, address="source") if model.languages else docs
+    if not model.languages:
+        return docs
+    return keep_identified(docs, model, "source", min_confidence=MIN_LANGUAGE_CONFIDENCE)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
