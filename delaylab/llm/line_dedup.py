@@ -41,7 +41,9 @@ from delaylab.workspace import measure
 
 COMMON_FROM = 100_000
 
-_TOKEN_COUNTS = Tally("tokens")
+# Any order of the tokens gives the same result, so counts within a fifth of each other may tie.
+_RARITY_STEPS = tuple(sorted({ceil(1.2**step) for step in range(1, 200)}))
+_TOKEN_COUNTS = Tally("tokens", thresholds=_RARITY_STEPS)
 _FIRST_DOCUMENTS = Tally("lines", np.minimum, wide_keys=True)
 _REMOVALS = "removals"
 
@@ -71,7 +73,7 @@ def remove_similar_lines(
 
     Lines end at line feeds. They are ordered by ``doc_id`` and place, and judged on the input.
     Returns a row per input row: ``doc_id``, ``n_lines``, ``n_removed`` and the remaining ``text``.
-    A token in ``common_from`` lines counts as very common, which never changes the result.
+    A token in about ``common_from`` lines counts as very common, which never changes the result.
 
     Lines without words always stay. A null text stays null, it and an empty one have no lines, and
     texts of any length are read whole. Rows with the same id are ordered by text, so only one of

@@ -88,7 +88,7 @@ class Tally:
     """A table of one number per key, partitioned by hash, that is built and joined in one shuffle.
 
     ``combine`` merges the numbers that are given for a key. Keys are one or two 64-bit columns.
-    With ``thresholds``, shards are only told how many of them a total reaches, which takes a byte.
+    With ascending ``thresholds``, a total is given as the last that it reaches, or 0, in one byte.
     """
 
     name: str
@@ -112,7 +112,10 @@ class Tally:
 
     def totals(self, shard: Shard, keys: np.ndarray) -> np.ndarray:
         """The corpus's number for each of the keys from which the shard made its records."""
-        return Groups(keys).spread(shard.received(self.name, self.topic.reply))
+        replies = shard.received(self.name, self.topic.reply)
+        if self.thresholds:
+            replies = np.array([0, *self.thresholds])[replies]
+        return Groups(keys).spread(replies)
 
     def _join_to_totals(self, records: np.ndarray) -> np.ndarray:
         groups = Groups(np.ascontiguousarray(records["key"]))

@@ -114,7 +114,7 @@ class _AnchoredSearch:
         hashes = hash128(byte_strings(words.vocabulary))
         anchors, keys = self._anchors(words, hashes)
         is_shared = np.zeros(len(words.codes), bool)
-        is_shared[anchors] = _SHARED_ANCHORS.totals(shard, keys)
+        is_shared[anchors] = _SHARED_ANCHORS.totals(shard, keys) > 1
         around = widen(is_shared, before=self.period - 1)
         starts = np.flatnonzero(around & words.begins_sequence(self.window))
         return starts, sequence_hashes(hashes[words.codes], starts, self.window)
