@@ -17,7 +17,7 @@ from delaylab.llm.words import Words, byte_strings
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_TEXT_BYTES_AT_ONCE = 16 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
 # The tokenizer takes hundreds of bytes per token, so it gets little text in a call.
 _ENCODED_BYTES_AT_ONCE = 64 * 1024
 _REMEMBERED_WORDS = 1_000_000
