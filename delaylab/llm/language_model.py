@@ -1,6 +1,6 @@
 """A naive Bayes model of the languages' spelling, on hashed trigrams of UTF-8 bytes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,34 +60,34 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the ``max_languages`` commonest values of ``lang`` from the ``text`` of some documents.
 
-    Each language is learned from the whole texts of at most ``samples_per_language`` ids, chosen by
-    their hash. Rows without a language are left out, and with none the model knows no language.
+    Each language is learned from at most ``samples_per_language`` whole texts, chosen by hash. Rows
+    without a language are left out, and with none the model knows no language.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(
-        "lang", "text", F.xxhash64("doc_id").alias("lot")
-    )
+    labelled = docs.where(F.col("lang").isNotNull())
     commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = sorted(row.lang for row in commonest.take(max_languages))
-    counts = np.zeros((len(languages), _N_FEATURES))
-    if languages:
-        known = labelled.where(F.col("lang").isin(languages))
-        sample = _sample(known, languages, samples_per_language)
+    n_rows = dict(sorted(commonest.take(max_languages)))
+    counts = np.zeros((len(n_rows), _N_FEATURES))
+    if n_rows:
+        sample = _sample(labelled, n_rows, samples_per_language)
         partial = sample.mapInArrow(_count_trigrams, "cell long, n long")
         cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     smoothed = (1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / _N_FEATURES
-    return LanguageModel(tuple(languages), np.log(smoothed))
+    return LanguageModel(tuple(n_rows), np.log(smoothed))
 
 
-def _sample(labelled: DataFrame, languages: list[str], size: int) -> DataFrame:
-    """The texts with the smallest lots of each language, found without shuffling any text."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    drawn = labelled.select("lang", "lot", place.alias("place")).where(F.col("place") <= size)
-    last_lots = dict(drawn.groupBy("lang").agg(F.max("lot")).collect())
-    number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-    chosen = labelled.where(F.col("lot") <= F.get(F.lit([last_lots[x] for x in languages]), number))
-    return chosen.select(number.alias("language"), "text")
+def _sample(docs: DataFrame, n_rows: Mapping[str, int], size: int) -> DataFrame:
+    """One text from each of a language's first ``size`` lots, with the language's number.
+
+    Rows are hashed into lots of about two, so only few are shuffled and no lot is large.
+    """
+    number = (F.array_position(F.lit(list(n_rows)), F.col("lang")) - 1).cast("int")
+    n_lots = F.get(F.lit([max(size, n // 2) for n in n_rows.values()]), number)
+    lot = F.pmod(F.xxhash64("doc_id", "text"), n_lots).alias("lot")
+    drawn = docs.select(number.alias("language"), lot, "text").where(F.col("lot") < size)
+    place = F.row_number().over(Window.partitionBy("language", "lot").orderBy(F.xxhash64("text")))
+    return drawn.withColumn("place", place).where(F.col("place") == 1).select("language", "text")
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
