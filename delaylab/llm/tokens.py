@@ -17,10 +17,10 @@ from delaylab.llm.words import Words, byte_strings
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
 # The tokenizer takes hundreds of bytes per token, so it gets little text in a call.
 _ENCODED_BYTES_AT_ONCE = 64 * 1024
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 500_000
 _WORDS_PER_LINE = 256
 _WORD_SEPARATOR = "\n"
 
@@ -56,6 +56,7 @@ def tokenize_pieces(
                 ids, bounds = encode(batch["text"][part].cast(pa.string()))
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _cut(batch["doc_id"][part], ended, np.diff(bounds) + 1, max_tokens)
+                pa.default_memory_pool().release_unused()
 
     text = F.coalesce("text", F.lit("")).alias("text")
     return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(pieces, _PIECES)
