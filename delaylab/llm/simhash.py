@@ -67,7 +67,8 @@ def drop_near_duplicates(
     Rows with the same id stay or go together, and rows with a null id stay.
     """
     groups = simhash_groups(docs, shingle_words, max_distance)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    # As a table its size is known, so the texts are shuffled only if it is too large to broadcast.
+    later = keep(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "copies")
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
