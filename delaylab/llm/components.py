@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     with staging(links.sparkSession, "components") as stage:
         forest = stage(_contract(links))
-        while not (tangles := _tangles(forest)).isEmpty():
+        while not (tangles := stage(_tangles(forest))).isEmpty():
             skipped = forest.join(tangles.toDF("parent", "above"), "parent", "left")
             moved = skipped.select("node", F.coalesce("above", "parent"))
             forest = stage(_contract(moved.repartition("node")))

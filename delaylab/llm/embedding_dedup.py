@@ -172,7 +172,7 @@ class _LinkFinder:
         """Partial counts of each node's links, and links to a ``parent`` that span all of them."""
         placements = self._clustered(by_label, stage)
         members = _parts(placements.where(_is_member()), self.search.shard_nodes, stage)
-        shards = members.rows.groupBy("shard", "part")
+        shards = members.rows.repartition("shard", "part").groupBy("shard", "part")
         lists = shards.applyInArrow(lambda rows: self._build(rows), "node long, edges array<long>")
         united = F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges")
         graph = replace(members, rows=members.rows.join(lists.groupBy("node").agg(united), "node"))

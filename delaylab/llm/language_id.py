@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from delaylab.llm.arrays import matrix_lists
 from delaylab.llm.language_model import LanguageModel
-from delaylab.llm.staging import keep
+from delaylab.llm.staging import keep, staging
 
 _LEVELS = ("suffix", "domain", "host")
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
@@ -68,7 +68,7 @@ def identify_languages(
     by_declaration = np.zeros((n_classes, n_classes))
     for row in evidence.groupBy("declaration").agg(_summed("votes", n_classes)).collect():
         by_declaration[row[0]] = row[1]
-    with_priors = evidence.join(keep(_votes_by_host(evidence, n_classes), "host-votes"), "host")
+    with_priors = evidence.join(_votes_by_host(evidence, n_classes), "host")
     result = StructType([evidence.schema["key"], *StructType.fromDDL(_VERDICT)])
     fuse = partial(_fuse, model.languages, by_declaration, smoothing)
     return with_priors.mapInArrow(fuse, result).select("key.*", *result.names[1:])
@@ -81,7 +81,10 @@ def keep_identified(
     languages: Sequence[str] | None = None,
     min_confidence: float = 0.5,
 ) -> DataFrame:
-    """The documents, with all their columns, in one of ``languages`` or by default the model's."""
+    """The documents, with all their columns, in one of ``languages`` or by default the model's.
+
+    Those to which :func:`identify_languages` gives no language go. Ids may be null or repeated.
+    """
     judged = [F.col("doc_id"), F.xxhash64("text", _or_null(address)).alias("content")]
     verdicts = identify_languages(docs, model, judged, address=address)
     is_wanted = F.col("language").isin(list(model.languages if languages is None else languages))
@@ -142,16 +145,16 @@ def _summed(votes: str, n_classes: int) -> Column:
 
 def _votes_by_host(evidence: DataFrame, n_classes: int) -> DataFrame:
     """For each host, the summed votes of itself, of its domain and of its suffix."""
-    hosts = evidence.groupBy("host").agg(_summed("votes", n_classes).alias("host_votes"))
+    by_host = evidence.groupBy("host").agg(_summed("votes", n_classes).alias("host_votes"))
     domain = F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit(""))
-    hosts = hosts.withColumns(
-        {"domain": F.coalesce(domain, "host"), "suffix": F.regexp_extract("host", _SUFFIX, 1)}
-    )
-    result = hosts
-    for level in ("domain", "suffix"):
-        totals = hosts.groupBy(level).agg(_summed("host_votes", n_classes).alias(f"{level}_votes"))
-        result = result.join(totals, level)
-    return result.drop("domain", "suffix")
+    levels = {"domain": F.coalesce(domain, "host"), "suffix": F.regexp_extract("host", _SUFFIX, 1)}
+    with staging(evidence.sparkSession, "hosts") as stage:
+        result = hosts = stage(by_host.withColumns(levels))
+        for level in levels:
+            votes = _summed("host_votes", n_classes).alias(f"{level}_votes")
+            # Spark splits a hot key in a join with a table, but not in one with an aggregate.
+            result = result.join(stage(hosts.groupBy(level).agg(votes)), level)
+        return keep(result.drop(*levels), "host-votes")
 
 
 def _fuse(
