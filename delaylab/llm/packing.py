@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.llm.arrays import Groups
-from delaylab.llm.staging import keep, staging
+from delaylab.llm.staging import keep
+
+_ITEM_COLUMNS = ("row", "length", "sequence_id", "offset")
+_BINS = "row long, length long, sequence_id long, offset long, free long"
 
 
 def pack_pieces(
@@ -28,32 +31,24 @@ def pack_pieces(
     are separate pieces, equal lengths go in input order, and a null length takes no room. A piece
     above the ``capacity`` is an error, and an empty table gives an empty result.
     """
-    items = pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("piece"),
-        F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
-        F.monotonically_increasing_id().alias("sequence_id"),
-        F.lit(0).cast("long").alias("offset"),
-        F.lit(0).cast("long").alias("free"),
-    )
-    settled = []
-    with staging(pieces.sparkSession, "pieces") as stage:
-        items = stage(items)
-        n_groups = max(1, ceil(items.count() / group_pieces))
-        while True:
-            group = F.pmod(F.xxhash64("sequence_id"), F.lit(n_groups))
-            grouped = items.withColumn("group", group).groupBy("group")
-            packed = grouped.applyInArrow(lambda rows: _pack_group(rows, capacity), items.schema)
-            bins = keep(packed, "bins")
-            if n_groups == 1:
-                break
-            goes_on = F.col("free") > slack
-            if (n_open := bins.where(goes_on).count()) > n_groups // 2 * group_pieces:
-                goes_on &= 2 * F.col("free") >= capacity
-                n_open = bins.where(goes_on).count()
-            settled.append(bins.where(~goes_on))
-            items = bins.where(goes_on)
-            n_groups = max(1, min(n_groups // 2, ceil(n_open / group_pieces)))
-    return reduce(DataFrame.unionByName, settled, bins).select("piece.*", "sequence_id", "offset")
+    row = F.monotonically_increasing_id().alias("row")
+    whole = pieces.drop("sequence_id", "offset").select(row, F.struct("*").alias("piece"))
+    numbered = keep(whole, "pieces")
+    length = F.coalesce(F.col("piece.length").cast("long"), F.lit(0))
+    items = numbered.select("row", length, "row", F.lit(0)).toDF(*_ITEM_COLUMNS)
+
+    settled, n_groups = [], max(1, ceil(numbered.count() / group_pieces))
+    while n_groups > 1:
+        bins = _pack_level(items, n_groups, capacity)
+        goes_on = F.col("free") > slack
+        if (n_open := bins.where(goes_on).count()) > n_groups // 2 * group_pieces:
+            goes_on &= 2 * F.col("free") >= capacity
+            n_open = bins.where(goes_on).count()
+        settled.append(bins.where(~goes_on))
+        items = bins.where(goes_on)
+        n_groups = max(1, min(n_groups // 2, ceil(n_open / group_pieces)))
+    places = reduce(DataFrame.unionByName, settled, _pack_level(items, 1, capacity))
+    return numbered.join(places, "row").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -91,6 +86,12 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return openers, offsets
 
 
+def _pack_level(items: DataFrame, n_groups: int, capacity: int) -> DataFrame:
+    group = F.pmod(F.xxhash64("sequence_id"), F.lit(n_groups))
+    grouped = items.withColumn("group", group).groupBy("group")
+    return keep(grouped.applyInArrow(lambda rows: _pack_group(rows, capacity), _BINS), "bins")
+
+
 def _pack_group(rows: pa.Table, capacity: int) -> pa.Table:
     """Pack the bins of the level below as items, moving the pieces of each together."""
     item_ids, lengths = rows["sequence_id"].to_numpy(), rows["length"].to_numpy()
@@ -100,7 +101,7 @@ def _pack_group(rows: pa.Table, capacity: int) -> pa.Table:
     filled = np.bincount(openers, sizes).astype(np.int64)
     return pa.table(
         {
-            "piece": rows["piece"],
+            "row": rows["row"],
             "length": lengths,
             "sequence_id": items.spread(item_ids[items.examples][openers]),
             "offset": rows["offset"].to_numpy() + items.spread(offsets),
