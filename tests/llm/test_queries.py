@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from delaylab.llm import queries, queries_sql
+from delaylab.llm.__main__ import QUERIES, main
 from delaylab.llm.stages import run_steps
 from tests.comparing import assert_matches_sql
 from tests.llm import (
@@ -117,6 +118,12 @@ def test_every_page_and_document_gets_its_language(spark, small_tables):
     assert np.mean(agree) >= 0.99
 
 
+def test_the_command_line_offers_every_query(spark, small_tables, texts, tmp_path):
+    main(["repeated_passages", "--data", small_tables, "--output", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(texts)
+    assert len(QUERIES) == 10
+
+
 def test_the_pipeline_packs_one_of_each_set_of_copies(spark, small_tables, texts):
     pieces = corpus_pipeline.run(spark, small_tables).collect()
     test_packing.sequence_lengths(pieces, 2048)
