@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylab.llm.arrays import changes, starts_of, unpacked
+from delaylab.llm.arrays import changes, portions, starts_of, unpacked
 
 FEATURE_BITS = 16
 
@@ -103,7 +103,13 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In portions, the text and the feature of the trigram around each byte of a letter."""
-    padded = pc.binary_join_element_wise(" ", texts.fill_null("").cast(pa.string()), " ", "")
+    for part in portions(pc.binary_length(texts).fill_null(0).to_numpy(), 8 * _BYTES_AT_ONCE):
+        for owners, features in _trigrams_of_few(texts[part].fill_null("").cast(pa.string())):
+            yield owners + part.start, features
+
+
+def _trigrams_of_few(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    padded = pc.binary_join_element_wise(" ", texts, " ", "")
     data = unpacked(padded, np.dtype(np.uint8))
     bounds = starts_of(pc.binary_length(padded).to_numpy())
     for first in range(0, len(data) - 2, _BYTES_AT_ONCE):

@@ -7,7 +7,7 @@ bitmaps Sandes et al., "Bitmap filter: speeding up exact set similarity joins" (
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from delaylab.llm.words import Words, byte_strings, hash64
 BITMAP_WORDS = 2
 
 _PAIRS_AT_ONCE = 100_000
+_SETS_AT_ONCE = 2048
 # A prime above any range's width, so that its multiples visit a range in a scattered order.
 _STRIDE = 2**31 - 1
 _LOW_HALF = 2**32 - 1
@@ -52,7 +53,7 @@ class TokenSets:
     def overlap_counter(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """A function that counts the common tokens of pairs of lines."""
 
-        @cache
+        @lru_cache(_SETS_AT_ONCE)
         def tokens(line: int) -> frozenset[int]:
             return frozenset(self.codes[self.bounds[line] : self.bounds[line + 1]].tolist())
 

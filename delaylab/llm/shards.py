@@ -67,7 +67,7 @@ class Topic:
 class Shard:
     """The documents of one shard in the order of id and text, with the replies it has received."""
 
-    def __init__(self, rows: pa.Table, replies: pa.Table | None = None):
+    def __init__(self, rows: pa.Table, replies: pa.Table | None):
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = self.rows["shard"][0].as_py()
         self.texts = self.rows["text"].combine_chunks().cast(pa.string())
@@ -153,13 +153,17 @@ class ShardedCorpus:
         replies: Sequence[DataFrame] = (),
     ) -> DataFrame:
         """Run ``work`` on every shard, once it has received its part of the ``replies``."""
+
+        def on_shard(rows: pa.Table, own: pa.Table | None) -> pa.Table:
+            # Arrow holds on to freed memory, which NumPy could not use.
+            pa.default_memory_pool().release_unused()
+            return work(Shard(rows, own))
+
         shards = self.rows.groupBy("shard")
         if not replies:
-            return shards.applyInArrow(lambda rows: work(Shard(rows)), schema)
+            return shards.applyInArrow(lambda rows: on_shard(rows, None), schema)
         received = reduce(DataFrame.unionByName, replies).groupBy("shard")
-        return shards.cogroup(received).applyInArrow(
-            lambda rows, own: work(Shard(rows, own)), schema
-        )
+        return shards.cogroup(received).applyInArrow(on_shard, schema)
 
     def ask(
         self,

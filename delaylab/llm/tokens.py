@@ -64,6 +64,7 @@ def tokenize_pieces(
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """The encoder, which a Python worker keeps from one task to the next."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
