@@ -29,7 +29,7 @@ from delaylab.llm.proximity_graph import (
     pruned_edges,
 )
 from delaylab.llm.staging import Stage, keep, staging
-from delaylab.llm.vectors import is_usable, matrices, paired_dots, unit_rows
+from delaylab.llm.vectors import is_usable, matrices, paired_cosines, unit_rows
 from delaylab.workspace import measure
 
 # A node is a member of the shards that are among its first so many choices, and else a visitor.
@@ -37,6 +37,8 @@ _OVERLAP = 2
 _ROWS_PER_BLOCK = 4096
 # The search goes on through nodes that miss the threshold by this much, to reach those behind them.
 _SEARCH_MARGIN = 0.02
+# The audit does not demand a link that hangs on the last digits of a cosine.
+_AUDIT_MARGIN = 1e-12
 _WIDENINGS = 4
 
 _FINDINGS = "node long, n_links long, parent long"
@@ -74,7 +76,7 @@ def embedding_groups(
 
     Returns a row per input row: ``vec_id``, its number of direct links ``n_links``, the smallest id
     reachable as ``component_id``, whether that is its own and it is ``kept``, and the run's
-    ``audited_recall``. No link is below the threshold.
+    ``audited_recall``. A cosine at the threshold links, and none below it does.
 
     A row links with nothing if its id or label is null, or its ``embedding`` is null, zero or not
     finite throughout. A shorter vector counts as padded with zeros. Repeated rows link with each
@@ -254,7 +256,8 @@ class _LinkFinder:
     def _search(self, members: pa.Table, queries: pa.Table) -> pa.Table:
         members = members.sort_by("node")
         ids, query_ids = members["node"].to_numpy(), queries["node"].to_numpy()
-        units, query_units = _units(members, queries)
+        vectors, query_vectors = matrices(members["embedding"], queries["embedding"])
+        units, query_units = unit_rows(vectors), unit_rows(query_vectors)
 
         def local(nodes: pa.ChunkedArray) -> np.ndarray:
             return pc.index_in(nodes, members["node"]).fill_null(-1).to_numpy()
@@ -271,7 +274,7 @@ class _LinkFinder:
         meets_elsewhere = (visited[asking, :, None] == preferred[found, None, :]).any(axis=(1, 2))
         counts_here = (ids[found] < query_ids[asking]) & ~meets_elsewhere
         asking, found = asking[counts_here], found[counts_here]
-        is_link = paired_dots(query_units, asking, units, found) >= self.threshold
+        is_link = paired_cosines(query_vectors, asking, vectors, found) >= self.threshold
         asking, found = asking[is_link], found[is_link]
 
         of_members = np.bincount(found, queries["copies"].to_numpy()[asking], len(ids))
@@ -284,5 +287,5 @@ class _LinkFinder:
     def _count_all(self, others: pa.Table, sample: pa.Table) -> pa.Table:
         other_units, units = _units(others, sample)
         is_other = sample["node"].to_numpy()[:, None] != others["node"].to_numpy()
-        is_link = is_other & (units @ other_units.T >= self.threshold)
+        is_link = is_other & (units @ other_units.T >= self.threshold + _AUDIT_MARGIN)
         return pa.table({"node": sample["node"], "n_links": is_link @ others["copies"].to_numpy()})

@@ -26,10 +26,23 @@ def matrices(*columns: pa.Array | pa.ChunkedArray, width: int = 0) -> list[np.nd
     return result
 
 
+def _rescaled(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and their lengths, brought near one by powers of two, which loses no digit."""
+    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
+    scaled = np.ldexp(matrix, -exponents)
+    return scaled, np.linalg.norm(scaled, axis=1)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to a length of one, without overflow."""
-    scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    scaled, lengths = _rescaled(matrix)
+    return scaled / lengths[:, None]
+
+
+def paired_cosines(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The cosine of ``left[i[n]]`` and ``right[j[n]]`` for each ``n``."""
+    (left, left_lengths), (right, right_lengths) = _rescaled(left), _rescaled(right)
+    return paired_dots(left, i, right, j) / (left_lengths[i] * right_lengths[j])
 
 
 def paired_dots(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:

@@ -45,7 +45,8 @@ def awkward_documents(seed=0):
     texts += [None, None, "", " \t\n", "\n\n", "one", "Two WORDS", "two words"]
     texts += ["a " * 400, "a " * 15]
     texts += ["\t" + passages[5].replace(" ", " \r\n\x0b\x0c") + " ", passages[6].upper()]
-    texts += ["é" * 150, "xé" * 40 + "日本語 x y\x00z\x1c 😀" * 12, "ab" * 101, "q" * 200]
+    texts += ["é" * 150, "xé" * 40 + "日本語\u00a0x\u2028y\x00z\x1c 😀" * 12]
+    texts += ["ab" * 101, "q" * 200]
     texts += [prose(rng, 20_000, 10**6) + " " + passages[6] + "\n" + passages[6]]
     ids = rng.sample(range(-50, 5000), len(texts) - 1) + [2**62]
     rows = list(zip(ids, texts, strict=True))

@@ -68,6 +68,13 @@ def test_repeated_rows_link_and_short_vectors_are_padded(spark):
     assert unordered(row[:3] for row in result) == [(2, 2, 2), (4, 2, 2), (4, 2, 2), (9, 0, 9)]
 
 
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    # The second vector has a length of 100, and the third is a little longer.
+    vectors = [[3.0, 0, 0, 0, 0], [93.0, 35, 11, 2, 1], [93.0, -35, -11, -2, -1.001]]
+    result = embedding_groups(embeddings(spark, [(n, v, 0) for n, v in enumerate(vectors)]))
+    assert unordered(row[:3] for row in result.collect()) == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
+
+
 def test_pruning_drops_a_neighbour_that_lies_behind_another():
     angles = np.array([0.0, 0.1, 0.2, 0.3, -0.5, 0.4])
     sources, targets = pruned_edges(np.column_stack((np.cos(angles), np.sin(angles))), 4, 1.2)

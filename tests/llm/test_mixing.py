@@ -13,7 +13,7 @@ RECIPE = Recipe((3, 1, 2), budget=1.5, max_epochs=2, block_words=16)
 
 def sourced_documents():
     rng = random.Random(5)
-    sources = ["big"] * 8 + ["B", "B", "a", "é", "😀", "￿", "", None]
+    sources = ["big"] * 8 + ["B", "B", "a", "é", "😀", "\uffff", "", None]
     rows = [(n, prose(rng, rng.randint(1, 60)), rng.choice(sources)) for n in range(400)]
     odd = [(500, None, "silent"), (501, " ", "a"), (None, "no id", "B"), (502, "x " * 3000, "big")]
     return [*rows, *odd, rows[0], rows[0]]

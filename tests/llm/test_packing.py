@@ -15,7 +15,10 @@ from delaylab.sources.tables import small_table
 from tests.llm.corpora import awkward_documents, documents, unordered
 
 # Made-up texts in which normalisation, case or a special token could reach across white space.
-TRICKY = ["It 's İ ΟΔΟΣ Σ e ́x don't 12ab", "a<|endoftext|>b <|startoftext|>\n  　 c\x85d"]
+TRICKY = [
+    "It 's İ ΟΔΟΣ Σ e \u0301x don't 12ab",
+    "a<|endoftext|>b <|startoftext|>\n\u00a0 \u3000 c\x85d",
+]
 
 
 def tokenizer_file(name):
