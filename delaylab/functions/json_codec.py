@@ -1,7 +1,8 @@
 """Encoding rows as JSON messages and decoding them strictly.
 
 A payload is readable only if it is exactly one JSON object in UTF-8. Within a readable payload, a
-value of the wrong type nulls its own field and no other, and of a repeated key the last counts.
+value of the wrong type nulls its own field and no other, and of a repeated key the last counts. A
+number that is read as text keeps its digits, so the month ``2020.10`` does not become ``2020.1``.
 """
 
 from collections.abc import Iterable
@@ -40,6 +41,11 @@ _STRICT_JSON = {
 }
 _TEXT_MAP = MapType(StringType(), StringType())
 
+# JSON's grammar of strings and numbers.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+
 
 def json_encode(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Each row as compact JSON in ``value``, keyed by column name and without its null fields.
@@ -67,7 +73,8 @@ def with_record(df: DataFrame, schema: StructType, column: str) -> DataFrame:
     That flag says that an integer field holds something other than null or an integer in range.
     """
     text, parsed = _utf8_text(column), F.col(_OBJECT)
-    doubtful = parsed.isNotNull() & F.col(_FRAME)[_FAULT].isNotNull()
+    respelled = [_may_be_respelled(parsed[name]) for name in _fields_of(schema, StringType)]
+    doubtful = parsed.isNotNull() & reduce(or_, respelled, F.col(_FRAME)[_FAULT].isNotNull())
     sound = _flagged(parsed.dropFields(f"`{_MARK}`"), bad_number=F.lit(False))
     decoded = F.when(doubtful, _recheck(text, parsed, schema)).otherwise(sound)
     framed = _with_frame(df, column, text, StructType([*schema, StructField(_MARK, StringType())]))
@@ -85,7 +92,13 @@ def with_entries(df: DataFrame, column: str, marked: bool = False) -> DataFrame:
     text = _utf8_text(column)
     framed = _with_frame(df, column, _mark_strings(text) if marked else text, _TEXT_MAP)
     readable = framed.where(F.col(_OBJECT).isNotNull() & F.col(_FRAME)[_FAULT].isNull())
-    return readable.withColumnRenamed(_OBJECT, ENTRIES).drop(_FRAME)
+    entries = F.col(_OBJECT)
+    if not marked:
+        tagged = F.from_json(_tag_numbers(text), _TEXT_MAP)
+        as_written = F.transform_values(tagged, lambda _, value: _untagged(value, text))
+        respelled = F.exists(F.map_values(entries), _may_be_respelled)
+        entries = F.when(respelled, as_written).otherwise(entries)
+    return with_computed_once(readable, ENTRIES, entries).drop(_FRAME, _OBJECT)
 
 
 def json_type(marked_value: Column) -> Column:
@@ -115,6 +128,37 @@ def _mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, r':\s*+"', "$0 ")
 
 
+def _may_be_respelled(value: Column) -> Column:
+    """Whether Spark may have written this text anew from a number, or from a value that has one.
+
+    Ten characters tell, since it writes at most seven digits before a point.
+    """
+    return F.substring(value, 1, 10).rlike(r'\A(?:-?[0-9]++\.|0\z|"-?Infinity|[\[{])')
+
+
+def _tag(text: Column) -> Column:
+    """A string that a JSON text cannot hold, since it is made from that text's hash."""
+    return F.concat(F.lit("<"), F.xxhash64(text).cast("string"), F.lit(">"))
+
+
+def _tag_numbers(text: Column) -> Column:
+    """The JSON text with every number turned into a string between two tags."""
+    tag = _tag(text)
+    replacement = F.concat(F.lit('$1"'), tag, F.lit("$2"), tag, F.lit('"'))
+    return F.regexp_replace(text, F.lit(_NEXT_NUMBER), replacement)
+
+
+def _untagged(value: Column, text: Column) -> Column:
+    """A value of the tagged ``text``, with its numbers as they were written."""
+    tag = _tag(text)
+    number = F.concat(F.lit('"?'), tag, F.lit("([^<]*)"), tag, F.lit('"?'))
+    return F.regexp_replace(value, number, F.lit("$1"))
+
+
+def _fields_of(schema: StructType, kind: type[DataType]) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in schema if isinstance(field.dataType, kind)}
+
+
 def _with_frame(df: DataFrame, column: str, text: Column, item_type: DataType) -> DataFrame:
     """Add the parsed object, which is null if the text is anything but one object, and its frame.
 
@@ -139,19 +183,25 @@ def _flagged(record: Column, bad_number: Column) -> Column:
 
 
 def _recheck(text: Column, parsed: Column, schema: StructType) -> Column:
-    """Settle the rare record whose parsing met a fault.
+    """Settle the rare record whose parsing met a fault, or may have changed a number's digits.
 
-    Spark does not say whether that lay in the syntax or in some value's type, and keeps an earlier
-    value if the key is repeated. So the fields are read again as text, which only syntax can fail.
+    Spark does not say whether a fault lay in the syntax or in some value's type, and keeps an
+    earlier value if the key is repeated. So the fields are read again as text, which only syntax
+    can fail.
     """
-    integers = {f.name: f.dataType for f in schema if isinstance(f.dataType, IntegralType)}
-
-    def settle(texts: Column) -> Column:
-        numbers = {name: read_as(texts[name], data_type) for name, data_type in integers.items()}
-        record = F.struct(*[numbers.get(name, parsed[name]).alias(name) for name in schema.names])
-        bad = [texts[name].isNotNull() & number.isNull() for name, number in numbers.items()]
-        return _flagged(F.when(texts[_FAULT].isNull(), record), reduce(or_, bad, F.lit(False)))
+    integers = _fields_of(schema, IntegralType)
+
+    def settle(tagged: Column) -> Column:
+        written = {name: _untagged(tagged[name], text) for name in schema.names}
+        numbers = {
+            name: F.when(tagged[name].startswith(_tag(text)), read_as(written[name], data_type))
+            for name, data_type in integers.items()
+        }
+        values = {name: written[name] for name in _fields_of(schema, StringType)} | numbers
+        record = F.struct(*[values.get(name, parsed[name]).alias(name) for name in schema.names])
+        bad = [tagged[name].isNotNull() & number.isNull() for name, number in numbers.items()]
+        return _flagged(F.when(tagged[_FAULT].isNull(), record), reduce(or_, bad, F.lit(False)))
 
     as_text = StructType([StructField(name, StringType()) for name in [*schema.names, _FAULT]])
     # As the only item of an array, the text is parsed once however often ``settle`` refers to it.
-    return F.transform(F.array(F.from_json(_mark_strings(text), as_text, _STRICT_JSON)), settle)[0]
+    return F.transform(F.array(F.from_json(_tag_numbers(text), as_text, _STRICT_JSON)), settle)[0]

@@ -6,7 +6,7 @@ from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from delaylab.functions.json_codec import json_decode, json_encode
 from delaylab.operators.messages import decode_documents, recover_reports
@@ -19,9 +19,25 @@ _NUMBERS = st.none() | st.integers(-MAX_INT - 1, MAX_INT)
 _REPORTS = st.builds(report, airport=_TEXTS, name=_TEXTS, carriers=_TEXTS, flights=_NUMBERS)
 
 
+class Number(str):
+    """A JSON number as it was written."""
+
+    def as_int(self) -> int | None:
+        is_integer = self.removeprefix("-").isdigit()
+        return int(self) if is_integer and -MAX_INT - 1 <= int(self) <= MAX_INT else None
+
+
+def compact(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact(k)}:{compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact, value)) + "]"
+    return value if isinstance(value, Number) else json.dumps(value)
+
+
 def object_in_python(body: bytes) -> dict | None:
     try:
-        parsed = json.loads(body.decode())
+        parsed = json.loads(body.decode(), parse_float=Number, parse_int=Number)
     except ValueError:
         return None
     return parsed if isinstance(parsed, dict) else None
@@ -33,9 +49,9 @@ def decode_in_python(body: bytes) -> list:
     for field in DOCUMENT_MESSAGE:
         value = members.get(field.name)
         if field.dataType != StringType():
-            value = value if type(value) is int and -MAX_INT - 1 <= value <= MAX_INT else None
+            value = value.as_int() if isinstance(value, Number) else None
         elif value is not None and not isinstance(value, str):
-            value = json.dumps(value, separators=(",", ":"))
+            value = compact(value)
         document.append(value)
     return document
 
@@ -63,6 +79,25 @@ def test_messages_are_compact_and_leave_out_nulls(spark):
     assert_same_rows(encoded, [(1, text)])
 
 
+def test_a_number_in_a_text_column_keeps_its_digits(spark):
+    values = ["2020.10", "1e400", "-1E+400", "1e2", "-0", "-0.0", "0.12345678901234567890123"]
+    values += ["-9999999.50", "-123456789012.50", "9" * 40]
+    values += ["[1.10,-2e-400,3]", r'{"a":1.50,"b":"x\":2.50,","7.0":[":",1.0e0]}']
+    template = '{"Airport_Name":"1.50, ","Time_Label": %s ,"Statistics_Flights_Total":7}'
+    rows = [message(i, (template % value).encode()) for i, value in enumerate(values)]
+    messages = frame(spark, "topic_messages", rows)
+    for decode in (decode_documents, recover_reports):
+        decoded = decode(messages, DOCUMENT_MESSAGE)
+        found = decoded.select("airport_name", "time_label", "statistics_flights_total")
+        assert_same_rows(found, [("1.50, ", value, 7) for value in values])
+
+
+def test_a_decimal_column_is_still_read_beside_such_a_number(spark):
+    messages = frame(spark, "topic_messages", [message(1, b'{"label":1.10,"share":1.10}')])
+    schema = StructType.fromDDL("label string, share double")
+    assert_same_rows(json_decode(messages, schema, "payload"), [("1.10", 1.1)])
+
+
 def test_a_payload_cut_off_at_any_byte_is_unreadable(spark):
     bodies = [payload(name='É "x"'), payload(flights="many", minutes={"a": [1]})]
     assert_decoded_like_python(spark, [body[:n] for body in bodies for n in range(len(body) + 1)])
