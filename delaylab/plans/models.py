@@ -39,6 +39,7 @@ from delaylab.sources.tables import load_table
 from delaylab.sources.topics import FolderTopic
 from delaylab.streaming.runner import catch_up
 from delaylab.streaming.scoring import classify_messages
+from delaylab.workspace import materialize
 
 
 def analyze_delays(
@@ -163,6 +164,7 @@ def _fit(spark: SparkSession, data_dir: str, *learners: Predictor) -> PipelineMo
 def _held_out_predictions(
     spark: SparkSession, data_dir: str, learner: Predictor, inputs: Sequence[str] = MODEL_INPUTS
 ) -> DataFrame:
-    train, test = sides(split_history(spark, data_dir))
+    # Fitting reads the features twice and scoring once more, so they are cleaned and split first.
+    train, test = sides(materialize(split_history(spark, data_dir), "features"))
     scored = score_held_out(fit_pipeline(train, learner, inputs=inputs), test, [RECORD_ID])
     return outputs_of(scored, name_of(learner))

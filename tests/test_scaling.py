@@ -127,6 +127,14 @@ def test_training_rows_keep_their_layout_at_every_size(spark, n_rows):
         assert prepared.rdd.getNumPartitions() == 3
 
 
+def test_fitting_and_scoring_read_the_history_once(spark, learnable_tables, monkeypatch):
+    history = load_table(spark, learnable_tables, "delay_stats")
+    reports, reads = counting_reads(history)
+    monkeypatch.setattr("delaylab.plans.inputs.history", lambda *_: reports)
+    assert QUERIES["tree_predictions"](spark, learnable_tables).collect()
+    assert reads.value == history.count()
+
+
 def test_a_large_vocabulary_spreads_hot_values_without_a_pass_to_find_them(
     spark, as_if_large, set_conf
 ):
