@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylab.llm.staging import keep, staging
+from delaylab.llm.staging import Stage, keep, staging
 
 LINKS = "node long, parent long"
 
@@ -32,6 +32,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         return keep(forest.toDF("node", "component_id"), "components")
 
 
+def links_through_ids(rows: DataFrame, nodes: DataFrame, stage: Stage) -> DataFrame:
+    """The links that make one component of rows with the same id but different contents.
+
+    ``rows`` has an id and a content, and ``nodes`` each content and the id that stands for it.
+    """
+    rows = rows.toDF("id", "content")
+    differ = (F.min("content") < F.max("content")).alias("differ")
+    shared = stage(rows.dropna().groupBy("id").agg(differ).where("differ").select("id"))
+    if shared.isEmpty():
+        return shared.select("id", F.col("id").alias("node"))
+    versions = rows.join(shared, "id", "left_semi")
+    return versions.join(nodes.toDF("content", "node"), "content").select("id", "node")
+
+
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links from each node to the smallest node that these links connect it with."""
     nodes, ends = np.unique(np.concatenate((left, right)), return_inverse=True)

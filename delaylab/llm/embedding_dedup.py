@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from delaylab.llm.arrays import lists_of, matrix_lists
 from delaylab.llm.blocks import Parts, meet_in_blocks
-from delaylab.llm.components import connected_components, spanning_stars
+from delaylab.llm.components import connected_components, links_through_ids, spanning_stars
 from delaylab.llm.proximity_graph import (
     ProximityGraph,
     cluster_centres,
@@ -30,6 +30,7 @@ from delaylab.llm.proximity_graph import (
 )
 from delaylab.llm.staging import Stage, keep, staging
 from delaylab.llm.vectors import is_usable, matrices, paired_cosines, unit_rows
+from delaylab.operators.running_totals import running_totals
 from delaylab.workspace import measure
 
 # A node is a member of the shards that are among its first so many choices, and else a visitor.
@@ -80,8 +81,8 @@ def embedding_groups(
 
     A row links with nothing if its id or label is null, or its ``embedding`` is null, zero or not
     finite throughout. A shorter vector counts as padded with zeros. Repeated rows link with each
-    other, and rows with the same id are one node of the components. Other columns are ignored, and
-    an empty table gives an empty result.
+    other. Different vectors with the same id count their own links, but share a component. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("The threshold is a cosine")
@@ -89,20 +90,28 @@ def embedding_groups(
     takes_part = is_usable("embedding") & vec_id.isNotNull()
     label = F.when(takes_part, F.col("label").cast("string")).alias("label")
     rows = embeddings.select(vec_id, label, "embedding")
-    merged = rows.dropna(subset="label").groupBy("label", "embedding")
+    usable = rows.dropna(subset="label")
+    merged = usable.groupBy("label", "embedding")
     # Rows find their node again by 128 bits of hashes, so their vectors need not be shuffled twice.
     hashes = F.array(*[F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)])
     digest = F.when(F.isnotnull("label"), hashes).otherwise(F.array("vec_id")).alias("digest")
 
     with staging(embeddings.sparkSession, "embedding-graph") as stage:
-        nodes = stage(merged.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+        nodes = stage(merged.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
+        contents = usable.select("vec_id", hashes)
+        namesakes = links_through_ids(contents, nodes.select(hashes, "first_id"), stage)
+        if namesakes.isEmpty():
+            nodes = nodes.withColumn("node", F.col("first_id"))
+        else:
+            nodes = stage(_numbered(nodes, hashes))
         findings, recall = _audited_findings(nodes, threshold, search, stage)
-        components = connected_components(findings.select("node", "parent").dropna())
+        links = _links_between_ids(findings, nodes).union(namesakes)
+        components = connected_components(links).withColumnRenamed("node", "first_id")
         counted = nodes.join(_links_per_node(findings), "node", "left")
-        described = counted.join(components, "node", "left").select(
+        described = counted.join(components, "first_id", "left").select(
             hashes.alias("digest"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component_id", "node").alias("component_id"),
+            F.coalesce("component_id", "first_id").alias("component_id"),
         )
         groups = keep(described, "embedding-groups")
 
@@ -117,6 +126,18 @@ def embedding_groups(
     )
 
 
+def _numbered(nodes: DataFrame, content: Column) -> DataFrame:
+    """Number the nodes in the order of their ids, where those do not tell them apart."""
+    ranked = running_totals(nodes.withColumn("one", F.lit(1)), [], ["first_id", content], ["one"])
+    return ranked.select(*nodes.columns, F.col("one_so_far").alias("node"))
+
+
+def _links_between_ids(findings: DataFrame, nodes: DataFrame) -> DataFrame:
+    ids = nodes.select("node", "first_id")
+    named = findings.join(ids, "node").join(ids.toDF("parent", "parent_id"), "parent")
+    return named.select("first_id", "parent_id")
+
+
 def _audited_findings(
     nodes: DataFrame, threshold: float, search: GraphSearch, stage: Stage
 ) -> tuple[DataFrame, float]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaylab.llm.arrays import places_within, portions
-from delaylab.llm.components import connected_components
+from delaylab.llm.components import connected_components, links_through_ids
 from delaylab.llm.staging import keep, staging
 from delaylab.llm.words import Words, byte_strings
 
@@ -52,7 +52,8 @@ def simhash_groups(
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna()
     with staging(docs.sparkSession, "simhash") as stage:
         distinct = stage(firsts)
-        links = hamming_links(distinct, max_distance, segments, bucket_limit)
+        close = hamming_links(distinct, max_distance, segments, bucket_limit)
+        links = close.union(links_through_ids(prints, distinct, stage))
         joined = distinct.join(connected_components(links), "node", "left")
         component = F.coalesce("component_id", "node").alias("component_id")
         groups = keep(joined.select("fingerprint", component), "simhash-groups")

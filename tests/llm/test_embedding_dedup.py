@@ -68,6 +68,15 @@ def test_repeated_rows_link_and_short_vectors_are_padded(spark):
     assert unordered(row[:3] for row in result) == [(2, 2, 2), (4, 2, 2), (4, 2, 2), (9, 0, 9)]
 
 
+def test_vectors_with_one_id_share_a_component_but_count_their_own_links(spark):
+    east, north, up = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    vectors = [(1, east), (3, east), (3, north), (5, north), (6, [0.1, 1.0, 0.0]), (3, up)]
+    vectors += [(8, [-1.0, 0.0, 0.0]), (8, [-1.0, 0.1, 0.0])]
+    result = embedding_groups(embeddings(spark, [(*row, 0) for row in vectors])).collect()
+    expected = [(1, 1, 1), (3, 1, 1), (3, 2, 1), (5, 2, 1), (6, 2, 1), (3, 0, 1), *[(8, 1, 8)] * 2]
+    assert unordered(row[:3] for row in result) == unordered(expected)
+
+
 def test_a_cosine_exactly_at_the_threshold_links(spark):
     # The second vector has a length of 100, and the third is a little longer.
     vectors = [[3.0, 0, 0, 0, 0], [93.0, 35, 11, 2, 1], [93.0, -35, -11, -2, -1.001]]

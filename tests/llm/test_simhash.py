@@ -76,3 +76,10 @@ def test_one_document_of_a_group_stays_with_its_columns(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
+
+
+def test_texts_with_one_id_unite_their_groups(spark):
+    first, second = "one made-up text of seven short words", "quite another wording stands here"
+    rows = [(1, first), (3, first), (3, second), (5, second), (7, "and a third thing")]
+    groups = simhash_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert unordered(groups.collect()) == [(1, 1), (3, 1), (3, 1), (5, 1), (7, 7)]
