@@ -32,6 +32,8 @@ from pyspark.sql.types import StructType
 
 from delaylab.functions.columns import sum_or_zero
 from delaylab.llm.arrays import Groups, changes, lists_of, packed_rows, starts_of, unpacked
+from delaylab.llm.staging import keep, staging
+from delaylab.operators.running_totals import running_totals
 from delaylab.workspace import measure
 
 SHARD_BYTES = 4 * 1024 * 1024
@@ -131,20 +133,29 @@ class Tally:
 class ShardedCorpus:
     """Documents dealt into shards of about ``shard_bytes`` of text. A null text counts as empty.
 
-    A shard's rows have ``doc_id``, ``text`` and the ``carried`` columns.
+    A shard's rows have ``doc_id``, ``text`` and the ``carried`` columns. Rows are dealt by the hash
+    of their id, or of their text if they have none. Where more than a shard's worth share that
+    hash, this flood is cut into consecutive shards in the order of id and text.
     """
 
     def __init__(
         self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, carried: Sequence[Column] = ()
     ):
         doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit(""))
-        size = F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES
-        self.n_shards = max(1, ceil(measure(docs, total=sum_or_zero(size)).total / shard_bytes))
-        spread = F.when(doc_id.isNull(), F.xxhash64(text)).otherwise(F.xxhash64(doc_id))
-        shard = F.pmod(spread, F.lit(self.n_shards)).cast("int")
-        self.rows = docs.select(
-            shard.alias("shard"), doc_id.alias("doc_id"), text.alias("text"), *carried
-        )
+        rows = docs.select(doc_id.alias("doc_id"), text.alias("text"), *carried)
+        lot = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+        load = F.sum(_row_bytes())
+        flood = F.when(load - F.max(_row_bytes()) > shard_bytes, load)
+        lots = rows.groupBy(lot.alias("lot")).agg(load.alias("load"), flood.alias("flood"))
+        sizes = measure(lots, total=sum_or_zero("load"), flooded=sum_or_zero("flood"))
+
+        n_dealt = max(1, ceil((sizes.total - sizes.flooded) / shard_bytes))
+        self.n_shards = n_dealt + ceil(sizes.flooded / shard_bytes)
+        self.rows = rows.select(F.pmod(lot, F.lit(n_dealt)).cast("int").alias("shard"), "*")
+        if sizes.flooded:
+            floods = keep(lots.dropna().select("lot"), "floods")
+            cut = _cut_in_order(rows.join(floods, lot == floods.lot, "semi"), n_dealt, shard_bytes)
+            self.rows = self.rows.join(floods, lot == floods.lot, "anti").unionByName(cut)
 
     def apply(
         self,
@@ -191,6 +202,20 @@ def as_replies(numbers: DataFrame, topic: str) -> DataFrame:
     return numbers.groupBy("shard").applyInArrow(packed, _REPLIES)
 
 
+def _row_bytes() -> Column:
+    return F.octet_length("text").cast("long") + ROW_OVERHEAD_BYTES
+
+
+def _cut_in_order(rows: DataFrame, first_shard: int, shard_bytes: int) -> DataFrame:
+    """The rows with their ``shard``, written down since nothing else tells equal rows apart."""
+    own = {"row": F.monotonically_increasing_id(), "size": _row_bytes()}
+    with staging(rows.sparkSession, "flood") as stage:
+        numbered = stage(rows.withColumns(own))
+        placed = running_totals(numbered, [], ["doc_id", "text", "row"], ["size"])
+        shard = first_shard + F.floor((F.col("size_so_far") - F.col("size")) / shard_bytes)
+        return keep(placed.select(shard.cast("int").alias("shard"), *rows.columns), "flood")
+
+
 @dataclass(frozen=True)
 class _Network:
     """At each hop, a receiver takes one of ``radix`` key ranges from as many senders."""

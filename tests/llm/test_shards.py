@@ -1,4 +1,6 @@
-"""Joins through shards give the same results through any number of relays."""
+"""Joins through shards give the same results however the rows are dealt and relayed."""
+
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +12,39 @@ from delaylab.llm.lm_scoring import score_documents
 from delaylab.llm.shards import ShardedCorpus, Tally, Topic
 from delaylab.llm.substring_dedup import remove_repeated_passages
 from delaylab.llm.suffix_dedup import remove_repeated_strings
-from tests.llm.corpora import awkward_documents, documents, unordered
-
+from tests.llm.corpora import awkward_documents, documents, edited, prose, unordered
 
-@pytest.mark.parametrize(
+each_operator = pytest.mark.parametrize(
     "operator",
     [remove_repeated_passages, remove_repeated_strings, remove_similar_lines, score_documents],
 )
+
+
+def flooded_documents():
+    """Many versions under one id, many repeats of one row, and many of one text without an id."""
+    rng = random.Random(5)
+    text, repeated, nameless = (prose(rng, 60, 10**6) for _ in range(3))
+    versions = [(9000, f"{edited(rng, text, n % 9)}\n{prose(rng, 5)}") for n in range(150)]
+    return awkward_documents()[:60] + versions + [(-99, repeated), (None, nameless)] * 150
+
+
+def test_a_flood_of_one_id_is_cut_into_shards_of_the_usual_size(spark, as_if_large):
+    rows = flooded_documents()
+    corpus = ShardedCorpus(documents(spark, rows), shard_bytes=10_000)
+    dealt = corpus.rows.collect()
+    assert unordered(row[1:] for row in dealt) == unordered(rows)
+    sizes = np.bincount([row.shard for row in dealt], [len(row.text) for row in dealt])
+    assert len(sizes) <= corpus.n_shards and sizes.max() < 20_000
+
+
+@each_operator
+def test_cutting_a_flood_changes_no_result(spark, operator):
+    docs = documents(spark, flooded_documents())
+    uncut = operator(docs).collect()
+    assert unordered(operator(docs, shard_bytes=10_000).collect()) == unordered(uncut)
+
+
+@each_operator
 def test_relays_change_no_result(spark, monkeypatch, operator):
     docs = documents(spark, awkward_documents())
     direct = operator(docs).collect()
