@@ -21,6 +21,7 @@ from delaylab.sources.stores import FolderStore
 from delaylab.sources.tables import small_table
 from delaylab.streaming.ingest import message_features
 from delaylab.streaming.sinks import named_batches
+from delaylab.workspace import scratch_scope
 
 # The share by which the training rows must grow before the models are fitted again.
 MIN_GROWTH = 0.05
@@ -166,6 +167,7 @@ class Retrainer:
         number = decisions[0].refit
         train = self._history.unionByName(ingested.select(*FEATURE_COLUMNS))
 
+        @scratch_scope()
         def losses_of(version: int) -> dict[str, float]:
             pipeline = self._fit(number, train) if version == number else self._load(version)
             return losses_over_all_rows(pipeline, held_out)

@@ -6,17 +6,37 @@ column by column. Each gets a new subfolder, which goes away with the applicatio
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from delaylab.sources.filesystem import TemporaryFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that all executors can reach."""
-    return TemporaryFolder(spark, _shared_root(spark), f"delaylab-{label}").path
+    """A new, empty folder that all executors can reach.
+
+    It stays until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+    folder = TemporaryFolder(spark, _shared_root(spark), f"delaylab-{label}")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, when the block ends.
+
+    For one step of a long job, which must have stored its result elsewhere by then.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -51,6 +52,14 @@ def as_if_large(monkeypatch, set_conf) -> None:
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def shared_folder(tmp_path_factory, monkeypatch) -> Path:
+    """An empty folder that takes the intermediate tables of one test."""
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr("delaylab.workspace._shared_root", lambda _: folder.as_uri())
+    return folder
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

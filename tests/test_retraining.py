@@ -18,7 +18,9 @@ def test_a_candidate_goes_live_only_if_it_is_strictly_better():
     assert following[0] == Decision(4, "tree", 3, train_rows=12, held_out_rows=1, waiting_rows=2)
 
 
-def test_new_airports_are_scored_once_a_better_version_is_live(spark, tmp_path, monkeypatch):
+def test_new_airports_are_scored_once_a_better_version_is_live(
+    spark, tmp_path, monkeypatch, shared_folder
+):
     history = clean_features(made_up.frame(spark, "delay_stats", made_up.learnable_reports()))
     known, new = made_up.learnable_reports()[0], made_up.learnable_reports(prefix="NEW")[:400]
 
@@ -41,10 +43,12 @@ def test_new_airports_are_scored_once_a_better_version_is_live(spark, tmp_path,
     run(failing)
     assert failing.predictions.read().count() == 1
     assert [path.name for path in (tmp_path / "state" / "models").iterdir()] == ["version-0"]
+    working_tables = set(shared_folder.iterdir())
     monkeypatch.setattr(failing.decisions, "append", crash)
     with pytest.raises(OSError, match="made-up"):
         failing.refit()
     restarted().refit()
+    assert set(shared_folder.iterdir()) == working_tables
 
     deliver(1000, [known, new[0], made_up.report(flights=0)])
     run(failing)
