@@ -5,6 +5,7 @@ last return the columns that they were given, whatever those are, and an empty t
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from delaylab.llm.queries import (
 )
 from delaylab.llm.simhash import drop_near_duplicates
 from delaylab.llm.staging import keep, staging
+from delaylab.workspace import scratch_scope
 
 Step = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -77,8 +79,14 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def run_steps(
     spark: SparkSession, docs: DataFrame, data_dir: str, steps: Sequence[Step]
 ) -> DataFrame:
-    """Apply the steps in turn, each to the Parquet table that the one before it wrote."""
-    with staging(spark, "corpus") as stage:
+    """Apply the steps in turn, each to the Parquet table that the one before it wrote.
+
+    That table and the step's own working tables are removed as soon as the next one is written, so
+    the shared folder does not fill with one copy of the corpus per step.
+    """
+    with ExitStack() as latest_table:
         for step in steps[:-1]:
-            docs = stage(step(spark, docs, data_dir))
+            with latest_table.pop_all(), scratch_scope():
+                stage = latest_table.enter_context(staging(spark, "corpus"))
+                docs = stage(step(spark, docs, data_dir))
         return keep(steps[-1](spark, docs, data_dir), "corpus")

@@ -19,7 +19,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def keep(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once, into a table that stays until the application ends."""
+    """Compute ``df`` once, into a table that stays until its scratch scope or the job ends."""
     return _write(df, f"{scratch_dir(df.sparkSession, label)}/rows")
 
 

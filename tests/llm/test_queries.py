@@ -9,12 +9,14 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from delaylab.llm import queries, queries_sql
 from delaylab.llm.__main__ import QUERIES, main
 from delaylab.llm.stages import run_steps
+from delaylab.llm.staging import keep
 from tests.comparing import assert_matches_sql
 from tests.llm import (
     test_embedding_dedup,
@@ -159,6 +161,17 @@ def test_each_stage_takes_effect_and_keeps_odd_columns(spark):
     assert Counter(row.doc_id for row in pieces) == Counter(row.doc_id for row in kept[3])
 
 
+def test_a_step_finds_no_table_but_its_input_in_the_shared_folder(spark, shared_folder):
+    n_tables = []
+
+    def step(_spark, docs, _data_dir):
+        n_tables.append(len(list(shared_folder.rglob("_SUCCESS"))))
+        return keep(docs, "working").withColumn("id", F.col("id") + 1)
+
+    assert run_steps(spark, spark.range(1), "", [step] * 5).collect() == [(5,)]
+    assert n_tables == [0, 1, 1, 1, 1]
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 5]])
 def test_a_corpus_without_words_gives_no_sequences(spark, tmp_path, rows):
     with_clashing_columns(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
