@@ -199,7 +199,8 @@ class _LinkFinder:
         lists = shards.applyInArrow(lambda rows: self._build(rows), "node long, edges array<long>")
         united = F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges")
         graph = replace(members, rows=members.rows.join(lists.groupBy("node").agg(united), "node"))
-        queries = _parts(placements, self.search.shard_nodes, stage)
+        # Each block of queries gets a copy of the graph, so one has room for the visitors as well.
+        queries = _parts(placements, 2 * self.search.shard_nodes, stage)
         return meet_in_blocks(graph, queries, self._search, _FINDINGS)
 
     def audit(self, by_label: DataFrame, stage: Stage) -> DataFrame:
