@@ -68,8 +68,9 @@ def prepared_for_fitting(
 ) -> Iterator[tuple[PipelineModel, DataFrame]]:
     """The fitted preparation, and the training rows' ``keep`` columns with their ``features``.
 
-    Learners pass over their input many times. So within the block the scaled numbers are cached,
-    without the long category texts. Raises :class:`GateError` if there are no training rows.
+    Learners pass over their input many times. So within the block these columns are cached, with
+    the vectors already assembled; ``keep`` may also name :func:`scaled` inputs. Raises
+    :class:`GateError` if there are no training rows.
 
     The rows stay in the input's partitions at every size, unless they are to be dealt into a given
     number of ``partitions``. Trees sample per partition, so that number is part of the model.
@@ -77,12 +78,13 @@ def prepared_for_fitting(
     preparation = fit_preparation(train, inputs)
     indexer, scaler, assembler = preparation.stages
     require_rows("train", indexer.fitted_rows)
-    numbers = scaler.transform(indexer.transform(train)).select(*assembler.getInputCols(), *keep)
+    columns = dict.fromkeys([*assembler.getInputCols(), *keep])
+    numbers = scaler.transform(indexer.transform(train)).select(*columns)
     if partitions is not None:
         # A shuffle delivers rows in any order, and seeded sampling depends on their order.
         numbers = numbers.repartition(partitions).sortWithinPartitions(*numbers.columns)
-    with cached(numbers) as kept:
-        yield preparation, assembler.transform(kept)
+    with cached(assembler.transform(numbers).select(*keep, VECTOR)) as prepared:
+        yield preparation, prepared
 
 
 def feature_scales(train: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def tree_nodes(
 def tree_rules(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Fit the regression tree and list its :class:`Node` rows, with thresholds in scaled units."""
     spark = train.sparkSession
-    with prepared_for_fitting(train, [TARGET, LABEL], inputs) as (_, prepared):
+    keep = [TARGET, LABEL, *map(scaled, inputs)]
+    with prepared_for_fitting(train, keep, inputs) as (_, prepared):
         nodes = _centred(tree_nodes(spark, regression_tree().fit(prepared), inputs), prepared)
     schema = "node_id int, feature string, threshold double, n_rows bigint, mean_minutes double"
     return small_table(spark, nodes, schema)

@@ -127,6 +127,14 @@ def test_training_rows_keep_their_layout_at_every_size(spark, n_rows):
         assert prepared.rdd.getNumPartitions() == 3
 
 
+def test_learners_read_vectors_that_are_already_assembled(spark, plan_of):
+    train = clean_features(made_up.frame(spark, "delay_stats", made_up.learnable_reports()))
+    with prepared_for_fitting(train, ["delay_minutes_target"]) as (preparation, prepared):
+        in_every_pass, _ = plan_of(prepared).split("InMemoryTableScan", 1)
+        assert "UDF" not in in_every_pass
+        assert prepared.collect() == preparation.transform(train)[prepared.columns].collect()
+
+
 def test_fitting_and_scoring_read_the_history_once(spark, learnable_tables, monkeypatch):
     history = load_table(spark, learnable_tables, "delay_stats")
     reports, reads = counting_reads(history)
