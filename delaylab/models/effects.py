@@ -49,7 +49,7 @@ def two_way_effects(
             f"{folder}/values",
         )
         ids = {first: _FIRST, second: _SECOND}
-        table, joins = _numbered(pairs, values, ids, f"{folder}/cells")
+        table, joins = _numbered(pairs, values, ids, max_steps, f"{folder}/cells")
         with joins[0].arranged(table) as by_first, joins[1].arranged(table) as by_second:
             cells = _Cells(by_first, by_second, *joins, shrinkage)
             of_first = _solve(cells, tolerance, max_steps, folder).select(_FIRST, "effect")
@@ -59,15 +59,19 @@ def two_way_effects(
 
 
 def _numbered(
-    pairs: DataFrame, values: DataFrame, ids: dict[str, str], path: str
+    pairs: DataFrame, values: DataFrame, ids: dict[str, str], max_steps: int, path: str
 ) -> tuple[DataFrame, list[LookupJoin]]:
-    """The cells with ids for their texts, which can be long, and how to join on each id."""
+    """The cells with ids for their texts, which can be long, and how to join on each id.
+
+    Every step joins a new table on each id, and a broadcast first collects it in one process. So
+    the limit for broadcasting applies to the tables of all steps together.
+    """
     members = [F.col("category") == name for name in ids]
     measured = measure(
         values,
         mean=divide_or_zero(F.sum("total"), F.sum("n_rows")),
         by_text=F.array(*[lookup_bytes(F.when(m, F.col("category_value"))) for m in members]),
-        by_id=F.array(*[F.count_if(m) * ENTRY_OVERHEAD_BYTES for m in members]),
+        by_id=F.array(*[F.count_if(m) * ENTRY_OVERHEAD_BYTES * max_steps for m in members]),
     )
     text_bytes = {(name,): size for name, size in zip(ids, measured.by_text, strict=True)}
     for name, member, join in zip(ids, members, lookup_joins(pairs, text_bytes), strict=True):
@@ -128,7 +132,9 @@ class _Cells:
             .agg(F.sum(n * F.col("level")).alias("absorbed"))
         )
         response = F.col("weight") * correction - F.col("absorbed")
-        return state.join(absorbed, _FIRST).withColumn("response", response).drop("absorbed")
+        # Left to itself, Spark might broadcast one side anew in every step.
+        joined = state.hint("merge").join(absorbed, _FIRST)
+        return joined.withColumn("response", response).drop("absorbed")
 
 
 def _solve(cells: _Cells, tolerance: float, max_steps: int, folder: str) -> DataFrame:

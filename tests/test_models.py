@@ -27,6 +27,7 @@ from delaylab.plans.inputs import archived_topic, split_history
 from delaylab.schemas import AIRPORT, CARRIERS, FLIGHTS, MINUTES, TIME_LABEL
 from delaylab.sources.tables import small_table
 from delaylab.streaming.ingest import message_features
+from delaylab.workspace import write_table
 from tests import made_up
 from tests.comparing import assert_same_rows
 from tests.made_up import frame, report
@@ -261,6 +262,25 @@ def test_effects_settle_quickly_where_the_categories_nearly_coincide(spark, as_i
     assert_effects_balance(effects, df.toPandas(), "first", "second")
 
 
+@pytest.mark.parametrize("second_values", [7, 6001])
+def test_the_effects_of_many_values_are_not_broadcast_in_every_step(
+    spark, monkeypatch, capsys, second_values
+):
+    def write_and_explain(df, path):
+        if "/step-" in path:
+            df.explain()
+        return write_table(df, path)
+
+    monkeypatch.setattr("delaylab.models.effects.write_table", write_and_explain)
+    rows = [(f"a{n % 6000}", f"b{n % second_values}", float(n % 23)) for n in range(12_000)]
+    df = small_table(spark, rows, "first string, second string, y double")
+    effects = two_way_effects(df, "first", "second", F.col("y"))
+    steps = capsys.readouterr().out
+    assert "SortMergeJoin [first_id" in steps and "BroadcastHashJoin [first_id" not in steps
+    assert ("BroadcastHashJoin [second_id" in steps) == (second_values == 7)
+    assert_effects_balance(effects, df.toPandas(), "first", "second")
+
+
 def test_forecasts_beat_last_month_and_never_see_their_own_month(spark):
     def forecasts(rows) -> pd.DataFrame:
         result = backtest(frame(spark, "delay_stats", rows)).toPandas()
